@@ -6,10 +6,9 @@ import os
 
 import pytest
 
+from tests.odd_tables import write_tables
 from tillhouse import Lake, build_session
 
-pytest.register_assert_rewrite("tests.support")
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -34,6 +33,14 @@ def data_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session", params=["given", "odd", "empty"])
+def any_data_dir(request, data_dir, tmp_path_factory):
+    """In turn: the given tables, tables of odd rows, and tables without rows."""
+    if request.param == "given":
+        return data_dir
+    return write_tables(tmp_path_factory.mktemp(request.param), empty=request.param == "empty")
+
+
 @pytest.fixture
 def lake(tmp_path):
     return Lake.under(str(tmp_path / "lake"))

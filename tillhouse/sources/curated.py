@@ -9,6 +9,8 @@ from tillhouse.sources.table import ParquetTable
 # The columns that every curated table has.
 CORE_SCHEMA = "id string, region string, sales decimal(12,2)"
 
+SUMMARY_SCHEMA = "region string, total_sales decimal(22,2)"
+
 
 def curated_table(spark: SparkSession, path: str) -> ParquetTable:
     return ParquetTable(spark, path, partition_by="region")

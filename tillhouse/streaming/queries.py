@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.catalog.names import CURATED_DB, SUMMARY_TABLE
 from tillhouse.functions.times import hour_folder
-from tillhouse.operators.frames import conform, empty_frame
+from tillhouse.operators.frames import conform
 from tillhouse.plans.nightly import refresh_lake
 from tillhouse.sources.datasets import load_record_stream, load_table
 from tillhouse.sources.table import ParquetTable
@@ -22,9 +22,8 @@ def records_to_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry the records through every zone and return the cataloged regional totals."""
     lake = scratch_lake(spark)
     ingest.ingest_stream(load_record_stream(spark, data_dir), lake, None).awaitTermination()
-    if refresh_lake(spark, lake):
-        return spark.table(f"{CURATED_DB}.{SUMMARY_TABLE}")
-    return empty_frame(spark, "region string, total_sales decimal(22,2)")
+    refresh_lake(spark, lake)
+    return spark.table(f"{CURATED_DB}.{SUMMARY_TABLE}")
 
 
 def ingest_timed_buffers(spark: SparkSession, data_dir: str) -> DataFrame:
