@@ -21,6 +21,7 @@ OBJECTS = [
     '{"a":1,"A":2,"a":3}',
     '{"a": NaN, "b": [Infinity, -Infinity], "c": "NaN \\" Infinity", "d": -1e5}',
     '{"É":"é\\u00e9\\n","ΑΣ":true,"İ":-0.5,"":[]}',
+    '{"end":{"k":1,"k":[]}}',
     "{}",
 ]
 NEARLY_OBJECTS = [
@@ -79,11 +80,13 @@ def test_objects_are_accepted_exactly_when_strict(spark):
         spark,
         texts,
         lambda text: F.struct(
-            F.to_json(strict_json.lower_keys(strict_json.parse_object(text))),
+            F.to_json(strict_json.parse_event(text)),
+            strict_json.is_object(text),
             strict_json.is_json(text),
         ),
     )
-    for text, (line, valid) in zip(texts, found, strict=True):
+    for text, (line, is_object, valid) in zip(texts, found, strict=True):
+        assert is_object == (rules.event(text) is not None), text
         assert valid == (rules.parse(text) is not rules.INVALID), text
         assert rules.event(line) == rules.event(json.dumps(rules.event(text))), text
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.analytics import chains, customers, estimates, regions
-from tillhouse.sources.datasets import load_table
+from tillhouse.sources.datasets import load_for_parsing, load_table
 from tillhouse.sources.table import ParquetTable
 from tillhouse.sources.workspace import scratch_lake
 
@@ -32,7 +32,7 @@ def top_products_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_tender_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments per region and method, straight from the raw lines."""
-    return regions.tender_totals(load_table(spark, data_dir, "raw_lines"))
+    return regions.tender_totals(load_for_parsing(spark, data_dir, "raw_lines"))
 
 
 def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:

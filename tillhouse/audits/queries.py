@@ -5,17 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.audits import amounts, curated, objects, stream, structure
-from tillhouse.sources.datasets import load_table
+from tillhouse.sources.datasets import load_for_parsing, load_table
 
 
 def ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted, dropped, failed and redelivered records per producer and hour."""
-    return stream.ingest_counts(load_table(spark, data_dir, "stream_records"))
+    return stream.ingest_counts(load_for_parsing(spark, data_dir, "stream_records"))
 
 
 def payload_key_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each producer spells its keys, and how often lower-casing discards a value."""
-    return stream.key_spellings(load_table(spark, data_dir, "stream_records"))
+    return stream.key_spellings(load_for_parsing(spark, data_dir, "stream_records"))
 
 
 def raw_zone_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,22 +30,22 @@ def redelivered_raw_objects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_schema_drift_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which raw keys appeared, vanished or changed their kinds."""
-    return structure.schema_drift_by_day(load_table(spark, data_dir, "raw_lines"))
+    return structure.schema_drift_by_day(load_for_parsing(spark, data_dir, "raw_lines"))
 
 
 def nested_field_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """A map of every field in the raw payloads, to any depth."""
-    return structure.field_paths(load_table(spark, data_dir, "raw_lines"))
+    return structure.field_paths(load_for_parsing(spark, data_dir, "raw_lines"))
 
 
 def zeroed_sales_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why raw lines end up with zero sales, and what their amounts would recover."""
-    return amounts.zeroed_sales(load_table(spark, data_dir, "raw_lines"))
+    return amounts.zeroed_sales(load_for_parsing(spark, data_dir, "raw_lines"))
 
 
 def reconcile_raw_with_curated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which raw sale ids are new, already curated or in conflict with the curated table."""
-    lines = load_table(spark, data_dir, "raw_lines")
+    lines = load_for_parsing(spark, data_dir, "raw_lines")
     return amounts.reconcile(lines, load_table(spark, data_dir, "curated_sales"))
 
 

@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.expressions import let
-from tillhouse.functions.strict_json import last_per_name
+from tillhouse.functions.payloads import decode_payload
+from tillhouse.functions.strict_json import allow_repeated_keys, last_per_name, parse_object
 from tillhouse.functions.times import hour_folder
-from tillhouse.operators.records import DROPPED, FAILED, OK, accepted_records, classify_records
+from tillhouse.operators.records import DROPPED, FAILED, OK, judge_records
 
 
 def ingest_counts(records: DataFrame) -> DataFrame:
     """Per producer and arrival hour: its records, split by result, and its redeliveries."""
     result = F.col("result")
     return (
-        classify_records(records)
+        judge_records(records)
         .groupBy("producer", hour_folder(F.col("arrival_ts")).alias("hour_folder"))
         .agg(
             F.count("*").alias("record_count"),
@@ -32,18 +33,11 @@ def key_spellings(records: DataFrame) -> DataFrame:
 
     A value is lost when a later key of the record differs from it only in letter case.
     """
-    keys = F.map_keys("sent")
-    winners = F.map_values(last_per_name(F.transform(keys, F.lower), keys))
-    uses = let(
-        F.array_except(keys, winners),
-        lambda lost: F.transform(
-            F.array_distinct(keys),
-            lambda key: F.struct(key.alias("spelling"), F.array_contains(lost, key).alias("lost")),
-        ),
-    )
+    allow_repeated_keys(records.sparkSession)
+    keys = F.map_keys(let(decode_payload(F.col("data")), parse_object))
     return (
-        accepted_records(records)
-        .select("producer", F.inline(uses))
+        records.where(F.col("record_id").isNotNull())
+        .select("producer", F.inline(let(keys, _spelling_uses)))
         .groupBy("producer", "spelling")
         .agg(
             F.lower("spelling").alias("column_name"),
@@ -51,3 +45,20 @@ def key_spellings(records: DataFrame) -> DataFrame:
             F.count_if("lost").alias("overridden_count"),
         )
     )
+
+
+def _spelling_uses(keys: Column) -> Column:
+    """Each distinct ``spelling`` among an object's keys, and whether its value is ``lost``."""
+
+    def overridden(names: Column) -> Column:
+        collide = F.size(F.array_distinct(names)) < F.size(names)
+        losers = F.array_except(keys, F.map_values(last_per_name(names, keys)))
+        return F.when(collide, losers).otherwise(F.array())
+
+    def uses(lost: Column) -> Column:
+        return F.transform(
+            F.array_distinct(keys),
+            lambda key: F.struct(key.alias("spelling"), F.array_contains(lost, key).alias("lost")),
+        )
+
+    return let(let(F.transform(keys, F.lower), overridden), uses)

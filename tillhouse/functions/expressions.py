@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,9 +12,10 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` evaluated once.
 
     Spark evaluates an expression again in each ``CASE`` branch that mentions it, which
-    multiplies the cost of a parse. A lambda variable is only looked up.
+    multiplies the cost of a parse. An ``aggregate`` over nothing hands its start value straight
+    to its last step, as a variable that is only looked up.
     """
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    return F.aggregate(F.array(), value, lambda start, _: start, lambda bound: body(bound))
 
 
 def quote_name(name: str) -> str:
@@ -27,6 +28,11 @@ def quote_text(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
 
 
+def text_array(texts: Iterable[str]) -> Column:
+    """A literal array of strings, made in one call however long it is."""
+    return F.expr(f"CAST(array({', '.join(map(quote_text, texts))}) AS array<string>)")
+
+
 def named(name: str) -> Column:
     """The top-level column called exactly ``name``."""
     return F.col(quote_name(name))

@@ -6,6 +6,8 @@ fit, so one odd field never costs the rest of the event.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -83,16 +85,25 @@ def as_type(value: Column, data_type: T.DataType) -> Column:
     return value.try_cast(data_type)
 
 
+def text_of(key: str) -> Callable[[Column], Column]:
+    """A reader of one key of an event as text."""
+    return lambda event: as_text(event[key])
+
+
+def money_of(key: Column | str) -> Callable[[Column], Column]:
+    """A reader of one key of an event in cents, giving 0.00 if it is absent or unusable."""
+    return lambda event: let(as_text(event[key]), money_or_zero)
+
+
+def sale_time(event: Column) -> Column:
+    return as_instant(event["event_time"])
+
+
 def sale_region(event: Column) -> Column:
     """The event's region as text. An empty one is null, as in the partitioned table."""
     return let(as_text(event["region"]), empty_to_null)
 
 
-def sale_amount_text(event: Column) -> Column:
-    """The event's ``sales`` as text or, if that is absent or null, its ``amount``."""
-    return F.coalesce(as_text(event["sales"]), as_text(event["amount"]))
-
-
 def sale_amount(event: Column) -> Column:
-    """:func:`sale_amount_text` in cents, and 0.00 if it is unusable."""
-    return let(sale_amount_text(event), money_or_zero)
+    """The event's ``sales`` or, if that is absent or null, its ``amount``; 0.00 if unusable."""
+    return let(F.coalesce(as_text(event["sales"]), as_text(event["amount"])), money_or_zero)

@@ -14,14 +14,14 @@ BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 # Unicode white space, which ends at U+3000, and the separators U+001C to U+001F.
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
-# Listed in full: Java tests a plain character list several times faster than ranges.
-_ALPHABET = string.ascii_uppercase + string.ascii_lowercase + string.digits + "+/"
-_BASE64 = rf"\A[{_ALPHABET}]*+={{0,2}}\z"
-_STRAY_ASCII = "".join(char for char in map(chr, range(128)) if char not in _ALPHABET + "=")
+_ALPHABET = string.ascii_letters + string.digits + "+/="
+_STRAY_ASCII = "".join(char for char in map(chr, range(128)) if char not in _ALPHABET)
 
 
 def strip_white_space(text: Column) -> Column:
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    """Trimming reads the whole text, so the usual text in braces is spared it."""
+    in_braces = text.startswith("{") & text.endswith("}")
+    return F.when(in_braces, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def decode_base64(data: Column) -> Column:
@@ -35,7 +35,7 @@ def decode_utf8(encoded: Column) -> Column:
 
 def decode_payload(data: Column) -> Column:
     """The text inside ``data`` without outer white space, or null if it cannot be decoded."""
-    return strip_white_space(decode_utf8(decode_base64(data)))
+    return let(decode_utf8(decode_base64(data)), strip_white_space)
 
 
 def decode_damaged_payload(data: Column) -> Column:
@@ -45,7 +45,7 @@ def decode_damaged_payload(data: Column) -> Column:
         lambda bare: F.concat(bare, F.repeat(F.lit("="), F.pmod(-F.octet_length(bare), 4))),
     )
     text = decode_utf8(let(padded, _decode_padded))
-    return strip_white_space(F.regexp_replace(text, rf"\A{BYTE_ORDER_MARK}", ""))
+    return let(F.regexp_replace(text, rf"\A{BYTE_ORDER_MARK}", ""), strip_white_space)
 
 
 def encode_payload(line: Column) -> Column:
@@ -59,4 +59,8 @@ def _without_strays(data: Column) -> Column:
 
 
 def _decode_padded(data: Column) -> Column:
-    return F.when((F.octet_length(data) % 4 == 0) & data.rlike(_BASE64), F.unbase64(data))
+    """Spark forgives white space and missing padding; either leaves the result a wrong length."""
+    padding = F.when(data.endswith("=="), 2).when(data.endswith("="), 1).otherwise(0)
+    expected = F.octet_length(data) / 4 * 3 - padding
+    decoded = F.try_to_binary(data, F.lit("base64"))
+    return let(decoded, lambda content: F.when(F.octet_length(content) == expected, content))

@@ -28,6 +28,16 @@ def parse_object(text: Column) -> Column:
     return _parse_whole(text, "map<string,variant>", '{"end":', "}")
 
 
+def parse_event(text: Column) -> Column:
+    """:func:`parse_object` followed by :func:`lower_keys`."""
+    return let(parse_object(text), lower_keys)
+
+
+def is_object(text: Column) -> Column:
+    """Whether :func:`parse_object` accepts ``text``, found without building variants."""
+    return _parse_whole(text, "map<string,string>", '{"end":', "}").isNotNull()
+
+
 def parse_array(text: Column) -> Column:
     """The elements of ``text`` as variants, if it is exactly one JSON array."""
     return _parse_whole(text, "array<variant>", "[", "]")
@@ -41,7 +51,19 @@ def is_json(text: Column) -> Column:
 
 def lower_keys(entries: Column) -> Column:
     """A parsed object with lower-case keys; of keys that collide, the last one sent wins."""
-    return last_per_name(F.transform(F.map_keys(entries), F.lower), F.map_values(entries))
+    keys, values = F.map_keys(entries), F.map_values(entries)
+
+    def rename(names: Column, distinct: Column) -> Column:
+        return (
+            F.when(distinct == keys, entries)
+            .when(F.array_size(distinct) == F.array_size(keys), F.map_from_arrays(names, values))
+            .otherwise(last_per_name(names, values))
+        )
+
+    return let(
+        F.transform(keys, F.lower),
+        lambda names: let(F.array_distinct(names), lambda distinct: rename(names, distinct)),
+    )
 
 
 def last_per_name(names: Column, values: Column) -> Column:
@@ -50,23 +72,21 @@ def last_per_name(names: Column, values: Column) -> Column:
     def last_of_each_run(ordered: Column) -> Column:
         return F.filter(ordered, lambda at, i: ~at["key"].eqNullSafe(F.get(ordered, i + 1)["key"]))
 
-    def build(keys: Column) -> Column:
-        places = F.transform(keys, lambda key, i: F.struct(key.alias("key"), i.alias("place")))
-        winners = let(F.sort_array(places), last_of_each_run)
-        entries = F.transform(winners, lambda at: F.struct(at["key"], F.get(values, at["place"])))
-        all_distinct = F.array_size(F.array_distinct(keys)) == F.array_size(keys)
-        return F.when(all_distinct, F.map_from_arrays(keys, values)).otherwise(
-            F.map_from_entries(entries)
-        )
-
-    return let(names, build)
+    places = F.transform(names, lambda name, i: F.struct(name.alias("key"), i.alias("place")))
+    winners = let(F.sort_array(places), last_of_each_run)
+    return F.map_from_entries(
+        F.transform(winners, lambda at: F.struct(at["key"], F.get(values, at["place"])))
+    )
 
 
 def quote_non_finite(text: Column) -> Column:
     """``text`` with bare ``NaN``, ``Infinity`` and ``-Infinity`` turned into JSON strings."""
+    return F.coalesce(_requoted(text), text)
+
+
+def _requoted(text: Column) -> Column:
     suspect = text.contains("NaN") | text.contains("Infinity")
-    quoted = F.regexp_replace(text, BARE_NON_FINITE, QUOTED_NON_FINITE)
-    return F.when(suspect, quoted).otherwise(text)
+    return F.when(suspect, F.regexp_replace(text, BARE_NON_FINITE, QUOTED_NON_FINITE))
 
 
 def _parse_whole(text: Column, data_type: str, opening: str, closing: str) -> Column:
@@ -76,18 +96,18 @@ def _parse_whole(text: Column, data_type: str, opening: str, closing: str) -> Co
     array elements, and counts only if the second, an end marker, comes straight after it. The
     marker holds the text's own hash, so the text cannot happen to contain it.
     """
-    seal = F.xxhash64(text)
-    pair = F.concat(
-        F.lit("["),
-        quote_non_finite(text),
-        F.lit(f",{opening}"),
-        seal.cast("string"),
-        F.lit(f"{closing}]"),
-    )
 
-    def first_if_sealed(parsed: Column) -> Column:
-        marker = F.get(parsed, 1)
-        found = marker["end"] if closing == "}" else F.get(marker, 0)
-        return F.when((F.array_size(parsed) == 2) & (found.try_cast("bigint") == seal), parsed[0])
+    def parse(source: Column, seal: Column) -> Column:
+        def first_if_sealed(parsed: Column) -> Column:
+            marker = F.get(parsed, 1)
+            found = marker["end"] if closing == "}" else F.get(marker, 0)
+            return F.when((F.array_size(parsed) == 2) & (found.try_cast("string") == seal), parsed[0])
 
-    return let(F.from_json(pair, f"array<{data_type}>", PARSER_OPTIONS), first_if_sealed)
+        pair = F.concat(F.lit("["), source, F.lit(f',{opening}"'), seal, F.lit(f'"{closing}]'))
+        return let(F.from_json(pair, f"array<{data_type}>", PARSER_OPTIONS), first_if_sealed)
+
+    # Only a text that fails as it stands is searched for non-finite numbers.
+    return let(
+        F.xxhash64(text).cast("string"),
+        lambda seal: F.coalesce(parse(text, seal), parse(_requoted(text), seal)),
+    )

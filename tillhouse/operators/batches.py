@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.expressions import let
 from tillhouse.functions.payloads import decode_payload, encode_payload
-from tillhouse.functions.strict_json import allow_repeated_keys, lower_keys, parse_object
-from tillhouse.operators.records import OK, classify_records, json_line, result_of
+from tillhouse.functions.strict_json import allow_repeated_keys
+from tillhouse.operators.records import judge_records, normalize_payload
 
 # How often a failed batch is tried again.
 MAX_RETRIES = 3
@@ -37,7 +37,7 @@ def collapse_retries(batches: DataFrame, max_retries: int = MAX_RETRIES) -> Data
     ).select("batch_id", "invoked_ts", "place", "record.*")
     # Judging before grouping keeps the payloads out of the shuffles.
     attempts = (
-        classify_records(occurrences.where(F.col("record_id").isNotNull()))
+        judge_records(occurrences.where(F.col("record_id").isNotNull()))
         .groupBy("record_id", "batch_id", "invoked_ts")
         .agg(F.max_by("result", "place").alias("result"))
     )
@@ -57,20 +57,13 @@ def collapse_retries(batches: DataFrame, max_retries: int = MAX_RETRIES) -> Data
 
 
 def _answer(record: Column) -> Column:
-    def describe(payload: Column, sent: Column, event: Column) -> Column:
-        result = result_of(record["record_id"], payload, sent)
-        encoded = encode_payload(json_line(payload, sent, event))
+    def describe(normalized: Column) -> Column:
         return F.struct(
             record["record_id"].alias("record_id"),
-            result.alias("result"),
-            F.when(result == OK, F.size(event)).alias("key_count"),
-            F.when(result == OK, encoded).otherwise(record["data"]).alias("data"),
+            normalized["result"].alias("result"),
+            F.array_size(normalized["keys"]).alias("key_count"),
+            F.coalesce(encode_payload(normalized["body"]), record["data"]).alias("data"),
         )
 
-    def parse(payload: Column) -> Column:
-        return let(
-            parse_object(payload),
-            lambda sent: let(lower_keys(sent), lambda event: describe(payload, sent, event)),
-        )
-
-    return let(decode_payload(record["data"]), parse)
+    payload = decode_payload(record["data"])
+    return let(let(payload, lambda text: normalize_payload(record["record_id"], text)), describe)

@@ -1,60 +1,70 @@
-"""Sale events: JSON objects whose top-level keys count in any letter case."""
+"""Sale events: JSON objects whose top-level keys count in any letter case.
+
+An event is handed around as an expression and read inside a generator. That parses each row once:
+a filter on the generator's output cannot be pushed down into a second copy of the parse, and the
+parsed map is never written into a row.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.expressions import let
 from tillhouse.functions.fields import as_elements, as_entries, as_text, kind_of
-from tillhouse.functions.strict_json import allow_repeated_keys, lower_keys, parse_object
-from tillhouse.operators.frames import with_computed
+from tillhouse.functions.payloads import decode_payload
+from tillhouse.functions.strict_json import allow_repeated_keys, is_object, parse_event
+
+FieldReader = Callable[[Column], Column]
+
 
+def event_of_line(lines: DataFrame) -> Column:
+    """The event in each line's ``body``; null unless that is exactly one JSON object."""
+    allow_repeated_keys(lines.sparkSession)
+    return _event_in_body()
 
-def parse_events(rows: DataFrame, text: str = "body") -> DataFrame:
-    """Parse the column ``text``, keeping every row.
 
-    Adds ``sent``, the object's entries as written, and ``event``, the same with lower-case keys
-    and the last value of any that collide. Both are null unless the text is exactly one object.
-    """
-    allow_repeated_keys(rows.sparkSession)
-    parsed = with_computed(rows, "sent", parse_object(F.col(text)))
-    return parsed.withColumn("event", lower_keys(F.col("sent")))
+def event_of_record(records: DataFrame) -> Column:
+    """The event in each record's ``data``; null unless the record is Ok."""
+    allow_repeated_keys(records.sparkSession)
+    return _event_in_data()
 
 
-def is_event() -> Column:
-    return F.col("sent").isNotNull()
+def filled_lines(lines: DataFrame) -> DataFrame:
+    """The lines with more than spaces and tabs."""
+    return lines.where(~F.col("body").rlike(r"\A[ \t]*+\z"))
 
 
-def is_blank_line() -> Column:
-    return F.col("body").rlike(r"\A[ \t]*+\z")
+def malformed_lines(lines: DataFrame) -> DataFrame:
+    """The lines that are neither blank nor an event."""
+    return filled_lines(lines).where(~is_object(F.col("body")))
 
 
-def line_events(lines: DataFrame) -> DataFrame:
-    """The lines whose ``body`` is one JSON object, parsed."""
-    return parse_events(lines).where(is_event())
+def field_struct(event: Column, readers: Mapping[str, FieldReader]) -> Column:
+    return F.struct(*(read(event).alias(name) for name, read in readers.items()))
 
 
-def read_fields(events: DataFrame, *keep: str, **fields: Column) -> DataFrame:
-    """The columns ``keep`` and ``fields``, each read from its event once whatever is filtered on."""
-    values = F.struct(*(value.alias(name) for name, value in fields.items()))
-    return with_computed(events, "fields", values).select(*keep, "fields.*")
+def row_per_event(event: Column, build: Callable[[Column], Column]) -> Column:
+    """A generator of the fields of the struct ``build(event)``, giving no row without an event."""
+    return F.inline(let(event, lambda parsed: F.when(parsed.isNotNull(), F.array(build(parsed)))))
 
 
-def event_fields(events: DataFrame, *keep: str) -> DataFrame:
-    """One row per top-level key: the columns ``keep``, ``column_name``, ``value`` and ``kind``."""
-    # Exploding an expression, not a column, keeps the optimizer from adding a filter on the map's
-    # size, which would build the map a second time.
-    entries = events.select(*keep, F.inline(F.map_entries("event")).alias("column_name", "value"))
-    return entries.withColumn("kind", kind_of(F.col("value")))
+def read_fields(event: Column, **readers: FieldReader) -> Column:
+    """:func:`row_per_event` with one column for each of ``readers``."""
+    return row_per_event(event, lambda parsed: field_struct(parsed, readers))
 
 
-def flatten_fields(events: DataFrame, *keep: str) -> DataFrame:
-    """One row per top-level key, with its value in the column that suits its kind."""
+def flatten_fields(records: DataFrame) -> DataFrame:
+    """One row per top-level key of each Ok record, its value in the column that suits its kind."""
     kind, value = F.col("kind"), F.col("value")
-    return event_fields(events, *keep).select(
-        *keep,
-        "column_name",
-        "kind",
+    entries = records.select("record_id", F.explode(event_of_record(records)))
+    return entries.withColumn("kind", kind_of(value)).select(
+        "record_id",
+        F.col("key").alias("column_name"),
+        kind,
         F.when(kind.isin("string", "boolean"), as_text(value)).alias("text_value"),
         F.when(kind == "integer", value.try_cast("bigint")).alias("integer_value"),
         F.when(kind == "number", value.try_cast("double")).alias("number_value"),
@@ -62,3 +72,14 @@ def flatten_fields(events: DataFrame, *keep: str) -> DataFrame:
         .when(kind == "object", F.size(as_entries(value)))
         .alias("item_count"),
     )
+
+
+# These take hundreds of calls into the JVM to build, and every batch of a stream needs them.
+@cache
+def _event_in_body() -> Column:
+    return parse_event(F.col("body"))
+
+
+@cache
+def _event_in_data() -> Column:
+    return F.when(F.col("record_id").isNotNull(), let(decode_payload(F.col("data")), parse_event))

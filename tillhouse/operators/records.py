@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions import strict_json
+from tillhouse.functions.expressions import let
 from tillhouse.functions.payloads import decode_base64, decode_payload, encode_payload
-from tillhouse.functions.strict_json import is_json, quote_non_finite
-from tillhouse.operators.events import parse_events
 
 # The three results of normalizing a record.
 OK = "Ok"
@@ -23,26 +24,9 @@ class Routes(NamedTuple):
     failed: DataFrame
 
 
-def result_of(record_id: Column, payload: Column, sent: Column) -> Column:
-    """Ok for one JSON object, Dropped for a blank payload, ProcessingFailed for anything else."""
-    return (
-        F.when(record_id.isNull(), FAILED)
-        .when(sent.isNotNull(), OK)
-        .when(payload == "", DROPPED)
-        .otherwise(FAILED)
-    )
-
-
-def json_line(payload: Column, sent: Column, event: Column) -> Column:
-    """A normalized event as one line of JSON. A payload that already is one is not rewritten."""
-    same_keys = F.map_keys(sent) == F.map_keys(event)
-    one_line = ~(payload.contains("\n") | payload.contains("\r"))
-    return F.when(same_keys & one_line, quote_non_finite(payload)).otherwise(F.to_json(event))
-
-
 def decode_payloads(records: DataFrame) -> DataFrame:
-    """Add ``payload``: the stripped text inside ``data``, or null if that is not base64 of UTF-8."""
-    return records.withColumn("payload", decode_payload(F.col("data")))
+    """Add ``payload``: the stripped text inside ``data``, or null if it is not base64 of UTF-8."""
+    return records.withColumn("payload", _payload())
 
 
 def flag_blank_payloads(decoded: DataFrame) -> DataFrame:
@@ -52,38 +36,43 @@ def flag_blank_payloads(decoded: DataFrame) -> DataFrame:
     return decoded.withColumn("state", state)
 
 
-def lowercase_payload_keys(decoded: DataFrame) -> DataFrame:
-    """Add the payload's entries as ``sent`` and, with lower-case top-level keys, as ``event``."""
-    return parse_events(decoded, "payload")
+def judge_records(records: DataFrame) -> DataFrame:
+    """Add only the ``result``, which takes a check of the payload's syntax and no more."""
+    return records.withColumn("result", _record_result())
 
 
-def classify_records(records: DataFrame) -> DataFrame:
-    """Decode and parse each record, adding its ``result`` and, if that is Ok, its JSON ``body``."""
-    payload, sent = F.col("payload"), F.col("sent")
-    return lowercase_payload_keys(decode_payloads(records)).withColumns(
-        {
-            "result": result_of(F.col("record_id"), payload, sent),
-            "body": json_line(payload, sent, F.col("event")),
-        }
-    )
+def normalize_payload(record_id: Column, payload: Column) -> Column:
+    """A struct of a record's ``result`` and, if that is Ok, its JSON ``body`` and its ``keys``."""
+
+    def describe(sent: Column, event: Column) -> Column:
+        return F.struct(
+            _result(record_id, payload, sent.isNotNull()).alias("result"),
+            _json_line(payload, sent, event).alias("body"),
+            F.map_keys(event).alias("keys"),
+        )
+
+    def lower(sent: Column) -> Column:
+        return let(strict_json.lower_keys(sent), lambda event: describe(sent, event))
+
+    return let(F.when(record_id.isNotNull(), strict_json.parse_object(payload)), lower)
 
 
-def accepted_records(records: DataFrame) -> DataFrame:
-    """The Ok records, with their parsed ``event``."""
-    return classify_records(records).where(F.col("result") == OK)
+def lowercase_payload_keys(records: DataFrame) -> DataFrame:
+    """Add the fields of :func:`normalize_payload`."""
+    strict_json.allow_repeated_keys(records.sparkSession)
+    return records.select("*", _normalized_fields())
 
 
-def encode_payloads(classified: DataFrame) -> DataFrame:
+def encode_payloads(lowercased: DataFrame) -> DataFrame:
     """Put the normalized event into the ``data`` of Ok records; the others keep theirs."""
-    encoded = F.when(F.col("result") == OK, encode_payload(F.col("body"))).otherwise(F.col("data"))
-    return classified.withColumn("data", encoded)
+    return lowercased.withColumn("data", F.coalesce(encode_payload(F.col("body")), "data"))
 
 
 def normalize_records(records: DataFrame) -> DataFrame:
     """One row per record with its new ``data``, its ``result`` and its sorted ``key_list``."""
-    keys = F.array_join(F.sort_array(F.map_keys("event")), ",")
-    return encode_payloads(classify_records(records)).select(
-        *records.columns, "result", F.when(F.col("result") == OK, keys).alias("key_list")
+    envelopes = records.drop("result", "key_list")
+    return encode_payloads(lowercase_payload_keys(envelopes)).select(
+        *envelopes.columns, "result", F.array_join(F.sort_array("keys"), ",").alias("key_list")
     )
 
 
@@ -92,21 +81,13 @@ def record_outcomes(records: DataFrame) -> DataFrame:
 
     ``reason`` names the first stage at which a failed record broke.
     """
-    data, payload, result = F.col("data"), F.col("payload"), F.col("result")
-    reason = (
-        F.when(F.col("record_id").isNull(), "no_record_id")
-        .when(data.isNull(), "no_data")
-        .when(decode_base64(data).isNull(), "bad_base64")
-        .when(payload.isNull(), "bad_utf8")
-        .when(is_json(payload), "not_object")
-        .otherwise("bad_json")
-    )
-    return classify_records(records).select(
+    result = F.col("result")
+    return lowercase_payload_keys(records).select(
         *(name for name in records.columns if name != "data"),
-        F.when(result != OK, data).alias("data"),
-        "result",
+        F.when(result != OK, F.col("data")).alias("data"),
+        result,
         "body",
-        F.when(result == FAILED, reason).alias("reason"),
+        F.when(result == FAILED, _failure_reason()).alias("reason"),
     )
 
 
@@ -122,5 +103,54 @@ def route_failed_records(outcomes: DataFrame) -> Routes:
 
 def count_results(outcomes: DataFrame) -> dict[str, int]:
     """How many records got each of the three results."""
-    counted = dict(outcomes.groupBy("result").count().collect())
-    return {result: counted.get(result, 0) for result in (OK, DROPPED, FAILED)}
+    counts = (F.count_if(F.col("result") == result).alias(result) for result in (OK, DROPPED, FAILED))
+    return outcomes.agg(*counts).first().asDict()
+
+
+def _result(record_id: Column, payload: Column, is_object: Column) -> Column:
+    return (
+        F.when(record_id.isNull(), FAILED)
+        .when(payload == "", DROPPED)
+        .when(is_object, OK)
+        .otherwise(FAILED)
+    )
+
+
+def _json_line(payload: Column, sent: Column, event: Column) -> Column:
+    """An event as one line of strict JSON. A payload that already is one is not rewritten."""
+    same_keys = F.map_keys(sent) == F.map_keys(event)
+    one_line = ~(payload.contains("\n") | payload.contains("\r"))
+    as_sent = strict_json.quote_non_finite(payload)
+    return F.when(same_keys & one_line, as_sent).otherwise(F.to_json(event))
+
+
+# These take hundreds of calls into the JVM to build, and every batch of a stream needs them.
+@cache
+def _payload() -> Column:
+    return decode_payload(F.col("data"))
+
+
+@cache
+def _record_result() -> Column:
+    record_id = F.col("record_id")
+    return let(_payload(), lambda text: _result(record_id, text, strict_json.is_object(text)))
+
+
+@cache
+def _normalized_fields() -> Column:
+    record_id = F.col("record_id")
+    return F.inline(F.array(let(_payload(), lambda text: normalize_payload(record_id, text))))
+
+
+@cache
+def _failure_reason() -> Column:
+    data = F.col("data")
+    undecodable = F.when(decode_base64(data).isNull(), "bad_base64").otherwise("bad_utf8")
+    return let(
+        _payload(),
+        lambda text: F.when(F.col("record_id").isNull(), "no_record_id")
+        .when(data.isNull(), "no_data")
+        .when(text.isNull(), undecodable)
+        .when(strict_json.is_json(text), "not_object")
+        .otherwise("bad_json"),
+    )

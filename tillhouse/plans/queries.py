@@ -11,16 +11,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.fields import as_text, sale_amount
+from tillhouse.functions.fields import sale_amount, text_of
 from tillhouse.operators import summarize
-from tillhouse.operators.events import parse_events
+from tillhouse.operators.events import event_of_line, read_fields
 from tillhouse.operators.frames import conform, small_frame
 from tillhouse.operators.records import FAILED, record_outcomes, route_failed_records
 from tillhouse.plans import curation, dead_letters, maintenance, uploads
 from tillhouse.plans.responses import read_responses, write_responses
 from tillhouse.plans.summaries import Summarize, summary_job
 from tillhouse.sources.curated import CORE_SCHEMA, scan_curated
-from tillhouse.sources.datasets import load_lake, load_table, table_path
+from tillhouse.sources.datasets import load_for_parsing, load_lake, load_table, table_path
 from tillhouse.sources.table import ParquetTable
 from tillhouse.sources.workspace import scratch_folder, scratch_lake
 
@@ -30,13 +30,13 @@ DECLARED_SCHEMA = "id string, region string, quantity bigint, gift boolean, even
 def transform_record_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every batch of envelopes and list the answered records in their order."""
     path = scratch_folder(spark)
-    write_responses(load_table(spark, data_dir, "record_batches"), path)
+    write_responses(load_for_parsing(spark, data_dir, "record_batches"), path)
     return read_responses(spark, path)
 
 
 def dead_letter_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route the records by result and tell at which stage each failed one broke."""
-    records = load_table(spark, data_dir, "stream_records")
+    records = load_for_parsing(spark, data_dir, "stream_records")
     routed = dead_letters.route_records(records, scratch_folder(spark)).read()
     return routed.where(F.col("result") == FAILED).select("record_id", "producer", "data", "reason")
 
@@ -44,17 +44,12 @@ def dead_letter_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the failed records and list the sales that were recovered from them."""
     lake = scratch_lake(spark)
-    routes = route_failed_records(record_outcomes(load_table(spark, data_dir, "stream_records")))
+    routes = route_failed_records(record_outcomes(load_for_parsing(spark, data_dir, "stream_records")))
     ParquetTable(spark, lake.dead_letters).append(routes.failed)
     dead_letters.replay_dead_letters(spark, lake)
-    event = F.col("event")
-    return parse_events(dead_letters.recovered_events(spark, lake)).select(
-        "record_id",
-        "event_no",
-        as_text(event["id"]).alias("id"),
-        as_text(event["region"]).alias("region"),
-        sale_amount(event).alias("sales"),
-    )
+    events = dead_letters.recovered_events(spark, lake)
+    fields = {"id": text_of("id"), "region": text_of("region"), "sales": sale_amount}
+    return events.select("record_id", "event_no", read_fields(event_of_line(events), **fields))
 
 
 def scan_raw_declared_schema(
@@ -88,7 +83,7 @@ def append_with_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the raw lines to the curated table, each as loaded the day after it landed."""
     lake = load_lake(spark, data_dir, curated=True)
     stamps = {"load_date": F.date_add(F.col("landed_ts").cast("date"), 1)}
-    lines = load_table(spark, data_dir, "raw_lines")
+    lines = load_for_parsing(spark, data_dir, "raw_lines")
     curation.append_lines(lines, lake.sales, stamps, lake.rejected_lines)
     drifting = "quantity bigint, event_time timestamp_ntz, coupon string, load_date date"
     return conform(scan_curated(spark, lake.sales), f"{CORE_SCHEMA}, {drifting}")
@@ -109,7 +104,7 @@ def backfill_raw_day(spark: SparkSession, data_dir: str, day: date = date(2025,
 def upsert_curated_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the raw lines into the curated table by sale id and tell each row's origin."""
     lake = load_lake(spark, data_dir, curated=True)
-    lines = load_table(spark, data_dir, "raw_lines")
+    lines = load_for_parsing(spark, data_dir, "raw_lines")
     maintenance.upsert_lines(lines, lake.sales, lake.rejected_lines)
     merged = conform(scan_curated(spark, lake.sales), f"{CORE_SCHEMA}, origin string")
     return merged.fillna({"origin": "kept"})

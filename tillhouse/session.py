@@ -17,6 +17,13 @@ DEFAULT_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# On one machine a folder is listed faster than a job for listing it starts, and creating a file
+# takes longer than filling a small one, so even small writes are shared between the cores.
+LOCAL_SETTINGS = {
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+}
+
 
 def build_session(
     app_name: str = "tillhouse",
@@ -27,4 +34,12 @@ def build_session(
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    chosen = {**DEFAULT_SETTINGS, **(settings or {})}
+    spark = builder.config(map=chosen).getOrCreate()
+    context = spark.sparkContext
+    if context.master.startswith("local"):
+        one_per_core = {"spark.sql.shuffle.partitions": str(context.defaultParallelism)}
+        for key, value in {**LOCAL_SETTINGS, **one_per_core}.items():
+            if not context.getConf().contains(key):
+                spark.conf.set(key, value)
+    return spark

@@ -7,7 +7,13 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+# On a plain disk Hadoop adds a checksum file to each data file, doubling the cost of small ones.
+_WITHOUT_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 
 
 class Entry(NamedTuple):
@@ -15,6 +21,10 @@ class Entry(NamedTuple):
     is_folder: bool
 
 
+def file_writer(rows: DataFrame) -> DataFrameWriter:
+    return rows.write.options(**_WITHOUT_CHECKSUM_FILES)
+
+
 def is_hidden(name: str) -> bool:
     """Whether Spark skips a file or folder of this name when it reads a table."""
     return name.startswith(".") or (name.startswith("_") and "=" not in name)
@@ -33,6 +43,11 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._hadoop.exists(self._path(path))
 
+    def file_size(self, path: str) -> int | None:
+        """The bytes of a file, or None for a folder."""
+        status = self._hadoop.getFileStatus(self._path(path))
+        return status.getLen() if status.isFile() else None
+
     def entries(self, folder: str) -> list[Entry]:
         """The direct children of ``folder`` by name; none if it is missing."""
         if not self.exists(folder):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.payloads import BYTE_ORDER_MARK
 from tillhouse.functions.times import hour_folder
 from tillhouse.operators.frames import empty_frame
-from tillhouse.sources.files import FileSystem
+from tillhouse.sources.files import FileSystem, file_writer
 from tillhouse.sources.staging import StagedFolder
 
 LINE_SCHEMA = "body string, source_file string, hour_folder string"
@@ -42,8 +42,11 @@ def land_raw(
     by_hour = lines.select(hour.alias("hour"), stored_line(F.col("body")))
 
     def write(staged: str) -> None:
-        writer = by_hour.hint("rebalance", "hour").write.partitionBy("hour")
-        writer.option("maxRecordsPerFile", int(file_per_row)).text(staged, compression="none")
+        if file_per_row:
+            writer = file_writer(by_hour).option("maxRecordsPerFile", 1)
+        else:
+            writer = file_writer(by_hour.hint("rebalance", "hour"))
+        writer.partitionBy("hour").text(staged, compression="none")
         hours = {
             f"{staged}/{name}": f"{staged}/{unquote(name.removeprefix('hour='))}"
             for name, is_folder in zone.files.entries(staged)

@@ -1,6 +1,7 @@
 """Stored query results: CSV with a header, below the lake's fixed results folder.
 
-The files follow RFC 4180. Null is an empty field and the empty string is ``""``.
+The files follow RFC 4180. Null is an empty field and the empty string is ``""``. A result of one
+column gets an empty second one, because CSV readers skip the blank line that a lone null would be.
 """
 
 from __future__ import annotations
@@ -13,12 +14,14 @@ from pyspark.sql import types as T
 
 from tillhouse.functions.expressions import named
 from tillhouse.lake import Lake
-from tillhouse.sources.files import FileSystem
+from tillhouse.operators.frames import conform
+from tillhouse.sources.files import FileSystem, file_writer
 from tillhouse.sources.staging import plain_name, unique_name
 
 _CSV_OPTIONS = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -35,17 +38,24 @@ def save_query_result(rows: DataFrame, lake: Lake, name: str) -> str:
     path = f"{lake.query_results}/{plain_name(name, 'result name')}/{unique_name()}"
     renamed = rows.toDF(*_distinct_names(rows.columns))
     flat = renamed.select(*(_csv_value(field).alias(field.name) for field in renamed.schema))
-    flat.write.options(**_CSV_OPTIONS).csv(path)
+    file_writer(conform(flat, _padded(flat.schema))).options(**_CSV_OPTIONS).csv(path)
     FileSystem(rows.sparkSession, path).write_text(f"{path}/_schema.json", flat.schema.json())
     return path
 
 
 def read_query_result(spark: SparkSession, path: str) -> DataFrame:
     """A stored result with its original types."""
-    schema = json.loads(FileSystem(spark, path).read_text(f"{path}/_schema.json"))
+    recorded = FileSystem(spark, path).read_text(f"{path}/_schema.json")
+    schema = T.StructType.fromJson(json.loads(recorded))
     # By default Spark takes "" for null too. A null marker that no value equals prevents that.
     reader = spark.read.options(**_CSV_OPTIONS, multiLine=True, nullValue=unique_name())
-    return reader.csv(path, schema=T.StructType.fromJson(schema), mode="FAILFAST")
+    return conform(reader.csv(path, schema=_padded(schema), mode="FAILFAST"), schema)
+
+
+def _padded(schema: T.StructType) -> T.StructType:
+    if len(schema) > 1:
+        return schema
+    return T.StructType([*schema, T.StructField(f"{schema[0].name}_", T.StringType())])
 
 
 def _csv_value(field: T.StructField) -> Column:

@@ -11,6 +11,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tillhouse.functions.expressions import named
 from tillhouse.operators.frames import empty_frame, join_on
+from tillhouse.sources.files import file_writer
 from tillhouse.sources.staging import StagedFolder
 from tillhouse.sources.workspace import cached
 
@@ -164,7 +165,7 @@ class ParquetTable:
         self, rows: DataFrame, schema: StructType, supersedes: Sequence[str], change_id: str | None
     ) -> bool:
         def write(staged: str) -> None:
-            rows.write.parquet(staged, partitionBy=self.partition_by)
+            file_writer(rows).parquet(staged, partitionBy=self.partition_by)
             recorded = self._schema_files()
             if not recorded or _columns(self.schema()) != _columns(schema):
                 file = f"{staged}/_schema/{len(recorded):08d}.json"

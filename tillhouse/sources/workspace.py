@@ -10,6 +10,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tillhouse.lake import Lake
+from tillhouse.sources.files import file_writer
 from tillhouse.sources.staging import unique_name
 
 
@@ -42,7 +43,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_folder(spark)
-    rows.write.parquet(path)
+    file_writer(rows).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -14,8 +14,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.catalog.names import RAW_DB, RAW_TABLE
 from tillhouse.functions.times import floor_time, minutes
 from tillhouse.lake import Lake
+from tillhouse.operators.events import event_of_record
 from tillhouse.operators.frames import join_on
-from tillhouse.operators.records import FAILED, accepted_records, classify_records
+from tillhouse.operators.records import FAILED, judge_records
 from tillhouse.sources.table import ParquetTable
 from tillhouse.sources.workspace import cached
 from tillhouse.streaming.runner import start_stream
@@ -55,7 +56,7 @@ def watch_failures(
             outdated = alerts.files_holding(lambda stored: alerts.partitions_of(stored, added))
             alerts.rewrite(outdated, _alerts(counts.partitions_of(counts.read(), added)), change_id)
 
-    judged = classify_records(records).select("producer", "arrival_ts", "result")
+    judged = judge_records(records).select("producer", "arrival_ts", "result")
     return start_stream(judged, lake.checkpoint("failure_alerts"), write, interval_seconds)
 
 
@@ -115,9 +116,9 @@ def watch_keys(
 ) -> StreamingQuery:
     """Start keeping :func:`unregistered_keys`: who sends keys that the raw table does not have."""
     known = catalog.where((F.col("db_name") == RAW_DB) & (F.col("table_name") == RAW_TABLE))
+    sent = F.explode(F.map_keys(event_of_record(records)))
     warnings = (
-        accepted_records(records)
-        .select("producer", "arrival_ts", F.explode(F.map_keys("event")).alias("column_name"))
+        records.select("producer", "arrival_ts", sent.alias("column_name"))
         .join(known.select(F.lower("column_name").alias("column_name")), "column_name", "left_anti")
         .groupBy("producer", "column_name")
         .agg(

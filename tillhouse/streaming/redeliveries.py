@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.lake import Lake
-from tillhouse.operators.records import classify_records
+from tillhouse.operators.records import judge_records
 from tillhouse.sources.table import ParquetTable
 from tillhouse.sources.workspace import cached
 from tillhouse.streaming.runner import BatchWriter, start_stream
@@ -52,7 +52,7 @@ def drop_redeliveries(
     records: DataFrame, lake: Lake, interval_seconds: float | None = None
 ) -> StreamingQuery:
     """Start appending each record once, with the ``result`` that normalizing it gives."""
-    judged = classify_records(records).select(*records.columns, "result")
+    judged = judge_records(records)
     write = once_per_record(unique_records(records.sparkSession, lake).path)
     return start_stream(judged, lake.checkpoint("unique_records"), write, interval_seconds)
 

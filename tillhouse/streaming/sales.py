@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.functions.fields import as_instant, as_text, sale_amount, sale_region
+from tillhouse.functions.fields import sale_amount, sale_region, sale_time, text_of
 from tillhouse.functions.money import total
 from tillhouse.functions.times import floor_time, minutes, month_start
 from tillhouse.lake import Lake
-from tillhouse.operators.events import read_fields
-from tillhouse.operators.records import accepted_records
+from tillhouse.operators.events import event_of_record, read_fields
 from tillhouse.plans.curation import set_aside
 from tillhouse.sources.table import ParquetTable
 from tillhouse.streaming.redeliveries import once_per_record
@@ -19,19 +18,19 @@ from tillhouse.streaming.runner import start_stream
 
 LATE_AFTER_MINUTES = 60
 
+_SALE_FIELDS = {
+    "id": text_of("id"),
+    "ref_id": text_of("ref_id"),
+    "region": sale_region,
+    "sales": sale_amount,
+    "event_time": sale_time,
+}
+
 
 def streamed_sales(records: DataFrame, *fields: str) -> DataFrame:
     """The Ok records with some of ``id``, ``ref_id``, ``region``, ``sales`` and ``event_time``."""
-    event = F.col("event")
-    readers = {
-        "id": as_text(event["id"]),
-        "ref_id": as_text(event["ref_id"]),
-        "region": sale_region(event),
-        "sales": sale_amount(event),
-        "event_time": as_instant(event["event_time"]),
-    }
-    wanted = {name: readers[name] for name in fields}
-    return read_fields(accepted_records(records), *records.columns, **wanted)
+    readers = {name: _SALE_FIELDS[name] for name in fields}
+    return records.select("*", read_fields(event_of_record(records), **readers))
 
 
 def region_totals(spark: SparkSession, lake: Lake) -> ParquetTable:
