@@ -67,6 +67,8 @@ RARE_FIELDS = {
     "": [0.5, 1],
     "event": [None],
     "load_date": ["never"],
+    "origin": ["abroad"],
+    "_metadata": [{"file_path": 1}],
     "meta": [{"a/b": {"~": [[{"*": None}], []]}, "A/b": {}}],
 }
 START = datetime(2025, 12, 30, 10)

@@ -3,18 +3,23 @@
 from __future__ import annotations
 
 import math
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.money import MONEY
 from tillhouse.functions.times import month_start
 from tillhouse.operators.frames import join_on
 
 # 2^14 registers give a standard error of 0.8% in about 8 KB.
 _SKETCH_BITS = 14
 
-# A percentile is off by at most one place in this many.
-_PERCENTILE_ACCURACY = 10_000
+# A KLL sketch of this size places an amount within about 0.04% of its true rank.
+_QUANTILE_SKETCH_SIZE = 8192
+
+# A region's sketches are merged in this many groups first, so that no task has to merge them all.
+_MERGE_GROUPS = 256
 
 # Products are counted in shards that share no product, so no task has to merge all sketches.
 _PRODUCT_SHARDS = 16
@@ -53,9 +58,18 @@ def roll_up_customers(sketches: DataFrame) -> DataFrame:
 def sales_percentiles(sales: DataFrame) -> DataFrame:
     """Per region: its ``sale_count`` and the amounts near the 50th, 90th and 99th percentile."""
     shares = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-    amounts = F.percentile_approx("sales", list(shares.values()), _PERCENTILE_ACCURACY)
-    return sales.groupBy("region").agg(
-        F.count("*").alias("sale_count"), *(amounts[i].alias(name) for i, name in enumerate(shares))
+    cents, sketch = (F.col("sales") * 100).cast("bigint"), F.col("sketch")
+    regions = (
+        sales.groupBy("region", F.pmod(F.spark_partition_id(), _MERGE_GROUPS))
+        .agg(F.kll_sketch_agg_bigint(cents, _QUANTILE_SKETCH_SIZE).alias("sketch"))
+        .groupBy("region")
+        .agg(F.kll_merge_agg_bigint(sketch, _QUANTILE_SKETCH_SIZE).alias("sketch"))
+    )
+    quantiles = F.kll_sketch_get_quantile_bigint(sketch, F.lit(list(shares.values())))
+    return regions.select(
+        "region",
+        F.kll_sketch_get_n_bigint(sketch).alias("sale_count"),
+        *((quantiles[i] * Decimal("0.01")).cast(MONEY).alias(name) for i, name in enumerate(shares)),
     )
 
 
@@ -105,10 +119,12 @@ def _smallest_draws(row_hash: Column, copies: Column, size: int) -> Column:
     number of draws still to come (Renyi, 1953). So a row repeated a billion times stays cheap.
     """
 
-    def add_draw(draws: Column, number: Column) -> Column:
+    def gap(number: Column) -> Column:
         uniform = (F.shiftrightunsigned(F.xxhash64(row_hash, number), 11) + 1) / float(2**53)
-        previous = F.zeroifnull(F.try_element_at(draws, F.lit(-1)))
-        return F.array_append(draws, previous - F.log(uniform) / (copies - number))
+        return -F.log(uniform) / (copies - number)
+
+    def add_draw(draws: Column, number: Column) -> Column:
+        return F.array_append(draws, F.element_at(draws, -1) + gap(number))
 
-    numbers = F.sequence(F.lit(0), F.least(copies, F.lit(size)) - 1)
-    return F.aggregate(numbers, F.array().cast("array<double>"), add_draw)
+    first, count = F.array(gap(F.lit(0))), F.least(copies, F.lit(size))
+    return F.when(count > 1, F.aggregate(F.sequence(F.lit(1), count - 1), first, add_draw)).otherwise(first)

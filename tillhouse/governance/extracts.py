@@ -15,6 +15,7 @@ from tillhouse.catalog.names import CURATED_DB, SALES_TABLE
 from tillhouse.functions.expressions import named
 from tillhouse.governance.grants import READ, covered_columns
 from tillhouse.operators.frames import small_frame
+from tillhouse.sources.files import file_writer
 from tillhouse.sources.staging import unique_name
 
 
@@ -59,5 +60,5 @@ def publish_extracts(
     for principal, columns in readable_columns(sales, grants, principals).items():
         if columns:
             paths[principal] = f"{publication}/for-{quote(principal, safe='')}"
-            sales.select(*map(named, columns)).write.parquet(paths[principal])
+            file_writer(sales.select(*map(named, columns))).parquet(paths[principal])
     return paths

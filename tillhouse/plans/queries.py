@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.fields import sale_amount, text_of
 from tillhouse.operators import summarize
+from tillhouse.operators.curate import COPIES, ORIGIN
 from tillhouse.operators.events import event_of_line, read_fields
 from tillhouse.operators.frames import conform, small_frame
 from tillhouse.operators.records import FAILED, record_outcomes, route_failed_records
@@ -106,8 +107,8 @@ def upsert_curated_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = load_lake(spark, data_dir, curated=True)
     lines = load_for_parsing(spark, data_dir, "raw_lines")
     maintenance.upsert_lines(lines, lake.sales, lake.rejected_lines)
-    merged = conform(scan_curated(spark, lake.sales), f"{CORE_SCHEMA}, origin string")
-    return merged.fillna({"origin": "kept"})
+    merged = scan_curated(spark, lake.sales).drop("origin").withColumnRenamed(ORIGIN, "origin")
+    return conform(merged, f"{CORE_SCHEMA}, origin string").fillna({"origin": "kept"})
 
 
 def dedupe_curated_reruns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +116,8 @@ def dedupe_curated_reruns(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = load_lake(spark, data_dir, curated=True)
     maintenance.remove_rerun_copies(spark, lake.sales)
     details = "customer_id string, event_time timestamp_ntz, load_date date, copies bigint"
-    return conform(scan_curated(spark, lake.sales), f"{CORE_SCHEMA}, {details}")
+    repaired = scan_curated(spark, lake.sales).withColumnRenamed(COPIES, "copies")
+    return conform(repaired, f"{CORE_SCHEMA}, {details}")
 
 
 def summarize_curated(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,10 +17,11 @@ DEFAULT_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
-# On one machine a folder is listed faster than a job for listing it starts, and creating a file
-# takes longer than filling a small one, so even small writes are shared between the cores.
+# On one machine, listing folders and opening files is cheap, while creating a file takes longer
+# than filling a small one. So even small reads and writes are shared evenly between the cores.
 LOCAL_SETTINGS = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+    "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
 }
 

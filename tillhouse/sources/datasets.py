@@ -14,6 +14,9 @@ from tillhouse.sources.workspace import scratch_lake
 # Parquet writers make row groups of up to about this size, and one task reads a whole group.
 _ROW_GROUP_BYTES = 128 * 1024 * 1024
 
+_FILES_PER_CORE = 16
+_MIN_LINES_PER_FILE = 4096
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -36,11 +39,17 @@ def load_record_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return _spread_if_small(records, table_path(data_dir, "stream_records"))
 
 
+def restore_raw_lines(lines: DataFrame, path: str) -> None:
+    """Lay exported lines out as a raw zone, in enough files for a busy hour to use every core."""
+    files_wanted = _FILES_PER_CORE * lines.sparkSession.sparkContext.defaultParallelism
+    land_raw(lines, path, rows_per_file=max(_MIN_LINES_PER_FILE, lines.count() // files_wanted))
+
+
 def load_lake(spark: SparkSession, data_dir: str, raw: bool = False, curated: bool = False) -> Lake:
     """A new lake with ``raw_lines`` as its raw zone, ``curated_sales`` as its table, or both."""
     lake = scratch_lake(spark)
     if raw:
-        land_raw(load_table(spark, data_dir, "raw_lines"), lake.raw)
+        restore_raw_lines(load_table(spark, data_dir, "raw_lines"), lake.raw)
     if curated:
         append_curated(load_table(spark, data_dir, "curated_sales"), lake.sales)
     return lake

@@ -9,6 +9,9 @@ from typing import NamedTuple
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+# The value in the folder name of a partition for null or empty text.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 # On a plain disk Hadoop adds a checksum file to each data file, doubling the cost of small ones.
 _WITHOUT_CHECKSUM_FILES = {
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.payloads import BYTE_ORDER_MARK
 from tillhouse.functions.times import hour_folder
 from tillhouse.operators.frames import empty_frame
-from tillhouse.sources.files import FileSystem, file_writer
+from tillhouse.sources.files import NULL_PARTITION, FileSystem, file_writer
 from tillhouse.sources.staging import StagedFolder
 
 LINE_SCHEMA = "body string, source_file string, hour_folder string"
@@ -30,29 +30,28 @@ def stored_line(body: Column) -> Column:
 
 
 def land_raw(
-    lines: DataFrame, path: str, change_id: str | None = None, file_per_row: bool = False
+    lines: DataFrame, path: str, change_id: str | None = None, rows_per_file: int | None = None
 ) -> bool:
     """Add each row's ``body`` as a line in the hour folder of its ``arrival_ts``.
 
-    With a ``change_id`` the lines land once, however often they are offered. With
-    ``file_per_row``, each ``body`` is the content of a whole file.
+    With a ``change_id`` the lines land once, however often they are offered. ``rows_per_file``
+    limits the size of files; with 1, each ``body`` is the content of a whole file.
     """
     zone = StagedFolder(lines.sparkSession, path)
     hour = hour_folder(F.col("arrival_ts"))
     by_hour = lines.select(hour.alias("hour"), stored_line(F.col("body")))
+    if rows_per_file != 1:
+        by_hour = by_hour.hint("rebalance", "hour")
 
     def write(staged: str) -> None:
-        if file_per_row:
-            writer = file_writer(by_hour).option("maxRecordsPerFile", 1)
-        else:
-            writer = file_writer(by_hour.hint("rebalance", "hour"))
+        writer = file_writer(by_hour).option("maxRecordsPerFile", rows_per_file or 0)
         writer.partitionBy("hour").text(staged, compression="none")
         hours = {
             f"{staged}/{name}": f"{staged}/{unquote(name.removeprefix('hour='))}"
             for name, is_folder in zone.files.entries(staged)
             if is_folder
         }
-        if any(target.endswith("__HIVE_DEFAULT_PARTITION__") for target in hours.values()):
+        if any(target.endswith(NULL_PARTITION) for target in hours.values()):
             raise ValueError("every raw line needs an arrival_ts")
         for day in {target.rpartition("/")[0] for target in hours.values()}:
             zone.files.make_folder(day)

@@ -111,7 +111,7 @@ class ParquetTable:
         """Merge ``updates`` in, rewriting only the files that hold one of their keys.
 
         ``combine(stored, updates)`` gets the rows of those files and returns what replaces them.
-        If the partition column is a key, other partitions are not even searched.
+        The search for them reads only the key columns of what :meth:`could_hold` leaves.
         """
         if change_id and self.has_applied(change_id):
             return False
@@ -119,10 +119,9 @@ class ParquetTable:
             return self.append(combine(updates.limit(0), updates), change_id)
         with cached(updates):
             wanted = updates.select(*keys)
-            if not wanted.count():
-                return False
+            nearby = self.could_hold(wanted)
             files = self.files_holding(
-                lambda rows: join_on(self.partitions_of(rows, wanted), wanted, keys, "left_semi")
+                lambda rows: join_on(rows.where(nearby), wanted.distinct(), keys, "left_semi")
             )
             return self.rewrite(files, combine(self.read_files(files), updates), change_id)
 
@@ -140,13 +139,25 @@ class ParquetTable:
 
         return self.merge(partials, keys, fold, change_id)
 
-    def partitions_of(self, rows: DataFrame, wanted: DataFrame) -> DataFrame:
-        """Prune ``rows`` of this table to the partitions that occur in ``wanted``."""
-        if self.partition_by not in wanted.columns:
-            return rows
-        column = named(self.partition_by)
-        values = [value for (value,) in wanted.select(column).distinct().collect()]
-        return rows.where(column.isin(values) | (column.isNull() & F.lit(None in values)))
+    def could_hold(self, wanted: DataFrame) -> Column:
+        """A filter that keeps every row equal to one of ``wanted`` and lets the scan skip others.
+
+        It lists the wanted partitions, and gives a range for each other column, which Parquet
+        checks against the statistics of its row groups.
+        """
+
+        def extent(name: str) -> Column:
+            ends = F.array_compact(F.array(F.min(named(name)), F.max(named(name))))
+            values = F.collect_set(named(name)) if name == self.partition_by else ends
+            return F.struct(values.cast("array<string>"), F.bool_or(named(name).isNull()))
+
+        condition, extents = F.lit(True), wanted.agg(*map(extent, wanted.columns)).first()
+        for field, (texts, has_null) in zip(wanted.schema, extents, strict=True):
+            column, values = named(field.name), [F.lit(text).cast(field.dataType) for text in texts]
+            ranged = values and field.name != self.partition_by
+            within = column.between(*values) if ranged else column.isin(values)
+            condition &= (within | column.isNull()) if has_null else within
+        return condition
 
     def _file_of_row(self, uri: str = "_metadata.file_path") -> Column:
         """A file's path below the table. In a URI a plus sign is itself, not a space."""

@@ -11,7 +11,7 @@ from tillhouse.lake import Lake
 from tillhouse.operators.frames import join_on
 from tillhouse.sources.raw_zone import land_raw
 from tillhouse.sources.table import ParquetTable
-from tillhouse.sources.workspace import cached
+from tillhouse.sources.workspace import cached, materialize
 from tillhouse.streaming.ingest import INGEST_INTERVAL_SECONDS, ingest_stream
 
 MAX_OBJECT_BYTES = 1024 * 1024
@@ -32,11 +32,12 @@ def fill_buffers(lines: DataFrame, max_bytes: int = MAX_OBJECT_BYTES) -> DataFra
     minute ends. Only a single line that is too long makes a larger object. The result has one
     row per object, with its lines in ``body``.
     """
-    sized = lines.select(
-        floor_time(F.col("arrival_ts"), 1).alias("buffer_start"),
-        F.struct("arrival_ts", "body", (F.octet_length("body") + 1).alias("bytes")).alias("line"),
-        F.xxhash64(F.monotonically_increasing_id()).alias("lot"),
-    )
+    line = F.struct("arrival_ts", "body", (F.octet_length("body") + 1).alias("bytes"))
+    minute = floor_time(F.col("arrival_ts"), 1)
+    # Lots go by position, so that even copies of one record spread over the lanes. They are written
+    # down because a task that is run again could draw others.
+    lot = F.xxhash64(F.monotonically_increasing_id())
+    sized = materialize(lines.select(minute.alias("buffer_start"), line.alias("line"), lot.alias("lot")))
     lanes = sized.groupBy("buffer_start").agg(
         F.ceil(F.sum("line.bytes") / (max_bytes * _OBJECTS_PER_LANE)).alias("lanes")
     )
@@ -76,7 +77,7 @@ def deliver_buffers(
     def land(lines: DataFrame, raw: str, change_id: str | None) -> None:
         with cached(fill_buffers(lines, max_bytes)) as objects:
             timed = objects.withColumnRenamed("buffer_start", "arrival_ts")
-            land_raw(timed, raw, change_id, file_per_row=True)
+            land_raw(timed, raw, change_id, rows_per_file=1)
             delivery_log(lines.sparkSession, lake).append(objects.drop("body"), change_id)
 
     return ingest_stream(records, lake, interval_seconds, land=land)

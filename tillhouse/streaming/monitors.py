@@ -53,8 +53,9 @@ def watch_failures(
             counts.accumulate(
                 added, change_id, record_count=F.sum("record_count"), failed_count=F.sum("failed_count")
             )
-            outdated = alerts.files_holding(lambda stored: alerts.partitions_of(stored, added))
-            alerts.rewrite(outdated, _alerts(counts.partitions_of(counts.read(), added)), change_id)
+            changed_days = counts.could_hold(added.select("day"))
+        outdated = alerts.files_holding(lambda stored: stored.where(changed_days))
+        alerts.rewrite(outdated, _alerts(counts.read().where(changed_days)), change_id)
 
     judged = judge_records(records).select("producer", "arrival_ts", "result")
     return start_stream(judged, lake.checkpoint("failure_alerts"), write, interval_seconds)

@@ -60,7 +60,7 @@ def drop_redeliveries(
 def _not_stored(batch: DataFrame, table: ParquetTable) -> DataFrame:
     if table.schema() is None:
         return batch
-    same_days = table.partitions_of(table.read(), batch).select("record_id")
+    same_times = table.read().where(table.could_hold(batch.select("arrival_date", "arrival_ts")))
     # Narrowing the stored side first lets the planner broadcast a small batch to it.
-    repeated = same_days.join(batch.select("record_id"), "record_id", "left_semi")
+    repeated = same_times.join(batch, "record_id", "left_semi").select("record_id")
     return batch.join(repeated, "record_id", "left_anti")

@@ -62,7 +62,7 @@ def track_refunds(
         if table.schema() is not None:
             day = F.col("arrival_date")
             days = F.explode(F.array(F.date_sub(day, 1), day, F.date_add(day, 1)))
-            earlier = table.partitions_of(table.read(), fresh.select(days.alias("arrival_date")))
+            earlier = table.read().where(table.could_hold(fresh.select(days.alias("arrival_date"))))
             found = found.union(match_refunds(fresh, earlier)).union(match_refunds(earlier, fresh))
         _matches(fresh.sparkSession, lake).append(found, change_id)
 
