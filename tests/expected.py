@@ -99,7 +99,8 @@ def ingest_counts(data_dir):
     for key, rows in grouped(zip(hours, records(data_dir), strict=True)).items():
         results = Counter(rules.result(row["data"]) for row in rows)
         repeats = len(rows) - len({row["record_id"] for row in rows})
-        yield *key, len(rows), results["Ok"], results["Dropped"], results["ProcessingFailed"], repeats
+        by_result = results["Ok"], results["Dropped"], results["ProcessingFailed"]
+        yield *key, len(rows), *by_result, repeats
 
 
 def payload_key_spellings(data_dir):
@@ -124,7 +125,8 @@ def replay_dead_letters(data_dir):
             values = [rules.parse(piece.strip()) for piece in payload.split("\n")]
         events = [rules.lowered(value) for value in values if isinstance(value, dict)]
         for number, event in enumerate(events, start=1):
-            yield row["record_id"], number, text(event, "id"), text(event, "region"), rules.amount(event)
+            fields = text(event, "id"), text(event, "region"), rules.amount(event)
+            yield row["record_id"], number, *fields
 
 
 def scan_raw_declared_schema(data_dir):
@@ -132,7 +134,9 @@ def scan_raw_declared_schema(data_dir):
         event, folder = rules.event(row["body"]), rules.hour_folder(row["arrival_ts"])
         if event is not None:
             gift = event["gift"] if isinstance(event.get("gift"), bool) else None
-            quantity, time = rules.integer(event.get("quantity")), rules.instant(event.get("event_time"))
+            quantity, time = rules.integer(event.get("quantity")), rules.instant(
+                event.get("event_time")
+            )
             yield folder, text(event, "id"), text(event, "region"), quantity, gift, time, None
         elif row["body"].strip(" \t"):
             yield folder, None, None, None, None, None, row["body"]
@@ -146,26 +150,38 @@ def curate_raw_zone(data_dir):
     events = line_events(data_dir)
     key = amount_key(events)
     for _, event in events:
-        yield text(event, "id"), rules.region(event), text(event, "category"), rules.money(event.get(key))
+        yield *sale(event)[:2], text(event, "category"), rules.money(event.get(key))
 
 
 def curate_upload_feeds(data_dir):
-    feeds = grouped((row["feed"], (row, event)) for row, event in line_events(data_dir, "upload_lines"))
+    feeds = grouped(
+        (row["feed"], (row, event)) for row, event in line_events(data_dir, "upload_lines")
+    )
     for feed in {row["feed"] for row in table_rows(data_dir, "upload_lines")}:
         events, key = feeds[feed], amount_key(feeds[feed])
         if any("region" in event for _, event in events):
             for _, event in events:
-                yield feed, "curated", text(event, "id"), rules.region(event), rules.money(event.get(key))
+                yield feed, "curated", *sale(event)[:2], rules.money(event.get(key))
         else:
             yield feed, "no_region" if events else "empty", None, None, None
 
 
+def curate_till_exports(data_dir):
+    for row in table_rows(data_dir, "till_exports"):
+        yield {**row, "region": row["region"] or None, "amount": rules.money(row["amount"])}.values()
+
+
 def append_with_schema_drift(data_dir):
     for row in curated(data_dir):
-        yield *map(row.get, ("id", "region", "sales", "quantity", "event_time", "coupon", "load_date")),
+        yield *map(
+            row.get, ("id", "region", "sales", "quantity", "event_time", "coupon", "load_date")
+        ),
     for row, event in line_events(data_dir):
-        quantity, time = rules.integer(event.get("quantity")), rules.instant(event.get("event_time"))
-        yield *sale(event), quantity, time, text(event, "coupon"), row["landed_ts"].date() + 24 * HOUR
+        quantity, time = rules.integer(event.get("quantity")), rules.instant(
+            event.get("event_time")
+        )
+        loaded = row["landed_ts"].date() + timedelta(days=1)
+        yield *sale(event), quantity, time, text(event, "coupon"), loaded
 
 
 def backfill_raw_day(data_dir):
@@ -195,7 +211,9 @@ def upsert_curated_by_id(data_dir):
 
 def crawl_raw_zone(data_dir):
     kinds = grouped(
-        (key, rules.kind(value)) for _, event in line_events(data_dir) for key, value in event.items()
+        (key, rules.kind(value))
+        for _, event in line_events(data_dir)
+        for key, value in event.items()
     )
     types = {
         ("boolean",): "boolean",
@@ -234,21 +252,27 @@ def merge_catalog_columns(data_dir):
 def analyst_sql(data_dir):
     raw = Counter(rules.region(event) for _, event in line_events(data_dir))
     stored = grouped((row["region"], row["sales"]) for row in curated(data_dir))
-    return [(region, raw[region], len(stored[region]), sum(stored[region])) for region in {*raw, *stored}]
+    return [
+        (region, raw[region], len(stored[region]), sum(stored[region]))
+        for region in {*raw, *stored}
+    ]
 
 
 def raw_schema_drift_by_day(data_dir):
     events = grouped((row["arrival_ts"].date(), event) for row, event in line_events(data_dir))
 
     def kinds(day, key):
-        seen = {rules.kind(event[key], integers_apart=False) for event in events[day] if key in event}
+        seen = {
+            rules.kind(event[key], integers_apart=False) for event in events[day] if key in event
+        }
         return ",".join(sorted(seen)) or None
 
     for before, day in pairwise(sorted(events)):
         for key in {key for event in events[before] + events[day] for key in event}:
             old, new = kinds(before, key), kinds(day, key)
             if old != new:
-                yield day, key, "retyped" if old and new else "appeared" if new else "vanished", old, new
+                change = "retyped" if old and new else "appeared" if new else "vanished"
+                yield day, key, change, old, new
 
 
 def nested_field_paths(data_dir):
@@ -280,7 +304,8 @@ def zeroed_sales_audit(data_dir):
             "zero": True,
         }
         if not rules.money(sales):
-            amounts[rules.region(event), next(filter(causes.get, causes))].append(rules.money(amount))
+            cause = next(filter(causes.get, causes))
+            amounts[rules.region(event), cause].append(rules.money(amount))
     return [(*group, len(values), sum(values)) for group, values in amounts.items()]
 
 
@@ -291,7 +316,8 @@ def reconcile_raw_with_curated(data_dir):
     for sale_id, lines in raw.items():
         rows = stored[sale_id]
         status = "new" if not rows else "resent" if set(lines) <= set(rows) else "conflict"
-        yield sale_id, status, len(lines), sum(a for _, a in lines), len(rows), sum(a for _, a in rows)
+        raw_sales, stored_sales = (sum(amount for _, amount in side) for side in (lines, rows))
+        yield sale_id, status, len(lines), raw_sales, len(rows), stored_sales
 
 
 def raw_tender_totals(data_dir):
@@ -325,7 +351,9 @@ def stream_hourly_sales(data_dir):
         if time := rules.instant(event.get("event_time")):
             hour = time.replace(minute=0, second=0), rules.region(event)
             hours[hour].append((rules.amount(event), row["arrival_ts"] - time > HOUR))
-    return [(*hour, len(sales), *map(sum, zip(*sales, strict=True))) for hour, sales in hours.items()]
+    return [
+        (*hour, len(sales), *map(sum, zip(*sales, strict=True))) for hour, sales in hours.items()
+    ]
 
 
 def stream_latest_sales(data_dir):
@@ -348,7 +376,8 @@ def stream_refund_matches(data_dir):
         matches = [
             (row["record_id"], rules.amount(sold))
             for row, sold in by_id[ref_id]
-            if row is not refund and 0 * HOUR <= refund["arrival_ts"] - row["arrival_ts"] <= 24 * HOUR
+            if row is not refund
+            and 0 * HOUR <= refund["arrival_ts"] - row["arrival_ts"] <= 24 * HOUR
         ]
         for record_id, amount in matches or [(None, None)]:
             yield refund["record_id"], record_id, ref_id, rules.amount(event), amount

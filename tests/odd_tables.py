@@ -44,7 +44,19 @@ SCHEMAS = {
     ),
 }
 
-REGIONS = [None, "", " ", "01", "1", "North", "north ", "Isles/Outer", "a=b:c", "50%+[x]{y}*", "Île"]
+REGIONS = [
+    None,
+    "",
+    " ",
+    "01",
+    "1",
+    "North",
+    "north ",
+    "Isles/Outer",
+    "a=b:c",
+    "50%+[x]{y}*",
+    "Île",
+]
 AMOUNTS = [None, 0, 12.5, -3, "1.005", " 2e1 ", "n/a", "", 1e10, 0.004, True, {"v": 1}, [1], 1e-9]
 NOTES = [None, "", "NULL", ' a,"b" ', "c:\\d\\", "x\r\ny\rz\n", "#午後🎁", '"', '""', "\\N", "\t"]
 TIMES = ["2025-12-30T10:00:00Z", "2025-12-30T04:29:59-05:30", "2025-02-30T00:00:00Z", "soon", 17]
@@ -57,7 +69,11 @@ FIELDS = {
     "quantity": [None, 2, -1, "03", "-4", 1.5, 2**63, str(2**63 - 1), "two"],
     "event_time": TIMES,
     "gift": [None, True, False, "true"],
-    "tenders": [[], "cash", [1, None, {}, {"Method": "cash", "Paid": "1.5"}, {"method": "x", "Paid": 2}]],
+    "tenders": [
+        [],
+        "cash",
+        [1, None, {}, {"Method": "cash", "Paid": "1.5"}, {"method": "x", "Paid": 2}],
+    ],
 }
 RARE_FIELDS = {
     "coupon": ["W1", 5],
@@ -88,7 +104,16 @@ def event_text(chance):
 
 def line_text(chance):
     text = event_text(chance)
-    damaged = ["", " \t", f" {text}\t", text[:-3], text * 2, f"[{text}]", "null", BYTE_ORDER_MARK + text]
+    damaged = [
+        "",
+        " \t",
+        f" {text}\t",
+        text[:-3],
+        text * 2,
+        f"[{text}]",
+        "null",
+        BYTE_ORDER_MARK + text,
+    ]
     special = ["{}", '{"region": "North", "meta": {"k": 1, "k": {"deep": "x"}}}']
     return text if chance.random() < 0.8 else chance.choice(damaged + special)
 
@@ -115,7 +140,9 @@ def stream_records(chance):
         (
             f"r{number}",
             chance.choice([None, "", "till", "till", "Till"]),
-            START + timedelta(minutes=15 * chance.choice(quarter_hours), microseconds=chance.choice([0, 0, 1])),
+            START + timedelta(
+                minutes=15 * chance.choice(quarter_hours), microseconds=chance.choice([0, 0, 1])
+            ),
             record_data(chance),
         )
         for number in range(400)
@@ -126,15 +153,28 @@ def stream_records(chance):
 def record_batches(chance):
     def element():
         record_id = chance.choice([None, "", *map(str, range(30))])
-        return None if chance.random() < 0.1 else {"record_id": record_id, "data": record_data(chance)}
+        return None if chance.random() < 0.1 else {
+            "record_id": record_id,
+            "data": record_data(chance),
+        }
 
     lists = [None, [], *([element() for _ in range(chance.randint(1, 12))] for _ in range(25))]
-    return [(n, START + timedelta(minutes=chance.randint(0, 3)), items) for n, items in enumerate(lists)]
+    return [
+        (n, START + timedelta(minutes=chance.randint(0, 3)), items) for n, items in enumerate(lists)
+    ]
 
 
 def raw_lines(chance):
     contents = [[line_text(chance) for _ in range(chance.randint(2, 30))] for _ in range(20)]
-    contents += [contents[0], contents[0], contents[1], contents[1][::-1], contents[2] * 2, [""], [""]]
+    contents += [
+        contents[0],
+        contents[0],
+        contents[1],
+        contents[1][::-1],
+        contents[2] * 2,
+        [""],
+        [""],
+    ]
     for number, bodies in enumerate(contents):
         arrival = datetime(2025, 12, chance.choice([24, 26, 27, 29]), chance.choice([0, 23]), 30)
         landed = arrival + timedelta(hours=chance.choice([0, 1, 50]))
@@ -159,14 +199,27 @@ def upload_lines(chance):
 
 
 def till_exports(chance):
-    amounts = [None, "", " 1.005 ", "-2.675", "1e3", ".5", "7.", "1,200.50", "NaN", "9999999999.995"]
+    amounts = [
+        None,
+        "",
+        " 1.005 ",
+        "-2.675",
+        "1e3",
+        ".5",
+        "7.",
+        "1,200.50",
+        "NaN",
+        "9999999999.995",
+    ]
     return [tuple(map(chance.choice, (NOTES, REGIONS, amounts, NOTES, NOTES))) for _ in range(80)]
 
 
 def curated_sales(chance):
     def sale(sale_id, ref_id, customer, email):
         loaded = date(2025, 12, 26) - timedelta(days=chance.choice([0, 1, 11, 25, 26, 55, 56, 90]))
-        happened = datetime(*loaded.timetuple()[:3]) - timedelta(hours=chance.randint(-30, 200), microseconds=1)
+        happened = datetime(*loaded.timetuple()[:3]) - timedelta(
+            hours=chance.randint(-30, 200), microseconds=1
+        )
         return (
             sale_id,
             chance.choice(REGIONS),
@@ -178,7 +231,9 @@ def curated_sales(chance):
             customer,
             email,
             ref_id,
-            chance.choice([None, datetime(1970, 1, 1), datetime(2025, 3, 9, 2, 30), *[happened] * 6]),
+            chance.choice(
+                [None, datetime(1970, 1, 1), datetime(2025, 3, 9, 2, 30), *[happened] * 6]
+            ),
             chance.choice(NOTES),
             loaded,
         )
@@ -186,19 +241,32 @@ def curated_sales(chance):
     ids = [None, "", *map(str, range(150))]
     emails = [None, "", " ", " None@Mail.example", *[None] * 40, "a@x.example", " A@x.example "]
     rows = [
-        sale(*map(chance.choice, (ids, [None] * 400 + ids + ["gone"], ids, emails))) for _ in range(400)
+        sale(*map(chance.choice, (ids, [None] * 400 + ids + ["gone"], ids, emails)))
+        for _ in range(400)
     ]
     linked = chance.sample(range(40), 40)
-    rows += [sale(f"c{n}", f"c{n - 1}", f"k{linked[n // 2]}", f"{(n + 1) // 2}@x.example") for n in range(80)]
+    rows += [
+        sale(f"c{n}", f"c{n - 1}", f"k{linked[n // 2]}", f"{(n + 1) // 2}@x.example")
+        for n in range(80)
+    ]
     rows += [sale(f"o{n}", f"o{(n + 1) % 3}", None, None) for n in range(5)]
     return rows + rows[:30] + [(*row[:-1], date(2025, 12, 2)) for row in rows[20:50]]
 
 
 def catalog_columns(_chance):
-    raw = {"id": "bigint", "": "bigint", "Gift": "boolean", "event": "double", "meta": "struct", "fax": "bigint"}
+    raw = {
+        "id": "bigint",
+        "": "bigint",
+        "Gift": "boolean",
+        "event": "double",
+        "meta": "struct",
+        "fax": "bigint",
+    }
     yield from (("raw_db", "raw_sales", name, kind, None) for name, kind in raw.items())
     yield "RAW_DB", "raw_sales", "region", "string", False
-    yield from (("curated_db", "sales", name, "string", name == "email") for name in ("id", "ID", "email"))
+    yield from (
+        ("curated_db", "sales", name, "string", name == "email") for name in ("id", "ID", "email")
+    )
 
 
 PRINCIPALS = ["bi_reader", "support_agent", "admin_role", "visitor", "BI_READER"]
@@ -218,7 +286,10 @@ def access_requests(chance):
         (
             number,
             START + timedelta(seconds=chance.randint(0, 99)),
-            *map(chance.choice, ([None, *PRINCIPALS], DATABASES, TABLES, ["SELECT", "SELECT", "DESCRIBE"])),
+            *map(
+                chance.choice,
+                ([None, *PRINCIPALS], DATABASES, TABLES, ["SELECT", "SELECT", "DESCRIBE"]),
+            ),
             chance.choice([None, chance.choices(COLUMNS, k=chance.randint(0, 3))]),
         )
         for number in range(500)
@@ -242,5 +313,7 @@ MAKERS = (
 def write_tables(folder: Path, empty: bool = False, seed: int = 7) -> str:
     for make in MAKERS:
         rows = [] if empty else make(random.Random(seed))
-        pq.write_table(arrow_table(rows, SCHEMAS[make.__name__]), folder / f"{make.__name__}.parquet")
+        pq.write_table(
+            arrow_table(rows, SCHEMAS[make.__name__]), folder / f"{make.__name__}.parquet"
+        )
     return str(folder)

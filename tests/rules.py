@@ -34,8 +34,10 @@ def payload_bytes(data, add_padding=False):
 
 def payload(data, forgiving=False):
     content = payload_bytes(data, add_padding=forgiving)
+    if content is None:
+        return None
     try:
-        return None if content is None else str(content, "utf-8-sig" if forgiving else "utf-8").strip()
+        return str(content, "utf-8-sig" if forgiving else "utf-8").strip()
     except UnicodeDecodeError:
         return None
 

@@ -41,7 +41,9 @@ def test_crawling_the_raw_zone_again_finds_new_files_and_keys(spark, lake):
 
 def test_crawls_follow_new_partitions_columns_and_summaries(spark, lake):
     first = frame(spark, [("1", "01", 1)], CORE_SCHEMA)
-    second = frame(spark, [("2", region, 2, "W") for region in REGIONS], f"{CORE_SCHEMA}, `a.b` string")
+    second = frame(
+        spark, [("2", region, 2, "W") for region in REGIONS], f"{CORE_SCHEMA}, `a.b` string"
+    )
     for load in (first, second):
         append_curated(load, lake.sales)
         summary_job(spark, lake.sales, lake.regional_summary)
@@ -53,7 +55,9 @@ def test_crawls_follow_new_partitions_columns_and_summaries(spark, lake):
     assert spark.sql("SHOW PARTITIONS curated_db.sales").count() == len(totals)
     assert_rows(serving.run_named_query(spark, serving.REGIONAL_TOTALS), totals.items())
     assert_rows(spark.table("curated_db.daily_sales_summary"), totals.items())
-    assert_rows(serving.query_lake(spark, "SELECT `a.b` FROM sales WHERE region = '01';"), [(None,), ("W",)])
+    assert_rows(
+        serving.query_lake(spark, "SELECT `a.b` FROM sales WHERE region = '01';"), [(None,), ("W",)]
+    )
 
 
 def test_a_managed_table_is_never_replaced(spark, lake):
@@ -119,7 +123,7 @@ def test_a_single_column_keeps_its_nulls(spark, lake):
 
 
 def test_nested_values_and_repeated_names_can_be_stored(spark, lake):
-    sql = "WITH t AS (SELECT 1 AS a) SELECT a, a AS A, array(a) AS list, NULL AS none FROM t -- note"
+    sql = "WITH t AS (SELECT 1 AS a) SELECT a, a AS A, array(a) AS list, NULL AS none FROM t -- end"
     stored = read_query_result(spark, serving.export_query(spark, lake, sql, "mixed"))
     assert stored.first().asDict() == {"a": 1, "A_": 1, "list": "[1]", "none": None}
 

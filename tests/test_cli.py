@@ -7,6 +7,7 @@ from decimal import Decimal
 import pytest
 
 from tests.support import assert_rows, encoded, write_lines
+from tillhouse.analytics.queries import regional_kpis
 from tillhouse.cli import build_parser, main
 from tillhouse.sources.results import read_query_result
 
@@ -38,7 +39,9 @@ def test_pushed_records_reach_the_saved_query(spark, run, tmp_path):
 
 def test_single_jobs_take_their_own_paths(spark, run, tmp_path):
     raw, curated, summary = tmp_path / "raw", tmp_path / "sales", tmp_path / "summary"
-    write_lines(raw, "2025/12/27/00/a", {"region": "N", "amount": 2, "sales": None, "category": "Toys"})
+    write_lines(
+        raw, "2025/12/27/00/a", {"region": "N", "amount": 2, "sales": None, "category": "Toys"}
+    )
     write_lines(tmp_path, "export.csv", "Region,Amount,Category", "S,3,Toys")
     run("curate", raw, curated)
     run("backfill", raw, curated, "2025-12-27")
@@ -50,5 +53,10 @@ def test_single_jobs_take_their_own_paths(spark, run, tmp_path):
     assert_rows(spark.read.parquet(str(summary)), [("Toys", 5)])
 
 
+def test_a_report_is_written_as_parquet(spark, run, data_dir, tmp_path):
+    run("report", "regional_kpis", data_dir, tmp_path / "kpis")
+    assert_rows(spark.read.parquet(f"{tmp_path}/kpis"), regional_kpis(spark, data_dir).collect())
+
+
 def test_streams_run_every_minute_by_default():
     assert build_parser().parse_args(["ingest", "lake", "drop"]).interval == 60

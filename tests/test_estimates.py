@@ -30,7 +30,9 @@ def test_customer_estimates_are_close_at_every_level(spark, any_data_dir):
 
 
 def test_percentiles_lie_at_their_rank(spark, any_data_dir):
-    amounts = grouped((row["region"], row["sales"]) for row in table_rows(any_data_dir, "curated_sales"))
+    amounts = grouped(
+        (row["region"], row["sales"]) for row in table_rows(any_data_dir, "curated_sales")
+    )
     rows = queries.approx_sales_percentiles(spark, any_data_dir).collect()
     assert_rows([row[:2] for row in rows], [(region, len(a)) for region, a in amounts.items()])
     for row in rows:
@@ -43,7 +45,8 @@ def test_percentiles_lie_at_their_rank(spark, any_data_dir):
 def test_frequent_products_are_found_with_close_counts(spark, any_data_dir):
     counts = Counter(row["product"] for row in table_rows(any_data_dir, "curated_sales"))
     del counts[None]
-    found, rows = dict(queries.approx_frequent_products(spark, any_data_dir).collect()), counts.total()
+    rows = counts.total()
+    found = dict(queries.approx_frequent_products(spark, any_data_dir).collect())
     assert {product for product, count in counts.items() if count >= 0.005 * rows} <= found.keys()
     for product, estimate in found.items():
         assert counts[product] >= 0.003 * rows and abs(estimate - counts[product]) <= 0.001 * rows
@@ -60,7 +63,9 @@ def test_samples_resemble_their_regions(spark, any_data_dir):
         (row["region"], (row["id"], row["region"], row["sales"], row["load_date"]))
         for row in table_rows(any_data_dir, "curated_sales")
     )
-    samples = grouped((row.region, row) for row in queries.sample_sales_by_region(spark, any_data_dir).collect())
+    samples = grouped(
+        (row.region, row) for row in queries.sample_sales_by_region(spark, any_data_dir).collect()
+    )
     assert samples.keys() == regions.keys()
     for region, drawn in samples.items():
         rows = regions[region]
@@ -69,7 +74,10 @@ def test_samples_resemble_their_regions(spark, any_data_dir):
         assert Counter(row[:4] for row in drawn) <= Counter(rows)
         for column in (2, 3):
             whole, part = (sorted(row[column] for row in side) for side in (rows, drawn))
-            gaps = (bisect_right(whole, v) / len(whole) - bisect_right(part, v) / len(part) for v in whole)
+            gaps = (
+                bisect_right(whole, v) / len(whole) - bisect_right(part, v) / len(part)
+                for v in whole
+            )
             assert max(map(abs, gaps)) <= 0.2
 
 

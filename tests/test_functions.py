@@ -103,7 +103,13 @@ def test_long_texts_are_parsed_whole(spark):
 )
 def test_payloads_decode_by_the_rules(spark, decode, forgiving):
     mark = payloads.BYTE_ORDER_MARK
-    contents = ["{}", "", payloads.WHITE_SPACE + "a b" + payloads.WHITE_SPACE, f"{mark} é", mark * 2]
+    contents = [
+        "{}",
+        "",
+        payloads.WHITE_SPACE + "a b" + payloads.WHITE_SPACE,
+        f"{mark} é",
+        mark * 2,
+    ]
     valid = [encoded(content) for content in [*contents, b"\xff", b"\xed\xa0\x80", b"\xc0\x80"]]
     values = [None, "e30", "e3!0=", "!!!!", "====", "e30==", "e30=e30=", *valid]
     values += mutations(valid, [*"=!\n \0-_Aé", ""], 3000, 2)
@@ -129,7 +135,12 @@ def test_money_agrees_with_decimal_arithmetic(spark):
 
 def test_instants_need_the_full_form_and_a_real_date(spark):
     valid = ["2025-03-09T02:30:00Z", "2024-02-29T23:59:59-05:30", "2025-01-01T00:10:00+14:00"]
-    values = [*valid, "2025-06-01T00:00:00-00:30", "0001-01-01T00:00:00+01:00", "2025-06-30T23:59:60Z"]
+    values = [
+        *valid,
+        "2025-06-01T00:00:00-00:30",
+        "0001-01-01T00:00:00+01:00",
+        "2025-06-30T23:59:60Z",
+    ]
     values += ["2025-06-30T24:00:00Z", *mutations(valid, "0123469 TZ:+-", 5000, 4)]
     assert evaluate(spark, values, times.parse_instant) == [rules.instant(v) for v in values]
 
@@ -151,7 +162,10 @@ def test_time_slots_ignore_daylight_saving_time(spark):
 @pytest.mark.parametrize(
     ("data_type", "cases"),
     [
-        ("string", {'"a"': "a", "12": "12", "true": "true", '{"b": [1]}': '{"b":[1]}', "null": None}),
+        (
+            "string",
+            {'"a"': "a", "12": "12", "true": "true", '{"b": [1]}': '{"b":[1]}', "null": None},
+        ),
         ("bigint", {"-5": -5, '"05"': 5, '"-5"': None, "2.0": None, "true": None, "9" * 19: None}),
         ("int", {"7": 7, str(2**31): None}),
         ("boolean", {"false": False, '"true"': None, "1": None}),

@@ -33,7 +33,9 @@ def grants(spark):
 
 
 def test_forbidden_columns_are_absent_from_the_files(spark, sales, grants, tmp_path):
-    paths = publish_extracts(sales, grants, ["all/of it", "some", "none", "stranger"], str(tmp_path))
+    paths = publish_extracts(
+        sales, grants, ["all/of it", "some", "none", "stranger"], str(tmp_path)
+    )
     columns = {principal: spark.read.parquet(path).columns for principal, path in paths.items()}
     assert columns == {"all/of it": ["id", "region", "email"], "some": ["id", "region"]}
     assert len({Path(path).parent for path in paths.values()}) == 1

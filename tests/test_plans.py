@@ -65,14 +65,18 @@ def test_joins_are_on_equal_keys_and_broadcast_only_by_size(spark, data_dir, cap
 
 def test_sql_reads_only_the_regions_and_columns_it_needs(spark, lake, capsys):
     serving.publish_sales(frame(spark, [("1", "N", 1), ("2", "S", 2)], CORE_SCHEMA), lake.sales)
-    plan = plan_of(serving.query_lake(spark, "SELECT sum(sales) FROM sales WHERE region = 'N'"), capsys)
+    plan = plan_of(
+        serving.query_lake(spark, "SELECT sum(sales) FROM sales WHERE region = 'N'"), capsys
+    )
     assert re.search(r"PartitionFilters: \[[^\]]*= N", plan)
     assert "ReadSchema: struct<sales:decimal(12,2)>" in plan
 
 
 def test_a_merge_searches_only_nearby_rows(spark, lake, capsys):
     table = curated_table(spark, lake.sales)
-    table.append(frame(spark, [(number, region, 1) for number in "1234" for region in "NSW"], CORE_SCHEMA))
+    table.append(
+        frame(spark, [(number, region, 1) for number in "1234" for region in "NSW"], CORE_SCHEMA)
+    )
     wanted = frame(spark, [("2", "N"), ("3", "W")], "id string, region string")
     nearby = table.read().where(table.could_hold(wanted)).select("id", "region")
     assert_rows(nearby, [(number, region) for number in "23" for region in "NW"])

@@ -36,7 +36,8 @@ def test_normalizing_again_changes_nothing(spark, data_dir):
 def test_a_stream_gives_the_same_rows_as_a_batch(spark, data_dir, tmp_path):
     writer = normalize_records(load_record_stream(spark, data_dir)).writeStream
     output, checkpoint = str(tmp_path / "output"), str(tmp_path / "checkpoint")
-    writer.trigger(availableNow=True).start(output, checkpointLocation=checkpoint).awaitTermination()
+    query = writer.trigger(availableNow=True).start(output, checkpointLocation=checkpoint)
+    query.awaitTermination()
     batch = normalize_records(load_table(spark, data_dir, "stream_records"))
     assert_rows(spark.read.parquet(output), batch.collect())
 

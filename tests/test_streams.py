@@ -111,14 +111,19 @@ def test_redeliveries_are_dropped_across_restarts(spark, feed, lake, odd_dir):
     feed.run_in_batches(redeliveries.drop_redeliveries, odd_dir)
     assert_rows(
         redeliveries.unique_records(spark, lake).read().drop("arrival_date"),
-        [(*row.values(), rules.result(row["data"])) for row in expected.records(odd_dir, once=True)],
+        [
+            (*row.values(), rules.result(row["data"]))
+            for row in expected.records(odd_dir, once=True)
+        ],
     )
 
 
 def test_alerts_do_not_depend_on_batches(spark, feed, lake, odd_dir):
     feed.run_in_batches(monitors.watch_failures, odd_dir)
     alerts = monitors.failure_alerts(spark, lake).read()
-    columns = alerts.select("producer", "window_start", "record_count", "failed_count", "failure_rate")
+    columns = alerts.select(
+        "producer", "window_start", "record_count", "failed_count", "failure_rate"
+    )
     assert_rows(columns, expected.stream_failure_alerts(odd_dir))
 
 
@@ -130,7 +135,9 @@ def test_sessions_do_not_depend_on_batches(spark, feed, lake, odd_dir):
 
 def test_key_warnings_do_not_depend_on_batches(spark, feed, lake, odd_dir):
     catalog = load_table(spark, odd_dir, "catalog_columns")
-    feed.run_in_batches(lambda records, *rest: monitors.watch_keys(records, catalog, *rest), odd_dir)
+    feed.run_in_batches(
+        lambda records, *rest: monitors.watch_keys(records, catalog, *rest), odd_dir
+    )
     warnings = monitors.unregistered_keys(spark, lake).read()
     assert_rows(warnings, expected.stream_unregistered_keys(odd_dir))
 

@@ -92,7 +92,10 @@ def test_superseded_files_are_kept(spark, tmp_path):
 def test_lines_land_unchanged_in_their_hour_folder(spark, lake):
     # The first line is deliberately damaged with a byte-order mark.
     bodies = ["\N{ZERO WIDTH NO-BREAK SPACE}{}", ' {"é": 1}\t']
-    land_raw(frame(spark, [(NOON, body) for body in bodies], "arrival_ts timestamp_ntz, body string"), lake.raw)
+    land_raw(
+        frame(spark, [(NOON, body) for body in bodies], "arrival_ts timestamp_ntz, body string"),
+        lake.raw,
+    )
     (file,) = data_files(lake.raw)
     assert file.startswith("2025/12/30/12/") and bodies[1] in Path(lake.raw, file).read_text()
     lines = read_raw_lines(spark, lake.raw).where("body != ''").select("hour_folder", "body")

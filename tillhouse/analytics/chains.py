@@ -11,7 +11,7 @@ from tillhouse.sources.workspace import materialize
 
 
 def net_by_original(sales: DataFrame) -> DataFrame:
-    """Per original sale: the ids whose ``ref_id`` leads to it in any number of steps, and their sum.
+    """Per original sale: the ids that lead to it in any number of steps, and their sum.
 
     An id counts with the amount of its latest load. One whose ``ref_id`` is not in the table is an
     original. Ids that only lead into a circle share one row with a null ``original_id``.

@@ -43,7 +43,9 @@ def concentration(sales: DataFrame) -> DataFrame:
         .where(F.col("total_sales") > 0)
     )
     largest_first = [F.desc("total_sales"), F.asc("customer_id")]
-    ranked = overall_running_totals(totals, largest_first, place=F.lit(1), running=F.col("total_sales"))
+    ranked = overall_running_totals(
+        totals, largest_first, place=F.lit(1), running=F.col("total_sales")
+    )
     return ranked.select(
         "customer_id",
         "total_sales",
@@ -68,7 +70,9 @@ def identity_groups(
     )
     # Linking everyone to an address's first customer connects them without listing their pairs.
     addressed = uses.where(F.col("address").isNotNull())
-    shared = addressed.groupBy("address").agg(F.min(customer).alias("low"), F.count("*").alias("users"))
+    shared = addressed.groupBy("address").agg(
+        F.min(customer).alias("low"), F.count("*").alias("users")
+    )
     edges = (
         join_on(addressed, shared.where(F.col("users") > 1), ["address"])
         .where(customer != F.col("low"))

@@ -29,7 +29,7 @@ _PRODUCTS_TRACKED = 10_000
 
 
 def customer_sketches(sales: DataFrame) -> DataFrame:
-    """Per region and load month: its exact ``row_count`` and a HyperLogLog ``sketch`` of customers."""
+    """Per region and load month: its ``row_count`` and a HyperLogLog ``sketch`` of customers."""
     # Ids are hashed first because the sketch would ignore an empty string.
     return (
         sales.where(F.col("customer_id").isNotNull())
@@ -69,7 +69,10 @@ def sales_percentiles(sales: DataFrame) -> DataFrame:
     return regions.select(
         "region",
         F.kll_sketch_get_n_bigint(sketch).alias("sale_count"),
-        *((quantiles[i] * Decimal("0.01")).cast(MONEY).alias(name) for i, name in enumerate(shares)),
+        *(
+            (quantiles[i] * Decimal("0.01")).cast(MONEY).alias(name)
+            for i, name in enumerate(shares)
+        ),
     )
 
 
@@ -127,4 +130,5 @@ def _smallest_draws(row_hash: Column, copies: Column, size: int) -> Column:
         return F.array_append(draws, F.element_at(draws, -1) + gap(number))
 
     first, count = F.array(gap(F.lit(0))), F.least(copies, F.lit(size))
-    return F.when(count > 1, F.aggregate(F.sequence(F.lit(1), count - 1), first, add_draw)).otherwise(first)
+    several = F.aggregate(F.sequence(F.lit(1), count - 1), first, add_draw)
+    return F.when(count > 1, several).otherwise(first)

@@ -57,7 +57,7 @@ def fingerprint_objects(lines: DataFrame) -> DataFrame:
 
 
 def redelivered_objects(lines: DataFrame) -> DataFrame:
-    """The objects whose content had already landed under another key, with that ``original_key``."""
+    """The objects whose content had already landed under another, the ``original_key``."""
     objects = materialize(fingerprint_objects(lines))
     first_landed = F.min(F.struct("landed_ts", "object_key"))["object_key"]
     originals = (

@@ -58,7 +58,9 @@ def saved_query_sales_by_region(spark: SparkSession, data_dir: str) -> DataFrame
     return read_query_result(spark, save_query_result(totals, lake, serving.REGIONAL_TOTALS))
 
 
-def export_regional_query(spark: SparkSession, data_dir: str, sql: str = REGIONAL_EXTRACT) -> DataFrame:
+def export_regional_query(
+    spark: SparkSession, data_dir: str, sql: str = REGIONAL_EXTRACT
+) -> DataFrame:
     """Export the sales of some regions as CSV and read the files back."""
     lake = load_lake(spark, data_dir, curated=True)
     crawlers.register_curated(spark, lake.sales)

@@ -8,6 +8,8 @@ from collections.abc import Callable, Sequence
 from dataclasses import fields, replace
 from datetime import date
 from functools import partial
+from importlib import import_module
+from inspect import getmembers, isfunction
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,7 +20,7 @@ from tillhouse.operators.summarize import sales_by_category, sales_by_region, sa
 from tillhouse.plans import curation, maintenance
 from tillhouse.plans.dead_letters import replay_dead_letters
 from tillhouse.plans.nightly import refresh_lake
-from tillhouse.plans.summaries import summary_job
+from tillhouse.plans.summaries import merge_load, summary_job
 from tillhouse.plans.uploads import curate_feeds
 from tillhouse.session import build_session
 from tillhouse.sources.curated import scan_curated
@@ -39,6 +41,17 @@ STREAMS = {
     "activity": monitors.watch_activity,
 }
 
+REPORT_PACKAGES = (
+    "operators",
+    "plans",
+    "streaming",
+    "catalog",
+    "governance",
+    "audits",
+    "analytics",
+    "models",
+)
+
 
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Normalize pushed records and land them in the raw zone."""
@@ -90,6 +103,13 @@ def summarize(spark: SparkSession, args: Namespace) -> None:
     summary_job(spark, args.curated, args.summary, sales_cube if args.cube else by_column)
 
 
+def merge_summary(spark: SparkSession, args: Namespace) -> None:
+    """Add one nightly load of a curated table to the summary per day and region."""
+    day = date.fromisoformat(args.load_date)
+    rows = scan_curated(spark, args.curated)
+    merge_load(rows.where(rows["load_date"] == day), args.summary, f"load-{day}")
+
+
 def refresh(spark: SparkSession, args: Namespace) -> None:
     """Run the nightly refresh: curate new files, summarize, update the catalog."""
     refresh_lake(spark, _lake(args))
@@ -126,7 +146,9 @@ def query(spark: SparkSession, args: Namespace) -> str:
     if args.crawl:
         crawl(spark, args)
     if args.saved:
-        return save_query_result(serving.run_named_query(spark, args.saved), _lake(args), args.saved)
+        return save_query_result(
+            serving.run_named_query(spark, args.saved), _lake(args), args.saved
+        )
     return serving.export_query(spark, _lake(args), args.sql, args.name)
 
 
@@ -136,6 +158,22 @@ def extracts(spark: SparkSession, args: Namespace) -> dict[str, str]:
     return publish_extracts(rows, grants, args.principals, args.folder)
 
 
+def report(spark: SparkSession, args: Namespace) -> None:
+    """Run a ready-made query over a data folder and write its result as Parquet."""
+    reports()[args.name](spark, args.data_dir).write.parquet(args.output)
+
+
+def reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of every package's ``queries`` module, by name."""
+    modules = [import_module(f"tillhouse.{package}.queries") for package in REPORT_PACKAGES]
+    return {
+        name: function
+        for module in modules
+        for name, function in getmembers(module, isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tillhouse", description="The jobs of a sales lake.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -153,7 +191,9 @@ def build_parser() -> ArgumentParser:
 
     def command(job: Callable, *paths: str, like: ArgumentParser | None = None) -> ArgumentParser:
         name, about = job.__name__.replace("_", "-"), job.__doc__
-        added = commands.add_parser(name, help=about, description=about, parents=[like] if like else [])
+        added = commands.add_parser(
+            name, help=about, description=about, parents=[like] if like else []
+        )
         added.set_defaults(job=job)
         for path in paths:
             added.add_argument(path)
@@ -176,23 +216,32 @@ def build_parser() -> ArgumentParser:
     grouping = command(summarize, "curated", "summary").add_mutually_exclusive_group()
     grouping.add_argument("--by", help="the column to total by")
     grouping.add_argument("--cube", action="store_true", help="by region, category and channel")
+    command(merge_summary, "curated", "summary", "load_date")
     command(refresh, like=lake)
 
     command(backfill, "raw", "curated", "day")
     command(upsert, "lines", "curated")
     command(dedupe, "curated")
     compaction = command(compact, "table")
-    compaction.add_argument("--partition-by", default="region", help="empty if it has no partitions")
+    compaction.add_argument(
+        "--partition-by", default="region", help="empty if it has no partitions"
+    )
     compaction.add_argument("--target-bytes", type=int, default=maintenance.TARGET_FILE_BYTES)
 
     command(crawl, like=lake)
     asking = command(query, like=lake)
-    asking.add_argument("--name", default="adhoc", help="the name to store the result of --sql under")
+    asking.add_argument(
+        "--name", default="adhoc", help="the name to store the result of --sql under"
+    )
     asking.add_argument("--crawl", action="store_true", help="register the tables first")
     text = asking.add_mutually_exclusive_group(required=True)
     text.add_argument("--sql")
     text.add_argument("--saved", choices=serving.SAVED_QUERIES)
     command(extracts, "curated", "grants", "folder").add_argument("principals", nargs="+")
+    reporting = command(report)
+    reporting.add_argument("name", choices=reports(), metavar="name", help="one of %(choices)s")
+    reporting.add_argument("data_dir")
+    reporting.add_argument("output")
     return parser
 
 
@@ -207,7 +256,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def _lake(args: Namespace) -> Lake:
     elsewhere = {zone.name: getattr(args, zone.name) for zone in fields(Lake)}
-    return replace(Lake.under(args.lake), **{zone: path for zone, path in elsewhere.items() if path})
+    return replace(
+        Lake.under(args.lake), **{zone: path for zone, path in elsewhere.items() if path}
+    )
 
 
 def _records(spark: SparkSession, args: Namespace) -> DataFrame:

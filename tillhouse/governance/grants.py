@@ -93,7 +93,9 @@ def review_column_access(requests: DataFrame, grants: DataFrame, catalog: DataFr
 
 
 def _keyed(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({f"{part}_key": F.lower(f"{part}_name") for part in ("db", "table", "column")})
+    return rows.withColumns(
+        {f"{part}_key": F.lower(f"{part}_name") for part in ("db", "table", "column")}
+    )
 
 
 def _distinct_requests(requests: DataFrame) -> DataFrame:

@@ -38,8 +38,9 @@ def governed_sales_extracts(
     """Publish an extract per principal and show them together; columns one lacks are null."""
     sales = load_table(spark, data_dir, "curated_sales")
     grants = load_table(spark, data_dir, "lake_grants")
+    paths = publish_extracts(sales, grants, principals, scratch_folder(spark))
     together = empty_frame(spark, _EXTRACT_OVERVIEW)
-    for principal, path in publish_extracts(sales, grants, principals, scratch_folder(spark)).items():
+    for principal, path in paths.items():
         extract = spark.read.parquet(path).withColumn("principal", F.lit(principal))
         together = together.union(conform(extract, _EXTRACT_OVERVIEW))
     return together

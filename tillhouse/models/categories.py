@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import join_on
 
+_TITLES_SCHEMA = "product string, category string, rows bigint"
+_WORDS_SCHEMA = "word string, category string, vote double"
+
 
 def has_category() -> Column:
     return F.coalesce(F.col("category") != "", F.lit(False))
@@ -32,12 +35,13 @@ class CategoryModel:
 
     @classmethod
     def train(cls, sales: DataFrame, path: str) -> CategoryModel:
-        """Learn from the rows that have a product and a category, and store the model at ``path``."""
+        """Learn from the rows with a product and a category, and store the model at ``path``."""
         labelled = sales.where(F.col("product").isNotNull() & has_category())
         counted = labelled.groupBy("product", "category").agg(F.count("*").alias("rows"))
         counted.write.parquet(f"{path}/titles")
 
-        titles = _best(sales.sparkSession.read.schema(counted.schema).parquet(f"{path}/titles"), "rows")
+        stored = sales.sparkSession.read.schema(_TITLES_SCHEMA).parquet(f"{path}/titles")
+        titles = _best(stored, "rows")
         uses = _with_words(titles).groupBy("word", "category").agg(F.count("*").alias("titles"))
         totals = uses.groupBy("word").agg(F.sum("titles").alias("all_titles"))
         # Counting one title more makes a word that was seen only once or twice less sure.
@@ -49,8 +53,8 @@ class CategoryModel:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> CategoryModel:
         return cls(
-            spark.read.schema("product string, category string, rows bigint").parquet(f"{path}/titles"),
-            spark.read.schema("word string, category string, vote double").parquet(f"{path}/words"),
+            spark.read.schema(_TITLES_SCHEMA).parquet(f"{path}/titles"),
+            spark.read.schema(_WORDS_SCHEMA).parquet(f"{path}/words"),
         )
 
     def predict(self, sales: DataFrame) -> DataFrame:

@@ -38,7 +38,8 @@ def forecast_sales(sales: DataFrame, training_weeks: int = 12, days_ahead: int =
     ahead = F.col("ahead")
     level = F.zeroifnull(F.col("weekday_totals")[ahead % 7].cast("double")) / training_weeks
     weeks_from_middle = training_weeks + F.floor(ahead / 7) - middle_week
-    return fitted.withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(days_ahead - 1)))).select(
+    horizon = F.explode(F.sequence(F.lit(0), F.lit(days_ahead - 1)))
+    return fitted.withColumn("ahead", horizon).select(
         "region",
         F.date_add(today, ahead).alias("forecast_date"),
         (level + F.col("weekly_trend") * weeks_from_middle).alias("forecast_sales"),

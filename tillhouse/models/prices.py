@@ -40,7 +40,9 @@ def estimate_sales(sales: DataFrame, unit_prices: DataFrame) -> DataFrame:
         priced = join_on(priced, prices, [level], "left")
     overall = unit_prices.where(F.col("level") == "overall").select("median").scalar()
     unit_price = F.coalesce(*(f"_{level}_price" for level in _LEVELS), overall)
-    return priced.select(*sales.columns, (unit_price.cast("double") * _units()).alias("estimated_sales"))
+    return priced.select(
+        *sales.columns, (unit_price.cast("double") * _units()).alias("estimated_sales")
+    )
 
 
 def median_error() -> Column:

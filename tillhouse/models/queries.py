@@ -32,7 +32,9 @@ def predict_missing_category(
     model = categories.CategoryModel.train(sales.where(training), scratch_folder(spark))
     role = F.when(categories.has_category(), "holdout").otherwise("missing")
     others = sales.where(~training).select("id", "product", "category", role.alias("role"))
-    predicted, measured = materialize_measured(model.predict(others), accuracy=categories.accuracy())
+    predicted, measured = materialize_measured(
+        model.predict(others), accuracy=categories.accuracy()
+    )
     logger.info("category accuracy on held-out sales: %s", measured["accuracy"])
     return predicted
 
@@ -45,7 +47,9 @@ def estimate_zeroed_sales(
     sales = load_table(spark, data_dir, "curated_sales").where(F.isnull("ref_id") & (amount >= 0))
     training = (amount > 0) & (F.col("load_date") < holdout_from)
     role = F.when(amount == 0, "zeroed").otherwise("holdout")
-    others = prices.estimate_sales(sales.where(~training), prices.train_unit_prices(sales.where(training)))
+    others = prices.estimate_sales(
+        sales.where(~training), prices.train_unit_prices(sales.where(training))
+    )
     estimated, measured = materialize_measured(
         others.select("id", "region", amount, role.alias("role"), "estimated_sales"),
         error=prices.median_error(),

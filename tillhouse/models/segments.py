@@ -15,7 +15,7 @@ _FIT_ATTEMPTS = 8
 
 
 def segment_customers(sales: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame:
-    """Each customer's ``sale_count``, ``total_sales`` and ``idle_days``, and its k-means ``segment``.
+    """Each customer's ``sale_count``, ``total_sales``, ``idle_days`` and k-means ``segment``.
 
     The three figures are compared as standardized logarithms. Equal customers share a segment,
     and every segment is used if there are enough different customers.

@@ -7,7 +7,7 @@ parsed map is never written into a row.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -43,10 +43,6 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
     return filled_lines(lines).where(~is_object(F.col("body")))
 
 
-def field_struct(event: Column, readers: Mapping[str, FieldReader]) -> Column:
-    return F.struct(*(read(event).alias(name) for name, read in readers.items()))
-
-
 def row_per_event(event: Column, build: Callable[[Column], Column]) -> Column:
     """A generator of the fields of the struct ``build(event)``, giving no row without an event."""
     return F.inline(let(event, lambda parsed: F.when(parsed.isNotNull(), F.array(build(parsed)))))
@@ -54,7 +50,11 @@ def row_per_event(event: Column, build: Callable[[Column], Column]) -> Column:
 
 def read_fields(event: Column, **readers: FieldReader) -> Column:
     """:func:`row_per_event` with one column for each of ``readers``."""
-    return row_per_event(event, lambda parsed: field_struct(parsed, readers))
+
+    def build(parsed: Column) -> Column:
+        return F.struct(*(read(parsed).alias(name) for name, read in readers.items()))
+
+    return row_per_event(event, build)
 
 
 def flatten_fields(records: DataFrame) -> DataFrame:

@@ -40,7 +40,9 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     )
 
 
-def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_on(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """Join on columns of the same name, treating null as a value like any other.
 
     Put the large side on the left. Null-safe keys give both sides a shuffle of their own, even

@@ -32,7 +32,9 @@ def follow_to_roots(links: DataFrame) -> DataFrame:
         for _ in range(_JUMPS_PER_PASS):
             moving = (
                 moving.join(ahead, F.col("root") == F.col("_from"), "left")
-                .withColumns({"root": F.coalesce("_to", "root"), "depth": depth + F.zeroifnull("_steps")})
+                .withColumns(
+                    {"root": F.coalesce("_to", "root"), "depth": depth + F.zeroifnull("_steps")}
+                )
                 .drop("_from", "_to", "_steps")
             )
         reach *= _JUMPS_PER_PASS + 1
@@ -47,11 +49,11 @@ def follow_to_roots(links: DataFrame) -> DataFrame:
 
 
 def connected_groups(edges: DataFrame) -> DataFrame:
-    """For edges between ``low`` and ``high``, each ``node`` with the smallest in its group, ``root``.
+    """Each linked ``node`` with its ``root``, the smallest node that it is connected to.
 
-    ``low`` must be less than ``high``. The roots themselves get no row. Every pass hooks each node
-    onto its smallest neighbour and contracts the trees that form, which at least halves the
-    graph every second pass.
+    An edge joins ``low`` and the greater ``high``. The roots themselves get no row. Every pass
+    hooks each node onto its smallest neighbour and contracts the trees that form, which at least
+    halves the graph every second pass.
     """
     edges, counts = materialize_measured(edges, remaining=F.count("*"))
     groups = edges.select(F.col("high").alias("node"), F.col("low").alias("root")).limit(0)

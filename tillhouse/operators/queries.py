@@ -26,5 +26,5 @@ def flatten_payload_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def collapse_retried_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The final outcome of each record in the transform batches, and whether it ran out of retries."""
+    """The final outcome of each batched record, and whether it ran out of retries."""
     return batches.collapse_retries(load_for_parsing(spark, data_dir, "record_batches"))

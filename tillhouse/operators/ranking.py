@@ -49,7 +49,9 @@ def running_totals(
     return join_on(banded, offsets, keys).withColumns(sums).drop(*helpers)
 
 
-def overall_running_totals(rows: DataFrame, order: Sequence[Column], **amounts: Column) -> DataFrame:
+def overall_running_totals(
+    rows: DataFrame, order: Sequence[Column], **amounts: Column
+) -> DataFrame:
     """:func:`running_totals` over all rows. ``order`` must have no ties."""
     # Range boundaries come from sampling, so they are fixed by writing the bands out.
     ranged = rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
@@ -62,6 +64,7 @@ def lower_medians(rows: DataFrame, group: Sequence[str], amount: str) -> DataFra
     band = F.floor(F.col(amount) / _AMOUNT_BAND)
     ranked = running_totals(counted, group, band, [amount], place=F.col("copies"))
     middle = F.expr("(place_total + 1) div 2")
-    return ranked.where(middle.between(F.col("place") - F.col("copies") + 1, F.col("place"))).select(
+    holds_middle = middle.between(F.col("place") - F.col("copies") + 1, F.col("place"))
+    return ranked.where(holds_middle).select(
         *group, F.col(amount).alias("median"), F.col("place_total").alias("row_count")
     )

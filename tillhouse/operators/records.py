@@ -103,7 +103,9 @@ def route_failed_records(outcomes: DataFrame) -> Routes:
 
 def count_results(outcomes: DataFrame) -> dict[str, int]:
     """How many records got each of the three results."""
-    counts = (F.count_if(F.col("result") == result).alias(result) for result in (OK, DROPPED, FAILED))
+    counts = (
+        F.count_if(F.col("result") == result).alias(result) for result in (OK, DROPPED, FAILED)
+    )
     return outcomes.agg(*counts).first().asDict()
 
 

@@ -2,20 +2,15 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions import strict_json
 from tillhouse.functions.expressions import let
+from tillhouse.functions.fields import kind_of
 from tillhouse.functions.payloads import decode_damaged_payload, strip_white_space
-from tillhouse.functions.strict_json import (
-    allow_repeated_keys,
-    lower_keys,
-    parse_array,
-    parse_object,
-)
-
-# The next bracket or comma outside strings, together with the text before it.
-_UP_TO_PUNCTUATION = r'\G(?:[^"\[\]{},]++|"(?:[^"\\]++|\\.)*+")*+[\[\]{},]'
 
 
 def recover_events(dead_letters: DataFrame) -> DataFrame:
@@ -24,49 +19,30 @@ def recover_events(dead_letters: DataFrame) -> DataFrame:
     Missing base64 padding and a byte-order mark are forgiven. The text may then be one object, an
     array with objects among its elements, or lines of which some are objects.
     """
-    allow_repeated_keys(dead_letters.sparkSession)
-    found = dead_letters.select(
-        "record_id",
-        "arrival_ts",
-        F.posexplode(let(decode_damaged_payload(F.col("data")), _objects_in)).alias("place", "sent"),
-    )
-    return found.select(
-        "record_id",
-        "arrival_ts",
-        (F.col("place") + 1).alias("event_no"),
-        F.to_json(lower_keys(F.col("sent"))).alias("body"),
-    )
-
+    strict_json.allow_repeated_keys(dead_letters.sparkSession)
+    events = F.posexplode(_recovered_lines()).alias("event_no", "body")
+    found = dead_letters.select("record_id", "arrival_ts", events)
+    return found.withColumn("event_no", F.col("event_no") + 1)
 
-def _objects_in(text: Column) -> Column:
-    pieces = F.when(parse_array(text).isNotNull(), _element_texts(text)).otherwise(F.split(text, "\n"))
-    several = F.array_compact(F.transform(F.transform(pieces, strip_white_space), parse_object))
-    return let(parse_object(text), lambda one: F.when(one.isNotNull(), F.array(one)).otherwise(several))
 
+@cache
+def _recovered_lines() -> Column:
+    def whole_or_pieces(events: Column) -> Column:
+        return F.when(events[0].isNull(), F.array_compact(events)).otherwise(F.array(events[0]))
 
-def _element_texts(array_text: Column) -> Column:
-    """The elements of a valid JSON array as they were written.
-
-    Parsed elements would have their keys sorted, and the order decides which of two colliding
-    keys wins. So the text is cut at the commas that are outside any nested value.
-    """
+    candidates = let(decode_damaged_payload(F.col("data")), _whole_and_pieces)
+    events = let(F.transform(candidates, strict_json.parse_event), whole_or_pieces)
+    return F.transform(events, lambda event: F.to_json(event))
 
-    def mark(depth: Column, offset: Column, cuts: Column) -> Column:
-        return F.struct(depth.alias("depth"), offset.alias("offset"), cuts.alias("cuts"))
 
-    def advance(at: Column, token: Column) -> Column:
-        last, offset = F.right(token, F.lit(1)), at["offset"] + F.octet_length(token)
-        depth = at["depth"] + F.when(last.isin("[", "{"), 1).when(last == ",", 0).otherwise(-1)
-        outermost = F.greatest(at["depth"], depth) == 1
-        return mark(depth, offset, F.when(outermost, F.array_append(at["cuts"], offset)).otherwise(at["cuts"]))
+def _whole_and_pieces(text: Column) -> Column:
+    """``text`` itself, followed by its objects if it is an array and by its lines otherwise."""
 
-    def between(cuts: Column) -> Column:
-        starts = F.slice(cuts, 1, F.size(cuts) - 1)
-        content = array_text.cast("binary")
-        return F.transform(
-            starts, lambda cut, i: F.substring(content, cut + 1, cuts[i + 1] - cut - 1).cast("string")
-        )
+    def pieces(elements: Column) -> Column:
+        # Variants sort their keys, but the order sent decides which of two colliding keys wins.
+        as_written = F.from_json(strict_json.quote_non_finite(text), "array<string>")
+        objects = F.filter(as_written, lambda _, place: kind_of(elements[place]) == "object")
+        lines = F.transform(F.split(text, "\n"), strip_white_space)
+        return F.when(elements.isNull(), lines).otherwise(objects)
 
-    tokens = F.regexp_extract_all(array_text, F.lit(_UP_TO_PUNCTUATION), 0)
-    start = mark(F.lit(0), F.lit(0), F.array().cast("array<int>"))
-    return let(F.aggregate(tokens, start, advance)["cuts"], between)
+    return F.concat(F.array(text), let(strict_json.parse_array(text), pieces))

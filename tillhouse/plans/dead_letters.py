@@ -15,7 +15,9 @@ from tillhouse.sources.table import ParquetTable
 from tillhouse.sources.workspace import cached
 
 DEAD_LETTER_SCHEMA = f"{ENVELOPE_SCHEMA}, reason string"
-RECOVERED_SCHEMA = "record_id string, arrival_ts timestamp_ntz, event_no int, body string, replay_no int"
+RECOVERED_SCHEMA = (
+    "record_id string, arrival_ts timestamp_ntz, event_no int, body string, replay_no int"
+)
 
 
 def route_records(records: DataFrame, path: str) -> ParquetTable:

@@ -25,7 +25,9 @@ from tillhouse.sources.datasets import load_for_parsing, load_lake, load_table,
 from tillhouse.sources.table import ParquetTable
 from tillhouse.sources.workspace import scratch_folder, scratch_lake
 
-DECLARED_SCHEMA = "id string, region string, quantity bigint, gift boolean, event_time timestamp_ntz"
+DECLARED_SCHEMA = (
+    "id string, region string, quantity bigint, gift boolean, event_time timestamp_ntz"
+)
 
 
 def transform_record_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +47,9 @@ def dead_letter_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the failed records and list the sales that were recovered from them."""
     lake = scratch_lake(spark)
-    routes = route_failed_records(record_outcomes(load_for_parsing(spark, data_dir, "stream_records")))
+    routes = route_failed_records(
+        record_outcomes(load_for_parsing(spark, data_dir, "stream_records"))
+    )
     ParquetTable(spark, lake.dead_letters).append(routes.failed)
     dead_letters.replay_dead_letters(spark, lake)
     events = dead_letters.recovered_events(spark, lake)
@@ -60,6 +64,11 @@ def scan_raw_declared_schema(
     return curation.scan_raw_json(spark, load_lake(spark, data_dir, raw=True).raw, schema)
 
 
+def scan_raw_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the raw files with a column for every key, typed by what the lines hold."""
+    return curation.scan_raw_json(spark, load_lake(spark, data_dir, raw=True).raw)
+
+
 def curate_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curate the whole raw zone in one run."""
     lake = load_lake(spark, data_dir, raw=True)
@@ -80,6 +89,14 @@ def curate_upload_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def curate_till_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standardize the flat till exports and load them into a curated table."""
+    lake = scratch_lake(spark)
+    curation.curate_export(load_table(spark, data_dir, "till_exports"), lake.sales)
+    columns = f"{CORE_SCHEMA}, category string, product string"
+    return conform(scan_curated(spark, lake.sales), columns)
+
+
 def append_with_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the raw lines to the curated table, each as loaded the day after it landed."""
     lake = load_lake(spark, data_dir, curated=True)
@@ -90,7 +107,9 @@ def append_with_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform(scan_curated(spark, lake.sales), f"{CORE_SCHEMA}, {drifting}")
 
 
-def backfill_raw_day(spark: SparkSession, data_dir: str, day: date = date(2025, 12, 27)) -> DataFrame:
+def backfill_raw_day(
+    spark: SparkSession, data_dir: str, day: date = date(2025, 12, 27)
+) -> DataFrame:
     """Curate the raw zone, backfill one arrival day, and total the table by day and region."""
     lake = load_lake(spark, data_dir, raw=True)
     curation.curate_job(spark, lake.raw, lake.sales, lake.rejected_lines)

@@ -8,6 +8,7 @@ from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 # The value in the folder name of a partition for null or empty text.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -28,6 +29,13 @@ def file_writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.options(**_WITHOUT_CHECKSUM_FILES)
 
 
+def watch_folder(spark: SparkSession, folder: str) -> DataStreamReader:
+    """A stream reader for a folder that need not exist yet."""
+    FileSystem(spark, folder).make_folder(folder)
+    # Spark's default would ignore a late file whose modification time is over a week old.
+    return spark.readStream.option("maxFileAge", "36500d")
+
+
 def is_hidden(name: str) -> bool:
     """Whether Spark skips a file or folder of this name when it reads a table."""
     return name.startswith(".") or (name.startswith("_") and "=" not in name)

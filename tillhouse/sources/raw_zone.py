@@ -11,14 +11,11 @@ from pyspark.sql import functions as F
 from tillhouse.functions.payloads import BYTE_ORDER_MARK
 from tillhouse.functions.times import hour_folder
 from tillhouse.operators.frames import empty_frame
-from tillhouse.sources.files import NULL_PARTITION, FileSystem, file_writer
+from tillhouse.sources.files import NULL_PARTITION, file_writer, watch_folder
 from tillhouse.sources.staging import StagedFolder
 
 LINE_SCHEMA = "body string, source_file string, hour_folder string"
 
-# Spark's default would ignore a late file whose modification time is over a week old.
-_ANY_FILE_AGE = "36500d"
-
 
 def stored_line(body: Column) -> Column:
     """What to write for a line so that it reads back unchanged.
@@ -75,8 +72,7 @@ def stream_raw_lines(
     spark: SparkSession, path: str, max_bytes_per_batch: int | None = None
 ) -> DataFrame:
     """The lines of each file below ``path`` once, in whichever hour folder it appears."""
-    FileSystem(spark, path).make_folder(path)
-    reader = spark.readStream.option("maxFileAge", _ANY_FILE_AGE)
+    reader = watch_folder(spark, path)
     if max_bytes_per_batch:
         reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
     return _located(reader.text(path, recursiveFileLookup=True))

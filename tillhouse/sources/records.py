@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.frames import empty_frame
-from tillhouse.sources.files import FileSystem
+from tillhouse.sources.files import FileSystem, watch_folder
 
 ENVELOPE_SCHEMA = "record_id string, producer string, arrival_ts timestamp_ntz, data string"
 
@@ -18,13 +18,11 @@ def read_records(
     max_files_per_batch: int | None = None,
 ) -> DataFrame:
     """The envelopes in a drop folder, all at once or as a stream. No files means no records."""
-    files = FileSystem(spark, path)
     if streaming:
-        files.make_folder(path)
-        reader = spark.readStream
+        reader = watch_folder(spark, path)
         if max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    elif files.exists(path):
+    elif FileSystem(spark, path).exists(path):
         reader = spark.read
     else:
         return empty_frame(spark, ENVELOPE_SCHEMA)

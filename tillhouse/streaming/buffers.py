@@ -37,7 +37,9 @@ def fill_buffers(lines: DataFrame, max_bytes: int = MAX_OBJECT_BYTES) -> DataFra
     # Lots go by position, so that even copies of one record spread over the lanes. They are written
     # down because a task that is run again could draw others.
     lot = F.xxhash64(F.monotonically_increasing_id())
-    sized = materialize(lines.select(minute.alias("buffer_start"), line.alias("line"), lot.alias("lot")))
+    sized = materialize(
+        lines.select(minute.alias("buffer_start"), line.alias("line"), lot.alias("lot"))
+    )
     lanes = sized.groupBy("buffer_start").agg(
         F.ceil(F.sum("line.bytes") / (max_bytes * _OBJECTS_PER_LANE)).alias("lanes")
     )

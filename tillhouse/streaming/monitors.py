@@ -51,7 +51,10 @@ def watch_failures(
         alerts = failure_alerts(spark, lake)
         with cached(_sliding_hour_counts(batch)) as added:
             counts.accumulate(
-                added, change_id, record_count=F.sum("record_count"), failed_count=F.sum("failed_count")
+                added,
+                change_id,
+                record_count=F.sum("record_count"),
+                failed_count=F.sum("failed_count"),
             )
             changed_days = counts.could_hold(added.select("day"))
         outdated = alerts.files_holding(lambda stored: stored.where(changed_days))

@@ -82,7 +82,9 @@ def refund_matches(spark: SparkSession, lake: Lake) -> DataFrame:
         .withColumnsRenamed({"record_id": "refund_record_id", "sales": "refund_amount"})
     )
     matched = matches.select("refund_record_id").distinct()
-    return matches.union(conform(refunds.join(matched, "refund_record_id", "left_anti"), MATCH_SCHEMA))
+    return matches.union(
+        conform(refunds.join(matched, "refund_record_id", "left_anti"), MATCH_SCHEMA)
+    )
 
 
 def _records(spark: SparkSession, lake: Lake) -> ParquetTable:

@@ -54,7 +54,9 @@ def track_region_totals(
     def write(batch: DataFrame, _change_id: str) -> None:
         region_totals(batch.sparkSession, lake).replace(batch)
 
-    return start_stream(totals, lake.checkpoint("region_totals"), write, interval_seconds, "complete")
+    return start_stream(
+        totals, lake.checkpoint("region_totals"), write, interval_seconds, "complete"
+    )
 
 
 def hourly_sales(spark: SparkSession, lake: Lake) -> ParquetTable:
@@ -97,7 +99,9 @@ def track_hourly_sales(
             late_count=F.sum("late_count"),
         )
         untimed = fresh.where(happened.isNull()).select(*records.columns)
-        set_aside(untimed, "no_event_time", untimed_records(fresh.sparkSession, lake).path, change_id)
+        set_aside(
+            untimed, "no_event_time", untimed_records(fresh.sparkSession, lake).path, change_id
+        )
 
     write = once_per_record(f"{lake.state}/hourly_sales_records", add_to_hours)
     return start_stream(sales, lake.checkpoint("hourly_sales"), write, interval_seconds)
