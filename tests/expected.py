@@ -168,7 +168,8 @@ def curate_upload_feeds(data_dir):
 
 def curate_till_exports(data_dir):
     for row in table_rows(data_dir, "till_exports"):
-        yield {**row, "region": row["region"] or None, "amount": rules.money(row["amount"])}.values()
+        changed = {"region": row["region"] or None, "amount": rules.money(row["amount"])}
+        yield (row | changed).values()
 
 
 def append_with_schema_drift(data_dir):
