@@ -10,6 +10,7 @@ from tillhouse.functions.expressions import empty_to_null, named
 from tillhouse.functions.money import MONEY_TOTAL, total
 from tillhouse.operators.frames import join_on, small_frame
 from tillhouse.operators.ranking import lower_medians
+from tillhouse.sources.workspace import materialize
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:
@@ -95,7 +96,8 @@ def region_spellings(sales: DataFrame) -> DataFrame:
 def outliers(sales: DataFrame, factor: int = 20, min_rows: int = 5) -> DataFrame:
     """The sales of more than ``factor`` times their product's exact median positive amount."""
     priced = sales.where((F.col("sales") > 0) & F.col("product").isNotNull())
-    medians = (
+    # Once their size is known, few medians are broadcast and the sales need no shuffle.
+    medians = materialize(
         lower_medians(priced, ["product"], "sales")
         .where(F.col("row_count") >= min_rows)
         .withColumnsRenamed({"median": "median_sales", "row_count": "product_rows"})

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import join_on
+from tillhouse.sources.workspace import materialize
 
 _TITLES_SCHEMA = "product string, category string, rows bigint"
 _WORDS_SCHEMA = "word string, category string, vote double"
@@ -70,7 +71,7 @@ class CategoryModel:
         )
         sizes = self.titles.groupBy("category").agg(F.sum("rows").alias("rows"))
         largest = sizes.agg(_top_category("rows")).scalar()
-        suggestions = known.union(voted).withColumnRenamed("category", "predicted_category")
+        suggestions = materialize(known.union(voted).toDF("product", "predicted_category"))
         return join_on(sales, suggestions, ["product"], "left").withColumn(
             "predicted_category", F.coalesce("predicted_category", largest)
         )

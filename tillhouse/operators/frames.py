@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +40,14 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     )
 
 
+def skip_if_empty(rows: DataFrame, write: Callable[[DataFrame], object]) -> bool:
+    """Call ``write(rows)`` unless there are no rows. Returns whether it was called."""
+    if rows.isEmpty():
+        return False
+    write(rows)
+    return True
+
+
 def join_on(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

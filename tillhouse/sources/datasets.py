@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.lake import Lake
 from tillhouse.sources.curated import append_curated
-from tillhouse.sources.files import FileSystem
+from tillhouse.sources.files import FileSystem, file_stream_reader
 from tillhouse.sources.raw_zone import land_raw
 from tillhouse.sources.records import ENVELOPE_SCHEMA
 from tillhouse.sources.workspace import scratch_lake
@@ -35,7 +35,7 @@ def load_record_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table ``stream_records`` as a stream."""
     # A stream takes a folder or a pattern, and this pattern matches a lone file too.
     pattern = table_path(data_dir, "{stream_records}")
-    records = spark.readStream.schema(ENVELOPE_SCHEMA).parquet(pattern)
+    records = file_stream_reader(spark).schema(ENVELOPE_SCHEMA).parquet(pattern)
     return _spread_if_small(records, table_path(data_dir, "stream_records"))
 
 

@@ -19,6 +19,10 @@ _WITHOUT_CHECKSUM_FILES = {
     "fs.file.impl.disable.cache": "true",
 }
 
+# A cluster that scales up on demand starts with few cores, so at least this many are assumed.
+_CORES_ASSUMED = 32
+_BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
+
 
 class Entry(NamedTuple):
     name: str
@@ -29,11 +33,14 @@ def file_writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.options(**_WITHOUT_CHECKSUM_FILES)
 
 
-def watch_folder(spark: SparkSession, folder: str) -> DataStreamReader:
-    """A stream reader for a folder that need not exist yet."""
-    FileSystem(spark, folder).make_folder(folder)
+def file_stream_reader(spark: SparkSession, max_bytes: int | None = None) -> DataStreamReader:
+    """A reader that works off a backlog in batches of ``max_bytes``, sized for the cluster."""
+    cores = max(spark.sparkContext.defaultParallelism, _CORES_ASSUMED)
+    reader = spark.readStream.option(
+        "maxBytesPerTrigger", max_bytes or cores * _BATCH_BYTES_PER_CORE
+    )
     # Spark's default would ignore a late file whose modification time is over a week old.
-    return spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFileAge", "36500d")
 
 
 def is_hidden(name: str) -> bool:

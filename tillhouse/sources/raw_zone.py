@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.payloads import BYTE_ORDER_MARK
 from tillhouse.functions.times import hour_folder
 from tillhouse.operators.frames import empty_frame
-from tillhouse.sources.files import NULL_PARTITION, file_writer, watch_folder
+from tillhouse.sources.files import NULL_PARTITION, FileSystem, file_stream_reader, file_writer
 from tillhouse.sources.staging import StagedFolder
 
 LINE_SCHEMA = "body string, source_file string, hour_folder string"
@@ -72,9 +72,8 @@ def stream_raw_lines(
     spark: SparkSession, path: str, max_bytes_per_batch: int | None = None
 ) -> DataFrame:
     """The lines of each file below ``path`` once, in whichever hour folder it appears."""
-    reader = watch_folder(spark, path)
-    if max_bytes_per_batch:
-        reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
+    FileSystem(spark, path).make_folder(path)
+    reader = file_stream_reader(spark, max_bytes_per_batch)
     return _located(reader.text(path, recursiveFileLookup=True))
 
 

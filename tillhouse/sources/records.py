@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.frames import empty_frame
-from tillhouse.sources.files import FileSystem, watch_folder
+from tillhouse.sources.files import FileSystem, file_stream_reader
 
 ENVELOPE_SCHEMA = "record_id string, producer string, arrival_ts timestamp_ntz, data string"
 
@@ -15,14 +15,14 @@ def read_records(
     path: str,
     streaming: bool = False,
     file_format: str = "parquet",
-    max_files_per_batch: int | None = None,
+    max_bytes_per_batch: int | None = None,
 ) -> DataFrame:
     """The envelopes in a drop folder, all at once or as a stream. No files means no records."""
+    files = FileSystem(spark, path)
     if streaming:
-        reader = watch_folder(spark, path)
-        if max_files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    elif FileSystem(spark, path).exists(path):
+        files.make_folder(path)
+        reader = file_stream_reader(spark, max_bytes_per_batch)
+    elif files.exists(path):
         reader = spark.read
     else:
         return empty_frame(spark, ENVELOPE_SCHEMA)

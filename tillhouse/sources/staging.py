@@ -9,7 +9,7 @@ the old rows before the new ones exist. So jobs write aside and then move the fi
 
 A stop before step 2 leaves the folder untouched. After step 2, the next job that opens the folder
 finishes the moves. Nothing is deleted: superseded files stay in the history for undoing a change.
-One job at a time may supersede files in a folder.
+One job at a time may write to a folder.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 from tillhouse.sources.files import FileSystem
@@ -73,15 +74,23 @@ class StagedFolder:
         plan = {"attempt": unique_name(), "supersedes": list(supersedes)}
         write(f"{pending}/{plan['attempt']}")
         self.files.write_text(f"{pending}/{_PLAN}", json.dumps(plan))
-        self._publish(change_id, **plan)
+        self._finish(change_id)
         return True
 
     def recover(self) -> None:
         """Finish every change that was sealed but not completely moved into place."""
         for change in self.files.entries(f"{self.path}/_pending"):
-            plan = f"{self.path}/_pending/{change.name}/{_PLAN}"
-            if self.files.exists(plan):
-                self._publish(change.name, **json.loads(self.files.read_text(plan)))
+            if self.files.exists(f"{self.path}/_pending/{change.name}/{_PLAN}"):
+                self._finish(change.name)
+
+    def _finish(self, change_id: str) -> None:
+        try:
+            plan = self.files.read_text(f"{self.path}/_pending/{change_id}/{_PLAN}")
+            self._publish(change_id, **json.loads(plan))
+        except (OSError, Py4JJavaError):
+            # A job that opened the folder meanwhile may have finished the same change first.
+            if not self.files.exists(f"{self.path}/_history/{change_id}"):
+                raise
 
     def _publish(self, change_id: str, attempt: str, supersedes: list[str]) -> None:
         pending = f"{self.path}/_pending/{change_id}"

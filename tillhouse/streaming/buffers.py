@@ -44,7 +44,7 @@ def fill_buffers(lines: DataFrame, max_bytes: int = MAX_OBJECT_BYTES) -> DataFra
         F.ceil(F.sum("line.bytes") / (max_bytes * _OBJECTS_PER_LANE)).alias("lanes")
     )
     filled = (
-        join_on(sized, lanes, ["buffer_start"])
+        join_on(sized, materialize(lanes), ["buffer_start"])
         .groupBy("buffer_start", F.pmod("lot", "lanes"))
         .agg(F.sort_array(F.collect_list("line")).alias("lane"))
         .select("buffer_start", F.inline(_cut(F.col("lane"), max_bytes)))

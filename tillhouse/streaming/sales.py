@@ -11,7 +11,7 @@ from tillhouse.functions.money import total
 from tillhouse.functions.times import floor_time, minutes, month_start
 from tillhouse.lake import Lake
 from tillhouse.operators.events import event_of_record, read_fields
-from tillhouse.plans.curation import set_aside
+from tillhouse.sources.rejects import set_aside
 from tillhouse.sources.table import ParquetTable
 from tillhouse.streaming.redeliveries import once_per_record
 from tillhouse.streaming.runner import start_stream
