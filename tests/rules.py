@@ -73,7 +73,7 @@ def kind(value, integers_apart=True):
 def text(value):
     if value is None or isinstance(value, str):
         return value
-    return json.dumps(value, separators=(",", ":"), sort_keys=True, ensure_ascii=False)
+    return json.dumps(value, separators=(",", ":"), ensure_ascii=False)
 
 
 def is_numeral(value):

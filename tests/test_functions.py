@@ -9,12 +9,12 @@ from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
 
 from tests import rules
 from tests.support import encoded, frame
 from tillhouse.functions import fields, money, payloads, strict_json, times
 from tillhouse.functions.expressions import named, quote_text
+from tillhouse.operators.schemas import apply_schema
 
 OBJECTS = [
     '{"ID":"7","Meta":{"Key":1,"Key":[2,{"x":null}]},"N":null}',
@@ -176,9 +176,20 @@ def test_time_slots_ignore_daylight_saving_time(spark):
     ],
 )
 def test_values_that_do_not_fit_a_type_are_null(spark, data_type, cases):
-    target = DataType.fromDDL(data_type)
-    found = evaluate(spark, cases, lambda text: fields.as_type(F.parse_json(text), target))
-    assert found == list(cases.values())
+    lines = frame(
+        spark, [(value, f'{{"V": {value}}}') for value in cases], "sent string, body string"
+    )
+    found = apply_schema(lines, f"v {data_type}", "sent").select("sent", "v")
+    assert dict(found.collect()) == cases
+
+
+def test_half_cents_survive_being_read_as_text(spark):
+    numeral = F.format_string(
+        "%d.%02d5", F.xxhash64("id") % F.pow(10, F.col("id") % 11).cast("long"), F.col("id") % 100
+    )
+    event = strict_json.parse_fields(F.concat(F.lit('{"sales":'), numeral, F.lit("}")))
+    differs = fields.sale_amount(event) != money.money_or_zero(numeral)
+    assert spark.range(200_000).where(differs).count() == 0
 
 
 def test_kinds_tell_integers_from_other_numbers(spark):

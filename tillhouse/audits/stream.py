@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.expressions import let
 from tillhouse.functions.payloads import decode_payload
-from tillhouse.functions.strict_json import allow_repeated_keys, last_per_name, parse_object
+from tillhouse.functions.strict_json import last_per_name, parse_object
 from tillhouse.functions.times import hour_folder
 from tillhouse.operators.records import DROPPED, FAILED, OK, judge_records
 
@@ -33,8 +33,7 @@ def key_spellings(records: DataFrame) -> DataFrame:
 
     A value is lost when a later key of the record differs from it only in letter case.
     """
-    allow_repeated_keys(records.sparkSession)
-    keys = F.map_keys(let(decode_payload(F.col("data")), parse_object))
+    keys = F.map_keys(let(decode_payload(F.col("data")), lambda text: parse_object(text, "string")))
     return (
         records.where(F.col("record_id").isNotNull())
         .select("producer", F.inline(let(keys, _spelling_uses)))

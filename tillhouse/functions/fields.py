@@ -1,7 +1,8 @@
 """Typed reading of the values inside a parsed sale event.
 
 Senders change the types of their values freely. Every reader gives null for a value that does not
-fit, so one odd field never costs the rest of the event.
+fit, so one odd field never costs the rest of the event. The readers of a whole event take a map
+of either variants or text.
 """
 
 from __future__ import annotations
@@ -44,21 +45,6 @@ def as_text(value: Column) -> Column:
     return value.try_cast("string")
 
 
-def as_integer(value: Column) -> Column:
-    """An integer literal or a string of ASCII digits, within 64 bits."""
-    variant_type = F.schema_of_variant(value)
-    digits = (variant_type == "STRING") & as_text(value).rlike(r"\A\d++\z")
-    return F.when((variant_type == "BIGINT") | digits, value.try_cast("bigint"))
-
-
-def as_boolean(value: Column) -> Column:
-    return F.when(F.schema_of_variant(value) == "BOOLEAN", value.try_cast("boolean"))
-
-
-def as_instant(value: Column) -> Column:
-    return let(as_text(value), parse_instant)
-
-
 def as_entries(value: Column) -> Column:
     return value.try_cast("map<string,variant>")
 
@@ -67,22 +53,32 @@ def as_elements(value: Column) -> Column:
     return value.try_cast("array<variant>")
 
 
-def as_type(value: Column, data_type: T.DataType) -> Column:
-    """``value`` as any Spark type."""
+def text_as_type(text: Column, data_type: T.DataType, is_string: Column) -> Column:
+    """The text of a value as any Spark type. ``is_string`` tells whether it was sent in quotes.
+
+    Digits and other numerals count quoted or not. Negative integers and booleans do not.
+    """
     match data_type:
         case T.IntegralType():
-            value = as_integer(value)
+            negative = text.startswith("-") & text.rlike(r"\A-\d++\z") & ~is_string
+            value = F.when(text.rlike(r"\A\d++\z") | negative, text)
         case T.BooleanType():
-            value = as_boolean(value)
+            value = F.when(text.isin("true", "false") & ~is_string, text)
         case T.DecimalType() if data_type == MONEY:
-            value = let(as_text(value), parse_money)
+            value = parse_money(text)
         case T.FractionalType():
-            value = let(as_text(value), lambda text: F.when(is_numeral(text), text))
+            value = F.when(is_numeral(text), text)
+        case T.DateType():
+            value = F.when(text.rlike(r"\A\d{4}-\d\d-\d\d\z"), text)
         case T.TimestampNTZType():
-            value = as_instant(value)
+            value = parse_instant(text)
         case T.TimestampType():
-            value = F.concat(as_instant(value).cast("string"), F.lit("Z"))
-    return value.try_cast(data_type)
+            value = F.concat(parse_instant(text).cast("string"), F.lit("Z"))
+        case T.ArrayType() | T.MapType() | T.StructType() | T.VariantType():
+            value = F.coalesce(F.when(~is_string, F.try_parse_json(text)), text.cast("variant"))
+        case _:
+            return text.try_cast(data_type)
+    return F.when(text.isNotNull(), value.try_cast(data_type))
 
 
 def text_of(key: str) -> Callable[[Column], Column]:
@@ -96,7 +92,7 @@ def money_of(key: Column | str) -> Callable[[Column], Column]:
 
 
 def sale_time(event: Column) -> Column:
-    return as_instant(event["event_time"])
+    return let(as_text(event["event_time"]), parse_instant)
 
 
 def sale_region(event: Column) -> Column:

@@ -1,7 +1,7 @@
 """Strict parsing of JSON that has no schema.
 
-An object is held as ``map<string,variant>``: the map keeps the top-level keys in the order sent,
-and the variants keep the type of each value.
+An object is held as a map, which keeps its top-level keys in the order sent. The values are either
+variants, which keep their JSON kind, or text, which is much cheaper to read fields from.
 """
 
 from __future__ import annotations
@@ -23,19 +23,23 @@ def allow_repeated_keys(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def parse_object(text: Column) -> Column:
+def parse_object(text: Column, values: str = "variant") -> Column:
     """The entries of ``text`` as sent, repeats included, if it is exactly one JSON object."""
-    return _parse_whole(text, "map<string,variant>", '{"end":', "}")
+    return _parse_whole(text, f"map<string,{values}>", '{"end":', "}")
 
 
 def parse_event(text: Column) -> Column:
-    """:func:`parse_object` followed by :func:`lower_keys`."""
+    """An object with lower-case keys and variant values."""
     return let(parse_object(text), lower_keys)
 
 
+def parse_fields(text: Column) -> Column:
+    """An object with lower-case keys and text values: a string's content, otherwise its JSON."""
+    return let(parse_object(text, "string"), lower_keys)
+
+
 def is_object(text: Column) -> Column:
-    """Whether :func:`parse_object` accepts ``text``, found without building variants."""
-    return _parse_whole(text, "map<string,string>", '{"end":', "}").isNotNull()
+    return parse_object(text, "string").isNotNull()
 
 
 def parse_array(text: Column) -> Column:

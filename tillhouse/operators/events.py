@@ -12,25 +12,51 @@ from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from tillhouse.functions.expressions import let
-from tillhouse.functions.fields import as_elements, as_entries, as_text, kind_of
+from tillhouse.functions.fields import as_elements, as_entries, as_text, kind_of, text_as_type
 from tillhouse.functions.payloads import decode_payload
-from tillhouse.functions.strict_json import allow_repeated_keys, is_object, parse_event
+from tillhouse.functions.strict_json import (
+    allow_repeated_keys,
+    is_object,
+    parse_event,
+    parse_fields,
+)
 
 FieldReader = Callable[[Column], Column]
 
 
+# Parses take hundreds of calls into the JVM to build, and every batch of a stream needs them.
+@cache
+def line_fields() -> Column:
+    """The event in a line's ``body`` with text values; null unless that is one JSON object."""
+    return parse_fields(F.col("body"))
+
+
+@cache
+def record_fields() -> Column:
+    """The event in a record's ``data`` with text values; null unless the record is Ok."""
+    return _from_record(parse_fields)
+
+
 def event_of_line(lines: DataFrame) -> Column:
-    """The event in each line's ``body``; null unless that is exactly one JSON object."""
+    """:func:`line_fields` with variant values, for jobs that look at kinds or nested values."""
     allow_repeated_keys(lines.sparkSession)
     return _event_in_body()
 
 
 def event_of_record(records: DataFrame) -> Column:
-    """The event in each record's ``data``; null unless the record is Ok."""
+    """:func:`record_fields` with variant values."""
     allow_repeated_keys(records.sparkSession)
-    return _event_in_data()
+    return _from_record(parse_event)
+
+
+def line_value(lines: DataFrame, data_type: DataType, key: Column, text: Column) -> Column:
+    """``text``, which a line has under ``key``, as ``data_type``; null if it does not fit."""
+    # The line is parsed again only in the rare case that quotes matter and the text occurs in some.
+    in_quotes = F.col("body").contains(F.concat(F.lit('"'), text, F.lit('"')))
+    return text_as_type(text, data_type, in_quotes & (kind_of(_last_value(lines, key)) == "string"))
 
 
 def filled_lines(lines: DataFrame) -> DataFrame:
@@ -74,12 +100,19 @@ def flatten_fields(records: DataFrame) -> DataFrame:
     )
 
 
-# These take hundreds of calls into the JVM to build, and every batch of a stream needs them.
+def _last_value(lines: DataFrame, key: Column) -> Column:
+    """The variant under ``key`` in a line that is known to be an event."""
+    allow_repeated_keys(lines.sparkSession)
+    entries = F.map_entries(F.from_json("body", "map<string,variant>"))
+    matching = F.filter(entries, lambda entry: F.lower(entry["key"]) == key)
+    return F.try_element_at(matching, F.lit(-1))["value"]
+
+
 @cache
 def _event_in_body() -> Column:
     return parse_event(F.col("body"))
 
 
 @cache
-def _event_in_data() -> Column:
-    return F.when(F.col("record_id").isNotNull(), let(decode_payload(F.col("data")), parse_event))
+def _from_record(parse: Callable[[Column], Column]) -> Column:
+    return F.when(F.col("record_id").isNotNull(), let(decode_payload(F.col("data")), parse))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.fields import sale_amount, text_of
 from tillhouse.operators import summarize
 from tillhouse.operators.curate import COPIES, ORIGIN
-from tillhouse.operators.events import event_of_line, read_fields
+from tillhouse.operators.events import line_fields, read_fields
 from tillhouse.operators.frames import conform, small_frame
 from tillhouse.operators.records import FAILED, record_outcomes, route_failed_records
 from tillhouse.plans import curation, dead_letters, maintenance, uploads
@@ -54,7 +54,7 @@ def replay_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     dead_letters.replay_dead_letters(spark, lake)
     events = dead_letters.recovered_events(spark, lake)
     fields = {"id": text_of("id"), "region": text_of("region"), "sales": sale_amount}
-    return events.select("record_id", "event_no", read_fields(event_of_line(events), **fields))
+    return events.select("record_id", "event_no", read_fields(line_fields(), **fields))
 
 
 def scan_raw_declared_schema(

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.catalog.names import RAW_DB, RAW_TABLE
 from tillhouse.functions.times import floor_time, minutes
 from tillhouse.lake import Lake
-from tillhouse.operators.events import event_of_record
+from tillhouse.operators.events import record_fields
 from tillhouse.operators.frames import join_on
 from tillhouse.operators.records import FAILED, judge_records
 from tillhouse.sources.table import ParquetTable
@@ -120,7 +120,7 @@ def watch_keys(
 ) -> StreamingQuery:
     """Start keeping :func:`unregistered_keys`: who sends keys that the raw table does not have."""
     known = catalog.where((F.col("db_name") == RAW_DB) & (F.col("table_name") == RAW_TABLE))
-    sent = F.explode(F.map_keys(event_of_record(records)))
+    sent = F.explode(F.map_keys(record_fields()))
     warnings = (
         records.select("producer", "arrival_ts", sent.alias("column_name"))
         .join(known.select(F.lower("column_name").alias("column_name")), "column_name", "left_anti")

@@ -10,7 +10,7 @@ from tillhouse.functions.fields import sale_amount, sale_region, sale_time, text
 from tillhouse.functions.money import total
 from tillhouse.functions.times import floor_time, minutes, month_start
 from tillhouse.lake import Lake
-from tillhouse.operators.events import event_of_record, read_fields
+from tillhouse.operators.events import read_fields, record_fields
 from tillhouse.sources.rejects import set_aside
 from tillhouse.sources.table import ParquetTable
 from tillhouse.streaming.redeliveries import once_per_record
@@ -30,7 +30,7 @@ _SALE_FIELDS = {
 def streamed_sales(records: DataFrame, *fields: str) -> DataFrame:
     """The Ok records with some of ``id``, ``ref_id``, ``region``, ``sales`` and ``event_time``."""
     readers = {name: _SALE_FIELDS[name] for name in fields}
-    return records.select("*", read_fields(event_of_record(records), **readers))
+    return records.select("*", read_fields(record_fields(), **readers))
 
 
 def region_totals(spark: SparkSession, lake: Lake) -> ParquetTable:
