@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import base64
 import json
+import os
+from datetime import UTC
 
-from tests.support import assert_rows, drop_records, encoded, frame, record
+from tests.support import NOON, assert_rows, drop_records, encoded, frame, record
 from tillhouse.operators.batches import answer_batches
 from tillhouse.operators.records import normalize_records
 from tillhouse.plans.dead_letters import route_records
@@ -49,6 +51,13 @@ def test_a_drop_folder_is_empty_until_something_is_pushed(spark, tmp_path):
     assert_rows(read_records(spark, folder), [record("r", {})])
 
 
+def test_a_record_without_a_time_arrived_with_its_file(spark, tmp_path):
+    drop_records(tmp_path, [record("r", {}, arrival=None)])
+    noon = NOON.replace(tzinfo=UTC).timestamp()
+    os.utime(next(tmp_path.iterdir()), (noon, noon))
+    assert_rows(read_records(spark, str(tmp_path)), [record("r", {}, NOON)])
+
+
 def test_every_record_reaches_exactly_one_output(spark, tmp_path):
     records = [record("good", {"A": 1}), record("blank", " \n"), record("bad", "[1]")]
     route_records(frame(spark, records, ENVELOPE_SCHEMA), str(tmp_path))

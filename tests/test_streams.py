@@ -150,6 +150,17 @@ def test_an_alert_is_withdrawn_when_later_records_disprove_it(spark, feed, lake)
     assert alerts.read().count() == 0
 
 
+def test_a_stream_compacts_the_tables_it_grows(spark, feed, lake, monkeypatch):
+    monkeypatch.setattr("tillhouse.streaming.runner.BATCHES_PER_COMPACTION", 3)
+    table = redeliveries.unique_records(spark, lake)
+    files = []
+    for record_id in "abcd":
+        feed.run(redeliveries.drop_redeliveries, record(record_id, {}), record("a", {}))
+        files.append(len(table.data_files()))
+    assert files == [1, 2, 1, 2]
+    assert_rows(table.read().select("record_id"), zip("abcd"))
+
+
 def test_ingest_runs_on_an_interval_and_reports_each_batch(spark, feed, lake):
     reports = []
     query = ingest_stream(feed.records(), lake, 0.2, lambda _, counts: reports.append(counts))

@@ -56,6 +56,13 @@ def test_rows_that_do_not_fit_are_refused(spark, table):
         table.append(frame(spark, [(1,)], "id int"))
 
 
+def test_a_folder_with_other_content_is_not_replaced(spark, table, tmp_path):
+    table.append(frame(spark, [(1, "a")], SCHEMA))
+    with pytest.raises(ValueError, match="no part of such a table"):
+        ParquetTable(spark, str(tmp_path)).replace(spark.range(1))
+    assert table.read().count() == 1
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
     table.append(frame(spark, [(1, "a")], SCHEMA))
     with pytest.raises(PySparkException):

@@ -1,22 +1,27 @@
-"""What the producers send."""
+"""What the producers send, and what became of it."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.expressions import let
+from tillhouse.functions.fields import text_of
 from tillhouse.functions.payloads import decode_payload
 from tillhouse.functions.strict_json import last_per_name, parse_object
 from tillhouse.functions.times import hour_folder
-from tillhouse.operators.records import DROPPED, FAILED, OK, judge_records
+from tillhouse.lake import Lake
+from tillhouse.operators.events import line_fields, read_fields
+from tillhouse.operators.records import DROPPED, FAILED, OK, classify_records
+from tillhouse.plans.dead_letters import open_dead_letters
+from tillhouse.sources.raw_zone import read_raw_lines
 
 
 def ingest_counts(records: DataFrame) -> DataFrame:
     """Per producer and arrival hour: its records, split by result, and its redeliveries."""
     result = F.col("result")
     return (
-        judge_records(records)
+        classify_records(records)
         .groupBy("producer", hour_folder(F.col("arrival_ts")).alias("hour_folder"))
         .agg(
             F.count("*").alias("record_count"),
@@ -28,6 +33,22 @@ def ingest_counts(records: DataFrame) -> DataFrame:
     )
 
 
+def ingested_records(spark: SparkSession, lake: Lake) -> DataFrame:
+    """Everything that ingest has stored: one row per raw line and one per open dead letter."""
+    lines = read_raw_lines(spark, lake.raw)
+    fields = {"id": text_of("id"), "region": text_of("region"), "key_count": F.size}
+    landed = lines.select(
+        F.lit("raw").alias("zone"), "hour_folder", read_fields(line_fields(), **fields)
+    )
+    failed = open_dead_letters(spark, lake).select(
+        F.lit("dead_letter").alias("zone"),
+        hour_folder(F.col("arrival_ts")).alias("hour_folder"),
+        "record_id",
+        "data",
+    )
+    return landed.unionByName(failed, allowMissingColumns=True)
+
+
 def key_spellings(records: DataFrame) -> DataFrame:
     """Per producer and spelling of a top-level key: its records, and those that lose its value.
 

@@ -18,6 +18,7 @@ from tillhouse.governance.extracts import publish_extracts
 from tillhouse.lake import Lake
 from tillhouse.operators.summarize import sales_by_category, sales_by_region, sales_cube
 from tillhouse.plans import curation, maintenance
+from tillhouse.plans.compaction import TARGET_FILE_BYTES, compact_table
 from tillhouse.plans.dead_letters import replay_dead_letters
 from tillhouse.plans.nightly import refresh_lake
 from tillhouse.plans.summaries import merge_load, summary_job
@@ -132,8 +133,7 @@ def dedupe(spark: SparkSession, args: Namespace) -> None:
 
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite a table's small files into well-sized ones."""
-    table = ParquetTable(spark, args.table, args.partition_by or None)
-    maintenance.compact_table(table, args.target_bytes)
+    compact_table(ParquetTable.open(spark, args.table), args.target_bytes)
 
 
 def crawl(spark: SparkSession, args: Namespace) -> None:
@@ -222,11 +222,7 @@ def build_parser() -> ArgumentParser:
     command(backfill, "raw", "curated", "day")
     command(upsert, "lines", "curated")
     command(dedupe, "curated")
-    compaction = command(compact, "table")
-    compaction.add_argument(
-        "--partition-by", default="region", help="empty if it has no partitions"
-    )
-    compaction.add_argument("--target-bytes", type=int, default=maintenance.TARGET_FILE_BYTES)
+    command(compact, "table").add_argument("--target-bytes", type=int, default=TARGET_FILE_BYTES)
 
     command(crawl, like=lake)
     asking = command(query, like=lake)

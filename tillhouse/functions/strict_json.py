@@ -105,9 +105,8 @@ def _parse_whole(text: Column, data_type: str, opening: str, closing: str) -> Co
         def first_if_sealed(parsed: Column) -> Column:
             marker = F.get(parsed, 1)
             found = marker["end"] if closing == "}" else F.get(marker, 0)
-            return F.when(
-                (F.array_size(parsed) == 2) & (found.try_cast("string") == seal), parsed[0]
-            )
+            sealed = (F.array_size(parsed) == 2) & (found.try_cast("string") == seal)
+            return F.when(sealed, parsed[0])
 
         pair = F.concat(F.lit("["), source, F.lit(f',{opening}"'), seal, F.lit(f'"{closing}]'))
         return let(F.from_json(pair, f"array<{data_type}>", PARSER_OPTIONS), first_if_sealed)

@@ -14,6 +14,12 @@ def minutes(count: int) -> Column:
     return F.expr(f"INTERVAL {count:d} MINUTES")
 
 
+def in_utc(instant: Column) -> Column:
+    """A zoned timestamp as the time that it was in UTC, to the second."""
+    epoch = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+    return epoch + F.expr("INTERVAL 1 SECOND") * F.unix_seconds(instant)
+
+
 def hour_folder(time: Column) -> Column:
     """The raw-zone folder of a time, as ``YYYY/MM/DD/HH``."""
     return F.translate(F.substring(time.cast("string"), 1, 13), "- ", "//")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.expressions import let
 from tillhouse.functions.payloads import decode_payload, encode_payload
 from tillhouse.functions.strict_json import allow_repeated_keys
-from tillhouse.operators.records import judge_records, normalize_payload
+from tillhouse.operators.records import classify_records, normalize_payload
 
 # How often a failed batch is tried again.
 MAX_RETRIES = 3
@@ -35,9 +35,9 @@ def collapse_retries(batches: DataFrame, max_retries: int = MAX_RETRIES) -> Data
     occurrences = batches.select(
         "batch_id", "invoked_ts", F.posexplode("records").alias("place", "record")
     ).select("batch_id", "invoked_ts", "place", "record.*")
-    # Judging before grouping keeps the payloads out of the shuffles.
+    # Classifying before grouping keeps the payloads out of the shuffles.
     attempts = (
-        judge_records(occurrences.where(F.col("record_id").isNotNull()))
+        classify_records(occurrences.where(F.col("record_id").isNotNull()))
         .groupBy("record_id", "batch_id", "invoked_ts")
         .agg(F.max_by("result", "place").alias("result"))
     )

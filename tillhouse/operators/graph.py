@@ -56,16 +56,21 @@ def connected_groups(edges: DataFrame) -> DataFrame:
     halves the graph every second pass.
     """
     edges, counts = materialize_measured(edges, remaining=F.count("*"))
-    groups = edges.select(F.col("high").alias("node"), F.col("low").alias("root")).limit(0)
+    passes = []
     while counts["remaining"]:
         hooks = edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("parent"))
         roots = follow_to_roots(materialize(hooks)).drop("depth")
-        groups = _relabel(groups, "root", roots).unionByName(roots)
+        passes.append(roots)
         ends = _relabel(_relabel(edges, "low", roots), "high", roots)
         between_trees = ends.where(F.col("low") != F.col("high")).select(
             F.least("low", "high").alias("low"), F.greatest("low", "high").alias("high")
         )
         edges, counts = materialize_measured(between_trees.distinct(), remaining=F.count("*"))
+
+    # Going back from the last and smallest pass, each node is looked up only once.
+    groups = passes.pop() if passes else edges.selectExpr("high AS node", "low AS root")
+    for roots in reversed(passes):
+        groups = groups.unionByName(materialize(_relabel(roots, "root", groups)))
     return groups
 
 

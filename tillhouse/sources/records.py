@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillhouse.functions.times import in_utc
 from tillhouse.operators.frames import empty_frame
 from tillhouse.sources.files import FileSystem, file_stream_reader
 
@@ -17,7 +19,10 @@ def read_records(
     file_format: str = "parquet",
     max_bytes_per_batch: int | None = None,
 ) -> DataFrame:
-    """The envelopes in a drop folder, all at once or as a stream. No files means no records."""
+    """The envelopes in a drop folder, all at once or as a stream. No files means no records.
+
+    An envelope without an ``arrival_ts`` arrived when its file was written.
+    """
     files = FileSystem(spark, path)
     if streaming:
         files.make_folder(path)
@@ -26,4 +31,6 @@ def read_records(
         reader = spark.read
     else:
         return empty_frame(spark, ENVELOPE_SCHEMA)
-    return reader.schema(ENVELOPE_SCHEMA).format(file_format).load(path)
+    envelopes = reader.schema(ENVELOPE_SCHEMA).format(file_format).load(path)
+    written = in_utc(F.col("_metadata.file_modification_time"))
+    return envelopes.withColumn("arrival_ts", F.coalesce("arrival_ts", written))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,7 +12,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tillhouse.functions.expressions import named
 from tillhouse.operators.frames import empty_frame, join_on
-from tillhouse.sources.files import file_writer
+from tillhouse.sources.files import FileSystem, file_writer
 from tillhouse.sources.staging import StagedFolder
 from tillhouse.sources.workspace import cached
 
@@ -33,6 +34,12 @@ class ParquetTable:
         self._files = self._folder.files
         self.path = self._folder.path
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> ParquetTable:
+        """An existing table, partitioned as its folder names show."""
+        folders = (name for name, is_folder in FileSystem(spark, path).entries(path) if is_folder)
+        return cls(spark, path, next((name.split("=")[0] for name in folders if "=" in name), None))
+
     def has_applied(self, change_id: str) -> bool:
         return self._folder.has_applied(change_id)
 
@@ -88,7 +95,12 @@ class ParquetTable:
 
     def replace(self, rows: DataFrame, change_id: str | None = None) -> bool:
         """Make ``rows`` the whole table. They may be computed from the table itself."""
-        return self._write(self._balanced(rows), rows.schema, self.data_files(), change_id)
+        files = self.data_files()
+        layout = rf"{re.escape(self.partition_by)}=[^/]*/[^/]+" if self.partition_by else "[^/]+"
+        for file in files:
+            if not re.fullmatch(layout, file):
+                raise ValueError(f"{self.path} holds {file}, which is no part of such a table")
+        return self._write(self._balanced(rows), rows.schema, files, change_id)
 
     def rewrite(
         self,

@@ -63,4 +63,5 @@ def ingest_stream(
     def write(batch: DataFrame, change_id: str) -> None:
         report(change_id, ingest_batch(batch, lake, change_id, land))
 
-    return start_stream(records, lake.checkpoint("ingest"), write, interval_seconds)
+    tables = [ParquetTable(records.sparkSession, lake.dead_letters)]
+    return start_stream(records, lake.checkpoint("ingest"), write, interval_seconds, growing=tables)

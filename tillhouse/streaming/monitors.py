@@ -16,7 +16,7 @@ from tillhouse.functions.times import floor_time, minutes
 from tillhouse.lake import Lake
 from tillhouse.operators.events import record_fields
 from tillhouse.operators.frames import join_on
-from tillhouse.operators.records import FAILED, judge_records
+from tillhouse.operators.records import FAILED, classify_records
 from tillhouse.sources.table import ParquetTable
 from tillhouse.sources.workspace import cached
 from tillhouse.streaming.runner import start_stream
@@ -44,11 +44,10 @@ def watch_failures(
 
     An alert is withdrawn when later records bring the hour's failure rate down.
     """
+    counts = ParquetTable(records.sparkSession, f"{lake.state}/failure_counts", partition_by="day")
+    alerts = failure_alerts(records.sparkSession, lake)
 
     def write(batch: DataFrame, change_id: str) -> None:
-        spark = batch.sparkSession
-        counts = ParquetTable(spark, f"{lake.state}/failure_counts", partition_by="day")
-        alerts = failure_alerts(spark, lake)
         with cached(_sliding_hour_counts(batch)) as added:
             counts.accumulate(
                 added,
@@ -60,8 +59,9 @@ def watch_failures(
         outdated = alerts.files_holding(lambda stored: stored.where(changed_days))
         alerts.rewrite(outdated, _alerts(counts.read().where(changed_days)), change_id)
 
-    judged = judge_records(records).select("producer", "arrival_ts", "result")
-    return start_stream(judged, lake.checkpoint("failure_alerts"), write, interval_seconds)
+    classified = classify_records(records).select("producer", "arrival_ts", "result")
+    checkpoint = lake.checkpoint("failure_alerts")
+    return start_stream(classified, checkpoint, write, interval_seconds, growing=[counts])
 
 
 def watch_activity(
@@ -72,6 +72,7 @@ def watch_activity(
     Records in a slot no longer than the session gap always share a session. So a slot's first and
     last arrival say all that is needed, however many records a producer sends.
     """
+    activity = _activity(records.sparkSession, lake)
 
     def write(batch: DataFrame, change_id: str) -> None:
         slot = floor_time(F.col("arrival_ts"), SESSION_GAP_MINUTES)
@@ -80,7 +81,7 @@ def watch_activity(
             F.max("arrival_ts").alias("last_arrival"),
             F.count("*").alias("record_count"),
         )
-        _activity(batch.sparkSession, lake).accumulate(
+        activity.accumulate(
             slots.withColumn("day", F.col("slot").cast("date")),
             change_id,
             first_arrival=F.min("first_arrival"),
@@ -89,7 +90,8 @@ def watch_activity(
         )
 
     arrivals = records.select("producer", "arrival_ts")
-    return start_stream(arrivals, lake.checkpoint("producer_activity"), write, interval_seconds)
+    checkpoint = lake.checkpoint("producer_activity")
+    return start_stream(arrivals, checkpoint, write, interval_seconds, growing=[activity])
 
 
 def producer_sessions(spark: SparkSession, lake: Lake) -> DataFrame:
@@ -147,9 +149,10 @@ def _activity(spark: SparkSession, lake: Lake) -> ParquetTable:
     return ParquetTable(spark, f"{lake.state}/producer_activity", partition_by="day")
 
 
-def _sliding_hour_counts(judged: DataFrame) -> DataFrame:
+def _sliding_hour_counts(classified: DataFrame) -> DataFrame:
     """Records are counted per quarter hour first; only those counts go into four windows each."""
-    quarters = judged.groupBy("producer", floor_time(F.col("arrival_ts"), 15).alias("quarter")).agg(
+    quarter = floor_time(F.col("arrival_ts"), 15)
+    quarters = classified.groupBy("producer", quarter.alias("quarter")).agg(
         F.count("*").alias("records"), F.count_if(F.col("result") == FAILED).alias("failures")
     )
     start = F.col("window.start")

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.catalog.names import CURATED_DB, SUMMARY_TABLE
+from tillhouse.catalog.serving import cataloged_summary
 from tillhouse.functions.times import hour_folder
 from tillhouse.operators.frames import conform
 from tillhouse.plans.nightly import refresh_lake
@@ -23,7 +23,7 @@ def records_to_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = scratch_lake(spark)
     ingest.ingest_stream(load_record_stream(spark, data_dir), lake, None).awaitTermination()
     refresh_lake(spark, lake)
-    return spark.table(f"{CURATED_DB}.{SUMMARY_TABLE}")
+    return cataloged_summary(spark)
 
 
 def ingest_timed_buffers(spark: SparkSession, data_dir: str) -> DataFrame:

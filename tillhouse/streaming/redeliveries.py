@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.lake import Lake
-from tillhouse.operators.records import judge_records
+from tillhouse.operators.records import classify_records
 from tillhouse.sources.table import ParquetTable
 from tillhouse.sources.workspace import cached
 from tillhouse.streaming.runner import BatchWriter, start_stream
@@ -23,15 +23,14 @@ def record_table(spark: SparkSession, path: str) -> ParquetTable:
     return ParquetTable(spark, path, partition_by="arrival_date")
 
 
-def once_per_record(path: str, consume: BatchWriter | None = None) -> BatchWriter:
-    """A batch writer that adds first deliveries to the :func:`record_table` at ``path``.
+def once_per_record(table: ParquetTable, consume: BatchWriter | None = None) -> BatchWriter:
+    """A batch writer that adds first deliveries to a :func:`record_table`.
 
     ``consume`` gets them just before. They are stored last, so a batch that is run again finds
     the same first deliveries until all of its other writes are done.
     """
 
     def write(batch: DataFrame, change_id: str) -> None:
-        table = record_table(batch.sparkSession, path)
         if table.has_applied(change_id):
             return
         dated = batch.distinct().withColumn("arrival_date", F.col("arrival_ts").cast("date"))
@@ -52,9 +51,14 @@ def drop_redeliveries(
     records: DataFrame, lake: Lake, interval_seconds: float | None = None
 ) -> StreamingQuery:
     """Start appending each record once, with the ``result`` that normalizing it gives."""
-    judged = judge_records(records)
-    write = once_per_record(unique_records(records.sparkSession, lake).path)
-    return start_stream(judged, lake.checkpoint("unique_records"), write, interval_seconds)
+    table = unique_records(records.sparkSession, lake)
+    return start_stream(
+        classify_records(records),
+        lake.checkpoint("unique_records"),
+        once_per_record(table),
+        interval_seconds,
+        growing=[table],
+    )
 
 
 def _not_stored(batch: DataFrame, table: ParquetTable) -> DataFrame:

@@ -55,20 +55,24 @@ def track_refunds(
 
     A batch is only compared with the stored records of its own and the neighbouring days.
     """
+    table, matches = _records(records.sparkSession, lake), _matches(records.sparkSession, lake)
 
     def add_matches(fresh: DataFrame, change_id: str) -> None:
-        table = _records(fresh.sparkSession, lake)
         found = match_refunds(fresh, fresh)
         if table.schema() is not None:
             day = F.col("arrival_date")
             days = F.explode(F.array(F.date_sub(day, 1), day, F.date_add(day, 1)))
             earlier = table.read().where(table.could_hold(fresh.select(days.alias("arrival_date"))))
             found = found.union(match_refunds(fresh, earlier)).union(match_refunds(earlier, fresh))
-        _matches(fresh.sparkSession, lake).append(found, change_id)
-
-    sales = streamed_sales(records, "id", "ref_id", "sales").drop("producer", "data")
-    write = once_per_record(_records(records.sparkSession, lake).path, add_matches)
-    return start_stream(sales, lake.checkpoint("refund_matches"), write, interval_seconds)
+        matches.append(found, change_id)
+
+    return start_stream(
+        streamed_sales(records, "id", "ref_id", "sales").drop("producer", "data"),
+        lake.checkpoint("refund_matches"),
+        once_per_record(table, add_matches),
+        interval_seconds,
+        growing=[table, matches],
+    )
 
 
 def refund_matches(spark: SparkSession, lake: Lake) -> DataFrame:

@@ -13,7 +13,7 @@ from tillhouse.lake import Lake
 from tillhouse.operators.events import read_fields, record_fields
 from tillhouse.sources.rejects import set_aside
 from tillhouse.sources.table import ParquetTable
-from tillhouse.streaming.redeliveries import once_per_record
+from tillhouse.streaming.redeliveries import once_per_record, record_table
 from tillhouse.streaming.runner import start_stream
 
 LATE_AFTER_MINUTES = 60
@@ -75,7 +75,9 @@ def track_hourly_sales(
     Each record counts once, and a late one corrects its own hour however old that is. Records
     without a usable event time go to :func:`untimed_records`.
     """
-    happened = F.col("event_time")
+    spark, happened = records.sparkSession, F.col("event_time")
+    hourly, untimed = hourly_sales(spark, lake), untimed_records(spark, lake)
+    counted = record_table(spark, f"{lake.state}/hourly_sales_records")
     sales = streamed_sales(records, "region", "sales", "event_time").withColumn(
         "data", F.when(happened.isNull(), F.col("data"))
     )
@@ -91,20 +93,23 @@ def track_hourly_sales(
                 F.count_if(late).alias("late_count"),
             )
         )
-        hourly_sales(fresh.sparkSession, lake).accumulate(
+        hourly.accumulate(
             hours.withColumn("sale_month", month_start(F.col("hour_start"))),
             change_id,
             sale_count=F.sum("sale_count"),
             total_sales=total("total_sales"),
             late_count=F.sum("late_count"),
         )
-        untimed = fresh.where(happened.isNull()).select(*records.columns)
-        set_aside(
-            untimed, "no_event_time", untimed_records(fresh.sparkSession, lake).path, change_id
-        )
+        without_time = fresh.where(happened.isNull()).select(*records.columns)
+        set_aside(without_time, "no_event_time", untimed.path, change_id)
 
-    write = once_per_record(f"{lake.state}/hourly_sales_records", add_to_hours)
-    return start_stream(sales, lake.checkpoint("hourly_sales"), write, interval_seconds)
+    return start_stream(
+        sales,
+        lake.checkpoint("hourly_sales"),
+        once_per_record(counted, add_to_hours),
+        interval_seconds,
+        growing=[hourly, untimed, counted],
+    )
 
 
 def latest_sales(spark: SparkSession, lake: Lake) -> ParquetTable:
@@ -118,6 +123,7 @@ def track_latest_sales(
 
     An older record that is read later never replaces a newer one.
     """
+    table = latest_sales(records.sparkSession, lake)
     sales = streamed_sales(records, "id", "region", "sales").where(F.col("id").isNotNull())
 
     def keep_newest(stored: DataFrame, added: DataFrame) -> DataFrame:
@@ -126,7 +132,8 @@ def track_latest_sales(
         return newest.select("id", "newest.*")
 
     def write(batch: DataFrame, change_id: str) -> None:
-        latest_sales(batch.sparkSession, lake).merge(batch, ["id"], keep_newest, change_id)
+        table.merge(batch, ["id"], keep_newest, change_id)
 
     versions = sales.select("id", "arrival_ts", "record_id", "region", "sales")
-    return start_stream(versions, lake.checkpoint("latest_sales"), write, interval_seconds)
+    checkpoint = lake.checkpoint("latest_sales")
+    return start_stream(versions, checkpoint, write, interval_seconds, growing=[table])
