@@ -17,14 +17,12 @@ from tillhouse.functions.expressions import empty_to_null, let
 from tillhouse.functions.money import MONEY, is_numeral, money_or_zero, parse_money
 from tillhouse.functions.times import parse_instant
 
-# JSON kinds by the first three letters of the type that Spark gives a variant.
+# The kinds of scalars by the first three letters of the type that Spark gives a variant.
 _KINDS = {
-    "ARR": "array",
     "BIG": "integer",
     "BOO": "boolean",
     "DEC": "number",
     "DOU": "number",
-    "OBJ": "object",
     "STR": "string",
     "VOI": "null",
 }
@@ -37,7 +35,12 @@ def kind_of(value: Column, integers_apart: bool = True) -> Column:
     """
     kinds = _KINDS if integers_apart else {**_KINDS, "BIG": "number"}
     lookup = ", ".join(f"'{prefix}', '{kind}'" for prefix, kind in kinds.items())
-    return F.expr(f"map({lookup})")[F.substring(F.schema_of_variant(value), 1, 3)]
+    # Containers are told apart first: working out their full type can take quadratic time.
+    return (
+        F.when(value.try_cast("struct<>").isNotNull(), "object")
+        .when(as_elements(value).isNotNull(), "array")
+        .otherwise(F.expr(f"map({lookup})")[F.substring(F.schema_of_variant(value), 1, 3)])
+    )
 
 
 def as_text(value: Column) -> Column:
