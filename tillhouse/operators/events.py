@@ -54,7 +54,7 @@ def event_of_record(records: DataFrame) -> Column:
 
 def line_value(lines: DataFrame, data_type: DataType, key: Column, text: Column) -> Column:
     """``text``, which a line has under ``key``, as ``data_type``; null if it does not fit."""
-    # The line is parsed again only in the rare case that quotes matter and the text occurs in some.
+    # Telling a string from a literal takes a second parse, so the quoted text is looked for first.
     in_quotes = F.col("body").contains(F.concat(F.lit('"'), text, F.lit('"')))
     return text_as_type(text, data_type, in_quotes & (kind_of(_last_value(lines, key)) == "string"))
 
