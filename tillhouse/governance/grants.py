@@ -28,7 +28,7 @@ def covered_columns(grants: DataFrame, catalog: DataFrame) -> DataFrame:
         .withColumn("table_scope", F.explode(F.array("table_key", F.lit(None))))
         .withColumn("column_scope", F.explode(F.array("column_key", F.lit(None))))
     )
-    granted = _keyed(grants).select(
+    granted = _keyed(grants.dropna(subset="principal")).select(
         "principal",
         "permission",
         "db_key",
@@ -50,10 +50,9 @@ def authorize_requests(requests: DataFrame, grants: DataFrame, catalog: DataFram
     )
     cataloged = F.col("cataloged")
     needed = F.when(F.size("asked") > 0, F.col("asked")).otherwise(cataloged)
+    with_table = join_on(_distinct_requests(requests), tables, _TABLE, "left")
     checked = (
-        _distinct_requests(requests)
-        .join(tables, _TABLE, "left")
-        .join(permitted, ["principal", "permission", *_TABLE], "left")
+        join_on(with_table, permitted, ["principal", "permission", *_TABLE], "left")
         .withColumn("unknown", F.array_except(needed, cataloged))
         .withColumn("uncovered", F.array_except(needed, F.coalesce("covered", F.array())))
     )

@@ -21,7 +21,8 @@ def read_records(
 ) -> DataFrame:
     """The envelopes in a drop folder, all at once or as a stream. No files means no records.
 
-    An envelope without an ``arrival_ts`` arrived when its file was written.
+    An envelope without an ``arrival_ts`` arrived when its file was written. A redelivery is only
+    recognized later on if it carries the time of its first delivery.
     """
     files = FileSystem(spark, path)
     if streaming:
