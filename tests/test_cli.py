@@ -6,9 +6,10 @@ from decimal import Decimal
 
 import pytest
 
-from tests.support import assert_rows, encoded, write_lines
+from tests.support import assert_rows, drop_records, encoded, record, table_rows, write_lines
 from tillhouse.analytics.queries import regional_kpis
 from tillhouse.cli import build_parser, main
+from tillhouse.sources.curated import scan_curated
 from tillhouse.sources.results import read_query_result
 
 
@@ -53,6 +54,32 @@ def test_single_jobs_take_their_own_paths(spark, run, tmp_path):
     assert_rows(spark.read.parquet(str(summary)), [("Toys", 5)])
 
 
+def test_uploads_and_upserts_share_a_table(spark, run, data_dir, tmp_path):
+    curated = tmp_path / "sales"
+    write_lines(tmp_path, "uploads/feed=kiosk/a.json", {"ID": "own", "Region": "N", "Amount": 1})
+    assert run("curate-uploads", tmp_path / "uploads", curated) == "{'kiosk': 'curated'}"
+    run("upsert", f"{data_dir}/raw_lines.parquet", curated)
+    sources = scan_curated(spark, str(curated)).select("feed", "_origin").distinct()
+    assert_rows(sources, [("kiosk", None), (None, "inserted")])
+
+
+def test_a_nightly_load_is_merged_once(spark, run, data_dir, tmp_path):
+    for _ in range(2):
+        run("merge-summary", f"{data_dir}/curated_sales.parquet", tmp_path, "2025-12-01")
+    loaded = [str(row["load_date"]) for row in table_rows(data_dir, "curated_sales")]
+    merged = spark.read.parquet(str(tmp_path)).groupBy().sum("sale_count")
+    assert_rows(merged, [(loaded.count("2025-12-01"),)])
+
+
+def test_monitors_share_a_drop_folder(spark, run, data_dir, tmp_path):
+    lake, drop = tmp_path / "lake", tmp_path / "drop"
+    drop_records(drop, [record("r", {"region": "N", "sales": 2, "Novel": 1})])
+    run("watch", lake, drop, "region-totals", "--once")
+    run("watch-keys", lake, drop, f"{data_dir}/catalog_columns.parquet", "--once")
+    assert spark.read.parquet(f"{lake}/summaries/live_region_totals").first().total_sales == 2
+    assert spark.read.parquet(f"{lake}/summaries/unregistered_keys").first().column_name == "novel"
+
+
 def test_a_report_is_written_as_parquet(spark, run, data_dir, tmp_path):
     run("report", "regional_kpis", data_dir, tmp_path / "kpis")
     assert_rows(spark.read.parquet(f"{tmp_path}/kpis"), regional_kpis(spark, data_dir).collect())
