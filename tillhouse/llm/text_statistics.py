@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ _GAP = r"[\x20\x09-\x0D]+"
 _WORD_CHARACTER = r"[^\x20\x09-\x0D]"
 _OTHER_THAN_SYMBOLS = r"[^#*$%&|<>]+"
 _WINDOW = 3
+_START_BITS = 31
 
 
 def words_of(text: Column) -> Column:
@@ -52,18 +55,20 @@ def with_text_statistics(
 
 
 def _repeat_words(words: Column) -> Column:
-    """Sorting brings equal windows together, so a long text costs n log n and not n squared."""
+    """Sorting brings equal windows together, so a long text costs n log n and not n squared.
+
+    Numbers sort fastest, so only the windows that share a hash are then compared as text.
+    """
 
-    def window_at(start: Column) -> Column:
-        window = F.concat_ws(" ", *(words[start + step] for step in range(_WINDOW)))
-        return F.struct(window.alias("window"), start.alias("start"))
+    def window(start: Column) -> Column:
+        return F.concat_ws(" ", F.slice(words, start, _WINDOW))
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(entry: Column, at: Column) -> Column:
-            before, after = (F.get(ordered, at + step)["window"] for step in (-1, 1))
-            return (entry["window"] == before) | (entry["window"] == after)
+    def hashed(start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(window(start)), _START_BITS).bitwiseOR(start)
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+    def spelled(entry: Column) -> Column:
+        start = entry.bitwiseAND((1 << _START_BITS) - 1).cast("int")
+        return F.struct(window(start).alias("window"), start.alias("start"))
 
     def words_covered(starts: Column) -> Column:
         new_words = F.transform(
@@ -71,5 +76,22 @@ def _repeat_words(words: Column) -> Column:
         )
         return F.aggregate(new_words, F.lit(0), lambda total, more: total + more)
 
-    windows = F.transform(F.sequence(F.lit(0), F.size(words) - _WINDOW), window_at)
-    return let(let(F.sort_array(windows), repeated_starts), words_covered)
+    starts = F.sequence(F.lit(1), F.size(words) - _WINDOW + 1)
+    suspects = _with_twins(F.transform(starts, hashed), lambda n: F.shiftright(n, _START_BITS))
+    repeated = _with_twins(F.transform(suspects, spelled), lambda entry: entry["window"])
+    return let(F.sort_array(repeated["start"]), words_covered)
+
+
+def _with_twins(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The ``entries`` whose ``key``, by which they sort first, is not theirs alone."""
+
+    def pick(ordered: Column, keys: Column) -> Column:
+        def has_twin(_: Column, at: Column) -> Column:
+            return F.get(keys, at).isin(F.get(keys, at - 1), F.get(keys, at + 1))
+
+        return F.filter(ordered, has_twin)
+
+    return let(
+        F.sort_array(entries),
+        lambda ordered: let(F.transform(ordered, key), lambda keys: pick(ordered, keys)),
+    )
