@@ -19,6 +19,8 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             # A zone with daylight saving time shows any result that depends on the session's zone.
             "spark.sql.session.timeZone": "America/New_York",
+            # Without a checksum file beside each data file, small tables are written twice as fast.
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         },
@@ -30,14 +32,16 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name a folder of tables")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
 @pytest.fixture(scope="session", params=["given", "odd", "empty"])
-def any_data_dir(request, data_dir, tmp_path_factory):
+def any_data_dir(request, tmp_path_factory):
     """In turn: the given tables, tables of odd rows, and tables without rows."""
     if request.param == "given":
-        return data_dir
+        return request.getfixturevalue("data_dir")
     return write_tables(tmp_path_factory.mktemp(request.param), empty=request.param == "empty")
 
 

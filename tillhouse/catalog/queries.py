@@ -8,7 +8,7 @@ from tillhouse.catalog import crawlers, serving
 from tillhouse.catalog.columns import merge_crawl
 from tillhouse.operators.schemas import profile_keys
 from tillhouse.plans.summaries import summary_job
-from tillhouse.sources.datasets import load_for_parsing, load_lake, load_table
+from tillhouse.sources.datasets import load_lake, load_table
 from tillhouse.sources.results import read_query_result, save_query_result
 from tillhouse.sources.workspace import scratch_folder
 
@@ -45,7 +45,7 @@ def crawl_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_catalog_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge a fresh crawl into the registered raw columns and list what changed."""
-    profile = profile_keys(load_for_parsing(spark, data_dir, "raw_lines"))
+    profile = profile_keys(load_table(spark, data_dir, "raw_lines"))
     catalog = load_table(spark, data_dir, "catalog_columns")
     return merge_crawl(catalog, profile, scratch_folder(spark))
 

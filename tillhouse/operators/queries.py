@@ -5,26 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators import batches, events, records
-from tillhouse.sources.datasets import load_for_parsing
+from tillhouse.sources.datasets import load_table
 
 
 def decode_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's payload as readable text, flagged if it is blank or undecodable."""
-    decoded = records.decode_payloads(load_for_parsing(spark, data_dir, "stream_records"))
+    decoded = records.decode_payloads(load_table(spark, data_dir, "stream_records"))
     return records.flag_blank_payloads(decoded).select("record_id", "state", "payload")
 
 
 def normalize_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record with lower-case keys, marked Ok, Dropped or ProcessingFailed."""
-    normalized = records.normalize_records(load_for_parsing(spark, data_dir, "stream_records"))
+    normalized = records.normalize_records(load_table(spark, data_dir, "stream_records"))
     return normalized.select("record_id", "result", "key_list", "data")
 
 
 def flatten_payload_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per field of each Ok record, so that keys outside any schema can be queried."""
-    return events.flatten_fields(load_for_parsing(spark, data_dir, "stream_records"))
+    return events.flatten_fields(load_table(spark, data_dir, "stream_records"))
 
 
 def collapse_retried_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final outcome of each batched record, and whether it ran out of retries."""
-    return batches.collapse_retries(load_for_parsing(spark, data_dir, "record_batches"))
+    return batches.collapse_retries(load_table(spark, data_dir, "record_batches"))

@@ -6,14 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.lake import Lake
 from tillhouse.sources.curated import append_curated
-from tillhouse.sources.files import FileSystem, file_stream_reader
+from tillhouse.sources.files import file_stream_reader
 from tillhouse.sources.raw_zone import land_raw
 from tillhouse.sources.records import ENVELOPE_SCHEMA
 from tillhouse.sources.workspace import scratch_lake
 
-# Parquet writers make row groups of up to about this size, and one task reads a whole group.
-_ROW_GROUP_BYTES = 128 * 1024 * 1024
-
 _FILES_PER_CORE = 16
 _MIN_LINES_PER_FILE = 4096
 
@@ -26,17 +23,11 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def load_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of JSON payloads, spread over all cores if it is too small to split by itself."""
-    return _spread_if_small(load_table(spark, data_dir, name), table_path(data_dir, name))
-
-
 def load_record_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table ``stream_records`` as a stream."""
     # A stream takes a folder or a pattern, and this pattern matches a lone file too.
     pattern = table_path(data_dir, "{stream_records}")
-    records = file_stream_reader(spark).schema(ENVELOPE_SCHEMA).parquet(pattern)
-    return _spread_if_small(records, table_path(data_dir, "stream_records"))
+    return file_stream_reader(spark).schema(ENVELOPE_SCHEMA).parquet(pattern)
 
 
 def restore_raw_lines(lines: DataFrame, path: str) -> None:
@@ -53,10 +44,3 @@ def load_lake(spark: SparkSession, data_dir: str, raw: bool = False, curated: bo
     if curated:
         append_curated(load_table(spark, data_dir, "curated_sales"), lake.sales)
     return lake
-
-
-def _spread_if_small(rows: DataFrame, path: str) -> DataFrame:
-    """Parsing a row costs far more than shuffling it, so a lone small file is dealt out first."""
-    spark = rows.sparkSession
-    cores, size = spark.sparkContext.defaultParallelism, FileSystem(spark, path).file_size(path)
-    return rows.repartition(cores) if size and size < cores * _ROW_GROUP_BYTES else rows

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.payloads import BYTE_ORDER_MARK
 from tillhouse.functions.times import hour_folder
 from tillhouse.operators.frames import empty_frame
-from tillhouse.sources.files import NULL_PARTITION, FileSystem, file_stream_reader, file_writer
+from tillhouse.sources.files import NULL_PARTITION, FileSystem, file_stream_reader
 from tillhouse.sources.staging import StagedFolder
 
 LINE_SCHEMA = "body string, source_file string, hour_folder string"
@@ -41,7 +41,7 @@ def land_raw(
         by_hour = by_hour.hint("rebalance", "hour")
 
     def write(staged: str) -> None:
-        writer = file_writer(by_hour).option("maxRecordsPerFile", rows_per_file or 0)
+        writer = by_hour.write.option("maxRecordsPerFile", rows_per_file or 0)
         writer.partitionBy("hour").text(staged, compression="none")
         hours = {
             f"{staged}/{name}": f"{staged}/{unquote(name.removeprefix('hour='))}"

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from tillhouse.functions.expressions import named
 from tillhouse.lake import Lake
 from tillhouse.operators.frames import conform
-from tillhouse.sources.files import FileSystem, file_writer
+from tillhouse.sources.files import FileSystem
 from tillhouse.sources.staging import plain_name, unique_name
 
 _CSV_OPTIONS = {
@@ -38,7 +38,7 @@ def save_query_result(rows: DataFrame, lake: Lake, name: str) -> str:
     path = f"{lake.query_results}/{plain_name(name, 'result name')}/{unique_name()}"
     renamed = rows.toDF(*_distinct_names(rows.columns))
     flat = renamed.select(*(_csv_value(field).alias(field.name) for field in renamed.schema))
-    file_writer(conform(flat, _padded(flat.schema))).options(**_CSV_OPTIONS).csv(path)
+    conform(flat, _padded(flat.schema)).write.options(**_CSV_OPTIONS).csv(path)
     FileSystem(rows.sparkSession, path).write_text(f"{path}/_schema.json", flat.schema.json())
     return path
 
