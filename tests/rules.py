@@ -24,6 +24,13 @@ class Entries(dict):
         self.pairs = pairs
 
 
+class Number(float):
+    """A JSON number with a point or an exponent, which remembers how it was written."""
+
+    def __init__(self, source):
+        self.source = source
+
+
 def payload_bytes(data, add_padding=False):
     if data is None or not data.isascii():
         return None
@@ -44,19 +51,27 @@ def payload(data, forgiving=False):
 
 def parse(source):
     try:
-        return json.loads(source or "", object_pairs_hook=Entries, parse_constant=str)
+        return json.loads(
+            source or "", object_pairs_hook=Entries, parse_constant=str, parse_float=Number
+        )
     except ValueError:
         return INVALID
 
 
-def lowered(value):
-    return {key.lower(): item for key, item in value.pairs} if isinstance(value, Entries) else None
+def lowered(value, by_spelling=False):
+    if not isinstance(value, Entries):
+        return None
+    return {key.lower(): item for key, item in (value.items() if by_spelling else value.pairs)}
 
 
 def event(source):
     return lowered(parse(source))
 
 
+def record_event(data):
+    return lowered(parse(payload(data)), by_spelling=True)
+
+
 def result(data):
     if payload(data) == "":
         return "Dropped"
@@ -73,6 +88,8 @@ def kind(value, integers_apart=True):
 def text(value):
     if value is None or isinstance(value, str):
         return value
+    if isinstance(value, Number):
+        return value.source
     return json.dumps(value, separators=(",", ":"), ensure_ascii=False)
 
 

@@ -76,6 +76,8 @@ def mutations(texts, pieces, count, seed):
 def test_objects_are_accepted_exactly_when_strict(spark):
     pieces = [*'{}[]",:\\ \t\n\f\0-+.e019', "", "null", "NaN", "Infinity", '"a":1,', "é"]
     texts = [*OBJECTS, *NEARLY_OBJECTS, *mutations(OBJECTS + NEARLY_OBJECTS, pieces, 20_000, 1)]
+    # Long texts that the parser refuses get a second look, which must be as strict.
+    texts += [text + " " * 1000 for text in texts[:5000]]
     found = evaluate(
         spark,
         texts,
@@ -83,18 +85,39 @@ def test_objects_are_accepted_exactly_when_strict(spark):
             F.to_json(strict_json.parse_event(text)),
             strict_json.is_object(text),
             strict_json.is_json(text),
+            strict_json.normalize_object(text)["line"],
+            strict_json.parse_fields(text),
         ),
     )
-    for text, (line, is_object, valid) in zip(texts, found, strict=True):
-        assert is_object == (rules.event(text) is not None), text
+    for text, (line, is_object, valid, normalized, texts_by_key) in zip(texts, found, strict=True):
+        event = rules.event(text)
+        assert is_object == (event is not None), text
         assert valid == (rules.parse(text) is not rules.INVALID), text
-        assert rules.event(line) == rules.event(json.dumps(rules.event(text))), text
+        assert rules.event(line) == rules.event(json.dumps(event)), text
+        assert rules.event(normalized) == rules.lowered(rules.parse(text), by_spelling=True), text
+        for key, value in (event or {}).items():
+            if rules.kind(value) in ("object", "array", "integer"):
+                assert rules.parse(texts_by_key[key]) == value, text
+            else:
+                assert texts_by_key[key] == rules.text(value), text
+
+
+def test_numbers_keep_their_spelling(spark):
+    chance = random.Random(2)
+
+    def digits():
+        return "".join(chance.choices("0019", k=chance.randint(1, 10)))
+
+    numbers = [f"{chance.choice(['', '-'])}{int(digits())}.{digits()}" for _ in range(20_000)]
+    numbers += ["-0", "1e400", "1E+2", "12345678.5", "1.00499999999999999", "9" * 1500]
+    texts = [f'{{"n": {number}}}' for number in numbers]
+    assert evaluate(spark, texts, lambda text: strict_json.parse_fields(text)["n"]) == numbers
 
 
 def test_long_texts_are_parsed_whole(spark):
     long_text = json.dumps({"Note": 'a"b ' * 200_000, "Items": ["x"] * 50_000, "V": float("nan")})
-    (line,) = evaluate(spark, [long_text], lambda text: F.to_json(strict_json.parse_object(text)))
-    assert rules.parse(line) == rules.parse(long_text)
+    (normalized,) = evaluate(spark, [long_text], strict_json.normalize_object)
+    assert rules.parse(normalized.line) == rules.event(long_text)
 
 
 @pytest.mark.parametrize(

@@ -1,4 +1,4 @@
-"""Very deep, very wide and very long events are processed whole. They are made up for the tests."""
+"""Deep, wide, long and overly precise events are processed exactly. All are made up."""
 
 from __future__ import annotations
 
@@ -9,22 +9,33 @@ import pytest
 
 from tests import expected
 from tests.odd_tables import SCHEMAS
-from tests.support import NOON, arrow_table, assert_rows, record
-from tillhouse.audits.queries import nested_field_paths, payload_key_spellings
+from tests.support import NOON, arrow_table, assert_rows, record, write_lines
+from tillhouse.analytics.queries import raw_tender_totals
+from tillhouse.audits.queries import nested_field_paths, payload_key_spellings, zeroed_sales_audit
 from tillhouse.catalog.queries import crawl_raw_zone
 from tillhouse.operators.queries import flatten_payload_fields
+from tillhouse.plans.curation import curate_job
 from tillhouse.plans.queries import curate_raw_zone
+from tillhouse.sources.curated import scan_curated
+from tillhouse.streaming.queries import records_to_summary, stream_region_totals
 
 DEEP = '{"region":"deep","m":' + '{"k":[' * 60 + "1" + "]}" * 60 + "}"
 LONG = json.dumps({"Tags": [{"x": n, f"k{n}": None} for n in range(5000)], "note": "é{[" * 100_000})
 WIDE = json.dumps(
     {f"{letter}{n}": sign * n for letter, sign in (("K", 1), ("k", -1)) for n in range(300)}
 )
+NUMBERS = [
+    '{"Region":2.0,"ID":12345678.5,"sales":1.00499999999999999}',
+    '{"region":2.0,"sales":9999999999.9949999}',
+    '{"region":2.0,"tenders":[{"Method":1.0,"Paid":0.00499999999999999999}]}',
+    '{"Region":1E2,"sales":1e400}',
+]
+SENT = [DEEP, LONG, WIDE, *NUMBERS]
 
 
 @pytest.fixture(scope="module")
 def large_dir(tmp_path_factory):
-    folder, bodies = tmp_path_factory.mktemp("large"), list(enumerate([DEEP, LONG, WIDE]))
+    folder, bodies = tmp_path_factory.mktemp("large"), list(enumerate(SENT))
     tables = {
         "raw_lines": [("file", number, NOON, NOON, body) for number, body in bodies],
         "stream_records": [record(str(number), body) for number, body in bodies],
@@ -42,7 +53,19 @@ def large_dir(tmp_path_factory):
         crawl_raw_zone,
         flatten_payload_fields,
         curate_raw_zone,
+        zeroed_sales_audit,
+        raw_tender_totals,
+        records_to_summary,
+        stream_region_totals,
     ],
 )
 def test_query_equals_brute_force(spark, large_dir, query):
     assert_rows(query(spark, large_dir), getattr(expected, query.__name__)(large_dir))
+
+
+def test_lines_beyond_the_limits_of_sparks_parser_are_curated(spark, lake):
+    values = ["[" * 1500 + "]" * 1500, "7" * 1500, f'{{"{"k" * 60_000}":1}}']
+    write_lines(lake.raw, "a", *(f'{{"Region":"N","sales":1,"V":{value}}}' for value in values))
+    curate_job(spark, lake.raw, lake.sales)
+    rows = scan_curated(spark, lake.sales).select("region", "sales", "v")
+    assert_rows(rows, [("N", 1, value) for value in values])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.expressions import let
 from tillhouse.functions.fields import text_of
 from tillhouse.functions.payloads import decode_payload
-from tillhouse.functions.strict_json import last_per_name, parse_object
+from tillhouse.functions.strict_json import keys_as_sent, winning_spellings
 from tillhouse.functions.times import hour_folder
 from tillhouse.lake import Lake
 from tillhouse.operators.events import line_fields, read_fields
@@ -54,7 +54,7 @@ def key_spellings(records: DataFrame) -> DataFrame:
 
     A value is lost when a later key of the record differs from it only in letter case.
     """
-    keys = F.map_keys(let(decode_payload(F.col("data")), lambda text: parse_object(text, "string")))
+    keys = keys_as_sent(decode_payload(F.col("data")))
     return (
         records.where(F.col("record_id").isNotNull())
         .select("producer", F.inline(let(keys, _spelling_uses)))
@@ -70,15 +70,10 @@ def key_spellings(records: DataFrame) -> DataFrame:
 def _spelling_uses(keys: Column) -> Column:
     """Each distinct ``spelling`` among an object's keys, and whether its value is ``lost``."""
 
-    def overridden(names: Column) -> Column:
-        collide = F.size(F.array_distinct(names)) < F.size(names)
-        losers = F.array_except(keys, F.map_values(last_per_name(names, keys)))
-        return F.when(collide, losers).otherwise(F.array())
-
     def uses(lost: Column) -> Column:
         return F.transform(
             F.array_distinct(keys),
             lambda key: F.struct(key.alias("spelling"), F.array_contains(lost, key).alias("lost")),
         )
 
-    return let(let(F.transform(keys, F.lower), overridden), uses)
+    return let(F.array_except(keys, winning_spellings(keys)), uses)

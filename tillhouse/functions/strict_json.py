@@ -1,21 +1,39 @@
-"""Strict parsing of JSON that has no schema.
+"""Strict parsing of JSON that has no schema, without changing what was sent.
 
-An object is held as a map, which keeps its top-level keys in the order sent. The values are either
-variants, which keep their JSON kind, or text, which is much cheaper to read fields from.
+Spark's parser judges the syntax and reads the usual text. It would respell some numbers, and it
+refuses very deep nesting, very long keys and very long numbers. Only in those cases, and to rewrite
+an object, are the top-level keys and values cut out of the text as they stand.
+
+The rules are written as SQL, so that jobs and the catalog's stored views share one definition.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.expressions import let
+from tillhouse.functions.expressions import quote_text
 
-PARSER_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = "'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'"
+_UNLIMITED = f"{_STRICT}, 'maxNestingDepth', '2147483647', 'maxNumLen', '2147483647'"
+# A text must be longer than this to exceed any limit of Spark's parser.
+_LOWEST_LIMIT = 1000
 
-# Skips over strings to the next bare NaN or Infinity that stands where a value may stand.
-BARE_NON_FINITE = r'\G((?:[^"NI-]++|"(?:[^"\\]++|\\.)*+"|-(?!I))*+)(NaN|-?Infinity)(?!\s*+:)'
-QUOTED_NON_FINITE = '$1"$2"'
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NEXT_VALID_STRING = r'\G([^"]*+)"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+_NEXT_NON_FINITE = rf'\G((?:[^"NI-]++|{_STRING}|-(?!I))*+)(NaN|-?Infinity)(?!\s*+:)'
+_NEXT_SPACE = rf'\G((?:[^"\s]++|{_STRING})*+)\s++'
+_NEXT_SEPARATOR = rf'\G((?:[^",:]++|{_STRING})*+)[,:]'
+_THROUGH_BRACKET = rf'(?:[^"{{}}\[\]]++|{_STRING})*+[{{}}\[\]]'
+# The numbers that come out of Spark's parser as they went in, and a value that is any other number.
+_STABLE_NUMBER = r"(?:0|-?[1-9]\d*+|-?(?!0\.000)\d{1,7}\.(?:0|\d{0,7}[1-9]))"
+_FRAGILE_NUMBER = rf"[:,\[]\s*+(?=-?\d[\d.eE+-]*+\s*+[,}}\]])(?!{_STABLE_NUMBER}[\s,}}\]])"
+
+# Gives the SQL of a rule from the name of its input.
+Rule = Callable[[str], str]
 
 
 def allow_repeated_keys(spark: SparkSession) -> None:
@@ -23,96 +41,231 @@ def allow_repeated_keys(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def parse_object(text: Column, values: str = "variant") -> Column:
-    """The entries of ``text`` as sent, repeats included, if it is exactly one JSON object."""
-    return _parse_whole(text, f"map<string,{values}>", '{"end":', "}")
+def is_object(text: Column) -> Column:
+    """Whether ``text`` is exactly one JSON object. Bare NaN and Infinity count as strings."""
+    return _apply(lambda name: f"{_parsed(name)} IS NOT NULL OR {_is_oversized(name)}", text)
+
+
+def is_json(text: Column) -> Column:
+    """Whether ``text`` is exactly one JSON value of any kind."""
+    elements = _apply(_parsed_array, F.concat(F.lit("["), text, F.lit("]")))
+    return F.array_size(elements).eqNullSafe(1)
 
 
-def parse_event(text: Column) -> Column:
-    """An object with lower-case keys and variant values."""
-    return let(parse_object(text), lower_keys)
+def keys_as_sent(text: Column) -> Column:
+    """The top-level keys of an object in their order and spelling, repeats included."""
+    return _apply(_text_members, text)["keys"]
 
 
-def parse_fields(text: Column) -> Column:
-    """An object with lower-case keys and text values: a string's content, otherwise its JSON."""
-    return let(parse_object(text, "string"), lower_keys)
+def parse_fields(text: Column, by_spelling: bool = False) -> Column:
+    """An object as a map from lower-case keys to text: a string's content, otherwise its JSON.
 
+    Numbers keep their spelling. Of keys that collide, the last one sent wins. ``by_spelling``
+    prefers the spelling that was introduced last, so ``a``, ``A``, ``a`` keeps the value of ``A``.
+    """
+    return _apply(partial(fields_sql, by_spelling=by_spelling), text)
 
-def is_object(text: Column) -> Column:
-    return parse_object(text, "string").isNotNull()
 
+def fields_sql(name: str, by_spelling: bool = False) -> str:
+    """:func:`parse_fields` of the column ``name``, as SQL."""
+    return _lowered(_text_members(name), by_spelling)
 
-def parse_array(text: Column) -> Column:
-    """The elements of ``text`` as variants, if it is exactly one JSON array."""
-    return _parse_whole(text, "array<variant>", "[", "]")
 
+def parse_event(text: Column, by_spelling: bool = False) -> Column:
+    """Like :func:`parse_fields` with variant values, which keep their JSON kind.
 
-def is_json(text: Column) -> Column:
-    """Whether ``text`` is exactly one JSON value of any kind."""
-    elements = parse_array(F.concat(F.lit("["), text, F.lit("]")))
-    return F.array_size(elements).eqNullSafe(1)
+    A container that is beyond the limits of a variant stands as an empty one.
+    """
+
+    def variant(part: str) -> str:
+        empty = f"parse_json(CASE left({part}, 1) WHEN '{{' THEN '{{}}' WHEN '[' THEN '[]' END)"
+        return f"coalesce(try_parse_json({part}), {empty}, try_cast({part} AS double)::variant)"
+
+    def members(name: str) -> str:
+        return _let(
+            f"""CASE WHEN _map IS NOT NULL THEN {_members_of_map("_map")}
+                     WHEN {_is_oversized(name)} THEN {_cut_members(name, variant)} END""",
+            _map=_parsed(name, "variant"),
+        )
+
+    return _apply(lambda name: _lowered(members(name), by_spelling), text)
+
+
+def parse_sources(text: Column) -> Column:
+    """Like :func:`parse_fields` with each value's JSON, for a text known to be an object."""
+    return _apply(lambda name: _lowered(_cut_members(name, str), False), text)
 
 
-def lower_keys(entries: Column) -> Column:
-    """A parsed object with lower-case keys; of keys that collide, the last one sent wins."""
-    keys, values = F.map_keys(entries), F.map_values(entries)
+def normalize_object(text: Column) -> Column:
+    """The lower-case ``keys`` of an object, and the object with those as one JSON ``line``.
 
-    def rename(names: Column, distinct: Column) -> Column:
-        return (
-            F.when(distinct == keys, entries)
-            .when(F.array_size(distinct) == F.array_size(keys), F.map_from_arrays(names, values))
-            .otherwise(last_per_name(names, values))
+    Keys collide by spelling. Values stay as written, but for the quoting of non-finite numbers.
+    """
+    member = "concat(btrim(to_json(array(_entry.key)), '[]'), ':', _entry.value)"
+    members = f"array_join(transform(map_entries(_event), _entry -> {member}), ',')"
+
+    def normalized(name: str) -> str:
+        rewritten = _let(
+            f"struct(map_keys(_event) AS keys, concat('{{', {members}, '}}') AS line)",
+            _event=_lowered(_cut_members(name, str), True),
+        )
+        return _let(
+            f"""CASE WHEN array_distinct(transform(_keys, _key -> lower(_key))) = _keys
+                      AND NOT (contains({name}, '\\n') OR contains({name}, '\\r'))
+                     THEN struct(_keys AS keys, {_finite(name)} AS line)
+                     WHEN _keys IS NOT NULL OR {_is_oversized(name)} THEN {rewritten} END""",
+            _keys=f"map_keys({_parsed(name)})",
         )
 
-    return let(
-        F.transform(keys, F.lower),
-        lambda names: let(F.array_distinct(names), lambda distinct: rename(names, distinct)),
-    )
+    return _apply(normalized, text)
+
+
+def elements_of(text: Column) -> Column:
+    """The JSON of each element, if ``text`` is exactly one JSON array."""
+    return _apply(lambda name: f"if({_parsed_array(name)} IS NULL, NULL, {_parts(name)})", text)
+
 
+def members_of(text: Column) -> Column:
+    """:func:`parse_fields` with the keys as they are, for a text known to be an object."""
 
-def last_per_name(names: Column, values: Column) -> Column:
-    """A map from two parallel arrays that keeps the last value of a repeated name."""
+    def members(name: str) -> str:
+        return _let(_last_per_name("_sent.keys", "_at"), _sent=_cut_members(name, _as_text))
 
-    def last_of_each_run(ordered: Column) -> Column:
-        return F.filter(ordered, lambda at, i: ~at["key"].eqNullSafe(F.get(ordered, i + 1)["key"]))
+    return _apply(members, text)
 
-    places = F.transform(names, lambda name, i: F.struct(name.alias("key"), i.alias("place")))
-    winners = let(F.sort_array(places), last_of_each_run)
-    return F.map_from_entries(
-        F.transform(winners, lambda at: F.struct(at["key"], F.get(values, at["place"])))
+
+def winning_spellings(keys: Column) -> Column:
+    """Those of an object's ``keys`` that no later key equals in lower case."""
+    return F.map_values(
+        _apply(lambda name: _lowered(f"struct({name} AS keys, {name} AS items)", False), keys)
     )
 
 
-def quote_non_finite(text: Column) -> Column:
-    """``text`` with bare ``NaN``, ``Infinity`` and ``-Infinity`` turned into JSON strings."""
-    return F.coalesce(_requoted(text), text)
+def _apply(rule: Rule, value: Column) -> Column:
+    keep, finish = F.expr("(_kept, _none) -> _kept"), F.expr(f"_input -> {rule('_input')}")
+    return F.call_function("aggregate", F.array(), value, keep, finish)
+
+
+def _let(body: str, **values: str) -> str:
+    """The SQL form of :func:`~tillhouse.functions.expressions.let`, for several values in turn."""
+    for name, value in reversed(values.items()):
+        body = f"aggregate(array(), {value}, (_kept, _none) -> _kept, {name} -> {body})"
+    return body
+
 
+def _replace(text: str, pattern: str, replacement: str) -> str:
+    return f"regexp_replace({text}, {quote_text(pattern)}, {quote_text(replacement)})"
 
-def _requoted(text: Column) -> Column:
-    suspect = text.contains("NaN") | text.contains("Infinity")
-    return F.when(suspect, F.regexp_replace(text, BARE_NON_FINITE, QUOTED_NON_FINITE))
 
+def _finite(name: str) -> str:
+    """The text with bare ``NaN``, ``Infinity`` and ``-Infinity`` turned into JSON strings."""
+    quoted = _replace(name, _NEXT_NON_FINITE, '$1"$2"')
+    return f"if(contains({name}, 'NaN') OR contains({name}, 'Infinity'), {quoted}, {name})"
 
-def _parse_whole(text: Column, data_type: str, opening: str, closing: str) -> Column:
+
+def _whole(text: str, data_type: str, options: str = _STRICT) -> str:
     """Parse ``text`` as ``data_type``, or give null if anything follows the first value.
 
     ``from_json`` ignores whatever comes after a value. So the text is parsed as the first of two
     array elements, and counts only if the second, an end marker, comes straight after it. The
     marker holds the text's own hash, so the text cannot happen to contain it.
     """
+    if data_type.startswith("array"):
+        opening, closing, marker = "[", "]", "get(get(_pair, 1), 0)"
+    else:
+        opening, closing, marker = '{"end":', "}", "get(_pair, 1)['end']"
+    pair = f"""concat('[', _json, ',{opening}"', _seal, '"{closing}]')"""
+    return _let(
+        f"if(size(_pair) = 2 AND try_cast({marker} AS string) = _seal, _pair[0], NULL)",
+        _json=text,
+        _seal="string(xxhash64(_json))",
+        _pair=f"from_json({pair}, 'array<{data_type}>', map({options}))",
+    )
+
+
+def _parsed(name: str, values: str = "string") -> str:
+    return _whole(_finite(name), f"map<string,{values}>")
+
+
+def _parsed_array(name: str) -> str:
+    return _whole(_finite(name), "array<string>")
+
+
+def _is_oversized(name: str) -> str:
+    """Whether a refused text is an object after all: its strings are emptied, its values skipped."""
+    hollow = _replace(_finite(name), _NEXT_VALID_STRING, '$1""')
+    checked = _whole(hollow, "struct<end:string>", _UNLIMITED)
+    return f"if(octet_length({name}) > {_LOWEST_LIMIT}, {checked} IS NOT NULL, false)"
+
+
+def _parts(name: str) -> str:
+    """Cut a valid array into its elements, or a valid object into its keys and values in turn."""
+    opens = "endswith(_pieces[_at], '{') OR endswith(_pieces[_at], '[')"
+    outermost = f"""aggregate(
+        sequence(0, size(_pieces) - 1),
+        struct(0 AS depth, array(-1) AS places),
+        (_seen, _at) -> struct(
+            _seen.depth + if({opens}, 1, -1) AS depth,
+            if(_seen.depth = 1, concat(_seen.places, array(_at)), _seen.places) AS places)).places"""
+    # Once the white space between tokens is gone, a tab can mark the cuts: no JSON string has one.
+    marked = _replace("_piece", _NEXT_SEPARATOR, "$1\t")
+    piece = f"if(array_contains(_outermost, _at), {marked}, _piece)"
+    return _let(
+        "array_remove(split(substr(_marked, 2, length(_marked) - 2), '\\t'), '')",
+        _tight=_replace(_finite(name), _NEXT_SPACE, "$1"),
+        _pieces=f"regexp_extract_all(_tight, {quote_text(_THROUGH_BRACKET)}, 0)",
+        _outermost=outermost,
+        _marked=f"concat_ws('', transform(_pieces, (_piece, _at) -> {piece}))",
+    )
+
+
+def _as_text(part: str) -> str:
+    return f"""CASE WHEN NOT startswith({part}, '"') THEN if({part} = 'null', NULL, {part})
+                    WHEN contains({part}, '\\\\') THEN try_parse_json({part})::string
+                    ELSE substr({part}, 2, length({part}) - 2) END"""
+
+
+def _cut_members(name: str, read_value: Rule) -> str:
+    """The ``keys`` and ``items`` of a valid object, cut from its text."""
+
+    def every_other(first: int, read: Rule) -> str:
+        chosen = f"filter(_parts, (_part, _at) -> _at % 2 = {first})"
+        return f"transform({chosen}, _part -> {read('_part')})"
+
+    both = f"struct({every_other(0, _as_text)} AS keys, {every_other(1, read_value)} AS items)"
+    return _let(both, _parts=_parts(name))
 
-    def parse(source: Column, seal: Column) -> Column:
-        def first_if_sealed(parsed: Column) -> Column:
-            marker = F.get(parsed, 1)
-            found = marker["end"] if closing == "}" else F.get(marker, 0)
-            sealed = (F.array_size(parsed) == 2) & (found.try_cast("string") == seal)
-            return F.when(sealed, parsed[0])
 
-        pair = F.concat(F.lit("["), source, F.lit(f',{opening}"'), seal, F.lit(f'"{closing}]'))
-        return let(F.from_json(pair, f"array<{data_type}>", PARSER_OPTIONS), first_if_sealed)
+def _members_of_map(name: str) -> str:
+    return f"struct(map_keys({name}) AS keys, map_values({name}) AS items)"
+
+
+def _text_members(name: str) -> str:
+    return _let(
+        f"""CASE WHEN _map IS NOT NULL AND NOT {name} RLIKE {quote_text(_FRAGILE_NUMBER)}
+                 THEN {_members_of_map("_map")}
+                 WHEN _map IS NOT NULL OR {_is_oversized(name)}
+                 THEN {_cut_members(name, _as_text)} END""",
+        _map=_parsed(name),
+    )
+
+
+def _lowered(members: str, by_spelling: bool) -> str:
+    """A map from the lower-cased ``keys`` of ``members`` to its ``items``."""
+    priority = "array_position(_sent.keys, _sent.keys[_at])" if by_spelling else "_at"
+    return _let(
+        f"""if(size(array_distinct(_names)) = size(_names),
+               map_from_arrays(_names, _sent.items), {_last_per_name("_names", priority)})""",
+        _sent=members,
+        _names="transform(_sent.keys, _key -> lower(_key))",
+    )
+
 
-    # Only a text that fails as it stands is searched for non-finite numbers.
-    return let(
-        F.xxhash64(text).cast("string"),
-        lambda seal: F.coalesce(parse(text, seal), parse(_requoted(text), seal)),
+def _last_per_name(names: str, priority: str) -> str:
+    """A map from ``names`` to ``_sent.items``, with each name's last item of top ``priority``."""
+    entry = f"struct(_name AS name, {priority} AS priority, _at AS place)"
+    winners = "filter(_sorted, (_one, _at) -> NOT _one.name <=> get(_sorted, _at + 1).name)"
+    return _let(
+        f"map_from_entries(transform({winners}, _one -> (_one.name, _sent.items[_one.place])))",
+        _sorted=f"sort_array(transform({names}, (_name, _at) -> {entry}))",
     )

@@ -17,17 +17,12 @@ from pyspark.sql.types import DataType
 from tillhouse.functions.expressions import let
 from tillhouse.functions.fields import as_elements, as_entries, as_text, kind_of, text_as_type
 from tillhouse.functions.payloads import decode_payload
-from tillhouse.functions.strict_json import (
-    allow_repeated_keys,
-    is_object,
-    parse_event,
-    parse_fields,
-)
+from tillhouse.functions.strict_json import allow_repeated_keys, parse_event, parse_fields
 
 FieldReader = Callable[[Column], Column]
 
 
-# Parses take hundreds of calls into the JVM to build, and every batch of a stream needs them.
+# Parses take a while to build, and every batch of a stream needs them.
 @cache
 def line_fields() -> Column:
     """The event in a line's ``body`` with text values; null unless that is one JSON object."""
@@ -54,9 +49,11 @@ def event_of_record(records: DataFrame) -> Column:
 
 def line_value(lines: DataFrame, data_type: DataType, key: Column, text: Column) -> Column:
     """``text``, which a line has under ``key``, as ``data_type``; null if it does not fit."""
-    # Telling a string from a literal takes a second parse, so the quoted text is looked for first.
+    # Telling a string from a literal takes a second parse, so that is only done if the line has the
+    # text in quotes, or an escape that could hide it.
     in_quotes = F.col("body").contains(F.concat(F.lit('"'), text, F.lit('"')))
-    return text_as_type(text, data_type, in_quotes & (kind_of(_last_value(lines, key)) == "string"))
+    is_string = F.coalesce(kind_of(_last_value(lines, key)) == "string", in_quotes)
+    return text_as_type(text, data_type, (in_quotes | F.col("body").contains("\\")) & is_string)
 
 
 def filled_lines(lines: DataFrame) -> DataFrame:
@@ -64,11 +61,6 @@ def filled_lines(lines: DataFrame) -> DataFrame:
     return lines.where(~F.col("body").rlike(r"\A[ \t]*+\z"))
 
 
-def malformed_lines(lines: DataFrame) -> DataFrame:
-    """The lines that are neither blank nor an event."""
-    return filled_lines(lines).where(~is_object(F.col("body")))
-
-
 def row_per_event(event: Column, build: Callable[[Column], Column]) -> Column:
     """A generator of the fields of the struct ``build(event)``, giving no row without an event."""
     return F.inline(let(event, lambda parsed: F.when(parsed.isNotNull(), F.array(build(parsed)))))
@@ -114,5 +106,6 @@ def _event_in_body() -> Column:
 
 
 @cache
-def _from_record(parse: Callable[[Column], Column]) -> Column:
-    return F.when(F.col("record_id").isNotNull(), let(decode_payload(F.col("data")), parse))
+def _from_record(parse: Callable[..., Column]) -> Column:
+    event = parse(decode_payload(F.col("data")), by_spelling=True)
+    return F.when(F.col("record_id").isNotNull(), event)

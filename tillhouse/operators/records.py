@@ -44,22 +44,18 @@ def classify_records(records: DataFrame) -> DataFrame:
 def normalize_payload(record_id: Column, payload: Column) -> Column:
     """A struct of a record's ``result`` and, if that is Ok, its JSON ``body`` and its ``keys``."""
 
-    def describe(sent: Column, event: Column) -> Column:
+    def describe(event: Column) -> Column:
         return F.struct(
-            _result(record_id, payload, sent.isNotNull()).alias("result"),
-            _json_line(payload, sent, event).alias("body"),
-            F.map_keys(event).alias("keys"),
+            _result(record_id, payload, event.isNotNull()).alias("result"),
+            event["line"].alias("body"),
+            event["keys"].alias("keys"),
         )
 
-    def lower(sent: Column) -> Column:
-        return let(strict_json.lower_keys(sent), lambda event: describe(sent, event))
-
-    return let(F.when(record_id.isNotNull(), strict_json.parse_object(payload)), lower)
+    return let(F.when(record_id.isNotNull(), strict_json.normalize_object(payload)), describe)
 
 
 def lowercase_payload_keys(records: DataFrame) -> DataFrame:
     """Add the fields of :func:`normalize_payload`."""
-    strict_json.allow_repeated_keys(records.sparkSession)
     return records.select("*", _normalized_fields())
 
 
@@ -118,14 +114,6 @@ def _result(record_id: Column, payload: Column, is_object: Column) -> Column:
     )
 
 
-def _json_line(payload: Column, sent: Column, event: Column) -> Column:
-    """An event as one line of strict JSON. A payload that already is one is not rewritten."""
-    same_keys = F.map_keys(sent) == F.map_keys(event)
-    one_line = ~(payload.contains("\n") | payload.contains("\r"))
-    as_sent = strict_json.quote_non_finite(payload)
-    return F.when(same_keys & one_line, as_sent).otherwise(F.to_json(event))
-
-
 # These take hundreds of calls into the JVM to build, and every batch of a stream needs them.
 @cache
 def _payload() -> Column:

@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions import strict_json
 from tillhouse.functions.expressions import let
-from tillhouse.functions.fields import kind_of
 from tillhouse.functions.payloads import decode_damaged_payload, strip_white_space
+from tillhouse.functions.strict_json import elements_of, normalize_object
 
 
 def recover_events(dead_letters: DataFrame) -> DataFrame:
@@ -19,30 +16,21 @@ def recover_events(dead_letters: DataFrame) -> DataFrame:
     Missing base64 padding and a byte-order mark are forgiven. The text may then be one object, an
     array with objects among its elements, or lines of which some are objects.
     """
-    strict_json.allow_repeated_keys(dead_letters.sparkSession)
     events = F.posexplode(_recovered_lines()).alias("event_no", "body")
     found = dead_letters.select("record_id", "arrival_ts", events)
     return found.withColumn("event_no", F.col("event_no") + 1)
 
 
-@cache
 def _recovered_lines() -> Column:
-    def whole_or_pieces(events: Column) -> Column:
-        return F.when(events[0].isNull(), F.array_compact(events)).otherwise(F.array(events[0]))
+    def whole_or_pieces(lines: Column) -> Column:
+        return F.when(lines[0].isNull(), F.array_compact(lines)).otherwise(F.array(lines[0]))
 
     candidates = let(decode_damaged_payload(F.col("data")), _whole_and_pieces)
-    events = let(F.transform(candidates, strict_json.parse_event), whole_or_pieces)
-    return F.transform(events, lambda event: F.to_json(event))
+    lines = F.transform(candidates, lambda text: normalize_object(text)["line"])
+    return let(lines, whole_or_pieces)
 
 
 def _whole_and_pieces(text: Column) -> Column:
-    """``text`` itself, followed by its objects if it is an array and by its lines otherwise."""
-
-    def pieces(elements: Column) -> Column:
-        # Variants sort their keys, but the order sent decides which of two colliding keys wins.
-        as_written = F.from_json(strict_json.quote_non_finite(text), "array<string>")
-        objects = F.filter(as_written, lambda _, place: kind_of(elements[place]) == "object")
-        lines = F.transform(F.split(text, "\n"), strip_white_space)
-        return F.when(elements.isNull(), lines).otherwise(objects)
-
-    return F.concat(F.array(text), let(strict_json.parse_array(text), pieces))
+    """``text`` itself, followed by its elements if it is an array and by its lines otherwise."""
+    lines = F.transform(F.split(text, "\n"), strip_white_space)
+    return F.concat(F.array(text), F.coalesce(elements_of(text), lines))
