@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import random
-from datetime import datetime
+import re
+from datetime import date, datetime
+from itertools import count
 from pathlib import Path
 
 import pytest
@@ -11,15 +13,36 @@ from pyspark.errors import ParseException
 
 from tests import expected
 from tests.odd_tables import NOTES, REGIONS
-from tests.support import assert_columns, assert_rows, data_files, frame, table_rows, write_lines
+from tests.support import (
+    NOON,
+    Stopped,
+    assert_columns,
+    assert_rows,
+    data_files,
+    frame,
+    plan_of,
+    stop_after_moves,
+    table_rows,
+    write_lines,
+)
 from tillhouse.catalog import crawlers, serving
 from tillhouse.catalog.columns import merge_crawl
 from tillhouse.operators.schemas import profile_keys
+from tillhouse.plans.compaction import compact_table
+from tillhouse.plans.curation import backfill_day
+from tillhouse.plans.maintenance import upsert_lines
 from tillhouse.plans.summaries import summary_job
-from tillhouse.sources.curated import CORE_SCHEMA, append_curated
+from tillhouse.sources.curated import (
+    CORE_SCHEMA,
+    SUMMARY_SCHEMA,
+    CuratedTable,
+    append_curated,
+    overwrite_summary,
+)
 from tillhouse.sources.datasets import load_lake, load_table
+from tillhouse.sources.registry import CatalogEntry
 from tillhouse.sources.results import read_query_result, save_query_result
-from tillhouse.sources.table import ParquetTable
+from tillhouse.streaming.incremental import curate_incremental
 
 
 def test_the_raw_table_shows_the_lines_that_curation_counts(spark, any_data_dir):
@@ -60,23 +83,81 @@ def test_crawls_follow_new_partitions_columns_and_summaries(spark, lake):
     )
 
 
+def test_a_query_for_one_day_reads_only_its_folders(spark, lake, capsys):
+    def arrivals(day):
+        sql = f"SELECT n, arrival_hour, arrival_date_ FROM raw_db.raw_sales WHERE arrival_date {day}"
+        return serving.query_lake(spark, sql)
+
+    write_lines(lake.raw, "2025/12/26/05/a", {"n": 1, "Arrival_Date": "mine"})
+    write_lines(lake.raw, "2025/12/27/00/b", {"n": 2})
+    crawlers.discover_raw_schema(spark, lake.raw)
+    assert_rows(arrivals("= '2025-12-26'"), [(1, 5, "mine")])
+    for n, name in enumerate(["2025/12/26/05/late", "2025/12/26/23/c", "loose", "a b/d"], start=3):
+        write_lines(lake.raw, name, {"n": n})
+    crawlers.discover_raw_schema(spark, lake.raw)
+    assert_rows(arrivals("= '2025-12-26'"), [(1, 5, "mine"), (3, 5, None), (4, 23, None)])
+    assert_rows(arrivals("IS NULL"), [(5, None, None), (6, None, None)])
+    plan = plan_of(arrivals("= '2025-12-27'"), capsys)
+    assert re.search(r"PartitionFilters: \[[^\]]*= 2025-12-27", plan)
+
+
 def test_a_managed_table_is_never_replaced(spark, lake):
     crawlers.crawl_lake(spark, lake)
     spark.range(1).write.saveAsTable("curated_db.managed")
     with pytest.raises(ValueError, match="not an external table"):
-        crawlers.register_table(ParquetTable(spark, lake.sales), "managed", CORE_SCHEMA)
+        CatalogEntry(spark, "curated_db", "managed", lake.sales).define_table("USING parquet")
     assert spark.table("curated_db.managed").count() == 1
 
 
-def test_the_dataset_shows_later_rows_without_being_defined_again(spark, lake):
-    serving.publish_sales(frame(spark, [("1", "N", 1)], CORE_SCHEMA), lake.sales)
+def test_the_dataset_follows_every_writer_without_another_crawl(spark, lake):
+    def assert_shown(*rows):
+        shown = serving.query_lake(spark, "SELECT * FROM SalesData")
+        assert_columns(shown, CORE_SCHEMA)
+        assert_rows(shown, rows)
+
+    append_curated(frame(spark, [("1", "N", 1)], CORE_SCHEMA), lake.sales)
+    crawlers.register_curated(spark, lake.sales)
     serving.define_sales_dataset(spark)
-    assert serving.sales_dataset(spark).count() == 1
-    later = frame(spark, [(None, "N", 2, "x"), ("3", "new", 3, "y")], f"{CORE_SCHEMA}, note string")
-    serving.publish_sales(later, lake.sales)
-    shown = serving.query_lake(spark, "SELECT * FROM SalesData")
-    assert_columns(shown, CORE_SCHEMA)
-    assert_rows(shown, [("1", "N", 1), (None, "N", 2), ("3", "new", 3)])
+    assert_shown(("1", "N", 1))
+    append_curated(frame(spark, [(None, "N", 2)], CORE_SCHEMA), lake.sales)
+    assert_shown(("1", "N", 1), (None, "N", 2))
+    assert compact_table(CuratedTable(spark, lake.sales))
+    assert_shown(("1", "N", 1), (None, "N", 2))
+
+    arrived = []
+    for sale_id in "34":
+        write_lines(lake.raw, f"2025/12/27/00/{sale_id}", {"id": sale_id, "region": "new"})
+        curate_incremental(spark, lake)
+        arrived.append((sale_id, "new", 0))
+        assert_shown(("1", "N", 1), (None, "N", 2), *arrived)
+    backfill_day(spark, lake.raw, lake.sales, date(2025, 12, 27))
+    assert_shown(("1", "N", 1), (None, "N", 2), *arrived)
+    line = ("file", 1, NOON, '{"id":1,"region":"S","sales":5}')
+    schema = "object_key string, line_no int, arrival_ts timestamp_ntz, body string"
+    upsert_lines(frame(spark, [line], schema), lake.sales)
+    assert_shown(("1", "S", 5), (None, "N", 2), *arrived)
+
+
+def test_sql_sees_a_whole_summary_whenever_its_job_is_stopped(spark, lake, monkeypatch):
+    def totals(amount):
+        return [("N", amount), ("S", amount)]
+
+    for allowed in count():
+        overwrite_summary(frame(spark, totals(1), SUMMARY_SCHEMA), lake.regional_summary)
+        crawlers.register_summary(spark, lake.regional_summary)
+        under_way = serving.cataloged_summary(spark)
+        try:
+            with stop_after_moves(monkeypatch, allowed):
+                overwrite_summary(frame(spark, totals(2), SUMMARY_SCHEMA), lake.regional_summary)
+        except Stopped:
+            assert_rows(serving.cataloged_summary(spark), totals(1))
+            spark.catalog.refreshTable("curated_db.daily_sales_summary")
+            assert_rows(serving.cataloged_summary(spark), totals(1))
+        else:
+            break
+    assert allowed >= 4
+    assert_rows(under_way, totals(1))
+    assert_rows(serving.cataloged_summary(spark), totals(2))
 
 
 def test_unknown_saved_queries_are_refused(spark):

@@ -11,16 +11,16 @@ from tests.support import assert_rows, frame, plan_of, settings
 from tillhouse.analytics import queries as analytics
 from tillhouse.audits import queries as audits
 from tillhouse.audits.curated import outliers
-from tillhouse.catalog import serving
+from tillhouse.catalog import crawlers, serving
 from tillhouse.governance import queries as governance
 from tillhouse.operators import queries as operators
 from tillhouse.operators.batches import answer_batches
 from tillhouse.operators.records import normalize_records
-from tillhouse.sources.curated import CORE_SCHEMA, curated_table
+from tillhouse.sources.curated import CORE_SCHEMA, CuratedTable, append_curated
 from tillhouse.sources.datasets import load_table
 
-# A text is parsed as it stands and, only if that fails, with its non-finite numbers quoted.
-ONE_PARSE = 2
+# How a plan shows the parse of a whole event.
+PARSE = "from_json(ArrayType(MapType"
 
 PARSING_QUERIES = [
     analytics.raw_tender_totals,
@@ -49,12 +49,12 @@ def test_normalizing_needs_no_shuffle_no_python_and_one_parse(spark, data_dir, c
     for rows in (records.where("result = 'Ok'"), batches):
         plan = plan_of(rows, capsys)
         assert not re.search("Exchange|Python|Arrow", plan)
-        assert plan.count("from_json") == ONE_PARSE
+        assert plan.count(PARSE) == 1
 
 
 @pytest.mark.parametrize("query", PARSING_QUERIES)
 def test_each_payload_is_parsed_once(spark, data_dir, capsys, query):
-    assert plan_of(query(spark, data_dir), capsys).count("from_json") == ONE_PARSE
+    assert plan_of(query(spark, data_dir), capsys).count(PARSE) == 1
 
 
 @pytest.mark.parametrize("query", JOINING_QUERIES)
@@ -63,8 +63,10 @@ def test_joins_are_on_equal_keys_and_broadcast_only_by_size(spark, data_dir, cap
         assert not re.search("Broadcast|Cartesian", plan_of(query(spark, data_dir), capsys))
 
 
-def test_sql_reads_only_the_regions_and_columns_it_needs(spark, lake, capsys):
-    serving.publish_sales(frame(spark, [("1", "N", 1), ("2", "S", 2)], CORE_SCHEMA), lake.sales)
+@pytest.mark.parametrize("other", ["S", "/" * 100])
+def test_sql_reads_only_the_regions_and_columns_it_needs(spark, lake, capsys, other):
+    append_curated(frame(spark, [("1", "N", 1), ("2", other, 2)], CORE_SCHEMA), lake.sales)
+    crawlers.register_curated(spark, lake.sales)
     plan = plan_of(
         serving.query_lake(spark, "SELECT sum(sales) FROM sales WHERE region = 'N'"), capsys
     )
@@ -73,7 +75,7 @@ def test_sql_reads_only_the_regions_and_columns_it_needs(spark, lake, capsys):
 
 
 def test_a_merge_searches_only_nearby_rows(spark, lake, capsys):
-    table = curated_table(spark, lake.sales)
+    table = CuratedTable(spark, lake.sales)
     table.append(
         frame(spark, [(number, region, 1) for number in "1234" for region in "NSW"], CORE_SCHEMA)
     )

@@ -11,7 +11,7 @@ from pyspark.errors import PySparkException
 
 from tests.odd_tables import REGIONS
 from tests.support import NOON, Stopped, assert_rows, data_files, frame, stop_after_moves
-from tillhouse.sources.curated import curated_table, scan_curated
+from tillhouse.sources.curated import CuratedTable, scan_curated
 from tillhouse.sources.raw_zone import land_raw, read_raw_lines
 from tillhouse.sources.table import ParquetTable
 from tillhouse.sources.workspace import materialize, shared_folder
@@ -21,7 +21,7 @@ SCHEMA = "id int, region string"
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return curated_table(spark, str(tmp_path / "a table"))
+    return CuratedTable(spark, str(tmp_path / "a table"))
 
 
 def test_regions_come_back_as_written(spark, table):
@@ -29,7 +29,7 @@ def test_regions_come_back_as_written(spark, table):
     expected = [(number, region or None) for number, region in enumerate(REGIONS)]
     assert_rows(table.read(), expected)
     assert table.files_holding(lambda rows: rows) == data_files(table.path)
-    assert sorted(table.file_sizes()) == data_files(table.path)
+    assert sorted(dict(table.listing().collect())) == data_files(table.path)
     assert_rows(table.read_files(table.data_files()), expected)
 
 
@@ -73,7 +73,7 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
 def test_a_change_stopped_at_any_move_is_whole_or_absent(spark, tmp_path, monkeypatch):
     before, after = [(1, "a"), (2, "b")], [(3, "a"), (4, "c")]
     for allowed in count():
-        table = curated_table(spark, str(tmp_path / str(allowed)))
+        table = CuratedTable(spark, str(tmp_path / str(allowed)))
         table.append(frame(spark, before, SCHEMA))
         try:
             with stop_after_moves(monkeypatch, allowed):

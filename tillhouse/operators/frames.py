@@ -16,6 +16,14 @@ def as_schema(schema: StructType | str) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
 
+def free_name(name: str, taken: Iterable[str]) -> str:
+    """``name``, with as many underscores as it needs to differ from the columns ``taken``."""
+    lowered = {other.lower() for other in taken}
+    while name.lower() in lowered:
+        name += "_"
+    return name
+
+
 def conform(rows: DataFrame, schema: StructType | str) -> DataFrame:
     """Exactly the columns of ``schema``; those that ``rows`` lacks are null."""
     present = set(rows.columns)
@@ -56,6 +64,6 @@ def join_on(
     Put the large side on the left. Null-safe keys give both sides a shuffle of their own, even
     one that was just grouped by them, and that lets adaptive execution split a hot key.
     """
-    aliases = {key: f"_right_{key}" for key in keys}
+    aliases = {key: free_name(f"_right_{key}", left.columns + right.columns) for key in keys}
     same = [named(key).eqNullSafe(named(alias)) for key, alias in aliases.items()]
     return left.join(right.withColumnsRenamed(aliases), same, how).drop(*aliases.values())

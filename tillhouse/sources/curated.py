@@ -1,9 +1,20 @@
-"""The curated sales table and the summary tables."""
+"""The curated sales table and the summary tables, which keep their catalog entries current."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from hashlib import sha256
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
+
+from tillhouse.catalog.names import CURATED_DB, SALES_TABLE, SUMMARY_TABLE
+from tillhouse.functions.expressions import quote_name
+from tillhouse.operators.frames import as_schema
+from tillhouse.sources.files import NULL_PARTITION
+from tillhouse.sources.registry import CatalogEntry
+from tillhouse.sources.staging import unique_name
 from tillhouse.sources.table import ParquetTable
 
 # The columns that every curated table has.
@@ -11,9 +22,107 @@ CORE_SCHEMA = "id string, region string, sales decimal(12,2)"
 
 SUMMARY_SCHEMA = "region string, total_sales decimal(22,2)"
 
+# Where a file keeps the text of a region that cannot name a folder; null in all other files.
+REGION_TEXT = "_region_text"
+_STAND_IN = "~sha256-"
+_IS_STAND_IN = f"startswith(region, '{_STAND_IN}') <=> true"
+
+# What common file systems leave for the value in a folder named ``region=<value>``, and the
+# characters that take three bytes there.
+_FOLDER_NAME_BYTES = 248
+_ESCAPED_IN_FOLDERS = r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]"""
+
+
+class CuratedTable(ParquetTable):
+    """Sales in a folder per region, where each arrival day has its own files, sorted by id.
+
+    A region that cannot name a folder lies under its digest and is restored on reading.
+    """
+
+    files_per = "arrival_date"
+    sorted_by = "id"
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path, partition_by="region")
+
+    def register(self) -> None:
+        """Make this ``curated_db.sales``, with its current columns and region partitions.
+
+        Once a region needs a stand-in, that name is a view over the table ``sales_files``.
+        """
+        stored, restored = self.schema(), self._has_stand_ins()
+        schema = _with_region_text(stored) if restored else stored or as_schema(CORE_SCHEMA)
+        files = self._entry(f"{SALES_TABLE}_files" if restored else SALES_TABLE)
+        files.define_table(f"({schema.toDDL()}) USING parquet PARTITIONED BY (region)")
+        if stored:
+            self.spark.sql(f"REPAIR TABLE {files.name} SYNC PARTITIONS")
+        if restored:
+            others = ", ".join(quote_name(name) for name in stored.names if name != "region")
+            self._entry(SALES_TABLE).define_view(
+                f"SELECT {others}, region FROM {files.name} WHERE NOT {_IS_STAND_IN} UNION ALL "
+                f"SELECT {others}, {REGION_TEXT} FROM {files.name} WHERE {_IS_STAND_IN}"
+            )
+
+    def _entry(self, name: str) -> CatalogEntry:
+        return CatalogEntry(self.spark, CURATED_DB, name, self.path)
+
+    def refresh_catalog(self) -> None:
+        if self._entry(SALES_TABLE).exists():
+            self.register()
+
+    def _has_stand_ins(self) -> bool:
+        return bool(self._files.entries(self.path, f"region={_STAND_IN}*"))
+
+    def _as_stored(self, rows: DataFrame) -> DataFrame:
+        if rows.schema["region"].dataType != StringType():
+            return rows
+        region = F.col("region")
+        text = F.when(_needs_stand_in(region), region)
+        folder = F.coalesce(F.concat(F.lit(_STAND_IN), F.sha2(text, 256)), region)
+        return rows.withColumns({"region": folder, REGION_TEXT: text})
 
-def curated_table(spark: SparkSession, path: str) -> ParquetTable:
-    return ParquetTable(spark, path, partition_by="region")
+    def _scan(self, schema: StructType, paths: Sequence[str], *added: Column) -> DataFrame:
+        if not self._has_stand_ins():
+            return super()._scan(schema, paths, *added)
+        # As two scans, a filter on the region still skips the other regions' folders.
+        rows = super()._scan(_with_region_text(schema), paths, *added)
+        restored = rows.where(_IS_STAND_IN).withColumn("region", F.col(REGION_TEXT))
+        return rows.where(f"NOT {_IS_STAND_IN}").union(restored).drop(REGION_TEXT)
+
+
+class SummaryTable(ParquetTable):
+    """A table that is replaced as a whole.
+
+    The catalog points at an unchanging copy below ``_versions/`` and switches only once the next is
+    complete. So SQL sees the whole old summary or the whole new one, even if a job stops midway.
+    """
+
+    def register(self) -> None:
+        """Make this ``curated_db.daily_sales_summary``."""
+        stored = self.schema()
+        layout = f"({stored.toDDL() if stored else SUMMARY_SCHEMA}) USING parquet"
+        self._entry().define_table(layout, self._current_version() if stored else "")
+
+    def _entry(self) -> CatalogEntry:
+        return CatalogEntry(self.spark, CURATED_DB, SUMMARY_TABLE, self.path)
+
+    def refresh_catalog(self) -> None:
+        if self._entry().exists():
+            self.register()
+
+    def _current_version(self) -> str:
+        version = f"_versions/{sha256(repr(self.data_files()).encode()).hexdigest()[:16]}"
+        if not self._files.exists(f"{self.path}/{version}"):
+            draft = f"{self.path}/_versions/draft-{unique_name()}"
+            self.read().write.parquet(draft)
+            self._files.move(draft, f"{self.path}/{version}")
+        return version
+
+
+def open_table(spark: SparkSession, path: str) -> ParquetTable:
+    """Any existing table. One that is partitioned by region is a curated one."""
+    table = ParquetTable.open(spark, path)
+    return CuratedTable(spark, path) if table.partition_by == "region" else table
 
 
 def scan_curated(spark: SparkSession, path: str) -> DataFrame:
@@ -21,14 +130,25 @@ def scan_curated(spark: SparkSession, path: str) -> DataFrame:
 
     Null and empty regions share one folder and both come back as null.
     """
-    return curated_table(spark, path).read(if_missing=CORE_SCHEMA)
+    return CuratedTable(spark, path).read(if_missing=CORE_SCHEMA)
 
 
 def append_curated(rows: DataFrame, path: str, change_id: str | None = None) -> bool:
     """Append ``rows`` as Parquet partitioned by region, leaving earlier files alone."""
-    return curated_table(rows.sparkSession, path).append(rows, change_id)
+    return CuratedTable(rows.sparkSession, path).append(rows, change_id)
 
 
 def overwrite_summary(rows: DataFrame, path: str) -> None:
     """Replace a summary. The previous one stays readable until the new one is fully written."""
-    ParquetTable(rows.sparkSession, path).replace(rows)
+    SummaryTable(rows.sparkSession, path).replace(rows)
+
+
+def _with_region_text(schema: StructType) -> StructType:
+    return StructType([*schema, StructField(REGION_TEXT, StringType())])
+
+
+def _needs_stand_in(region: Column) -> Column:
+    size, escaped = F.octet_length(region), F.regexp_count(region, F.lit(_ESCAPED_IN_FOLDERS))
+    too_long = (size * 3 > _FOLDER_NAME_BYTES) & (size + escaped * 2 > _FOLDER_NAME_BYTES)
+    misread = (region == NULL_PARTITION) | region.startswith(_STAND_IN)
+    return too_long | misread | region.contains("\0")

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from datetime import UTC, datetime
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 # The value in the folder name of a partition for null or empty text.
@@ -33,6 +35,19 @@ def file_stream_reader(spark: SparkSession, max_bytes: int | None = None) -> Dat
     return reader.option("maxFileAge", "36500d")
 
 
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path``, ``modificationTime``, ``length`` and ``content`` of the files below ``folder``.
+
+    Spark lists large folders in parallel, and opens no file unless its content is asked for.
+    """
+    return spark.read.load(folder, format="binaryFile", recursiveFileLookup=True)
+
+
+def path_below(spark: SparkSession, folder: str) -> Column:
+    """The part of a listed file's ``path`` that follows ``folder``, starting with a slash."""
+    return F.substr("path", F.length(F.lit(FileSystem(spark, folder).absolute(folder))) + 1)
+
+
 def is_hidden(name: str) -> bool:
     """Whether Spark skips a file or folder of this name when it reads a table."""
     return name.startswith(".") or (name.startswith("_") and "=" not in name)
@@ -42,7 +57,8 @@ class FileSystem:
     """The file system that holds ``location``. It can add and move files, but not delete them."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._hadoop = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def absolute(self, path: str) -> str:
@@ -51,16 +67,16 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._hadoop.exists(self._path(path))
 
-    def file_size(self, path: str) -> int | None:
-        """The bytes of a file, or None for a folder."""
-        status = self._hadoop.getFileStatus(self._path(path))
-        return status.getLen() if status.isFile() else None
+    def modified(self, path: str) -> datetime:
+        millis = self._hadoop.getFileStatus(self._path(path)).getModificationTime()
+        return datetime.fromtimestamp(millis / 1000, UTC)
 
-    def entries(self, folder: str) -> list[Entry]:
-        """The direct children of ``folder`` by name; none if it is missing."""
+    def entries(self, folder: str, pattern: str | None = None) -> list[Entry]:
+        """The direct children of ``folder``, or those like ``pattern``; none if it is missing."""
         if not self.exists(folder):
             return []
-        found = self._hadoop.listStatus(self._path(folder))
+        filters = [self._jvm.org.apache.hadoop.fs.GlobFilter(pattern)] if pattern else []
+        found = self._hadoop.listStatus(self._path(folder), *filters)
         return sorted(Entry(child.getPath().getName(), child.isDirectory()) for child in found)
 
     def data_files(self, folder: str) -> Iterator[str]:

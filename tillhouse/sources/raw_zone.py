@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 from tillhouse.functions.payloads import BYTE_ORDER_MARK
 from tillhouse.functions.times import hour_folder
 from tillhouse.operators.frames import empty_frame
-from tillhouse.sources.files import NULL_PARTITION, FileSystem, file_stream_reader
+from tillhouse.sources.files import (
+    NULL_PARTITION,
+    FileSystem,
+    file_stream_reader,
+    list_files,
+    path_below,
+)
 from tillhouse.sources.staging import StagedFolder
 
 LINE_SCHEMA = "body string, source_file string, hour_folder string"
@@ -68,6 +74,14 @@ def read_raw_lines(spark: SparkSession, path: str, day: date | None = None) -> D
     return _located(spark.read.text(folder, recursiveFileLookup=True))
 
 
+def raw_folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders below ``path`` that hold files, each as what follows ``path``."""
+    if not FileSystem(spark, path).exists(path):
+        return []
+    folder = F.regexp_replace(path_below(spark, path), r"/[^/]*\z", "")
+    return sorted(name for (name,) in list_files(spark, path).select(folder).distinct().collect())
+
+
 def stream_raw_lines(
     spark: SparkSession, path: str, max_bytes_per_batch: int | None = None
 ) -> DataFrame:

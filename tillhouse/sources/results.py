@@ -29,6 +29,9 @@ _CSV_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
+# A file whose fields may span lines can only be read by one task, so none gets more rows.
+_ROWS_PER_FILE = 1_000_000
+
 
 def save_query_result(rows: DataFrame, lake: Lake, name: str) -> str:
     """Store ``rows`` in a new folder below the results folder and return its path.
@@ -38,7 +41,8 @@ def save_query_result(rows: DataFrame, lake: Lake, name: str) -> str:
     path = f"{lake.query_results}/{plain_name(name, 'result name')}/{unique_name()}"
     renamed = rows.toDF(*_distinct_names(rows.columns))
     flat = renamed.select(*(_csv_value(field).alias(field.name) for field in renamed.schema))
-    conform(flat, _padded(flat.schema)).write.options(**_CSV_OPTIONS).csv(path)
+    writer = conform(flat, _padded(flat.schema)).write.options(**_CSV_OPTIONS)
+    writer.option("maxRecordsPerFile", _ROWS_PER_FILE).csv(path)
     FileSystem(rows.sparkSession, path).write_text(f"{path}/_schema.json", flat.schema.json())
     return path
 

@@ -83,6 +83,18 @@ class StagedFolder:
             if self.files.exists(f"{self.path}/_pending/{change.name}/{_PLAN}"):
                 self._finish(change.name)
 
+    def move_all(self, moves: Sequence[tuple[str, str]]) -> None:
+        """Rename each source to its target, several at a time, making folders as needed."""
+        with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
+            list(pool.map(self.files.make_folder, {to.rpartition("/")[0] for _, to in moves}))
+            list(pool.map(lambda move: self.files.move(*move), moves))
+
+    def superseded(self, before: datetime) -> list[str]:
+        """The folders of the files that changes up to ``before`` replaced. No job reads them."""
+        history = f"{self.path}/_history"
+        folders = (f"{history}/{change.name}/superseded" for change in self.files.entries(history))
+        return [f for f in folders if self.files.exists(f) and self.files.modified(f) <= before]
+
     def _finish(self, change_id: str) -> None:
         try:
             plan = self.files.read_text(f"{self.path}/_pending/{change_id}/{_PLAN}")
@@ -96,10 +108,8 @@ class StagedFolder:
         pending = f"{self.path}/_pending/{change_id}"
         outgoing = [(f"{self.path}/{file}", f"{pending}/superseded/{file}") for file in supersedes]
         incoming = self._moves(f"{pending}/{attempt}", self.path)
-        with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
-            list(pool.map(self.files.make_folder, {to.rpartition("/")[0] for _, to in outgoing}))
-            for moves in (outgoing, incoming):
-                list(pool.map(lambda move: self.files.move(*move), moves))
+        self.move_all(outgoing)
+        self.move_all(incoming)
         self.files.make_folder(f"{self.path}/_history")
         self.files.move(pending, f"{self.path}/_history/{change_id}")
 

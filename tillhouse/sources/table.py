@@ -11,12 +11,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tillhouse.functions.expressions import named
-from tillhouse.operators.frames import empty_frame, join_on
-from tillhouse.sources.files import FileSystem
+from tillhouse.operators.frames import empty_frame, free_name, join_on
+from tillhouse.sources.files import FileSystem, list_files
 from tillhouse.sources.staging import StagedFolder
 from tillhouse.sources.workspace import cached
 
-_FILE = "_tillhouse_file"
+
+def file_set(file: Column) -> Column:
+    """What a file shares with those it may be merged with: its folder and its name's prefix."""
+    return F.regexp_extract(file, r"(?s)\A(?:.*/)?(?:[^/]*?(?=part-))?", 0)
 
 
 class ParquetTable:
@@ -25,8 +28,17 @@ class ParquetTable:
     Every write is a staged change: it survives a stop, and with a ``change_id`` it happens once
     however often it is offered. Writes return whether they changed the table. The table's columns
     are recorded in ``_schema/``, so reading does not have to open every file's footer.
+
+    Attributes:
+        files_per: a date column whose values, if the table has it, never share a file.
+        sorted_by: a column by which, if the table has it, the rows of each file are sorted.
+        compression: the Parquet codec, if not the session's.
     """
 
+    files_per: str | None = None
+    sorted_by: str | None = None
+    compression: str | None = None
+
     def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None) -> None:
         self.spark = spark
         self.partition_by = partition_by
@@ -56,7 +68,7 @@ class ParquetTable:
         """All rows. A missing table is an error unless ``if_missing`` gives its schema."""
         schema = self.schema()
         if schema is not None:
-            return self.spark.read.schema(schema).parquet(self.path)
+            return self._scan(schema, [self.path])
         if if_missing is None:
             raise FileNotFoundError(f"there is no table at {self.path}")
         return empty_frame(self.spark, if_missing)
@@ -65,30 +77,38 @@ class ParquetTable:
         self._folder.recover()
         return list(self._files.data_files(self.path))
 
-    def file_sizes(self) -> dict[str, int]:
-        """The bytes of each data file. Executors list the folders; no file is opened."""
+    def listing(self) -> DataFrame:
+        """Each data ``file`` and its ``length`` in bytes."""
         if self.schema() is None:
-            return {}
-        listing = self.spark.read.load(self.path, format="binaryFile", recursiveFileLookup=True)
-        return dict(listing.select(self._file_of_row(), "length").collect())
+            return empty_frame(self.spark, "file string, length bigint")
+        return list_files(self.spark, self.path).select(self._file_of_row(), "length")
 
     def read_files(self, files: Sequence[str]) -> DataFrame:
         """The rows of some of the table's files."""
-        reader = self.spark.read.schema(self.schema()).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{file}" for file in files))
+        return self._scan(self.schema(), [f"{self.path}/{file}" for file in files])
+
+    def located(self, files: Sequence[str] | None = None) -> DataFrame:
+        """Each ``row`` of the table or of ``files`` with its ``file`` and a pseudo-random ``lot``.
+
+        The row is a struct, so no stored column can be mistaken for one that a job adds beside it.
+        """
+        schema = self.schema()
+        paths = [self.path] if files is None else [f"{self.path}/{file}" for file in files]
+        lot = F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("lot")
+        place = free_name("place", schema.names)
+        rows = self._scan(schema, paths, F.struct(self._file_of_row(), lot).alias(place))
+        return rows.select(F.struct(*map(named, schema.names)).alias("row"), f"{place}.*")
 
     def files_holding(self, pick: Callable[[DataFrame], DataFrame]) -> list[str]:
         """The files with a row that ``pick`` keeps. Only the columns it looks at are read."""
-        if self.schema() is None:
+        schema = self.schema()
+        if schema is None:
             return []
-        located = self.read().withColumn(_FILE, F.col("_metadata.file_path"))
-        files = pick(located).select(_FILE).distinct().select(self._file_of_row(_FILE))
+        uri = free_name("uri", schema.names)
+        picked = pick(self._scan(schema, [self.path], F.col("_metadata.file_path").alias(uri)))
+        files = picked.select(uri).distinct().select(self._file_of_row(uri))
         return sorted(file for (file,) in files.collect())
 
-    def folder_of_row(self) -> Column:
-        """The partition folder that a row was read from; empty if the table has none."""
-        return F.substring_index(self._file_of_row(), "/", 1 if self.partition_by else 0)
-
     def append(self, rows: DataFrame, change_id: str | None = None) -> bool:
         """Add ``rows``. New columns join the table and are null in its older rows."""
         return self.rewrite([], rows, change_id)
@@ -126,6 +146,7 @@ class ParquetTable:
         The search for them reads only the key columns of what :meth:`could_hold` leaves.
         """
         if change_id and self.has_applied(change_id):
+            self.refresh_catalog()
             return False
         if self.schema() is None:
             return self.append(combine(updates.limit(0), updates), change_id)
@@ -171,10 +192,23 @@ class ParquetTable:
             condition &= (within | column.isNull()) if has_null else within
         return condition
 
+    def refresh_catalog(self) -> None:
+        """Bring the table's catalog entry, if it has one, up to date. Every write does so."""
+
     def _file_of_row(self, uri: str = "_metadata.file_path") -> Column:
         """A file's path below the table. In a URI a plus sign is itself, not a space."""
         below_table = F.substring_index(uri, "/", -2 if self.partition_by else -1)
-        return F.url_decode(F.replace(below_table, F.lit("+"), F.lit("%2B")))
+        return F.url_decode(F.replace(below_table, F.lit("+"), F.lit("%2B"))).alias("file")
+
+    def _scan(self, schema: StructType, paths: Sequence[str], *added: Column) -> DataFrame:
+        reader = self.spark.read.schema(schema)
+        if list(paths) != [self.path]:
+            reader = reader.option("basePath", self.path)
+        return reader.parquet(*paths).select("*", *added)
+
+    def _as_stored(self, rows: DataFrame) -> DataFrame:
+        """The rows as the files hold them, if :meth:`_scan` has something to undo."""
+        return rows
 
     def _balanced(self, rows: DataFrame) -> DataFrame:
         """Gather each partition into few files, splitting a large one over many writers."""
@@ -182,19 +216,42 @@ class ParquetTable:
             return rows.hint("rebalance")
         if self.partition_by not in rows.columns:
             raise ValueError(f"rows for {self.path} have no {self.partition_by!r} column")
-        return rows.hint("rebalance", self.partition_by)
+        return rows.hint("rebalance", self.partition_by, *{self.files_per} & set(rows.columns))
+
+    def _write_files(self, rows: DataFrame, staged: str) -> None:
+        """Each value of ``files_per`` gets a folder, whose name then moves into its files' names."""
+        folders = [self.partition_by] if self.partition_by else []
+
+        def write(keyed: DataFrame, target: str, *keys: str) -> None:
+            if self.sorted_by in rows.columns:
+                keyed = keyed.sortWithinPartitions(*keys, self.sorted_by)
+            keyed.write.parquet(target, partitionBy=list(keys), compression=self.compression)
+
+        if self.files_per not in rows.columns:
+            write(rows, staged, *folders)
+            return
+        key, apart = free_name("files", rows.columns), f"{staged}-apart"
+        prefix = F.coalesce(named(self.files_per).try_cast("date").cast("string"), F.lit("-"))
+        write(rows.withColumn(key, prefix), apart, key, *folders)
+        below, moves = len(self._files.absolute(apart)) + len(f"/{key}="), []
+        for (source,) in list_files(self.spark, apart).select("path").collect():
+            value, *folder, name = source[below:].split("/")
+            moves.append((source, "/".join([staged, *folder, f"{value}-{name}".lstrip("-")])))
+        self._folder.move_all(moves)
 
     def _write(
         self, rows: DataFrame, schema: StructType, supersedes: Sequence[str], change_id: str | None
     ) -> bool:
         def write(staged: str) -> None:
-            rows.write.parquet(staged, partitionBy=self.partition_by)
+            self._write_files(self._as_stored(rows), staged)
             recorded = self._schema_files()
             if not recorded or _columns(self.schema()) != _columns(schema):
                 file = f"{staged}/_schema/{len(recorded):08d}.json"
                 self._files.write_text(file, schema.toNullable().json())
 
-        return self._folder.apply(write, change_id, supersedes)
+        changed = self._folder.apply(write, change_id, supersedes)
+        self.refresh_catalog()
+        return changed
 
     def _schema_files(self) -> list[str]:
         return list(self._files.data_files(f"{self.path}/_schema"))
