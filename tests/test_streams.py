@@ -20,6 +20,7 @@ from tests.support import (
     frame,
     record,
     run_duckdb,
+    settings,
     stop_after_moves,
 )
 from tillhouse.plans.dead_letters import open_dead_letters, replay_dead_letters
@@ -97,9 +98,53 @@ def test_hourly_sales_do_not_depend_on_batches(spark, feed, lake, odd_dir):
 
 def test_latest_sales_do_not_depend_on_batches(spark, feed, lake, odd_dir):
     feed.run_in_batches(sales.track_latest_sales, odd_dir)
-    latest = sales.latest_sales(spark, lake).read()
-    columns = latest.select("id", "record_id", "arrival_ts", "region", "sales")
-    assert_rows(columns, expected.stream_latest_sales(odd_dir))
+    assert_rows(sales.latest_sales(spark, lake), expected.stream_latest_sales(odd_dir))
+    assert sales.fold_sale_versions(sales.sale_versions(spark, lake))
+    assert_rows(sales.sale_versions(spark, lake).read(), expected.stream_latest_sales(odd_dir))
+
+
+def test_a_small_batch_of_latest_sales_writes_about_its_own_size(spark, feed, lake):
+    def run(name, ids):
+        feed.run(sales.track_latest_sales, *(record(f"{name}{n**3}", {"id": n**5}) for n in ids))
+        return dict(sales.sale_versions(spark, lake).listing().collect())
+
+    before, after = run("a", range(10_000)), run("b", range(0, 10_000, 50))
+    assert before.keys() < after.keys() and sum(after.values()) < 1.04 * sum(before.values())
+    assert not sales.fold_sale_versions(sales.sale_versions(spark, lake))
+
+
+def test_a_late_record_opens_only_its_own_hour(spark, feed, lake):
+    early, between, now = (record(str(n), {}, NOON - timedelta(hours=n)) for n in (9, 5, 0))
+    feed.run(redeliveries.drop_redeliveries, early, between, now)
+    table = redeliveries.unique_records(spark, lake)
+    # The hour in between is deliberately corrupted, so reading it would fail the batch.
+    next(Path(table.path).glob("*T07/*.parquet")).write_bytes(b"unreadable")
+    feed.run(redeliveries.drop_redeliveries, early, now, record("new", {}))
+    assert table.read().where("arrival_hour != '2025-12-30T07'").count() == 3
+
+
+def test_the_pairs_of_a_hot_refund_id_are_made_by_several_tasks(spark):
+    records = spark.range(4000).selectExpr(
+        "string(id) AS record_id",
+        "'hot' AS id",
+        "if(id < 20, 'hot', NULL) AS ref_id",
+        "1 AS sales",
+        "TIMESTAMP_NTZ'2025-12-30 12:00:00' AS arrival_ts",
+        "'2025-12-30T12' AS arrival_hour",
+    )
+    pairs = refunds.match_refunds(records, records).selectExpr("spark_partition_id() AS task")
+    per_task = [row["count"] for row in pairs.groupBy("task").count().collect()]
+    assert sum(per_task) == 20 * 3999 and max(per_task) < 0.4 * sum(per_task)
+
+
+def test_a_sole_consumer_can_archive_the_files_it_has_finished(spark, feed, lake, tmp_path):
+    with settings(spark, {"spark.sql.streaming.fileSource.cleaner.numThreads": "0"}):
+        for number in range(3):
+            drop_records(feed.folder, [record(str(number), {"n": number})])
+        records = read_records(spark, feed.folder, True, "parquet", 1, f"{tmp_path}/finished")
+        ingest_stream(records, lake, None).awaitTermination()
+    assert raw_events(spark, lake) == [0, 1, 2]
+    assert (len(data_files(feed.folder)), len(data_files(tmp_path / "finished"))) == (1, 2)
 
 
 def test_refund_matches_do_not_depend_on_batches(spark, feed, lake, odd_dir):
@@ -110,7 +155,7 @@ def test_refund_matches_do_not_depend_on_batches(spark, feed, lake, odd_dir):
 def test_redeliveries_are_dropped_across_restarts(spark, feed, lake, odd_dir):
     feed.run_in_batches(redeliveries.drop_redeliveries, odd_dir)
     assert_rows(
-        redeliveries.unique_records(spark, lake).read().drop("arrival_date"),
+        redeliveries.unique_records(spark, lake).read().drop("arrival_hour"),
         [
             (*row.values(), rules.result(row["data"]))
             for row in expected.records(odd_dir, once=True)

@@ -25,6 +25,11 @@ def hour_folder(time: Column) -> Column:
     return F.translate(F.substring(time.cast("string"), 1, 13), "- ", "//")
 
 
+def hour_name(time: Column) -> Column:
+    """The hour of a time as ``YYYY-MM-DDTHH``, which suits a single folder."""
+    return F.translate(F.substring(time.cast("string"), 1, 13), " ", "T")
+
+
 def floor_time(time: Column, step_minutes: int) -> Column:
     """The start of the slot that holds ``time``, with slots counted from midnight."""
     minute_of_day = F.hour(time) * 60 + F.minute(time)

@@ -18,16 +18,22 @@ def read_records(
     streaming: bool = False,
     file_format: str = "parquet",
     max_bytes_per_batch: int | None = None,
+    archive: str | None = None,
 ) -> DataFrame:
     """The envelopes in a drop folder, all at once or as a stream. No files means no records.
 
     An envelope without an ``arrival_ts`` arrived when its file was written. A redelivery is only
     recognized later on if it carries the time of its first delivery.
+
+    A stream that is the folder's only consumer can move the files it has finished to ``archive``,
+    so that each trigger lists only the backlog.
     """
     files = FileSystem(spark, path)
     if streaming:
         files.make_folder(path)
         reader = file_stream_reader(spark, max_bytes_per_batch)
+        if archive:
+            reader = reader.options(cleanSource="archive", sourceArchiveDir=archive)
     elif files.exists(path):
         reader = spark.read
     else:

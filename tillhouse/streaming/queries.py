@@ -59,10 +59,7 @@ def stream_latest_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest version of each streamed sale."""
     lake = scratch_lake(spark)
     sales.track_latest_sales(load_record_stream(spark, data_dir), lake).awaitTermination()
-    return _stored(
-        sales.latest_sales(spark, lake),
-        "id string, record_id string, arrival_ts timestamp_ntz, region string, sales decimal(12,2)",
-    )
+    return sales.latest_sales(spark, lake)
 
 
 def stream_refund_matches(spark: SparkSession, data_dir: str) -> DataFrame:

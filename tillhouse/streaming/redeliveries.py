@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.functions.times import hour_name
 from tillhouse.lake import Lake
 from tillhouse.operators.records import classify_records
 from tillhouse.sources.table import ParquetTable
@@ -19,8 +20,8 @@ from tillhouse.streaming.runner import BatchWriter, start_stream
 
 
 def record_table(spark: SparkSession, path: str) -> ParquetTable:
-    """A table with one row per ``record_id``, partitioned by the day it arrived."""
-    return ParquetTable(spark, path, partition_by="arrival_date")
+    """A table with one row per ``record_id``, partitioned by the hour in which it arrived."""
+    return ParquetTable(spark, path, partition_by="arrival_hour")
 
 
 def once_per_record(table: ParquetTable, consume: BatchWriter | None = None) -> BatchWriter:
@@ -33,7 +34,7 @@ def once_per_record(table: ParquetTable, consume: BatchWriter | None = None) ->
     def write(batch: DataFrame, change_id: str) -> None:
         if table.has_applied(change_id):
             return
-        dated = batch.distinct().withColumn("arrival_date", F.col("arrival_ts").cast("date"))
+        dated = batch.distinct().withColumn("arrival_hour", hour_name(F.col("arrival_ts")))
         with cached(dated), cached(_not_stored(dated, table)) as fresh:
             if consume:
                 consume(fresh, change_id)
@@ -64,7 +65,7 @@ def drop_redeliveries(
 def _not_stored(batch: DataFrame, table: ParquetTable) -> DataFrame:
     if table.schema() is None:
         return batch
-    same_times = table.read().where(table.could_hold(batch.select("arrival_date", "arrival_ts")))
+    same_times = table.read().where(table.could_hold(batch.select("arrival_hour", "arrival_ts")))
     # Narrowing the stored side first lets the planner broadcast a small batch to it.
     repeated = same_times.join(batch, "record_id", "left_semi").select("record_id")
     return batch.join(repeated, "record_id", "left_anti")

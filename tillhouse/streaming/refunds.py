@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.functions.times import minutes
+from tillhouse.functions.times import hour_name, minutes
 from tillhouse.lake import Lake
 from tillhouse.operators.frames import conform, join_on
 from tillhouse.sources.table import ParquetTable
+from tillhouse.sources.workspace import cached
 from tillhouse.streaming.redeliveries import once_per_record, record_table
 from tillhouse.streaming.runner import start_stream
 from tillhouse.streaming.sales import streamed_sales
@@ -19,30 +20,44 @@ MATCH_SCHEMA = (
     "refund_amount decimal(12,2), sale_amount decimal(12,2)"
 )
 
-_ONE_DAY_IN_MINUTES = 24 * 60
+_HOURS_TO_REFUND = 24
+_SALES_PER_LANE = 256
 
 
 def match_refunds(refunds: DataFrame, sales: DataFrame) -> DataFrame:
-    """Pair each refund with the other records of its ``ref_id`` from the 24 hours up to it."""
-    # The day is part of the join key, so an id that is used all year meets only two days of itself.
-    day = F.col("arrival_date")
-    wanted = refunds.where(F.col("ref_id").isNotNull()).select(
+    """Pair each refund with the other records of its ``ref_id`` from the 24 hours up to it.
+
+    The hour is part of the join key, so hardly any pair is tested in vain. An id's sales of one
+    hour are dealt into lanes of bounded size, which spreads the pairs of a hot id over the tasks.
+    """
+    keys = ["ref_id", "arrival_hour"]
+    wanted = refunds.dropna(subset="ref_id").select(
         F.col("record_id").alias("refund_record_id"),
         "ref_id",
         F.col("sales").alias("refund_amount"),
         F.col("arrival_ts").alias("refund_arrival"),
-        F.explode(F.array(day, F.date_sub(day, 1))).alias("arrival_date"),
+        _hours_around(-_HOURS_TO_REFUND, 0),
     )
-    offered = sales.where(F.col("id").isNotNull()).select(
+    offered = sales.select(
         F.col("record_id").alias("sale_record_id"),
         F.col("id").alias("ref_id"),
         F.col("sales").alias("sale_amount"),
         "arrival_ts",
-        day,
-    )
+        "arrival_hour",
+    ).join(refunds.select("ref_id"), "ref_id", "left_semi")
+    lanes = offered.groupBy(*keys).agg(F.ceil(F.count("*") / _SALES_PER_LANE).alias("lanes"))
+    # Few rows can make many pairs, so the number of tasks is fixed rather than left to their size.
+    tasks = int(sales.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def in_lanes(side: DataFrame, lane: Column) -> DataFrame:
+        dealt = join_on(side, lanes, keys).withColumn("lane", lane).drop("lanes")
+        return dealt.repartition(tasks, *keys, "lane")
+
+    one_lane = in_lanes(offered, F.pmod(F.xxhash64("sale_record_id"), "lanes"))
+    all_lanes = in_lanes(wanted, F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
     age = F.col("refund_arrival") - F.col("arrival_ts")
-    pairs = join_on(offered, wanted, ["ref_id", "arrival_date"]).where(
-        age.between(minutes(0), minutes(_ONE_DAY_IN_MINUTES))
+    pairs = one_lane.join(all_lanes, [*keys, "lane"]).where(
+        age.between(minutes(0), minutes(60 * _HOURS_TO_REFUND))
         & (F.col("refund_record_id") != F.col("sale_record_id"))
     )
     return conform(pairs, MATCH_SCHEMA)
@@ -53,18 +68,17 @@ def track_refunds(
 ) -> StreamingQuery:
     """Start storing each match in the batch that brings the second of its two records.
 
-    A batch is only compared with the stored records of its own and the neighbouring days.
+    A batch reads only the stored hours within a day of its own, and keeps only its own ids.
     """
     table, matches = _records(records.sparkSession, lake), _matches(records.sparkSession, lake)
 
     def add_matches(fresh: DataFrame, change_id: str) -> None:
-        found = match_refunds(fresh, fresh)
-        if table.schema() is not None:
-            day = F.col("arrival_date")
-            days = F.explode(F.array(F.date_sub(day, 1), day, F.date_add(day, 1)))
-            earlier = table.read().where(table.could_hold(fresh.select(days.alias("arrival_date"))))
-            found = found.union(match_refunds(fresh, earlier)).union(match_refunds(earlier, fresh))
-        matches.append(found, change_id)
+        if table.schema() is None:
+            matches.append(match_refunds(fresh, fresh), change_id)
+            return
+        with cached(_stored_partners(table, fresh)) as earlier:
+            found = match_refunds(fresh, fresh.unionByName(earlier))
+            matches.append(found.union(match_refunds(earlier, fresh)), change_id)
 
     return start_stream(
         streamed_sales(records, "id", "ref_id", "sales").drop("producer", "data"),
@@ -91,6 +105,26 @@ def refund_matches(spark: SparkSession, lake: Lake) -> DataFrame:
     )
 
 
+def _stored_partners(table: ParquetTable, fresh: DataFrame) -> DataFrame:
+    """The stored sales that ``fresh`` refunds name, and the stored refunds of ``fresh`` sales."""
+
+    def having(column: str, own_column: str, first_hour: int, last_hour: int) -> DataFrame:
+        asking = fresh.dropna(subset=own_column)
+        nearby = table.could_hold(asking.select(_hours_around(first_hour, last_hour)))
+        ids = asking.select(F.col(own_column).alias(column))
+        return table.read().where(nearby).join(ids, column, "left_semi")
+
+    sales = having("id", "ref_id", -_HOURS_TO_REFUND, 0)
+    return sales.unionByName(having("ref_id", "id", 0, _HOURS_TO_REFUND)).distinct()
+
+
+def _hours_around(first: int, last: int) -> Column:
+    """One row for each ``arrival_hour`` from ``first`` to ``last`` hours after a record's own."""
+    steps = F.sequence(F.lit(first), F.lit(last))
+    hours = F.transform(steps, lambda step: hour_name(F.col("arrival_ts") + minutes(60) * step))
+    return F.explode(hours).alias("arrival_hour")
+
+
 def _records(spark: SparkSession, lake: Lake) -> ParquetTable:
     return record_table(spark, f"{lake.state}/refund_records")
 

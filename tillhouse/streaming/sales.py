@@ -11,6 +11,8 @@ from tillhouse.functions.money import total
 from tillhouse.functions.times import floor_time, minutes, month_start
 from tillhouse.lake import Lake
 from tillhouse.operators.events import read_fields, record_fields
+from tillhouse.operators.frames import conform
+from tillhouse.plans.compaction import compact_table
 from tillhouse.sources.rejects import set_aside
 from tillhouse.sources.table import ParquetTable
 from tillhouse.streaming.redeliveries import once_per_record, record_table
@@ -18,6 +20,11 @@ from tillhouse.streaming.runner import start_stream
 
 LATE_AFTER_MINUTES = 60
 
+VERSION_SCHEMA = (
+    "id string, record_id string, arrival_ts timestamp_ntz, region string, sales decimal(12,2)"
+)
+_VERSIONS_PER_SALE = 1.25
+
 _SALE_FIELDS = {
     "id": text_of("id"),
     "ref_id": text_of("ref_id"),
@@ -112,28 +119,41 @@ def track_hourly_sales(
     )
 
 
-def latest_sales(spark: SparkSession, lake: Lake) -> ParquetTable:
+def sale_versions(spark: SparkSession, lake: Lake) -> ParquetTable:
+    """The table behind :func:`latest_sales`. Until it is folded, a sale may have several rows."""
     return ParquetTable(spark, f"{lake.curated}/latest_sales")
 
 
+def latest_sales(spark: SparkSession, lake: Lake) -> DataFrame:
+    """Per sale id, the record that arrived last."""
+    return _newest(sale_versions(spark, lake).read(if_missing=VERSION_SCHEMA))
+
+
+def fold_sale_versions(versions: ParquetTable) -> bool:
+    """Drop the outdated versions once there are enough of them to pay for rewriting the table."""
+    stored = versions.read(if_missing=VERSION_SCHEMA)
+    rows, ids = stored.agg(F.count("*"), F.approx_count_distinct("id")).first()
+    return rows > _VERSIONS_PER_SALE * ids and versions.replace(_newest(stored))
+
+
 def track_latest_sales(
     records: DataFrame, lake: Lake, interval_seconds: float | None = None
 ) -> StreamingQuery:
-    """Start keeping :func:`latest_sales`: per sale id, the record that arrived last.
+    """Start keeping :func:`latest_sales`. An older record read later never replaces a newer one.
 
-    An older record that is read later never replaces a newer one.
+    A batch only appends its own newest versions, so its cost does not grow with the table.
     """
-    table = latest_sales(records.sparkSession, lake)
-    sales = streamed_sales(records, "id", "region", "sales").where(F.col("id").isNotNull())
-
-    def keep_newest(stored: DataFrame, added: DataFrame) -> DataFrame:
-        version = F.struct("arrival_ts", "record_id", "region", "sales")
-        newest = stored.unionByName(added).groupBy("id").agg(F.max(version).alias("newest"))
-        return newest.select("id", "newest.*")
+    table = sale_versions(records.sparkSession, lake)
+    return start_stream(
+        streamed_sales(records, "id", "region", "sales").where(F.col("id").isNotNull()),
+        lake.checkpoint("latest_sales"),
+        lambda batch, change_id: table.append(_newest(batch), change_id),
+        interval_seconds,
+        growing=[table],
+        tidy=lambda versions: fold_sale_versions(versions) or compact_table(versions),
+    )
 
-    def write(batch: DataFrame, change_id: str) -> None:
-        table.merge(batch, ["id"], keep_newest, change_id)
 
-    versions = sales.select("id", "arrival_ts", "record_id", "region", "sales")
-    checkpoint = lake.checkpoint("latest_sales")
-    return start_stream(versions, checkpoint, write, interval_seconds, growing=[table])
+def _newest(versions: DataFrame) -> DataFrame:
+    newest = F.max(F.struct("arrival_ts", "record_id", "region", "sales")).alias("newest")
+    return conform(versions.groupBy("id").agg(newest).select("id", "newest.*"), VERSION_SCHEMA)
