@@ -7,7 +7,8 @@ import json
 import os
 from datetime import UTC
 
-from tests.support import NOON, assert_rows, drop_records, encoded, frame, record
+from tests.support import NOON, assert_rows, drop_records, encoded, frame, record, write_lines
+from tillhouse.cli import main
 from tillhouse.operators.batches import answer_batches
 from tillhouse.operators.records import normalize_records
 from tillhouse.plans.dead_letters import route_records
@@ -25,6 +26,29 @@ def test_only_top_level_keys_are_lower_cased(spark):
     assert json.loads(base64.b64decode(row.data)) == {key.lower(): v for key, v in sale.items()}
 
 
+def test_rewriting_changes_only_the_keys(spark):
+    values = ["2.0", "1e400", r'"\ud83d"', "0." + "1234567" * 6, '{"B":1.50,"A":[1e2,"x, y:"]}']
+    values += ["[" * 1500 + "]" * 1500, "7" * 1500]
+    sent = {f'{{"Key" : {value}}}': f'{{"key":{value}}}' for value in values}
+    sent |= {'{"a":1,"A":2,"a":3}': '{"a":2}', f'{{"{"K" * 60_000}":1}}': f'{{"{"k" * 60_000}":1}}'}
+    rows = normalize_records(frame(spark, [record("r", text) for text in sent], ENVELOPE_SCHEMA))
+    assert_rows(rows.select("result", "data"), [("Ok", encoded(f"{n}\n")) for n in sent.values()])
+
+
+def test_json_requests_get_json_responses_in_order(spark, tmp_path):
+    entries = [{"recordId": "b", "data": encoded({"A": 1}), "other": 1}, 7, {"recordId": "a"}]
+    requests = [{"invocationId": "x", "records": entries}, {"invocationId": "y", "region": "z"}]
+    write_lines(tmp_path, "requests/a.json", *requests)
+    main(["answer", f"{tmp_path}/requests", f"{tmp_path}/responses"], spark)
+    stored = dict(spark.read.parquet(f"{tmp_path}/responses").collect())
+    assert stored["y"] == '{"records":[]}'
+    assert json.loads(stored["x"])["records"] == [
+        {"recordId": "b", "result": "Ok", "data": encoded('{"a":1}\n')},
+        {"recordId": None, "result": "ProcessingFailed", "data": None},
+        {"recordId": "a", "result": "ProcessingFailed", "data": None},
+    ]
+
+
 def test_a_record_without_an_id_fails_and_keeps_its_data(spark):
     row = normalize_records(frame(spark, [record(None, {"A": 1})], ENVELOPE_SCHEMA)).first()
     assert (row.result, row.key_list, row.data) == ("ProcessingFailed", None, encoded({"A": 1}))

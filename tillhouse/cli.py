@@ -6,7 +6,7 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields, replace
-from datetime import date
+from datetime import UTC, date, datetime, timedelta
 from functools import partial
 from importlib import import_module
 from inspect import getmembers, isfunction
@@ -15,19 +15,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.catalog import crawlers, serving
 from tillhouse.governance.extracts import publish_extracts
+from tillhouse.governance.live import query_as
 from tillhouse.lake import Lake
 from tillhouse.operators.summarize import sales_by_category, sales_by_region, sales_cube
-from tillhouse.plans import curation, maintenance
+from tillhouse.plans import curation, maintenance, responses, retention
 from tillhouse.plans.compaction import TARGET_FILE_BYTES, compact_table
 from tillhouse.plans.dead_letters import replay_dead_letters
 from tillhouse.plans.nightly import refresh_lake
 from tillhouse.plans.summaries import merge_load, summary_job
 from tillhouse.plans.uploads import curate_feeds
+from tillhouse.plans.validation import validate_lines
 from tillhouse.session import build_session
-from tillhouse.sources.curated import scan_curated
+from tillhouse.sources.curated import CuratedTable, open_table, scan_curated
 from tillhouse.sources.records import read_records
 from tillhouse.sources.results import save_query_result
-from tillhouse.sources.table import ParquetTable
 from tillhouse.streaming import buffers, monitors, redeliveries, refunds, sales
 from tillhouse.streaming.incremental import curate_incremental
 from tillhouse.streaming.ingest import INGEST_INTERVAL_SECONDS, ingest_stream
@@ -57,7 +58,7 @@ REPORT_PACKAGES = (
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Normalize pushed records and land them in the raw zone."""
     start = buffers.deliver_buffers if args.small_objects else ingest_stream
-    start(_records(spark, args), _lake(args), args.interval).awaitTermination()
+    start(_records(spark, args, args.archive), _lake(args), args.interval).awaitTermination()
 
 
 def watch(spark: SparkSession, args: Namespace) -> None:
@@ -72,6 +73,19 @@ def watch_keys(spark: SparkSession, args: Namespace) -> None:
     query.awaitTermination()
 
 
+def answer(spark: SparkSession, args: Namespace) -> int:
+    """Answer stored batches of records and print how many records they held."""
+    if args.format == "json":
+        return responses.answer_documents(spark, args.requests, args.responses)
+    return responses.write_responses(spark.read.parquet(args.requests), args.responses)
+
+
+def validate(spark: SparkSession, args: Namespace) -> None:
+    """Check a Parquet table of raw lines against the registered types, quarantining misfits."""
+    lines, catalog = spark.read.parquet(args.lines), spark.read.parquet(args.catalog)
+    validate_lines(lines, catalog, args.valid, args.quarantine)
+
+
 def replay(spark: SparkSession, args: Namespace) -> int:
     """Land the events that can be recovered from dead letters."""
     return replay_dead_letters(spark, _lake(args))
@@ -133,7 +147,20 @@ def dedupe(spark: SparkSession, args: Namespace) -> None:
 
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite a table's small files into well-sized ones."""
-    compact_table(ParquetTable.open(spark, args.table), args.target_bytes)
+    compact_table(open_table(spark, args.table), args.target_bytes)
+
+
+def retain(spark: SparkSession, args: Namespace) -> str:
+    """Erase the identity fields of old rows and print the folders that are safe to purge."""
+    lake, catalog = _lake(args), spark.read.parquet(args.catalog)
+    retention.erase_identities(CuratedTable(spark, lake.sales), catalog, args.cutoff)
+    return "\n".join(retention.superseded_folders(spark, lake, timedelta(args.days)))
+
+
+def archive(spark: SparkSession, args: Namespace) -> int:
+    """Move old raw files into a compressed archive and print how many there were."""
+    now = args.now or datetime.now(UTC).replace(tzinfo=None)
+    return retention.archive_objects(spark, args.raw, args.archive, now, timedelta(args.days))
 
 
 def crawl(spark: SparkSession, args: Namespace) -> None:
@@ -145,11 +172,13 @@ def query(spark: SparkSession, args: Namespace) -> str:
     """Run SQL or a saved query and print where its result is stored."""
     if args.crawl:
         crawl(spark, args)
-    if args.saved:
-        return save_query_result(
-            serving.run_named_query(spark, args.saved), _lake(args), args.saved
-        )
-    return serving.export_query(spark, _lake(args), args.sql, args.name)
+    sql = serving.SAVED_QUERIES[args.saved] if args.saved else args.sql
+    if args.governed:
+        principal, grants = args.governed
+        rows = query_as(spark, principal, sql, spark.read.parquet(grants))
+    else:
+        rows = serving.query_lake(spark, sql)
+    return save_query_result(rows, _lake(args), args.saved or args.name)
 
 
 def extracts(spark: SparkSession, args: Namespace) -> dict[str, str]:
@@ -199,12 +228,17 @@ def build_parser() -> ArgumentParser:
             added.add_argument(path)
         return added
 
-    command(ingest, like=stream).add_argument(
+    landing = command(ingest, like=stream)
+    landing.add_argument(
         "--small-objects", action="store_true", help="land objects of at most 60 seconds and 1 MB"
     )
+    landing.add_argument("--archive", help="where finished files go, if nothing else reads them")
     command(watch, like=stream).add_argument("stream", choices=STREAMS)
     command(watch_keys, "catalog", like=stream)
     command(replay, like=lake)
+    answering = command(answer, "requests", "responses")
+    answering.add_argument("--format", choices=["json", "parquet"], default="json")
+    command(validate, "lines", "catalog", "valid", "quarantine")
 
     whole_zone = command(curate, "raw", "curated")
     whole_zone.add_argument("--rejects", help="where malformed lines go")
@@ -223,6 +257,12 @@ def build_parser() -> ArgumentParser:
     command(upsert, "lines", "curated")
     command(dedupe, "curated")
     command(compact, "table").add_argument("--target-bytes", type=int, default=TARGET_FILE_BYTES)
+    retaining = command(retain, "catalog", like=lake)
+    retaining.add_argument("cutoff", type=date.fromisoformat, help="the first load date to spare")
+    retaining.add_argument("--days", type=int, default=0, help="list only folders at least so old")
+    archiving = command(archive, "raw", "archive")
+    archiving.add_argument("--days", type=int, default=retention.ARCHIVE_AFTER.days)
+    archiving.add_argument("--now", type=datetime.fromisoformat, help="the time of the run, in UTC")
 
     command(crawl, like=lake)
     asking = command(query, like=lake)
@@ -257,5 +297,5 @@ def _lake(args: Namespace) -> Lake:
     )
 
 
-def _records(spark: SparkSession, args: Namespace) -> DataFrame:
-    return read_records(spark, args.drop_folder, streaming=True, file_format=args.format)
+def _records(spark: SparkSession, args: Namespace, archive: str | None = None) -> DataFrame:
+    return read_records(spark, args.drop_folder, True, args.format, archive=archive)

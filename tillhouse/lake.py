@@ -59,6 +59,10 @@ class Lake:
     def rejected_lines(self) -> str:
         return f"{self.errors}/rejected_lines"
 
+    @property
+    def quarantine(self) -> str:
+        return f"{self.errors}/quarantine"
+
     @property
     def raw_key_profiles(self) -> str:
         return f"{self.state}/raw_key_profiles"

@@ -13,17 +13,47 @@ from tillhouse.operators.records import classify_records, normalize_payload
 # How often a failed batch is tried again.
 MAX_RETRIES = 3
 
+_ENTRY_KEYS = ("recordId", "data")
+
 
 def answer_batches(batches: DataFrame) -> DataFrame:
     """One response per batch, with one normalized record for each of its own, in order.
 
     The array is transformed in place, so no shuffle is needed to put a batch together again.
     """
-    allow_repeated_keys(batches.sparkSession)
     answers = F.transform(F.coalesce("records", F.array()), _answer)
     return batches.select("batch_id", answers.alias("records"))
 
 
+def parse_requests(documents: DataFrame) -> DataFrame:
+    """Batches from a ``body`` like ``{"invocationId":…,"records":[{"recordId":…,"data":…}]}``.
+
+    The invocation id becomes ``batch_id``. Other keys are ignored, an entry that is no object has
+    neither id nor data, and a document without a list has no records.
+    """
+
+    def envelope(entry: Column) -> Column:
+        record_id, data = (F.try_variant_get(entry, f"$.{key}", "string") for key in _ENTRY_KEYS)
+        return F.struct(record_id.alias("record_id"), data.alias("data"))
+
+    allow_repeated_keys(documents.sparkSession)
+    request = F.from_json("body", "invocationId string, records array<variant>")
+    return documents.select(F.inline(F.array(request))).select(
+        F.col("invocationId").alias("batch_id"), F.transform("records", envelope).alias("records")
+    )
+
+
+def response_document(answers: Column) -> Column:
+    """Answered records as ``{"records":[{"recordId":…,"result":…,"data":…}]}``."""
+
+    def entry(answer: Column) -> Column:
+        fields = {"recordId": "record_id", "result": "result", "data": "data"}
+        return F.struct(*(answer[name].alias(key) for key, name in fields.items()))
+
+    document = F.struct(F.transform(answers, entry).alias("records"))
+    return F.to_json(document, {"ignoreNullFields": "false"})
+
+
 def list_answers(responses: DataFrame) -> DataFrame:
     """One row per answered record, numbered from 1 within its batch."""
     answers = responses.select("batch_id", F.posexplode("records").alias("place", "answer"))

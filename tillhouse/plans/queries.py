@@ -11,16 +11,17 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.catalog.serving import query_lake
 from tillhouse.functions.fields import sale_amount, text_of
 from tillhouse.operators import summarize
 from tillhouse.operators.curate import COPIES, ORIGIN
 from tillhouse.operators.events import line_fields, read_fields
 from tillhouse.operators.frames import conform, small_frame
 from tillhouse.operators.records import FAILED, record_outcomes, route_failed_records
-from tillhouse.plans import curation, dead_letters, maintenance, uploads
+from tillhouse.plans import curation, dead_letters, maintenance, retention, uploads, validation
 from tillhouse.plans.responses import read_responses, write_responses
 from tillhouse.plans.summaries import Summarize, summary_job
-from tillhouse.sources.curated import CORE_SCHEMA, scan_curated
+from tillhouse.sources.curated import CORE_SCHEMA, CuratedTable, scan_curated
 from tillhouse.sources.datasets import load_lake, load_table, table_path
 from tillhouse.sources.table import ParquetTable
 from tillhouse.sources.workspace import scratch_folder, scratch_lake
@@ -137,6 +138,27 @@ def dedupe_curated_reruns(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform(repaired, f"{CORE_SCHEMA}, {details}")
 
 
+def validate_raw_against_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pass on or quarantine each raw line by the registered types, and tell where it went."""
+    valid, quarantine = scratch_folder(spark), scratch_lake(spark).quarantine
+    lines, catalog = (load_table(spark, data_dir, t) for t in ("raw_lines", "catalog_columns"))
+    validation.validate_lines(lines, catalog, valid, quarantine)
+    passed = ParquetTable(spark, valid).read().withColumn("status", F.lit(validation.VALID))
+    both = ParquetTable(spark, quarantine).read().unionByName(passed, allowMissingColumns=True)
+    return both.select("object_key", "line_no", "status", "bad_columns")
+
+
+def apply_lake_retention(
+    spark: SparkSession, data_dir: str, cutoff: date = date(2025, 7, 1)
+) -> DataFrame:
+    """Erase the identity fields of the rows loaded before ``cutoff``, and read the table by SQL."""
+    table = CuratedTable(spark, load_lake(spark, data_dir, curated=True).sales)
+    table.register()
+    retention.erase_identities(table, load_table(spark, data_dir, "catalog_columns"), cutoff)
+    details = "customer_id string, email string, note string, load_date date"
+    return conform(query_lake(spark, "SELECT * FROM sales"), f"{CORE_SCHEMA}, {details}")
+
+
 def summarize_curated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the partitioned curated table per region."""
     curated = load_lake(spark, data_dir, curated=True).sales

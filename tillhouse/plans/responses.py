@@ -4,24 +4,38 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.batches import answer_batches, list_answers
+from tillhouse.operators.batches import (
+    answer_batches,
+    list_answers,
+    parse_requests,
+    response_document,
+)
+from tillhouse.operators.events import filled_lines
 
 logger = logging.getLogger(__name__)
 
 
-def write_responses(batches: DataFrame, path: str) -> int:
+def write_responses(batches: DataFrame, path: str, response: Column | str = "records") -> int:
     """Write one response per batch to a new Parquet folder; return the number of records."""
     processed = Observation()
     records = F.zeroifnull(F.sum(F.size("records"))).alias("records")
-    answer_batches(batches).observe(processed, records).write.parquet(path)
+    answered = answer_batches(batches).observe(processed, records)
+    answered.select("batch_id", response).write.parquet(path)
     count = processed.get["records"]
     logger.info("answered %d records into %s", count, path)
     return count
 
 
+def answer_documents(spark: SparkSession, requests: str, responses: str) -> int:
+    """:func:`write_responses` for JSON documents, one per line, each with a JSON ``response``."""
+    documents = filled_lines(spark.read.text(requests).toDF("body"))
+    as_json = response_document(F.col("records")).alias("response")
+    return write_responses(parse_requests(documents), responses, as_json)
+
+
 def read_responses(spark: SparkSession, path: str) -> DataFrame:
     """The stored responses, one row per record."""
     return list_answers(spark.read.parquet(path))
