@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
@@ -29,8 +30,8 @@ def quote_text(text: str) -> str:
 
 
 def text_array(texts: Iterable[str]) -> Column:
-    """A literal array of strings, made in one call however long it is."""
-    return F.expr(f"CAST(array({', '.join(map(quote_text, texts))}) AS array<string>)")
+    """A literal array of strings, which is one expression however long it is."""
+    return F.from_json(F.lit(json.dumps(list(texts))), "array<string>")
 
 
 def named(name: str) -> Column:
