@@ -52,6 +52,11 @@ def test_furniture_goes_even_where_it_reads_like_prose():
     assert main_text(page).split("\n") == expected
 
 
+def test_a_mark_is_trusted_if_it_holds_a_fair_share_of_the_prose():
+    assert main_text(f"<main><article>{KEYWORDS}</article>{paragraphs(PROSE)}</main>") == KEYWORDS
+    assert PROSE in main_text(f"{paragraphs(PROSE)}{LINKS}<article>Teaser</article>")
+
+
 @given(st.lists(st.sampled_from("< > </ <![ <!-- <p> </p> <a href> <li> & &# ; x ' <br>".split())))
 def test_no_markup_makes_it_fail(parts):
     assert isinstance(main_text("<article>" + "".join(parts)), str)

@@ -34,7 +34,9 @@ _FURNITURE_WORDS = _names(
     "modal nav navbar navigation newsletter notice pagination popup promo related replies share "
     "side sidebar social sponsor sponsored subscribe widget"
 )
-_ARTICLE_WORDS = _names("article entry main post story")
+_ARTICLE_WORDS = _names("article content entry main post story")
+# How surely an element marks the article. One of those words counts 1.
+_ARTICLE_TAGS = {"main": 2, "article": 3}
 
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Classes such as has-sidebar or tag-social describe an element without saying what it is.
@@ -44,10 +46,12 @@ _CUT_OFF_MARKUP = re.compile(r"<(?:[a-zA-Z/!?]|$)")
 
 
 class Block(NamedTuple):
+    """``in_article`` is 0 outside any marked article, and the higher the surer the mark is."""
+
     text: str
     link_density: float
     heading: bool
-    in_article: bool
+    in_article: int
     in_furniture: bool
 
 
@@ -58,7 +62,7 @@ class _Scope(NamedTuple):
     unseen: bool = False
     link: bool = False
     heading: bool = False
-    article: bool = False
+    article: int = 0
     furniture: str = ""
 
 
@@ -136,12 +140,12 @@ def _enter(outer: _Scope, tag: str, attributes: dict[str, str | None]) -> _Scope
     is_title = tag in _HEADINGS and furniture == "header" and outer.article
     if is_title or tag == "main" or tag == "article" and furniture == "form":
         furniture = ""
-    names_article = tag in _BLOCK and not (words | {tag}).isdisjoint(_ARTICLE_WORDS)
+    names_article = tag in _BLOCK and not words.isdisjoint(_ARTICLE_WORDS)
     return _Scope(
         tag,
         outer.unseen or hidden or tag in _UNSEEN,
         outer.link or tag == "a" and "href" in attributes,
         tag in _HEADINGS or outer.heading and tag not in _BLOCK,
-        outer.article or names_article,
+        max(outer.article, _ARTICLE_TAGS.get(tag, int(names_article))),
         furniture,
     )

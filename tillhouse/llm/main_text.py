@@ -7,6 +7,7 @@ boilerplate both come in runs (Pomikalek, 2011). Each page is handled alone, wit
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -46,6 +47,7 @@ class BlockRules:
     long_length: int = 150
     low_stop_density: float = 0.1
     high_stop_density: float = 0.2
+    min_article_share: float = 0.2
     stop_words: frozenset[str] = STOP_WORDS
 
 
@@ -65,7 +67,7 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 
 
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
-    blocks = blocks_of(html)
+    blocks = _within_article(blocks_of(html), rules)
     labels = inherit_labels(blocks, [classify(block, rules) for block in blocks])
     return "\n".join(block.text for block, label in zip(blocks, labels) if label == GOOD)
 
@@ -110,6 +112,17 @@ def inherit_labels(blocks: Sequence[Block], labels: Sequence[str]) -> list[str]:
     ]
 
 
+def _within_article(blocks: list[Block], rules: BlockRules) -> list[Block]:
+    """The blocks under the surest mark that holds a fair share of the page's prose, or else all."""
+    prose = Counter()
+    for block in blocks:
+        if not block.in_furniture and block.link_density <= rules.max_link_density:
+            prose[block.in_article] += len(block.text)
+    enough = rules.min_article_share * prose.total()
+    surest = max((mark for mark, size in prose.items() if size >= enough), default=0)
+    return [block for block in blocks if block.in_article >= surest]
+
+
 def _decided_neighbours(blocks: Sequence[Block], labels: Sequence[str]) -> list[tuple[str, str]]:
     """For each block, the nearest decided label before it and after it.
 
@@ -120,8 +133,8 @@ def _decided_neighbours(blocks: Sequence[Block], labels: Sequence[str]) -> list[
     def nearest(pairs: list[tuple[Block, str]]) -> list[str]:
         found, last, inside = [], BAD, False
         for block, label in pairs:
-            if block.in_article != inside:
-                inside, last = block.in_article, GOOD if block.in_article else BAD
+            if bool(block.in_article) != inside:
+                inside, last = not inside, BAD if inside else GOOD
             found.append(last)
             if label in (GOOD, BAD) and not (inside and block.in_furniture):
                 last = label
