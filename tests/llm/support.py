@@ -52,7 +52,7 @@ def odd_rows():
         (106, prose(106, 90), "en", "site", 1),
         (106, prose(107, 90), "en", "site", 1),
         (None, prose(108, 80), None, "site", 1),
-        (None, prose(109, 80) + " \x00 😀  İ", "en", "site", 1),
+        (None, prose(109, 80) + " \x00 😀\xa0\u2028İ", "en", "site", 1),
         (None, None, None, None, None),
     ]
 

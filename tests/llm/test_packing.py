@@ -53,7 +53,7 @@ def sequence_lengths(pieces):
 @pytest.mark.parametrize("name", [queries.TOKENIZER, "byte_bpe_50k.json"])
 def test_encoding_equals_the_tokenizer(name):
     encoder, tokenizer = TokenEncoder(read_tokenizer(name)), Tokenizer.from_str(read_tokenizer(name))
-    parts = st.sampled_from([" ", "\n", "́", " ", "'s", "ΟΣ", "İ", "<|endoftext|>", "e"])
+    parts = st.sampled_from([" ", "\n", "\u0301", "\xa0", "'s", "ΟΣ", "<|endoftext|>", *"İe.!"])
 
     @settings(deadline=None)
     @given(st.lists(st.lists(parts | st.text(max_size=4)).map("".join), min_size=1))

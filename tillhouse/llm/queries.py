@@ -1,7 +1,8 @@
 """The text operators over a data folder, each reporting one row per record or piece.
 
 The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality,
-toxic), ``benchmark`` (item_id, text) and ``pages`` (page_id, url, html).
+toxic), ``benchmark`` (item_id, text), ``pages`` (page_id, url, html) and ``conversations``
+(conv_id, turn, role, text).
 """
 
 from __future__ import annotations
@@ -9,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.llm.chat import prefix_target_examples
 from tillhouse.llm.decontamination import decontaminate
 from tillhouse.llm.documents import having_ids, utf8
 from tillhouse.llm.kneser_ney import LanguageModel, train
@@ -125,6 +127,11 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def training_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One formatted example for each assistant reply, with the range to train on."""
+    return prefix_target_examples(load_table(spark, data_dir, "conversations"))
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document comes from test items, and a digest of which ones."""
     docs, benchmark = (load_table(spark, data_dir, name) for name in ("documents", "benchmark"))
