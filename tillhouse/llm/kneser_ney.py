@@ -35,7 +35,7 @@ from tillhouse.llm.count_store import (
     unpack,
 )
 from tillhouse.llm.documents import keyed
-from tillhouse.llm.storage import settle
+from tillhouse.llm.storage import settle, stored_step
 
 _WORD_BITS = 16
 _MAX_ORDER = 3
@@ -126,17 +126,13 @@ def train(trusted: DataFrame, order: int = 3, vocabulary_size: int = 32_000) ->
         raise ValueError(f"lang has {len(languages)} values or more, so it names no languages")
     cores = trusted.sparkSession.sparkContext.defaultParallelism
     shards = shard_count(max(cores - 1, sum(languages.values()) // _TRUSTED_BYTES_PER_SHARD))
-    encoding = Encoding(_commonest_words(trusted, vocabulary_size), list(languages), order, shards)
-
-    longest = trusted.mapInArrow(partial(_count_ngrams, encoding), BLOCKS)
-    levels = [settle(merge_blocks(longest, shards))]
-    for length in reversed(range(order)):
-        shorter = levels[-1].mapInArrow(partial(_count_continuations, length, shards), BLOCKS)
-        levels.append(settle(merge_blocks(shorter, shards)))
-    counts = settle(merge_blocks(reduce(DataFrame.union, levels), shards))
+    vocabulary = sorted(row.word for row in _commonest_words(trusted, vocabulary_size).collect())
+    encoding = Encoding(vocabulary, list(languages), order, shards)
+    counts = _count_table(trusted, encoding)
     return LanguageModel(encoding, _estimate_discounts(counts, encoding), counts)
 
 
+@stored_step
 def perplexities(model: LanguageModel, docs: DataFrame, passes: int = 4) -> DataFrame:
     """One row for each row of ``docs``: its key, ``lang``, ``n_words`` and ``perplexity``.
 
@@ -164,7 +160,20 @@ def perplexities(model: LanguageModel, docs: DataFrame, passes: int = 4) -> Data
     return reduce(DataFrame.union, map(scored, range(passes)))
 
 
-def _commonest_words(docs: DataFrame, size: int) -> list[bytes]:
+@stored_step
+def _count_table(trusted: DataFrame, encoding: Encoding) -> DataFrame:
+    """Count the longest n-grams in the text, and derive each shorter length from the one above."""
+    shards = encoding.shards
+    longest = trusted.mapInArrow(partial(_count_ngrams, encoding), BLOCKS)
+    levels = [settle(merge_blocks(longest, shards))]
+    for length in reversed(range(encoding.order)):
+        shorter = levels[-1].mapInArrow(partial(_count_continuations, length, shards), BLOCKS)
+        levels.append(settle(merge_blocks(shorter, shards)))
+    return merge_blocks(reduce(DataFrame.union, levels), shards)
+
+
+@stored_step
+def _commonest_words(docs: DataFrame, size: int) -> DataFrame:
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, texts in text_chunks(batches):
             words = split_words(texts, WHITE_SPACE)
@@ -173,7 +182,7 @@ def _commonest_words(docs: DataFrame, size: int) -> list[bytes]:
 
     counted = docs.select("text").mapInArrow(count_words, "word binary, uses bigint")
     totals = counted.groupBy("word").agg(F.sum("uses").alias("uses"))
-    return [bytes(row.word) for row in totals.orderBy(F.desc("uses"), "word").take(size)]
+    return totals.orderBy(F.desc("uses"), "word").limit(size)
 
 
 def _suffixes(keys: np.ndarray, length: int) -> np.ndarray:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.kneser_ney import LanguageModel, perplexities
@@ -49,15 +49,8 @@ def judge_quality(
 
 
 def _quantile_steps(scores: DataFrame, lower: float, upper: float) -> DataFrame:
-    language = Window.partitionBy("lang")
-    share = F.sum("count").over(language.orderBy("step")) / F.sum("count").over(language)
-    histogram = scores.dropna(subset="step").groupBy("lang", "step").count()
+    def exact(quantile: float) -> Column:
+        return F.expr(f"percentile_disc({quantile:f}) WITHIN GROUP (ORDER BY step)")
 
-    def first_reaching(quantile: float) -> Column:
-        return F.min(F.when(F.col("share") >= quantile, F.col("step")))
-
-    return (
-        histogram.withColumn("share", share)
-        .groupBy("lang")
-        .agg(first_reaching(lower).alias("lower"), first_reaching(upper).alias("upper"))
-    )
+    by_language = scores.dropna(subset="step").groupBy("lang")
+    return by_language.agg(exact(lower).alias("lower"), exact(upper).alias("upper"))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from contextvars import ContextVar
+from functools import wraps
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -19,6 +22,9 @@ _PARQUET_OPTIONS = {
     "parquet.page.size.row.check.min": "4",
 }
 
+# The folders that the innermost running :func:`stored_step` has made so far.
+_made_by_step: ContextVar[list[str]] = ContextVar("made_by_step")
+
 
 def settle(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back.
@@ -33,6 +39,7 @@ def settle(rows: DataFrame) -> DataFrame:
         rows.write.options(**_PARQUET_OPTIONS).parquet(path)
     finally:
         spark.conf.set(_RELEASE_SHUFFLES, before)
+    _made_by_step.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -46,3 +53,25 @@ def settle_measured(rows: DataFrame, **figures: Column) -> tuple[DataFrame, dict
 def settle_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     stored, figures = settle_measured(rows, rows_written=F.count("*"))
     return stored, figures["rows_written"]
+
+
+def stored_step(compute: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function :func:`settle` its result, and then remove the tables it settled on the way.
+
+    Only folders that the same call created are removed. After a failure they stay for inspection.
+    """
+
+    @wraps(compute)
+    def run(*args: Any, **kwargs: Any) -> DataFrame:
+        made: list[str] = []
+        outer = _made_by_step.set(made)
+        try:
+            rows = compute(*args, **kwargs)
+        finally:
+            _made_by_step.reset(outer)
+        result, spark = settle(rows), rows.sparkSession
+        for folder in map(spark._jvm.org.apache.hadoop.fs.Path, made):
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+        return result
+
+    return run
