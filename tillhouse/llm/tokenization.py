@@ -4,16 +4,24 @@ from __future__ import annotations
 
 import os
 from itertools import chain
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
-from tokenizers import Tokenizer
+import pyarrow as pa
+import pyarrow.compute as pc
+from tokenizers import Encoding, Tokenizer
 
 from tillhouse.llm.arrays import WHITE_SPACE, lengths_of, offsets_of, ranges, split_words
 
-_MAX_CACHED_WORDS = 750_000
+_MAX_CACHED_WORDS = 1_500_000
 _WORDS_PER_CALL = 256
-_PROBE = "  It's 12 o'clock,\tsaid the\n\nqueen of the Zoë-lands . Of course\r\n"
+
+# Cutting these off the end of a word leaves far fewer distinct words to encode.
+_MARKS = ".,;:!?#$%&*"
+_LETTER, _MARK = 1, 2
+_KINDS = bytes(_LETTER * bytes([n]).isalpha() + _MARK * (chr(n) in _MARKS) for n in range(256))
+_PROBE = "  It's 12 o'clock\tin the\n\nZoë-lands . Yes\r\n" + " e".join(_MARKS) + "s".join(_MARKS)
 
 
 def read_tokenizer(name: str, folder: str | None = None) -> str:
@@ -24,8 +32,8 @@ def read_tokenizer(name: str, folder: str | None = None) -> str:
 class TokenEncoder:
     """Encodes whole texts without special tokens.
 
-    A tokenizer that ignores white space gives each word the same ids wherever it stands. With such
-    a tokenizer each distinct word is encoded once, which is several times faster.
+    A tokenizer that drops white space and splits at punctuation gives a word the same ids wherever
+    it stands. With such a tokenizer each distinct word is encoded once, several times faster.
     """
 
     def __init__(self, definition: str) -> None:
@@ -33,37 +41,55 @@ class TokenEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.vocabulary_size = self._tokenizer.get_vocab_size()
-        by_word = [token for word in _PROBE.split() for token in self._encode(word).ids]
-        self._word_by_word = by_word == self._encode(_PROBE).ids
-        self._known: dict[bytes, bytes] = {}
+        probe = _PROBE.encode()
+        by_word = [token for word in _marks_apart(probe).split() for token in self._encode(word).ids]
+        self._word_by_word = by_word == self._encode(probe).ids
+        self._forget()
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the offsets at which each text's begin and end."""
         if not self._word_by_word:
-            each = [self._encode(text.decode(errors="replace")).ids for text in texts]
+            each = [self._encode(text).ids for text in texts]
             return np.fromiter(chain.from_iterable(each), np.uint32), offsets_of(lengths_of(each))
-        words = split_words(texts, WHITE_SPACE)
-        spellings = words.vocabulary.to_numpy(zero_copy_only=False).tolist()
-        if len(self._known) > _MAX_CACHED_WORDS:
-            self._known.clear()
-        new = [word for word in spellings if word not in self._known]
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            self._learn(new[start : start + _WORDS_PER_CALL])
-        encoded = list(map(self._known.__getitem__, spellings))
-        sizes = lengths_of(encoded) // 4
-        places = ranges(offsets_of(sizes)[words.codes], sizes[words.codes])
-        ids = np.frombuffer(b"".join(encoded), np.uint32)[places]
-        return ids, offsets_of(sizes[words.codes])[words.bounds]
-
-    def _learn(self, words: list[bytes]) -> None:
-        """Encode ``words`` in one call, and tell their ids apart by where each token begins."""
-        spellings = b" ".join(words).decode(errors="replace")
-        encoding = self._encode(spellings)
-        begins = [begin for begin, _ in encoding.offsets]
-        origins = offsets_of(lengths_of(spellings.split(" ")) + 1)
-        cuts = (4 * np.searchsorted(begins, origins)).tolist()
-        ids = np.array(encoding.ids, np.uint32).tobytes()
-        self._known.update(zip(words, map(ids.__getitem__, map(slice, cuts, cuts[1:]))))
-
-    def _encode(self, text: str):
-        return self._tokenizer.encode(text, add_special_tokens=False)
+        words = split_words([_marks_apart(text) for text in texts], WHITE_SPACE)
+        known = self._places_of(words.vocabulary)
+        starts, sizes = offsets_of(self._sizes)[known][words.codes], self._sizes[known][words.codes]
+        return self._ids[ranges(starts, sizes)], offsets_of(sizes)[words.bounds]
+
+    def _forget(self) -> None:
+        self._words = pa.array([], pa.large_binary())
+        self._sizes, self._ids = np.zeros(0, np.int64), np.zeros(0, np.uint32)
+
+    def _places_of(self, words: pa.Array) -> np.ndarray:
+        """Where each of the distinct ``words`` is in the cache, after adding those it lacks."""
+        if len(self._words) > _MAX_CACHED_WORDS:
+            self._forget()
+        wanted = pc.index_in(self._words, words)
+        places = np.full(len(words), -1)
+        places[wanted.drop_null().to_numpy()] = np.flatnonzero(wanted.is_valid())
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        spellings = new.to_numpy(zero_copy_only=False)
+        calls = range(0, len(new), _WORDS_PER_CALL)
+        learned = [self._encode_apart(spellings[at : at + _WORDS_PER_CALL]) for at in calls]
+        self._sizes, self._ids = map(np.concatenate, zip((self._sizes, self._ids), *learned))
+        self._words = pa.concat_arrays([self._words, new])
+        return places
+
+    def _encode_apart(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Encode ``words`` in one call. How many ids each has shows in where the tokens begin."""
+        text = b" ".join(words)
+        encoding = self._encode(text)
+        begins = np.fromiter(map(itemgetter(0), encoding.offsets), np.int64, len(encoding))
+        origins = offsets_of(lengths_of(text.decode(errors="replace").split(" ")) + 1)
+        return np.diff(np.searchsorted(begins, origins)), np.array(encoding.ids, np.uint32)
+
+    def _encode(self, text: bytes) -> Encoding:
+        return self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
+
+
+def _marks_apart(text: bytes) -> bytes:
+    """``text`` with a space between each ASCII letter and a mark that follows it."""
+    kinds = np.frombuffer(text.translate(_KINDS), np.uint8)
+    cuts = (np.flatnonzero((kinds[:-1] == _LETTER) & (kinds[1:] == _MARK)) + 1).tolist()
+    return b" ".join([text[start:end] for start, end in zip([0, *cuts], [*cuts, None])])
