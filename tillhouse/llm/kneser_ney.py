@@ -126,8 +126,8 @@ def train(trusted: DataFrame, order: int = 3, vocabulary_size: int = 32_000) ->
         raise ValueError(f"lang has {len(languages)} values or more, so it names no languages")
     cores = trusted.sparkSession.sparkContext.defaultParallelism
     shards = shard_count(max(cores - 1, sum(languages.values()) // _TRUSTED_BYTES_PER_SHARD))
-    vocabulary = sorted(row.word for row in _commonest_words(trusted, vocabulary_size).collect())
-    encoding = Encoding(vocabulary, list(languages), order, shards)
+    commonest = _commonest_words(trusted, vocabulary_size).orderBy(F.desc("uses"), "word")
+    encoding = Encoding([row.word for row in commonest.collect()], list(languages), order, shards)
     counts = _count_table(trusted, encoding)
     return LanguageModel(encoding, _estimate_discounts(counts, encoding), counts)
 

@@ -22,10 +22,11 @@ from pyspark.sql import functions as F
 from tillhouse.llm.arrays import lengths_of, text_chunks
 from tillhouse.llm.documents import KEY, having_ids, keyed, utf8, without_rejected
 from tillhouse.llm.minhash import Sketch, shingle_hashes, shingle_set, signatures
-from tillhouse.llm.storage import settle, settle_counted, settle_measured
+from tillhouse.llm.storage import settle, settle_counted, settle_measured, stored_step
 from tillhouse.operators.graph import connected_groups
 
 
+@stored_step
 def near_duplicate_groups(
     docs: DataFrame, sketch: Sketch = Sketch(), min_percent: int = 80, small_bucket: int = 16
 ) -> DataFrame:
