@@ -18,7 +18,7 @@ from tillhouse.llm.packing import pack_documents
 from tillhouse.llm.perplexity_filter import judge_quality
 from tillhouse.llm.queries import TOKENIZER, trusted_model
 from tillhouse.llm.repeats import Search, remove_repeats
-from tillhouse.llm.storage import settle
+from tillhouse.llm.storage import settle, stored_step
 from tillhouse.llm.tokenization import read_tokenizer
 from tillhouse.operators.frames import conform
 from tillhouse.sources.datasets import load_table
@@ -35,7 +35,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     Repeated rows stay or go together, and documents tied at the limit stay.
     """
     docs = conform(docs, DOCUMENTS)
-    return without_rejected(docs, judge_quality(docs, trusted_model(spark, sf_dir)))
+    return without_rejected(docs, _quality_verdicts(docs, sf_dir))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -89,6 +89,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+@stored_step
+def _quality_verdicts(docs: DataFrame, sf_dir: str) -> DataFrame:
+    return judge_quality(docs, trusted_model(docs.sparkSession, sf_dir))
+
+
 def _apply_cuts(docs: DataFrame) -> DataFrame:
     untouched = F.size("spans") == 0
     cut = docs.withColumn("text", F.col("clean_text")).where(untouched | F.col("text").rlike(r"\S"))
