@@ -81,4 +81,5 @@ def _join(docs: DataFrame, results: DataFrame, how: str) -> DataFrame:
     same = F.col("doc.doc_id").cast("bigint").eqNullSafe(F.col("result.doc_id")) & (
         F.xxhash64("doc.text") == F.col("result.text_hash")
     )
-    return docs.alias("doc").join(results.alias("result"), same, how)
+    # Results grow with the corpus, so they are never broadcast. Hashing them spares sorting texts.
+    return docs.alias("doc").join(results.alias("result").hint("shuffle_hash"), same, how)

@@ -25,8 +25,15 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import lengths_of, text_chunks
 from tillhouse.llm.documents import KEY, SPANS, attach, bytes_outside, keyed, text_outside, utf8
-from tillhouse.llm.storage import settle, settle_measured
-from tillhouse.llm.suffix_array import DIVERSE, Fingerprinter, Piece, repeats_in, seed_runs
+from tillhouse.llm.storage import settle, settle_measured, stored_step
+from tillhouse.llm.suffix_array import (
+    DIVERSE,
+    Fingerprinter,
+    Piece,
+    fringe_borders,
+    repeats_in,
+    seed_runs,
+)
 
 _SEEDING_BYTES = 1 << 17
 _SCAN_BYTES = 1 << 20
@@ -41,18 +48,19 @@ class Search:
     Texts are indexed in blocks of ``block_bytes`` starting points. A seed is too common if it has
     more than ``max_runs`` runs or its suffixes could exceed ``max_suffix_bytes``. These three never
     change which bytes are found to repeat. They only decide where a long repeat is reported in
-    overlapping parts: at a block's end, and where it enters or leaves a too common passage.
+    overlapping parts: at a block's end, and near the ends of a too common passage.
     """
 
     min_length: int = 400
     block_bytes: int = 8192
-    max_runs: int = 4096
+    max_runs: int = 256
     max_suffix_bytes: int = 64 << 20
 
     @property
     def seed_lengths(self) -> list[int]:
-        slacks = (self.min_length // 2, self.min_length // 16, 0)
-        return sorted({self.min_length - slack for slack in slacks})
+        """The whole window comes twice: to trim common passages exactly, and to index them."""
+        slacks = (self.min_length // 2, self.min_length // 16, 0, 0)
+        return [self.min_length - slack for slack in slacks]
 
 
 def maximal_repeats(docs: DataFrame, search: Search = Search(), nested: bool = True) -> DataFrame:
@@ -82,15 +90,8 @@ def remove_repeats(docs: DataFrame, search: Search = Search()) -> DataFrame:
     ``clean_text`` (the same, but cut between characters; null stays null). Every row is returned
     with its other columns, and namesakes of the added ones are replaced.
     """
-    end = (F.col("start") + F.col("length")).alias("end")
-    covered = (
-        maximal_repeats(docs, search, nested=False)
-        .groupBy(*KEY)
-        .agg(F.sort_array(F.collect_list(F.struct("start", end))).alias("parts"))
-        .select(*KEY, _join_touching(F.col("parts")).alias("spans"))
-    )
-    none = F.array().cast(SPANS)
-    marked = attach(docs, settle(covered)).withColumn("spans", F.coalesce("spans", none))
+    spans = F.coalesce("spans", F.array().cast(SPANS))
+    marked = attach(docs, _covered_spans(docs, search)).withColumn("spans", spans)
     return marked.withColumns(
         {
             "kept_bytes": bytes_outside(utf8("text"), F.col("spans")),
@@ -99,6 +100,17 @@ def remove_repeats(docs: DataFrame, search: Search = Search()) -> DataFrame:
     )
 
 
+@stored_step
+def _covered_spans(docs: DataFrame, search: Search) -> DataFrame:
+    end = (F.col("start") + F.col("length")).alias("end")
+    return (
+        maximal_repeats(docs, search, nested=False)
+        .groupBy(*KEY)
+        .agg(F.sort_array(F.collect_list(F.struct("start", end))).alias("parts"))
+        .select(*KEY, _join_touching(F.col("parts")).alias("spans"))
+    )
+
+
 def _occurrences(
     texts: DataFrame, search: Search, seed_lengths: list[int], nested: bool
 ) -> DataFrame:
@@ -110,10 +122,10 @@ def _occurrences(
         f"{origin}, first bigint, windows bigint, seed bigint, approach bigint, "
         "recurs boolean, suffix_bytes bigint",
     )
-    recurring = settle(_recurring_runs(settle(runs), search, may_defer=bool(longer)))
+    recurring = _recurring_runs(runs, search, may_defer=bool(longer))
     cuts, counts = settle_measured(
         texts.join(recurring.hint("shuffle_hash"), "origin").mapInArrow(
-            partial(_cut_pieces, search),
+            partial(_cut_pieces, search, seed_length),
             f"{origin}, copies bigint, offset bigint, piece binary, seed bigint, starts int, "
             "before int, text binary",
         ),
@@ -159,11 +171,13 @@ def _find_runs(
         )
 
 
+@stored_step
 def _recurring_runs(runs: DataFrame, search: Search, may_defer: bool) -> DataFrame:
     """Per text, its ``runs`` whose seed recurs, flagged as ``diverse`` and as ``common``."""
     too_common = (F.count("*") > search.max_runs) | (
         F.sum("suffix_bytes") > search.max_suffix_bytes
     )
+    runs = settle(runs)
     seeds = runs.groupBy("seed").agg(
         ((F.count("*") > 1) | F.max("recurs")).alias("recurs"),
         ((F.min("approach") != F.max("approach")) | (F.min("approach") == 0)).alias("diverse"),
@@ -174,13 +188,16 @@ def _recurring_runs(runs: DataFrame, search: Search, may_defer: bool) -> DataFra
     return flagged.groupBy("origin").agg(F.sort_array(F.collect_set(run)).alias("runs"))
 
 
-def _cut_pieces(search: Search, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each place of a piece. Its bytes come along only when they are new to the task."""
+def _cut_pieces(
+    search: Search, seed_length: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """One row for each place of a piece. Its bytes come along only when new to the task."""
     seen: set[bytes] = set()
     types = (pa.int64(), pa.binary(), pa.int64(), pa.int32(), pa.int32(), pa.binary())
 
     def rows(chunk: pa.RecordBatch, texts: list[bytes]) -> Iterator[tuple]:
-        for row, start, end, seed, starts, opens in _piece_bounds(search, chunk["runs"]):
+        bounds = _piece_bounds(search, seed_length, chunk["runs"])
+        for row, start, end, seed, starts, opens in bounds:
             text, before = texts[row][start:end], DIVERSE if opens else texts[row][start - 1]
             piece = xxhash.xxh3_128_digest(text, seed=starts << 9 | before + 1)
             yield row, start, piece, seed, starts, before, None if piece in seen else text
@@ -197,19 +214,20 @@ def _cut_pieces(search: Search, batches: Iterator[pa.RecordBatch]) -> Iterator[p
             )
 
 
-def _piece_bounds(search: Search, runs: pa.ListArray) -> Iterator[tuple]:
+def _piece_bounds(search: Search, seed_length: int, runs: pa.ListArray) -> Iterator[tuple]:
     """For each piece: its row, start, end, seed, number of suffixes, and whether it opens a chain.
 
-    A chain is a series of adjoining runs within a block that are all common or all not. A common
-    chain is one piece without a seed. In any other, a piece goes from each run that may begin a
-    repeat to the chain's end.
+    A chain is a series of adjoining runs within a block that are all common or all not. The core
+    and the fringes of a common chain are pieces without a seed. In any other chain, a piece goes
+    from each run that may begin a repeat to the chain's end.
     """
     row = runs.value_parent_indices().to_numpy()
     first, windows, seed, diverse, common = map(np.asarray, runs.flatten().flatten())
-    end = first + windows
+    end, slack = first + windows, search.min_length - seed_length
     opens = first % search.block_bytes == 0
     opens[:1] = True
     opens[1:] |= (row[1:] != row[:-1]) | (first[1:] != end[:-1]) | (common[1:] != common[:-1])
+    opens |= common & fringe_borders(opens, first, end, slack)
     chain_end = end[np.roll(opens, -1)][np.cumsum(opens) - 1] + search.min_length - 1
     wanted = opens | diverse & ~common
     columns = row, first, chain_end, np.where(common, None, seed), windows * ~common, opens

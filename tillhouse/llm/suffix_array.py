@@ -91,8 +91,10 @@ def seed_runs(
     distance = (place - first).astype(np.uint64)
     lead = prints.between(np.maximum(first - 1, 0), place) + distance
     approach = np.where(at_border, 0, lead * np.uint64(_BASE) ^ np.roll(seed, 1))
-    # In periodic text a seed follows itself. Such runs are joined, so they stay one row.
-    joined = np.flatnonzero(at_border | (seed != np.roll(seed, 1)))
+    # In periodic text a seed follows itself. Such a series is joined into three runs at most.
+    opens = at_border | (seed != np.roll(seed, 1))
+    opens |= fringe_borders(opens, first, first + windows, window - seed_length)
+    joined = np.flatnonzero(opens)
     places = np.diff(joined, append=len(seed))
     return Runs(
         text[joined],
@@ -104,6 +106,18 @@ def seed_runs(
     )
 
 
+def fringe_borders(opens: np.ndarray, first: np.ndarray, end: np.ndarray, slack: int) -> np.ndarray:
+    """The runs at which the core of a series begins and ends; each series starts where ``opens``.
+
+    Only the ``slack`` windows at either end reach beyond the series' seeds into their own text. So
+    the cores of a passage are alike in many texts, and can be collapsed.
+    """
+    series = np.cumsum(opens) - 1
+    series_first, series_end = first[opens][series], end[np.roll(opens, -1)][series]
+    core = (first >= series_first + slack) & (end <= series_end - slack)
+    return core != np.roll(core, 1)
+
+
 def repeats_in(
     pieces: list[Piece], window: int, nested: bool, prints: Fingerprinter
 ) -> Iterator[tuple[int, int, int, bytes]]:
