@@ -14,7 +14,7 @@ from tests.support import NOON, Stopped, assert_rows, data_files, frame, stop_af
 from tillhouse.sources.curated import CuratedTable, scan_curated
 from tillhouse.sources.raw_zone import land_raw, read_raw_lines
 from tillhouse.sources.table import ParquetTable
-from tillhouse.sources.workspace import materialize, shared_folder
+from tillhouse.sources.workspace import materialize, shared_folder, tidy_step
 
 SCHEMA = "id int, region string"
 
@@ -114,6 +114,14 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in file
 
 
+def test_a_step_removes_its_own_tables_and_no_others(spark):
+    given, shared = materialize(spark.range(3)), Path(shared_folder(spark))
+    before = set(shared.iterdir())
+    result = tidy_step(lambda rows: materialize(materialize(rows)))(given)
+    assert before < set(shared.iterdir()) and len(set(shared.iterdir()) - before) == 1
+    assert_rows(result, given.collect())
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

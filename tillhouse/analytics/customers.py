@@ -12,7 +12,7 @@ from tillhouse.functions.times import month_start
 from tillhouse.operators.frames import join_on
 from tillhouse.operators.graph import connected_groups
 from tillhouse.operators.ranking import overall_running_totals
-from tillhouse.sources.workspace import materialize
+from tillhouse.sources.workspace import materialize, tidy_step
 
 # Addresses that tills fill in when the customer gives none.
 PLACEHOLDER_ADDRESSES = ("none@mail.example",)
@@ -55,12 +55,13 @@ def concentration(sales: DataFrame) -> DataFrame:
     )
 
 
+@tidy_step
 def identity_groups(
     sales: DataFrame, placeholders: Sequence[str] = PLACEHOLDER_ADDRESSES
 ) -> DataFrame:
     """Each customer with the group that shared e-mail addresses link it to, however indirectly.
 
-    A group is named after its first customer. No address appears in the result.
+    A group is named after its first customer. No address stays in the result or the shared folder.
     """
     customer, address = F.col("customer_id"), F.lower(F.trim("email"))
     uses = materialize(

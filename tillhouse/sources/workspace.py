@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -12,6 +14,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from tillhouse.lake import Lake
 from tillhouse.sources.staging import unique_name
 
+# The folders that the innermost running :func:`tidy_step` has made so far.
+_made_by_step: ContextVar[list[str]] = ContextVar("made_by_step")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -35,14 +40,15 @@ def scratch_lake(spark: SparkSession) -> Lake:
     return Lake.under(scratch_folder(spark))
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, **parquet_options: str) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back.
 
     This cuts the lineage, and later steps get column pruning and a true size to plan joins with.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark)
-    rows.write.parquet(path)
+    rows.write.options(**parquet_options).parquet(path)
+    _made_by_step.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -53,6 +59,30 @@ def materialize_measured(rows: DataFrame, **figures: Column) -> tuple[DataFrame,
     return materialize(measured), observation.get
 
 
+def tidy_step(
+    compute: Callable[..., DataFrame], store: Callable[[DataFrame], DataFrame] = materialize
+) -> Callable[..., DataFrame]:
+    """Make a function store its result, and then remove the tables it materialized on the way.
+
+    Only folders that the same call created are removed. After a failure they stay for inspection.
+    """
+
+    @wraps(compute)
+    def run(*args: Any, **kwargs: Any) -> DataFrame:
+        made: list[str] = []
+        outer = _made_by_step.set(made)
+        try:
+            rows = compute(*args, **kwargs)
+        finally:
+            _made_by_step.reset(outer)
+        result, spark = store(rows), rows.sparkSession
+        for folder in map(spark._jvm.org.apache.hadoop.fs.Path, made):
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+        return result
+
+    return run
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for several writes. Blocks spill to disk and are recomputed if lost."""
