@@ -52,7 +52,8 @@ def sequence_lengths(pieces):
 
 @pytest.mark.parametrize("name", [queries.TOKENIZER, "byte_bpe_50k.json"])
 def test_encoding_equals_the_tokenizer(name):
-    encoder, tokenizer = TokenEncoder(read_tokenizer(name)), Tokenizer.from_str(read_tokenizer(name))
+    source = read_tokenizer(name)
+    encoder, tokenizer = TokenEncoder(source), Tokenizer.from_str(source)
     parts = st.sampled_from([" ", "\n", "\u0301", "\xa0", "'s", "ΟΣ", "<|endoftext|>", *"İe.!"])
 
     @settings(deadline=None)

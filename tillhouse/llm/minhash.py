@@ -111,5 +111,6 @@ def _hash_windows(hashes: np.ndarray, width: int) -> np.ndarray:
     count = len(hashes) - width + 1 if width else 0
     combined = np.zeros(count, np.uint64)
     for step in range(width):
-        combined = (combined ^ combined >> np.uint64(29)) * _MULTIPLIER + hashes[step : step + count]
+        combined ^= combined >> np.uint64(29)
+        combined = combined * _MULTIPLIER + hashes[step : step + count]
     return combined

@@ -128,7 +128,7 @@ def _unsettled_entries(
 
 
 def _rarest_shingles(texts: DataFrame, width: int, min_percent: int) -> DataFrame:
-    """So many of each text's rarest shingles that any similar text has one of them among its own."""
+    """So many of each text's rarest shingles that two similar texts must have one in common."""
 
     def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk, contents in text_chunks(batches):

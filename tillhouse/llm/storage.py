@@ -3,14 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from contextvars import ContextVar
-from functools import wraps
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tillhouse.sources.workspace import scratch_folder
+from tillhouse.sources.workspace import materialize, tidy_step
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -22,9 +20,6 @@ _PARQUET_OPTIONS = {
     "parquet.page.size.row.check.min": "4",
 }
 
-# The folders that the innermost running :func:`stored_step` has made so far.
-_made_by_step: ContextVar[list[str]] = ContextVar("made_by_step")
-
 
 def settle(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back.
@@ -32,15 +27,13 @@ def settle(rows: DataFrame) -> DataFrame:
     Once they are stored, the shuffles behind them can never be needed again. Spark is told to
     release those at once, so a job needs the local disk of its largest step and not of all steps.
     """
-    spark = rows.sparkSession
-    path, before = scratch_folder(spark), spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    settings = rows.sparkSession.conf
+    before = settings.get(_RELEASE_SHUFFLES)
+    settings.set(_RELEASE_SHUFFLES, "true")
     try:
-        rows.write.options(**_PARQUET_OPTIONS).parquet(path)
+        return materialize(rows, **_PARQUET_OPTIONS)
     finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
-    _made_by_step.get([]).append(path)
-    return spark.read.schema(rows.schema).parquet(path)
+        settings.set(_RELEASE_SHUFFLES, before)
 
 
 def settle_measured(rows: DataFrame, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -56,22 +49,5 @@ def settle_counted(rows: DataFrame) -> tuple[DataFrame, int]:
 
 
 def stored_step(compute: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-    """Make a function :func:`settle` its result, and then remove the tables it settled on the way.
-
-    Only folders that the same call created are removed. After a failure they stay for inspection.
-    """
-
-    @wraps(compute)
-    def run(*args: Any, **kwargs: Any) -> DataFrame:
-        made: list[str] = []
-        outer = _made_by_step.set(made)
-        try:
-            rows = compute(*args, **kwargs)
-        finally:
-            _made_by_step.reset(outer)
-        result, spark = settle(rows), rows.sparkSession
-        for folder in map(spark._jvm.org.apache.hadoop.fs.Path, made):
-            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
-        return result
-
-    return run
+    """Make a function :func:`settle` its result, and then remove the tables it made on the way."""
+    return tidy_step(compute, settle)

@@ -67,7 +67,7 @@ class SuffixAutomaton:
         return new
 
     def _exact_successor(self, state: int, token: int) -> int:
-        """The state whose longest string is that of ``state`` and ``token``, split off if needed."""
+        """The state whose longest string is that of ``state`` plus ``token``; it may be new."""
         target, length = self._moves[state][token], self._length[state] + 1
         if self._length[target] == length:
             return target

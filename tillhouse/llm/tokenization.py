@@ -42,7 +42,7 @@ class TokenEncoder:
         self._tokenizer.no_padding()
         self.vocabulary_size = self._tokenizer.get_vocab_size()
         probe = _PROBE.encode()
-        by_word = [token for word in _marks_apart(probe).split() for token in self._encode(word).ids]
+        by_word = [n for word in _marks_apart(probe).split() for n in self._encode(word).ids]
         self._word_by_word = by_word == self._encode(probe).ids
         self._forget()
 
