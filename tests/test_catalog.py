@@ -85,8 +85,8 @@ def test_crawls_follow_new_partitions_columns_and_summaries(spark, lake):
 
 def test_a_query_for_one_day_reads_only_its_folders(spark, lake, capsys):
     def arrivals(day):
-        sql = f"SELECT n, arrival_hour, arrival_date_ FROM raw_db.raw_sales WHERE arrival_date {day}"
-        return serving.query_lake(spark, sql)
+        sql = "SELECT n, arrival_hour, arrival_date_ FROM raw_db.raw_sales"
+        return serving.query_lake(spark, f"{sql} WHERE arrival_date {day}")
 
     write_lines(lake.raw, "2025/12/26/05/a", {"n": 1, "Arrival_Date": "mine"})
     write_lines(lake.raw, "2025/12/27/00/b", {"n": 2})

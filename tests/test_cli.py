@@ -63,6 +63,20 @@ def test_uploads_and_upserts_share_a_table(spark, run, data_dir, tmp_path):
     assert_rows(sources, [("kiosk", None), (None, "inserted")])
 
 
+def test_validated_lines_can_be_merged(spark, run, data_dir, tmp_path):
+    tables = (f"{data_dir}/{name}.parquet" for name in ("raw_lines", "catalog_columns"))
+    run("validate", *tables, tmp_path / "valid", tmp_path / "quarantine")
+    run("upsert", tmp_path / "valid", tmp_path / "sales")
+    reasons = spark.read.parquet(f"{tmp_path}/sales_rejected").select("reason").distinct()
+    assert_rows(reasons, [("no_id",)])
+
+
+def test_only_old_raw_files_are_archived(run, tmp_path):
+    write_lines(tmp_path, "raw/2025/12/27/00/a", {})
+    archive = ("archive", tmp_path / "raw", tmp_path / "archive")
+    assert (run(*archive), run(*archive, "--now", "2999-01-01")) == ("0", "1")
+
+
 def test_a_nightly_load_is_merged_once(spark, run, data_dir, tmp_path):
     for _ in range(2):
         run("merge-summary", f"{data_dir}/curated_sales.parquet", tmp_path, "2025-12-01")

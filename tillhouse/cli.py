@@ -270,6 +270,9 @@ def build_parser() -> ArgumentParser:
         "--name", default="adhoc", help="the name to store the result of --sql under"
     )
     asking.add_argument("--crawl", action="store_true", help="register the tables first")
+    asking.add_argument(
+        "--governed", nargs=2, metavar=("PRINCIPAL", "GRANTS"), help="obey a table of grants"
+    )
     text = asking.add_mutually_exclusive_group(required=True)
     text.add_argument("--sql")
     text.add_argument("--saved", choices=serving.SAVED_QUERIES)

@@ -192,7 +192,7 @@ def _parsed_array(name: str) -> str:
 
 
 def _is_oversized(name: str) -> str:
-    """Whether a refused text is an object after all: its strings are emptied, its values skipped."""
+    """Whether a refused text is an object after all, judged with its strings emptied."""
     hollow = _replace(_finite(name), _NEXT_VALID_STRING, '$1""')
     checked = _whole(hollow, "struct<end:string>", _UNLIMITED)
     return f"if(octet_length({name}) > {_LOWEST_LIMIT}, {checked} IS NOT NULL, false)"
@@ -206,7 +206,8 @@ def _parts(name: str) -> str:
         struct(0 AS depth, array(-1) AS places),
         (_seen, _at) -> struct(
             _seen.depth + if({opens}, 1, -1) AS depth,
-            if(_seen.depth = 1, concat(_seen.places, array(_at)), _seen.places) AS places)).places"""
+            if(_seen.depth = 1, concat(_seen.places, array(_at)), _seen.places) AS places)
+    ).places"""
     # Once the white space between tokens is gone, a tab can mark the cuts: no JSON string has one.
     marked = _replace("_piece", _NEXT_SEPARATOR, "$1\t")
     piece = f"if(array_contains(_outermost, _at), {marked}, _piece)"

@@ -219,7 +219,7 @@ class ParquetTable:
         return rows.hint("rebalance", self.partition_by, *{self.files_per} & set(rows.columns))
 
     def _write_files(self, rows: DataFrame, staged: str) -> None:
-        """Each value of ``files_per`` gets a folder, whose name then moves into its files' names."""
+        """Each value of ``files_per`` gets a folder, whose name then becomes a file prefix."""
         folders = [self.partition_by] if self.partition_by else []
 
         def write(keyed: DataFrame, target: str, *keys: str) -> None:
