@@ -15,6 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -92,9 +93,11 @@ def pack_documents(docs: DataFrame, tokenizer: str, packing: Packing = Packing()
     """
     vocabulary = max(TokenEncoder(tokenizer).vocabulary_size, packing.end_id + 1)
     id_type = np.min_scalar_type(vocabulary - 1).newbyteorder("<")
+    # A worker keeps a broadcast value from task to task, and with it the words it has encoded.
+    per_worker = docs.sparkSession.sparkContext.broadcast({"definition": tokenizer})
     encoded = settle(
         keyed(docs).mapInArrow(
-            partial(_encode, tokenizer, packing.end_id, id_type),
+            partial(_encode, per_worker, packing.end_id, id_type),
             "doc_id bigint, text_hash bigint, tokens bigint, topic bigint, text binary",
         )
     )
@@ -148,13 +151,14 @@ def fill_windows(
 
 
 def _encode(
-    tokenizer: str, end_id: int, id_type: np.dtype, batches: Iterator[pa.RecordBatch]
+    per_worker: Broadcast, end_id: int, id_type: np.dtype, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Replace each ``text`` by its ids. Its ``topic`` is a one-value MinHash of them."""
-    encoder = None
+    kept = per_worker.value
+    if "encoder" not in kept:
+        kept["encoder"] = TokenEncoder(kept["definition"])
     for chunk, texts in text_chunks(batches):
-        encoder = encoder or TokenEncoder(tokenizer)
-        ids, bounds = encoder.encode(texts)
+        ids, bounds = kept["encoder"].encode(texts)
         ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
         stored = np.split(ids.astype(id_type), bounds[1:-1])
         yield pa.record_batch(
@@ -180,7 +184,8 @@ def _corpus_statistics(encoded: DataFrame, vocabulary: int, id_type: np.dtype) -
         having = np.zeros(vocabulary, np.int64)
         for chunk, stored in text_chunks(batches):
             ids = np.frombuffer(b"".join(stored), id_type)
-            having += np.bincount(_term_counts(ids, chunk["tokens"].to_numpy())[1], None, vocabulary)
+            _, terms, _ = _term_counts(ids, chunk["tokens"].to_numpy())
+            having += np.bincount(terms, minlength=vocabulary)
         terms = np.flatnonzero(having)
         yield pa.record_batch({"term": terms, "documents": having[terms]})
 
