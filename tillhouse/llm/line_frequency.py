@@ -82,8 +82,8 @@ def _hashed_lines(docs: DataFrame, document: Column, host: Column) -> DataFrame:
     lines = docs.select(
         document.alias("document"),
         host.alias("host"),
-        F.split("text", "\n").alias("lines"),
-    ).select("document", "host", F.posexplode("lines").alias("line_no", "line"))
+        F.posexplode(F.split("text", "\n")).alias("line_no", "line"),
+    )
     content = F.explode(F.array_remove(F.array(normalized_line(F.col("line"))), ""))
     return lines.withColumn("content", content).select(
         "document",

@@ -48,8 +48,9 @@ def with_text_statistics(
         return F.struct(*(value.cast("bigint").alias(name) for name, value in values.items()))
 
     names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    # As a generator, the counts are computed once however often later steps use them.
-    counted = docs.drop(*names).select("*", F.inline(F.array(let(words_of(text), counts))))
+    # The counts share one split of the text, and wait as a struct in the column of the first.
+    together = docs.withColumn(names[0], let(words_of(text), counts))
+    counted = together.withColumns({name: F.col(names[0])[name] for name in names})
     too_repetitive = 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
     return counted.withColumn("base_failed", (F.col("n_words") < min_words) | too_repetitive)
 
