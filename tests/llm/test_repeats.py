@@ -95,7 +95,8 @@ def test_the_sharded_search_gives_every_group_with_all_occurrences(spark):
     ids=["whole texts", "small blocks and shards", "every seed too common"],
 )
 def test_removal_is_exact_however_the_work_is_split(spark, search):
-    rows = document_rows(tangled_texts()) + odd_rows()
+    deep_in_long_text = odd_rows()[4][1][120_000:135_000]
+    rows = document_rows([*tangled_texts(), deep_in_long_text]) + odd_rows()
     result = remove_repeats(with_clashing_columns(frame(spark, rows, DOCUMENTS)), search)
     assert_own_columns_survive(result, ["spans", "kept_bytes", "clean_text"])
     expected = repeated_ranges([row[1] for row in rows], search.min_length)

@@ -154,14 +154,14 @@ def _find_runs(
     search: Search, seed_length: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     prints, block = Fingerprinter(), search.block_bytes
-    for chunk, texts in text_chunks(batches, _SEEDING_BYTES):
+    for chunk, offset, texts in _sections(search, batches):
         runs = seed_runs(texts, search.min_length, seed_length, block, prints)
         to_block_end = block - runs.first % block + search.min_length
         reach = np.minimum(lengths_of(texts)[runs.text] - runs.first, to_block_end)
         yield pa.record_batch(
             {
                 "origin": chunk["origin"].take(runs.text),
-                "first": runs.first,
+                "first": offset + runs.first,
                 "windows": runs.windows,
                 "seed": runs.seed,
                 "approach": runs.approach,
@@ -171,6 +171,18 @@ def _find_runs(
         )
 
 
+def _sections(
+    search: Search, batches: Iterator[pa.RecordBatch]
+) -> Iterator[tuple[pa.RecordBatch, int, list[bytes]]]:
+    """Rows with their bytes from some offset on. A long text comes a few blocks at a time."""
+    step = search.block_bytes * max(_SEEDING_BYTES // search.block_bytes, 1)
+    for chunk, texts in text_chunks(batches, _SEEDING_BYTES):
+        named, windows = chunk.drop_columns("text"), lengths_of(texts) - search.min_length + 1
+        for offset in range(0, windows.max(), step):
+            rows, end = np.flatnonzero(windows > offset), offset + step + search.min_length - 1
+            yield named.take(rows), offset, [texts[n][offset:end] for n in rows]
+
+
 @stored_step
 def _recurring_runs(runs: DataFrame, search: Search, may_defer: bool) -> DataFrame:
     """Per text, its ``runs`` whose seed recurs, flagged as ``diverse`` and as ``common``."""
