@@ -52,6 +52,39 @@ def test_furniture_goes_even_where_it_reads_like_prose():
     assert main_text(page).split("\n") == expected
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        '<div class="layout sidebar-left"><article>{}</article></div>',
+        '<article class="post comments-open">{}</article>',
+        '<div class="sticky-header"><div class="menu-closed content">{}</div></div>',
+        "<form><div>{}",
+    ],
+)
+def test_a_wrapper_named_like_furniture_keeps_its_article(layout):
+    story = f"<h1>Late ferry</h1>{paragraphs(PROSE)}<div class=ad>{PROSE}</div>{paragraphs(PROSE)}"
+    page = f"<div id=header><h1>Site</h1></div>{layout.format(story)}<aside>{PROSE}</aside>"
+    assert main_text(page).split("\n") == ["Late ferry", PROSE, PROSE]
+
+
+def test_real_furniture_is_not_taken_for_a_wrapper():
+    comments = f"<div class=comments><h1>Comments</h1>{paragraphs(PROSE, PROSE)}</div>"
+    assert main_text(f"<article>Brief.</article>{comments}") == "Brief."
+    assert main_text(f"<div class=cookies>{PROSE}</div>") == ""
+    assert main_text(f"<header><h1>Site</h1>{paragraphs(PROSE)}</header>") == ""
+
+
+def test_controls_are_known_by_their_role_and_not_by_their_name():
+    page = f"<article><div role=dialog>{PROSE}</div><section id=search>Kept.</section></article>"
+    assert main_text(page) == "Kept."
+
+
+@pytest.mark.parametrize("sentence", ["渡轮今天晚点了，我们只好在雨中等候。", "Паром опоздал, и мы ждали."])
+def test_prose_in_a_script_without_stop_words_is_kept(sentence):
+    numbers = "12.50 13.75 " * 20
+    assert main_text(LINKS + paragraphs(sentence * 12, numbers) + LINKS) == sentence * 12
+
+
 def test_a_mark_is_trusted_if_it_holds_a_fair_share_of_the_prose():
     assert main_text(f"<main><article>{KEYWORDS}</article>{paragraphs(PROSE)}</main>") == KEYWORDS
     assert PROSE in main_text(f"{paragraphs(PROSE)}{LINKS}<article>Teaser</article>")

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Container
 from html.parser import HTMLParser
+from itertools import accumulate
 from typing import NamedTuple
 
 
@@ -35,6 +37,8 @@ _FURNITURE_WORDS = _names(
     "side sidebar social sponsor sponsored subscribe widget"
 )
 _ARTICLE_WORDS = _names("article content entry main post story")
+# Roles of controls. In a class or an id, these words are as likely to name a topic.
+_FURNITURE_ROLES = _names("alertdialog dialog menubar search tablist toolbar")
 # How surely an element marks the article. One of those words counts 1.
 _ARTICLE_TAGS = {"main": 2, "article": 3}
 
@@ -46,42 +50,66 @@ _CUT_OFF_MARKUP = re.compile(r"<(?:[a-zA-Z/!?]|$)")
 
 
 class Block(NamedTuple):
-    """``in_article`` is 0 outside any marked article, and the higher the surer the mark is."""
+    """``heading`` is the tag of a heading, and empty for other text.
+
+    ``in_article`` is 0 outside any marked article, and the higher the surer the mark is.
+    """
 
     text: str
     link_density: float
-    heading: bool
+    heading: str
     in_article: int
     in_furniture: bool
 
 
+class Page(NamedTuple):
+    """``furniture`` has the range of ``blocks`` in each furniture element, by its number."""
+
+    blocks: list[Block]
+    furniture: dict[int, tuple[int, int]]
+
+    def wrappers(self) -> set[int]:
+        """The furniture elements that hold a headline and most of the page's unlinked text."""
+        prose = [0, *accumulate(len(b.text) * (1 - b.link_density) for b in self.blocks)]
+        headlines = [0, *accumulate(block.heading == "h1" for block in self.blocks)]
+        return {
+            number
+            for number, (first, end) in self.furniture.items()
+            if headlines[end] > headlines[first] and 2 * (prose[end] - prose[first]) > prose[-1]
+        }
+
+
 class _Scope(NamedTuple):
     """An open element, with what holds for the text inside it."""
 
     tag: str = ""
     unseen: bool = False
     link: bool = False
-    heading: bool = False
+    heading: str = ""
     article: int = 0
     furniture: str = ""
 
 
-def blocks_of(html: str) -> list[Block]:
-    """The blocks that have text, in page order, with references decoded and spaces collapsed."""
-    reader = _BlockReader()
+def read_page(html: str, wrappers: Container[int] = ()) -> Page:
+    """The blocks that have text, in page order, with references decoded and spaces collapsed.
+
+    The elements ``wrappers`` are not taken for furniture by their names, or for being a form.
+    """
+    reader = _BlockReader(wrappers)
     # The standard parser rejects unknown marked sections, which browsers take for comments.
     reader.feed(html.removeprefix("\ufeff").replace("<![", "<! ["))
     if not _CUT_OFF_MARKUP.match(reader.rawdata):
         reader.close()
-    reader.end_block()
-    return reader.blocks
+    return reader.end_page()
 
 
 class _BlockReader(HTMLParser):
-    def __init__(self) -> None:
+    def __init__(self, wrappers: Container[int]) -> None:
         super().__init__(convert_charrefs=True)
-        self.blocks: list[Block] = []
+        self._page, self._wrappers, self._elements = Page([], {}), wrappers, 0
         self._scopes, self._open = [_Scope()], Counter()
+        # For each open element, its number and that of its first block.
+        self._starts: list[tuple[int, int]] = []
         self._parts: list[tuple[str, _Scope]] = []
         self._after_break = False
 
@@ -96,7 +124,10 @@ class _BlockReader(HTMLParser):
             self.handle_data(" ")
             self._after_break = True
         elif tag not in _VOID:
-            self._scopes.append(_enter(self._scopes[-1], tag, dict(attrs)))
+            self._elements += 1
+            is_wrapper = self._elements in self._wrappers
+            self._scopes.append(_enter(self._scopes[-1], tag, dict(attrs), is_wrapper))
+            self._starts.append((self._elements, len(self._page.blocks)))
             self._open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -117,24 +148,37 @@ class _BlockReader(HTMLParser):
         if text := " ".join("".join(data for data, _ in parts).split()):
             linked = sum(len(" ".join(data.split())) for data, scope in parts if scope.link)
             scope = next(scope for data, scope in parts if data.strip())
-            self.blocks.append(
+            self._page.blocks.append(
                 Block(text, linked / len(text), scope.heading, scope.article, bool(scope.furniture))
             )
 
+    def end_page(self) -> Page:
+        self.end_block()
+        while self._starts:
+            self._leave()
+        return self._page
+
     def _close(self, tag: str) -> None:
         """End the innermost open ``tag`` and whatever was left open inside it."""
         still_open = self._open[tag]
         while still_open and self._open[tag] == still_open:
-            self._open[self._scopes.pop().tag] -= 1
+            self._leave()
+
+    def _leave(self) -> None:
+        scope, (number, first) = self._scopes.pop(), self._starts.pop()
+        self._open[scope.tag] -= 1
+        if scope.furniture:
+            self._page.furniture[number] = first, len(self._page.blocks)
 
 
-def _enter(outer: _Scope, tag: str, attributes: dict[str, str | None]) -> _Scope:
+def _enter(outer: _Scope, tag: str, attributes: dict[str, str | None], is_wrapper: bool) -> _Scope:
     words, hidden = set(), False
     if attributes and tag not in ("html", "body"):
         names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role", "itemprop"))
         words = {word.lower() for word in _NAME_PART.findall(_DESCRIPTIVE.sub("", names))}
         hidden = "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style") or ""))
-    marks = words & _FURNITURE_WORDS | {tag} & _FURNITURE
+    marks = {tag} & _FURNITURE | {attributes.get("role")} & _FURNITURE_ROLES
+    marks = marks - {"form"} if is_wrapper else marks | words & _FURNITURE_WORDS
     furniture = outer.furniture or min(marks, default="")
     # An article's own header holds its title, and some pages wrap everything in a form.
     is_title = tag in _HEADINGS and furniture == "header" and outer.article
@@ -145,7 +189,7 @@ def _enter(outer: _Scope, tag: str, attributes: dict[str, str | None]) -> _Scope
         tag,
         outer.unseen or hidden or tag in _UNSEEN,
         outer.link or tag == "a" and "href" in attributes,
-        tag in _HEADINGS or outer.heading and tag not in _BLOCK,
+        tag if tag in _HEADINGS else "" if tag in _BLOCK else outer.heading,
         max(outer.article, _ARTICLE_TAGS.get(tag, int(names_article))),
         furniture,
     )

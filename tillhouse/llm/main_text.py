@@ -10,13 +10,14 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.documents import utf8
-from tillhouse.llm.html_blocks import Block, blocks_of
+from tillhouse.llm.html_blocks import Block, read_page
 
 GOOD, BAD, LIKELY, SHORT = "good", "bad", "likely", "short"
 
@@ -50,6 +51,10 @@ class BlockRules:
     min_article_share: float = 0.2
     stop_words: frozenset[str] = STOP_WORDS
 
+    @cached_property
+    def alphabet(self) -> frozenset[str]:
+        return frozenset("".join(self.stop_words))
+
 
 def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> DataFrame:
     """Add ``text``: the good blocks of the whole ``html``, one per line.
@@ -67,13 +72,28 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 
 
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
-    blocks = _within_article(blocks_of(html), rules)
-    labels = inherit_labels(blocks, [classify(block, rules) for block in blocks])
-    return "\n".join(block.text for block, label in zip(blocks, labels) if label == GOOD)
+    """The good blocks of one page.
+
+    A class such as ``sidebar-left`` may describe the layout around the article. So a page that is
+    left without body text is read again, disregarding the names of the elements that wrap it.
+    """
+
+    def has_body(blocks: list[Block]) -> bool:
+        return not all(block.heading for block in blocks)
+
+    page = read_page(html)
+    good = _good_blocks(page.blocks, rules)
+    if not has_body(good) and (wrappers := page.wrappers()):
+        unwrapped = _good_blocks(read_page(html, wrappers).blocks, rules)
+        good = unwrapped if has_body(unwrapped) else good
+    return "\n".join(block.text for block in good)
 
 
 def classify(block: Block, rules: BlockRules) -> str:
-    """The first pass. Within a marked article, a lack of stop words alone condemns no block."""
+    """The first pass. Within a marked article, a lack of stop words alone condemns no block.
+
+    Text in a script for which there are no stop words is judged by its length and links.
+    """
     most_links = rules.max_article_link_density if block.in_article else rules.max_link_density
     if block.in_furniture:
         return BAD
@@ -87,6 +107,8 @@ def classify(block: Block, rules: BlockRules) -> str:
         return GOOD
     if block.in_article or density >= rules.low_stop_density and "©" not in block.text:
         return LIKELY
+    if "©" not in block.text and _in_other_script(block.text, rules):
+        return GOOD if len(block.text) >= rules.long_length else LIKELY
     return BAD
 
 
@@ -112,6 +134,17 @@ def inherit_labels(blocks: Sequence[Block], labels: Sequence[str]) -> list[str]:
     ]
 
 
+def _good_blocks(blocks: list[Block], rules: BlockRules) -> list[Block]:
+    blocks = _within_article(blocks, rules)
+    labels = inherit_labels(blocks, [classify(block, rules) for block in blocks])
+    return [block for block, label in zip(blocks, labels) if label == GOOD]
+
+
+def _in_other_script(text: str, rules: BlockRules) -> bool:
+    strange = sum(sign not in rules.alphabet for sign in filter(str.isalpha, text.lower()))
+    return 2 * strange > len(text)
+
+
 def _within_article(blocks: list[Block], rules: BlockRules) -> list[Block]:
     """The blocks under the surest mark that holds a fair share of the page's prose, or else all."""
     prose = Counter()
