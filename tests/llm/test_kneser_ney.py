@@ -23,7 +23,7 @@ from tests.llm.support import (
 from tests.support import frame, table_rows
 from tillhouse.llm import queries
 from tillhouse.llm.count_store import pack, unpack
-from tillhouse.llm.kneser_ney import WORDS_PER_SHAPE, perplexities, train
+from tillhouse.llm.kneser_ney import LOOP_WORDS, WORDS_PER_SHAPE, perplexities, train
 from tillhouse.llm.perplexity_filter import judge_quality
 
 TRUSTED = [
@@ -75,6 +75,13 @@ class TextbookModel:
         uses, (total, spare) = self.followers[gram[:-1]].get(gram[-1], 0), self.masses[gram[:-1]]
         return (uses - self.discounts[len(gram)][min(uses, 3)] + spare * lower) / total
 
+    def looping(self, text):
+        grams = self.ngrams(text)
+        return sum(
+            gram[-1] in self.vocabulary and gram in grams[max(at - LOOP_WORDS, 0) : at]
+            for at, gram in enumerate(grams)
+        )
+
     def perplexity(self, text):
         shares = [
             self.probability(gram) / (WORDS_PER_SHAPE if isinstance(gram[-1], tuple) else 1)
@@ -118,6 +125,7 @@ def test_perplexities_equal_the_textbook_model(spark, model, order):
             assert row.perplexity is None
         else:
             assert row.perplexity == pytest.approx(textbook[row.lang, half[text]].perplexity(text))
+            assert row.n_looping == textbook[row.lang, half[text]].looping(text)
 
 
 def test_limits_follow_the_quantiles_of_the_language(spark, model):
@@ -132,6 +140,16 @@ def test_limits_follow_the_quantiles_of_the_language(spark, model):
     assert tiers[None] == 2 and tiers["head"] in (15, 16) and tiers["tail"] in (14, 15)
 
 
+def test_a_text_that_loops_on_common_words_is_rejected(spark, model):
+    # Deliberately corrupted text, made up for this test. Exactly half of the third is looping.
+    loops = ["ka " * 100, "ka lo mi " * 40, "ka " * 6, f"{prose(1, 100)} " + "lo " * 20]
+    docs = documents(spark, loops + [prose(n, 150) for n in range(500, 540)] + ["ka lo"] * 3)
+    verdicts = sorted(judge_quality(docs, model).collect())
+    assert [row.n_looping for row in verdicts[:3] + verdicts[-3:]] == [97, 115, 3, 0, 0, 0]
+    assert all(row.perplexity < row.max_perplexity for row in verdicts[:4])
+    assert [row.doc_id for row in verdicts if not row.kept] == [0, 1]
+
+
 def test_no_trusted_text_and_no_documents(spark):
     nothing = documents(spark, [])
     untrained = train(nothing)
@@ -145,4 +163,4 @@ def test_the_query_keeps_good_documents_and_rejects_bad_ones(spark, data_dir):
     labels = table_rows(data_dir, "labels")
     assert len(kept) == len(table_rows(data_dir, "documents"))
     assert np.mean([kept[row["doc_id"]] for row in labels if row["quality"] == 1]) >= 0.98
-    assert np.mean([kept[row["doc_id"]] for row in labels if row["quality"] == 0]) <= 0.6
+    assert np.mean([kept[row["doc_id"]] for row in labels if row["quality"] == 0]) <= 0.1

@@ -49,6 +49,8 @@ _START, _END, _FIRST_SHAPE = 1, 2, 3
 _FIRST_WORD = _FIRST_SHAPE + (1 << len(_SHAPES))
 # So many words share the probability of a shape. Otherwise gibberish would look like common text.
 WORDS_PER_SHAPE = 100_000
+# A text is looping where an n-gram comes again within so many words.
+LOOP_WORDS = 4
 
 # The counts of a key: as an n-gram; then, as a context, the total count of its followers and how
 # many of them have a count of one, of two, and of more.
@@ -59,7 +61,10 @@ _CHUNKS = (
     "docs array<struct<doc_id: bigint, text_hash: bigint, lang: string>>, "
     "models binary, lengths binary, tokens binary"
 )
-_SCORES = "doc_id bigint, text_hash bigint, lang string, n_words bigint, perplexity double"
+_SCORES = (
+    "doc_id bigint, text_hash bigint, lang string, n_words bigint, n_looping bigint, "
+    "perplexity double"
+)
 
 
 @dataclass(frozen=True)
@@ -140,6 +145,8 @@ def perplexities(model: LanguageModel, docs: DataFrame, passes: int = 4) -> Data
     their replies. The chunks take turns in ``passes`` groups, which divides the shuffle space
     needed at one time and does not change the result. The perplexity is null for a text without
     words and where there was no trusted text to learn from.
+
+    ``n_looping`` counts the known words whose n-gram also ended up to ``LOOP_WORDS`` words earlier.
     """
     encoding = model.encoding
     texts = keyed(docs, F.col("lang").cast("string"))
@@ -290,6 +297,15 @@ def _request_counts(
             yield blocks.append_column("chunk", pa.repeat(chunk["chunk"], len(blocks)))
 
 
+def _looping(ngrams: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """For each token, whether its n-gram is one that its own text has just had."""
+    owners = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
+    again = np.zeros(len(ngrams), bool)
+    for back in range(1, LOOP_WORDS + 1):
+        again[back:] |= (ngrams[back:] == ngrams[:-back]) & (owners[back:] == owners[:-back])
+    return again
+
+
 def _score_chunk(
     encoding: Encoding, discounts: np.ndarray, chunk: pa.Table, replies: pa.Table
 ) -> pa.Table:
@@ -313,10 +329,12 @@ def _score_chunk(
 
     is_shape = (tokens >= _FIRST_SHAPE) & (tokens < _FIRST_WORD)
     surprise = is_shape * math.log(WORDS_PER_SHAPE) - np.log(probability)[of_token]
-    perplexity = np.exp(np.add.reduceat(surprise, offsets_of(lengths)[:-1]) / lengths)
+    looping, starts = _looping(of_token, lengths) & ~is_shape, offsets_of(lengths)[:-1]
+    perplexity = np.exp(np.add.reduceat(surprise, starts) / lengths)
     untrained = counts[1, np.searchsorted(keys, models << _MODEL_SHIFT)] == 0
     return (
         pa.Table.from_struct_array(chunk["docs"][0].values)
         .append_column("n_words", pa.array(lengths - 1))
+        .append_column("n_looping", pa.array(np.add.reduceat(looping, starts, dtype=np.int64)))
         .append_column("perplexity", pa.array(perplexity, mask=untrained | (lengths == 1)))
     )

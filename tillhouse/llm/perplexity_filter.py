@@ -18,6 +18,7 @@ def judge_quality(
     model: LanguageModel,
     quantiles: tuple[float, float] = (0.25, 0.75),
     reach: float = 4.0,
+    max_loop_share: float = 0.5,
 ) -> DataFrame:
     """The :func:`perplexities` of ``docs`` with ``tier``, ``max_perplexity`` and ``kept``.
 
@@ -25,6 +26,9 @@ def judge_quality(
     tail. On a logarithmic scale, the limit lies ``reach`` times their distance above the upper one.
     So a clean corpus loses next to nothing, while a ``reach`` of zero drops the whole tail.
 
+    A text that loops on a common word scores like that word, however unlike prose it is. So one is
+    also rejected if more than ``max_loop_share`` of its words are looping; 1 allows any.
+
     Documents tied at a limit are within it. A text without words is rejected. One in a language
     without a model cannot be judged and is kept. Repeated rows are each counted and returned, a
     null id stays null, and other columns are ignored.
@@ -39,10 +43,12 @@ def judge_quality(
         .when(F.col("step") <= F.col("upper"), "middle")
         .when(F.col("step").isNotNull(), "tail")
     )
+    fluent = F.coalesce(F.col("step") <= limit, F.col("n_words") > 0)
+    loops = F.col("step").isNotNull() & (F.col("n_looping") > max_loop_share * F.col("n_words"))
     verdict = {
         "tier": tier,
         "max_perplexity": F.exp(limit / _STEPS_PER_NAT),
-        "kept": F.coalesce(F.col("step") <= limit, F.col("n_words") > 0),
+        "kept": fluent & ~loops,
     }
     judged = join_on(scores, limits, ["lang"], "left").withColumns(verdict)
     return judged.drop("step", "lower", "upper")
