@@ -18,7 +18,7 @@ from tillhouse.llm.packing import pack_documents
 from tillhouse.llm.perplexity_filter import judge_quality
 from tillhouse.llm.queries import TOKENIZER, trusted_model
 from tillhouse.llm.repeats import Search, remove_repeats
-from tillhouse.llm.storage import settle, stored_step
+from tillhouse.llm.storage import stored_step
 from tillhouse.llm.tokenization import read_tokenizer
 from tillhouse.operators.frames import conform
 from tillhouse.sources.datasets import load_table
@@ -30,7 +30,7 @@ REPEAT_BYTES = 200
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents without words and those far less fluent than others of their language.
+    """Drop documents that have no words, loop, or are far less fluent than most in a language.
 
     Repeated rows stay or go together, and documents tied at the limit stay.
     """
@@ -82,11 +82,19 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, storing each result as Parquet in the shared folder."""
-    docs = load_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to ``documents``, storing each result as Parquet in the shared folder.
+
+    A result is removed once the next is stored, so two copies of the corpus are kept at most.
+    """
+    return _after_stages(spark, sf_dir, len(STAGES))
+
+
+@stored_step
+def _after_stages(spark: SparkSession, sf_dir: str, count: int) -> DataFrame:
+    _, last = STAGES[count - 1]
+    if count == 1:
+        return last(spark, load_table(spark, sf_dir, "documents"), sf_dir)
+    return last(spark, _after_stages(spark, sf_dir, count - 1), sf_dir)
 
 
 @stored_step

@@ -1,5 +1,7 @@
 """The stages in turn, on made-up documents with one planted case for each."""
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -79,5 +81,13 @@ def test_cutting_stages_pass_null_and_empty_texts(spark, tmp_path, stage):
     assert_rows(stage(spark, frame(spark, rows, DOCUMENTS), write_folder(tmp_path, rows)), rows)
 
 
+def test_a_run_equals_its_stages_and_leaves_only_its_result(spark, tmp_path, after):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    pieces = corpus_pipeline.run(spark, write_folder(tmp_path, after[0]))
+    assert len(set(shared.iterdir()) - before) == 1
+    assert_rows(pieces, after[5])
+
+
 def test_empty_tables_give_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_folder(tmp_path, [])).count() == 0
