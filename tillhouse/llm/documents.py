@@ -36,6 +36,15 @@ def without_rejected(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     return _join(docs, verdicts.where(~F.col("kept")).select(*KEY), "left_anti")
 
 
+def once_without_rejected(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """:func:`without_rejected`, with one row for each key. One shuffle serves both steps."""
+    # Unless both keys have exactly the same type, the join casts one and shuffles again.
+    key = F.struct(*KEY).cast("struct<doc_id: bigint, text_hash: bigint>").alias("key")
+    rows = keyed(docs, F.struct("*").alias("row")).select(key, "row").dropDuplicates(["key"])
+    rejected = verdicts.where(~F.col("kept")).select(key)
+    return rows.join(rejected.hint("shuffle_hash"), "key", "left_anti").select("row.*")
+
+
 def having_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` is in ``ids``. Only a long list shuffles the texts."""
     ids, count = settle_counted(ids.select("doc_id").distinct())

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import lengths_of, text_chunks
-from tillhouse.llm.documents import KEY, having_ids, keyed, utf8, without_rejected
+from tillhouse.llm.documents import KEY, having_ids, keyed, once_without_rejected, utf8
 from tillhouse.llm.minhash import Sketch, shingle_hashes, shingle_set, signatures
 from tillhouse.llm.storage import settle, settle_counted, settle_measured, stored_step
 from tillhouse.operators.graph import connected_groups
@@ -76,8 +76,7 @@ def drop_near_duplicates(
 
     Of rows that agree in both id and text, one stays.
     """
-    kept = without_rejected(docs, near_duplicate_groups(docs, sketch, min_percent))
-    return kept.dropDuplicates(["doc_id", "text"])
+    return once_without_rejected(docs, near_duplicate_groups(docs, sketch, min_percent))
 
 
 def _bucket_mates(distinct: DataFrame) -> DataFrame:
