@@ -30,7 +30,7 @@ REPEAT_BYTES = 200
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that have no words, loop, or are far less fluent than most in a language.
+    """Drop documents that have no words, loop, or are far less fluent than the trusted ones.
 
     Repeated rows stay or go together, and documents tied at the limit stay.
     """

@@ -95,6 +95,15 @@ def model(spark):
     return train(frame(spark, TRUSTED, DOCUMENTS), vocabulary_size=300)
 
 
+def step(row):
+    return math.ceil(1000 * math.log(row.perplexity))
+
+
+def quartile_steps(scores):
+    steps = {row.text_hash: step(row) for row in scores if row.lang == "en"}
+    return np.quantile(list(steps.values()), [0.25, 0.75], method="inverted_cdf")
+
+
 @given(st.lists(st.integers(0, 2**63 - 1)))
 def test_packed_numbers_come_back(numbers):
     assert unpack(pack(np.array(numbers, np.int64))).tolist() == [numbers]
@@ -136,8 +145,33 @@ def test_limits_follow_the_quantiles_of_the_language(spark, model):
     rows += [(60, None, "en", "site", 0), (61, "unknown tongue", "xx", "site", 14)]
     verdicts = judge_quality(frame(spark, rows, DOCUMENTS), model).collect()
     assert sorted(row.doc_id for row in verdicts if not row.kept) == [0, 1, 2, 60]
-    tiers = Counter(row.tier for row in verdicts)
-    assert tiers[None] == 2 and tiers["head"] in (15, 16) and tiers["tail"] in (14, 15)
+    lower, upper = quartile_steps(perplexities(model, model.trusted, passes=1).collect())
+    assert sorted(row.doc_id for row in verdicts if row.tier is None) == [60, 61]
+    for row in sorted(verdicts)[:60]:
+        tier = "head" if step(row) <= lower else "middle" if step(row) <= upper else "tail"
+        assert row.tier == tier
+        assert row.max_perplexity == pytest.approx(math.exp((upper + 4 * (upper - lower)) / 1000))
+
+
+def test_a_third_of_junk_or_of_copies_changes_no_verdict(spark, model):
+    # Deliberately corrupted text, made up for this test.
+    junk = [prose(n, 100).replace(" ", "### ") for n in range(21)]
+    texts = junk[:1] + [prose(n, 150) for n in range(20, 59)]
+    alone, with_junk, with_copies = (
+        sorted(judge_quality(documents(spark, texts + crowd), model).collect())
+        for crowd in ([], junk[1:], [texts[1]] * 20)
+    )
+    assert [row.doc_id for row in with_junk if not row.kept] == [0, *range(40, 60)]
+    assert [row.doc_id for row in with_copies if not row.kept] == [0]
+    assert with_junk[:40] == with_copies[:40] == alone
+
+
+def test_copies_of_a_trusted_text_have_one_vote(spark):
+    docs = documents(spark, [prose(n, 150) for n in range(40)] + [prose(0, 150)] * 20)
+    verdicts = judge_quality(docs, train(docs)).collect()
+    lower, upper = quartile_steps(verdicts)
+    (limit,) = {row.max_perplexity for row in verdicts}
+    assert limit == pytest.approx(math.exp((upper + 4 * (upper - lower)) / 1000))
 
 
 def test_a_text_that_loops_on_common_words_is_rejected(spark, model):

@@ -110,6 +110,7 @@ class LanguageModel:
     encoding: Encoding
     discounts: np.ndarray
     counts: DataFrame
+    trusted: DataFrame
 
 
 def train(trusted: DataFrame, order: int = 3, vocabulary_size: int = 32_000) -> LanguageModel:
@@ -134,7 +135,7 @@ def train(trusted: DataFrame, order: int = 3, vocabulary_size: int = 32_000) ->
     commonest = _commonest_words(trusted, vocabulary_size).orderBy(F.desc("uses"), "word")
     encoding = Encoding([row.word for row in commonest.collect()], list(languages), order, shards)
     counts = _count_table(trusted, encoding)
-    return LanguageModel(encoding, _estimate_discounts(counts, encoding), counts)
+    return LanguageModel(encoding, _estimate_discounts(counts, encoding), counts, trusted)
 
 
 @stored_step

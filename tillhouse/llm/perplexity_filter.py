@@ -1,4 +1,4 @@
-"""Rejecting the documents that a model of trusted text finds far stranger than their peers."""
+"""Rejecting the documents that a model of trusted text finds far stranger than trusted ones."""
 
 from __future__ import annotations
 
@@ -9,8 +9,9 @@ from tillhouse.llm.kneser_ney import LanguageModel, perplexities
 from tillhouse.llm.storage import settle
 from tillhouse.operators.frames import join_on
 
-# Quantiles come from a histogram of all documents, whose steps are a tenth of a percent apart.
+# Quantiles come from a histogram of all trusted texts, whose steps are a tenth of a percent apart.
 _STEPS_PER_NAT = 1000
+_TEXT = ["lang", "text_hash"]
 
 
 def judge_quality(
@@ -22,7 +23,9 @@ def judge_quality(
 ) -> DataFrame:
     """The :func:`perplexities` of ``docs`` with ``tier``, ``max_perplexity`` and ``kept``.
 
-    The two ``quantiles`` of each language divide its documents into the tiers head, middle and
+    Each language's two ``quantiles`` are taken over its distinct trusted texts, each scored by the
+    model that it did not train. A verdict therefore does not depend on the other rows of ``docs``,
+    however many are junk or copies. The quantiles divide documents into the tiers head, middle and
     tail. On a logarithmic scale, the limit lies ``reach`` times their distance above the upper one.
     So a clean corpus loses next to nothing, while a ``reach`` of zero drops the whole tail.
 
@@ -30,18 +33,20 @@ def judge_quality(
     also rejected if more than ``max_loop_share`` of its words are looping; 1 allows any.
 
     Documents tied at a limit are within it. A text without words is rejected. One in a language
-    without a model cannot be judged and is kept. Repeated rows are each counted and returned, a
-    null id stays null, and other columns are ignored.
+    without a model cannot be judged and is kept. If a language's trusted texts all trained the same
+    model, it has no limit and no tiers. Repeated rows are each returned, a null id stays null, and
+    other columns are ignored.
     """
     step = F.ceil(F.log("perplexity") * _STEPS_PER_NAT)
     scores = perplexities(model, docs).withColumn("step", step)
+    trusted = _trusted_perplexities(model, scores).withColumn("step", step)
     # Only a language with a model has perplexities, and the number of those is bounded.
-    limits = F.broadcast(settle(_quantile_steps(scores, *quantiles)))
+    limits = F.broadcast(settle(_quantile_steps(trusted, *quantiles)))
     limit = F.col("upper") + reach * (F.col("upper") - F.col("lower"))
     tier = (
         F.when(F.col("step") <= F.col("lower"), "head")
         .when(F.col("step") <= F.col("upper"), "middle")
-        .when(F.col("step").isNotNull(), "tail")
+        .when(F.col("step") > F.col("upper"), "tail")
     )
     fluent = F.coalesce(F.col("step") <= limit, F.col("n_words") > 0)
     loops = F.col("step").isNotNull() & (F.col("n_looping") > max_loop_share * F.col("n_words"))
@@ -54,6 +59,17 @@ def judge_quality(
     return judged.drop("step", "lower", "upper")
 
 
+def _trusted_perplexities(model: LanguageModel, scores: DataFrame) -> DataFrame:
+    """One row for each distinct trusted text. Only those that ``scores`` lacks are scored anew."""
+    known = scores.select(*_TEXT, "n_words", "perplexity").dropDuplicates(_TEXT)
+    texts = settle(join_on(model.trusted.select(*_TEXT).distinct(), known, _TEXT, "left"))
+    lacking = texts.where(F.col("n_words").isNull()).select(*_TEXT)
+    if lacking.isEmpty():
+        return texts
+    others = settle(join_on(model.trusted, lacking, _TEXT, "inner").dropDuplicates(_TEXT))
+    return texts.dropna(subset="n_words").union(perplexities(model, others).select(texts.columns))
+
+
 def _quantile_steps(scores: DataFrame, lower: float, upper: float) -> DataFrame:
     def exact(quantile: float) -> Column:
         return F.expr(f"percentile_disc({quantile:f}) WITHIN GROUP (ORDER BY step)")
