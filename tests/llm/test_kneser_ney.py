@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -22,7 +22,7 @@ from tests.llm.support import (
 )
 from tests.support import frame, table_rows
 from tillhouse.llm import queries
-from tillhouse.llm.count_store import pack, unpack
+from tillhouse.llm.count_store import pack, pack_hashes, unpack, unpack_hashes
 from tillhouse.llm.kneser_ney import LOOP_WORDS, WORDS_PER_SHAPE, perplexities, train
 from tillhouse.llm.perplexity_filter import judge_quality
 
@@ -33,9 +33,11 @@ TRUSTED = [
 
 
 class TextbookModel:
-    def __init__(self, texts, vocabulary, order):
-        self.vocabulary, self.order = vocabulary, order
+    def __init__(self, texts, order):
+        self.order = order
         level = Counter(gram for text in texts for gram in self.ngrams(text))
+        self.vocabulary = {gram[-1] for gram in level}
+        self.shapes = Counter(map(self.shape, self.vocabulary))
         self.followers, self.discounts = defaultdict(dict), {}
         for length in range(order, 0, -1):
             for gram, uses in level.items():
@@ -58,18 +60,22 @@ class TextbookModel:
         estimate = count - (count + 1) * n[1] / (n[1] + 2 * n[2]) * n[count + 1] / n[count]
         return estimate if 0 < estimate < count else count / 2
 
-    def token(self, word):
+    @staticmethod
+    def shape(word):
         kinds = (str.islower, str.isupper, str.isnumeric, re.compile(r"[!#$%&*+<=>@\\^|~]").match)
-        return word if word in self.vocabulary else tuple(any(map(kind, word)) for kind in kinds)
+        return tuple(word != " end" and any(map(kind, word)) for kind in kinds)
 
     def ngrams(self, text):
-        tokens = [" start"] * (self.order - 1) + [*map(self.token, words(text)), " end"]
+        tokens = [" start"] * (self.order - 1) + [*words(text), " end"]
         return list(zip(*(tokens[skip:] for skip in range(self.order))))
 
+    def base(self, word):
+        seen = len(self.vocabulary)
+        share = 1 if word in self.vocabulary else (self.shapes[self.shape(word)] + 1) / (seen + 16)
+        return share / (seen + WORDS_PER_SHAPE)
+
     def probability(self, gram):
-        if not gram:
-            return 1 / (len(self.vocabulary) + 17)
-        lower = self.probability(gram[1:])
+        lower = self.probability(gram[1:]) if gram[1:] else self.base(*gram)
         if gram[:-1] not in self.masses:
             return lower
         uses, (total, spare) = self.followers[gram[:-1]].get(gram[-1], 0), self.masses[gram[:-1]]
@@ -77,22 +83,16 @@ class TextbookModel:
 
     def looping(self, text):
         grams = self.ngrams(text)
-        return sum(
-            gram[-1] in self.vocabulary and gram in grams[max(at - LOOP_WORDS, 0) : at]
-            for at, gram in enumerate(grams)
-        )
+        return sum(gram in grams[max(at - LOOP_WORDS, 0) : at] for at, gram in enumerate(grams))
 
     def perplexity(self, text):
-        shares = [
-            self.probability(gram) / (WORDS_PER_SHAPE if isinstance(gram[-1], tuple) else 1)
-            for gram in self.ngrams(text)
-        ]
+        shares = [self.probability(gram) for gram in self.ngrams(text)]
         return math.exp(-sum(map(math.log, shares)) / len(shares))
 
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return train(frame(spark, TRUSTED, DOCUMENTS), vocabulary_size=300)
+    return train(frame(spark, TRUSTED, DOCUMENTS))
 
 
 def step(row):
@@ -109,18 +109,36 @@ def test_packed_numbers_come_back(numbers):
     assert unpack(pack(np.array(numbers, np.int64))).tolist() == [numbers]
 
 
+@settings(deadline=None)
+@given(st.lists(st.integers(0, 2**64 - 1)))
+def test_packed_hashes_come_back(hashes):
+    rows = [hashes, hashes[::-1]]
+    assert unpack_hashes(pack_hashes(np.array(rows, np.uint64))).tolist() == rows
+
+
+def test_rare_words_keep_their_own_counts_beside_a_large_vocabulary(spark):
+    # Words made up for this test, all of one shape. The Spanish ones are the rarest.
+    common, rare = " ".join(f"a{n}" for n in range(70_000)), [f"z{n}" for n in range(50)]
+    rows = document_rows([f"{common} {common} b{n}" for n in range(8)])
+    rows += document_rows([" ".join([*rare, f"b{n}"]) for n in range(8)], lang="es")
+    model = train(frame(spark, rows, DOCUMENTS))
+    texts = [" ".join(own) for own in (rare, rare[::-1], [f"y{n}" for n in range(50)])]
+    scores = sorted(perplexities(model, documents(spark, texts, lang="es"), passes=1).collect())
+    seen, reordered, unseen = (row.perplexity for row in scores)
+    assert seen < 2 and 10 * seen < reordered < unseen / 10
+    assert model.word_counts[:2].sum(axis=1).min() > 70_000
+
+
 @pytest.mark.parametrize("order", [2, 3])
 def test_perplexities_equal_the_textbook_model(spark, model, order):
     if order != model.encoding.order:
-        model = train(frame(spark, TRUSTED, DOCUMENTS), order, vocabulary_size=300)
+        model = train(frame(spark, TRUSTED, DOCUMENTS), order)
     docs = frame(spark, TRUSTED + odd_rows(), DOCUMENTS)
     text_of = dict(docs.select(F.xxhash64("text"), "text").collect())
     half = {text: text_hash % 2 for text_hash, text in text_of.items()}
-    uses = Counter(word for row in TRUSTED for word in words(row[1]))
-    vocabulary = set(sorted(uses, key=lambda word: (-uses[word], word.encode()))[:300])
     textbook = {
         (lang, own): TextbookModel(
-            [row[1] for row in TRUSTED if row[2] == lang and half[row[1]] != own], vocabulary, order
+            [row[1] for row in TRUSTED if row[2] == lang and half[row[1]] != own], order
         )
         for lang in ("en", None)
         for own in (0, 1)

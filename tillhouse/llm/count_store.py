@@ -1,9 +1,12 @@
-"""A sharded table of counts by integer key, summed and joined in compressed blocks.
+"""A sharded table of counts by 64-bit hash, summed and joined in compressed blocks.
 
 A language model needs several counts for every word of a corpus. One Spark row for each would
 shuffle many times the corpus, so a row here holds all keys that one chunk of text has for one
-shard, at two or three bytes each. Keys are distinct within a block and spread over the shards by
-their whole value, so the commonest phrase weighs no more than any other.
+shard. Keys are distinct within a block and spread over the shards by their whole value, so the
+commonest phrase weighs no more than any other.
+
+What is counted is a gram: a column of 64-bit numbers, whose hash is its key. Blocks hold whole
+grams while they are summed, and only the keys once they are ready to be looked up.
 """
 
 from __future__ import annotations
@@ -11,6 +14,7 @@ from __future__ import annotations
 import math
 import struct
 from collections.abc import Iterator
+from functools import reduce
 from itertools import count
 
 import numpy as np
@@ -19,11 +23,14 @@ from pyspark.sql import DataFrame
 
 from tillhouse.llm.arrays import offsets_of, run_starts
 
+GRAM_BLOCKS = "shard int, grams binary, counts binary"
 BLOCKS = "shard int, keys binary, counts binary"
 REQUESTS = "shard int, keys binary, chunk bigint"
 _REPLIES = "chunk bigint, shard int, counts binary"
 
 _HEADER = "<qqq"
+_SEED = np.uint64(0x9E3779B97F4A7C15)
+_MULTIPLIERS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 
 
 def shard_count(at_least: int) -> int:
@@ -50,6 +57,31 @@ def unpack(block: bytes) -> np.ndarray:
     return table.view("<i8").reshape(rows, columns)
 
 
+def pack_hashes(hashes: np.ndarray) -> bytes:
+    """:func:`pack` for rows of hashes. These do not compress, so each is written only once."""
+    coded = pa.array(hashes.ravel()).dictionary_encode()
+    distinct = np.insert(coded.dictionary.to_numpy(), 0, len(coded.dictionary))
+    return distinct.astype("<u8").tobytes() + pack(coded.indices.to_numpy().reshape(hashes.shape))
+
+
+def unpack_hashes(block: bytes) -> np.ndarray:
+    (size,) = struct.unpack_from("<q", block)
+    return np.frombuffer(block, "<u8", size, 8)[unpack(block[8 + 8 * size :])]
+
+
+def extend(keys: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    """The keys of grams after one of ``numbers`` is appended to each."""
+    mixed = keys ^ numbers
+    for multiplier in _MULTIPLIERS:
+        mixed *= multiplier
+        mixed ^= mixed >> 32
+    return mixed
+
+
+def hash_grams(grams: np.ndarray) -> np.ndarray:
+    return reduce(extend, np.atleast_2d(grams), _SEED)
+
+
 def by_shard(keys: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
     """Each shard that has some of ``keys``, with their places in it."""
     homes = (keys % shards).astype(np.min_scalar_type(shards))
@@ -60,11 +92,11 @@ def by_shard(keys: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
 
 def to_blocks(keys: np.ndarray, shards: int, counts: np.ndarray | None = None) -> pa.RecordBatch:
     """Deal out sorted, distinct ``keys``, and with them the columns of ``counts``."""
-    dealt = dict(by_shard(keys, shards))
+    dealt, quotients = dict(by_shard(keys, shards)), (keys // shards).astype(np.int64)
     columns = {
         "shard": pa.array(list(dealt), pa.int32()),
         "keys": pa.array(
-            [pack(np.diff(keys[own] // shards, prepend=0)) for own in dealt.values()], pa.binary()
+            [pack(np.diff(quotients[own], prepend=0)) for own in dealt.values()], pa.binary()
         ),
     }
     if counts is not None:
@@ -73,51 +105,63 @@ def to_blocks(keys: np.ndarray, shards: int, counts: np.ndarray | None = None) -
 
 
 def keys_of(block: dict, shards: int) -> np.ndarray:
-    return np.cumsum(unpack(block["keys"])) * shards + block["shard"]
+    return np.cumsum(unpack(block["keys"])).view(np.uint64) * shards + block["shard"]
 
 
-def add_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys in order, with the sums of their columns of ``counts``."""
+def add_up(grams: np.ndarray, counts: np.ndarray, shards: int) -> pa.RecordBatch:
+    """Deal out the distinct ``grams`` in key order, with the sums of their ``counts``."""
+    keys = hash_grams(grams)
     order = np.argsort(keys)
     starts = run_starts(keys[order])
-    return keys[order[starts]], np.stack([np.add.reduceat(row[order], starts) for row in counts])
+    firsts, sums = order[starts], np.empty((len(counts), len(starts)), np.int64)
+    for row, total in zip(counts, sums):
+        np.add.reduceat(row[order], starts, out=total)
+    dealt = dict(by_shard(keys[firsts], shards))
+    columns = {
+        "shard": list(dealt),
+        "grams": [pack_hashes(grams.take(firsts[own], axis=1)) for own in dealt.values()],
+        "counts": [pack(sums.take(own, axis=1)) for own in dealt.values()],
+    }
+    return pa.record_batch(columns, pa.schema(zip(columns, [pa.int32(), pa.binary(), pa.binary()])))
 
 
 def merge_blocks(blocks: DataFrame, shards: int) -> DataFrame:
-    """One block per shard, with the counts of equal keys added."""
+    """One block per shard, with the counts of equal grams added."""
 
     def merge(group: pa.Table) -> pa.Table:
-        parts = group.to_pylist()
-        keys, counts = add_up(
-            np.concatenate([keys_of(part, shards) for part in parts]),
-            np.hstack([unpack(part["counts"]) for part in parts]),
-        )
-        return pa.table(to_blocks(keys, shards, counts))
+        grams = np.hstack([unpack_hashes(part.as_py()) for part in group["grams"]])
+        counts = np.hstack([unpack(part.as_py()) for part in group["counts"]])
+        return pa.table(add_up(grams, counts, shards))
 
-    return blocks.repartitionById(shards, "shard").groupBy("shard").applyInArrow(merge, BLOCKS)
+    return blocks.repartitionById(shards, "shard").groupBy("shard").applyInArrow(merge, GRAM_BLOCKS)
 
 
 def look_up(store: DataFrame, requests: DataFrame, shards: int, width: int) -> DataFrame:
-    """Join ``requests`` with the merged blocks ``store``: ``width`` counts for each key.
+    """Join ``requests`` with ``store``, which has no key twice: ``width`` counts for each key.
 
     A task holds one shard and streams its requests past it. An unknown key counts zero.
     """
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # The last column stands for every key that the shard lacks.
-        beyond, zeros = np.iinfo(np.int64).max, np.zeros((width, 1), np.int64)
-        keys, counts = np.array([beyond]), zeros
+        beyond, zeros = np.uint64(2**64 - 1), np.zeros((width, 1), np.int64)
+        shard, stored = None, []
         for batch in batches:
             replies = []
             for block in batch.to_pylist():
+                if block["shard"] != shard:
+                    shard, stored = block["shard"], [(np.array([beyond]), zeros)]
                 wanted = keys_of(block, shards)
                 if block["chunk"] is None:
-                    keys = np.append(wanted, beyond)
-                    counts = np.hstack([unpack(block["counts"]), zeros])
+                    stored.append((wanted, unpack(block["counts"])))
                 else:
+                    if stored:
+                        (keys, counts), stored = map(np.hstack, zip(*stored)), []
+                        order = np.argsort(keys, kind="stable")
+                        keys = keys[order]
                     places = np.searchsorted(keys, wanted)
                     places[keys[places] != wanted] = len(keys) - 1
-                    replies.append(pack(counts.take(places, axis=1)))
+                    replies.append(pack(counts.take(order[places], axis=1)))
             asked = batch.select(["chunk", "shard"]).filter(batch["chunk"].is_valid())
             yield asked.append_column("counts", pa.array(replies, pa.binary()))
 

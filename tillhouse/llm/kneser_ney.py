@@ -1,15 +1,14 @@
 """Interpolated modified Kneser-Ney n-gram models (Chen and Goodman, 1998), one per language.
 
-The counts live in a sharded table and never meet in one place. Only the vocabulary, the list of
-languages and the discounts, all of bounded size, are sent to the tasks.
+The counts of all words and n-grams live in a sharded table and never meet in one place. Only the
+list of languages and a few numbers for each, all of bounded size, are sent to the tasks.
 
-An n-gram is one integer: the number of its model, then 16 bits for each of up to three words, with
-the last word lowest and absent words zero. So a suffix is a mask and a context is a shift.
+An n-gram is a column of numbers: that of its model, then the 64-bit hash of each word. Suffixes and
+contexts are cut from the column, and the hash of a column is the key to its counts.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -17,37 +16,46 @@ from functools import partial, reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import WHITE_SPACE, offsets_of, split_words, tally, text_chunks
+from tillhouse.llm.arrays import (
+    WHITE_SPACE,
+    lengths_of,
+    offsets_of,
+    split_words,
+    tally,
+    text_chunks,
+)
 from tillhouse.llm.count_store import (
     BLOCKS,
+    GRAM_BLOCKS,
     REQUESTS,
     add_up,
     by_shard,
-    keys_of,
+    extend,
+    hash_grams,
     look_up,
     merge_blocks,
     pack,
+    pack_hashes,
     shard_count,
     to_blocks,
     unpack,
+    unpack_hashes,
 )
-from tillhouse.llm.documents import keyed
+from tillhouse.llm.documents import KEY, keyed
 from tillhouse.llm.storage import settle, stored_step
 
-_WORD_BITS = 16
 _MAX_ORDER = 3
-_MODEL_SHIFT = _WORD_BITS * _MAX_ORDER
-_MAX_MODELS = 1 << (63 - _MODEL_SHIFT)
-_WORDS_MASK = (1 << _MODEL_SHIFT) - 1
+_MAX_MODELS = 1 << 15
 
-# A word outside the vocabulary is known only by which of these it holds.
+# A word's shape is which of these it holds. It takes up the lowest bits of the word's hash.
 _SHAPES = (r"\p{Ll}", r"\p{Lu}", r"\pN", r"[!#$%&*+<=>@\\^|~]")
-_START, _END, _FIRST_SHAPE = 1, 2, 3
-_FIRST_WORD = _FIRST_SHAPE + (1 << len(_SHAPES))
-# So many words share the probability of a shape. Otherwise gibberish would look like common text.
+_SHAPE_COUNT = 1 << len(_SHAPES)
+_START, _END = _SHAPE_COUNT, 2 * _SHAPE_COUNT
+# Each shape is taken to have so many unseen words. Otherwise gibberish would look like common text.
 WORDS_PER_SHAPE = 100_000
 # A text is looping where an n-gram comes again within so many words.
 LOOP_WORDS = 4
@@ -69,23 +77,21 @@ _SCORES = (
 
 @dataclass(frozen=True)
 class Encoding:
-    """How texts become numbers: the known words and languages, and the shape of the count table."""
+    """How texts become numbers: the known languages, and the shape of the count table."""
 
-    vocabulary: list[bytes]
     languages: list[str | None]
     order: int
     shards: int
 
     def tokens(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all words, with an end mark after each text, and how many each text has."""
+        """The hashes of all words, with an end mark after each text, and how many each text has."""
         words = split_words(texts, WHITE_SPACE)
-        known = pc.index_in(words.vocabulary, pa.array(self.vocabulary, pa.large_binary()))
-        ids = known.fill_null(_FIRST_SHAPE - _FIRST_WORD).to_numpy() + _FIRST_WORD
-        unknown = np.flatnonzero(ids == _FIRST_SHAPE)
-        spellings = words.vocabulary.take(unknown).view(pa.large_string())
+        digests = map(xxhash.xxh3_64_intdigest, words.vocabulary.to_numpy(zero_copy_only=False))
+        hashes = np.fromiter(digests, np.uint64) << len(_SHAPES)
+        spellings = words.vocabulary.view(pa.large_string())
         for bit, shape in enumerate(_SHAPES):
-            ids[unknown[np.asarray(pc.match_substring_regex(spellings, shape))]] += 1 << bit
-        return np.insert(ids[words.codes], words.bounds[1:], _END), words.counts + 1
+            hashes[np.asarray(pc.match_substring_regex(spellings, shape))] += 1 << bit
+        return np.insert(hashes[words.codes], words.bounds[1:], _END), words.counts + 1
 
     def models(self, docs: pa.RecordBatch) -> np.ndarray:
         """The model that each text would train: two per language, chosen by the text's hash."""
@@ -94,37 +100,40 @@ class Encoding:
         return 2 * language.fill_null(len(self.languages)).to_numpy().astype(np.int64) + fold
 
     def ngrams(self, tokens: np.ndarray, lengths: np.ndarray, models: np.ndarray) -> np.ndarray:
-        """For each token, the key of the longest n-gram that it ends."""
-        keys, earlier = np.repeat(models << _MODEL_SHIFT, lengths), tokens.astype(np.int64)
-        for distance in range(self.order):
-            keys |= earlier << (_WORD_BITS * distance)
-            earlier = np.roll(earlier, 1)
-            earlier[offsets_of(lengths)[:-1]] = _START
-        return keys
+        """For each token, the longest n-gram that it ends."""
+        words = [tokens]
+        for _ in range(self.order - 1):
+            words.insert(0, np.roll(words[0], 1))
+            words[0][offsets_of(lengths)[:-1]] = _START
+        return np.stack([np.repeat(models.astype(np.uint64), lengths), *words])
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``discounts[model, order, c]`` is taken off a count of c, where 3 stands for all higher."""
+    """``discounts[model, order, c]`` is taken off a count of c, where 3 stands for all higher.
+
+    ``word_counts[model, shape]`` is how many distinct words of a shape a model has seen.
+    """
 
     encoding: Encoding
     discounts: np.ndarray
+    word_counts: np.ndarray
     counts: DataFrame
     trusted: DataFrame
 
 
-def train(trusted: DataFrame, order: int = 3, vocabulary_size: int = 32_000) -> LanguageModel:
+def train(trusted: DataFrame, order: int = 3) -> LanguageModel:
     """Count all n-grams of all ``trusted`` documents, by ``lang``.
 
-    Words are split at white space and keep their case and punctuation. Those beyond the
-    ``vocabulary_size`` commonest are counted by shape; ties go to the first in byte order.
+    Words are split at white space and keep their case and punctuation. Each is counted as itself,
+    however rare. Only a word that a model never saw is judged by its shape.
 
     Each language gets two models, trained on one half of its texts each. A text is later scored by
     the model that it would not have trained, so trusted texts and their copies have no advantage.
     Null is a language like any other, repeated rows count again, and a null text is empty.
     """
-    if not 1 <= order <= _MAX_ORDER or _FIRST_WORD + vocabulary_size > 1 << _WORD_BITS:
-        raise ValueError(f"n-grams have 1 to {_MAX_ORDER} words of {_WORD_BITS} bits")
+    if not 1 <= order <= _MAX_ORDER:
+        raise ValueError(f"n-grams have 1 to {_MAX_ORDER} words")
     trusted = keyed(trusted, F.col("lang").cast("string"))
     sizes = trusted.groupBy("lang").agg(F.zeroifnull(F.sum(F.octet_length("text"))))
     languages = dict(sizes.orderBy("lang").take(_MAX_MODELS // 2))
@@ -132,10 +141,10 @@ def train(trusted: DataFrame, order: int = 3, vocabulary_size: int = 32_000) ->
         raise ValueError(f"lang has {len(languages)} values or more, so it names no languages")
     cores = trusted.sparkSession.sparkContext.defaultParallelism
     shards = shard_count(max(cores - 1, sum(languages.values()) // _TRUSTED_BYTES_PER_SHARD))
-    commonest = _commonest_words(trusted, vocabulary_size).orderBy(F.desc("uses"), "word")
-    encoding = Encoding([row.word for row in commonest.collect()], list(languages), order, shards)
+    encoding = Encoding(list(languages), order, shards)
     counts = _count_table(trusted, encoding)
-    return LanguageModel(encoding, _estimate_discounts(counts, encoding), counts, trusted)
+    having, word_counts = _count_counts(counts, encoding)
+    return LanguageModel(encoding, _estimate_discounts(having), word_counts, counts, trusted)
 
 
 @stored_step
@@ -143,27 +152,27 @@ def perplexities(model: LanguageModel, docs: DataFrame, passes: int = 4) -> Data
     """One row for each row of ``docs``: its key, ``lang``, ``n_words`` and ``perplexity``.
 
     Each chunk of texts asks the shards for the counts of its distinct n-grams and is joined with
-    their replies. The chunks take turns in ``passes`` groups, which divides the shuffle space
+    their replies. The texts take turns in ``passes`` groups, which divides the disk space
     needed at one time and does not change the result. The perplexity is null for a text without
     words and where there was no trusted text to learn from.
 
-    ``n_looping`` counts the known words whose n-gram also ended up to ``LOOP_WORDS`` words earlier.
+    ``n_looping`` counts the words whose n-gram also ended up to ``LOOP_WORDS`` words earlier.
     """
-    encoding = model.encoding
+    encoding, discounts, word_counts = model.encoding, model.discounts, model.word_counts
     texts = keyed(docs, F.col("lang").cast("string"))
-    encoded = texts.mapInArrow(partial(_encode_chunks, encoding), _CHUNKS)
-    chunks = settle(encoded.withColumn("chunk", F.monotonically_increasing_id()))
-    discounts = model.discounts
 
     def score(chunk: pa.Table, replies: pa.Table) -> pa.Table:
-        return _score_chunk(encoding, discounts, chunk, replies)
+        return _score_chunk(encoding, discounts, word_counts, chunk, replies)
 
+    @stored_step
     def scored(turn: int) -> DataFrame:
-        own = chunks.where(F.pmod(F.xxhash64("chunk"), F.lit(passes)) == turn)
+        group = texts.where(F.pmod(F.xxhash64(*KEY), F.lit(passes)) == turn)
+        encoded = group.mapInArrow(partial(_encode_chunks, encoding), _CHUNKS)
+        own = settle(encoded.withColumn("chunk", F.monotonically_increasing_id()))
         requests = own.drop("docs").mapInArrow(partial(_request_counts, encoding), REQUESTS)
         replies = look_up(model.counts, requests, encoding.shards, _COUNTS_PER_KEY)
         pairs = own.groupBy("chunk").cogroup(replies.groupBy("chunk"))
-        return settle(pairs.applyInArrow(score, _SCORES))
+        return pairs.applyInArrow(score, _SCORES)
 
     return reduce(DataFrame.union, map(scored, range(passes)))
 
@@ -172,85 +181,78 @@ def perplexities(model: LanguageModel, docs: DataFrame, passes: int = 4) -> Data
 def _count_table(trusted: DataFrame, encoding: Encoding) -> DataFrame:
     """Count the longest n-grams in the text, and derive each shorter length from the one above."""
     shards = encoding.shards
-    longest = trusted.mapInArrow(partial(_count_ngrams, encoding), BLOCKS)
+    longest = trusted.mapInArrow(partial(_count_ngrams, encoding), GRAM_BLOCKS)
     levels = [settle(merge_blocks(longest, shards))]
-    for length in reversed(range(encoding.order)):
-        shorter = levels[-1].mapInArrow(partial(_count_continuations, length, shards), BLOCKS)
+    for _ in range(encoding.order):
+        shorter = levels[-1].mapInArrow(partial(_count_continuations, shards), GRAM_BLOCKS)
         levels.append(settle(merge_blocks(shorter, shards)))
-    return merge_blocks(reduce(DataFrame.union, levels), shards)
-
-
-@stored_step
-def _commonest_words(docs: DataFrame, size: int) -> DataFrame:
-    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, texts in text_chunks(batches):
-            words = split_words(texts, WHITE_SPACE)
-            spellings = words.vocabulary.cast(pa.binary())
-            yield pa.record_batch({"word": spellings, "uses": np.bincount(words.codes)})
-
-    counted = docs.select("text").mapInArrow(count_words, "word binary, uses bigint")
-    totals = counted.groupBy("word").agg(F.sum("uses").alias("uses"))
-    return totals.orderBy(F.desc("uses"), "word").limit(size)
-
-
-def _suffixes(keys: np.ndarray, length: int) -> np.ndarray:
-    return keys & (~_WORDS_MASK | (1 << _WORD_BITS * length) - 1)
-
-
-def _contexts(keys: np.ndarray) -> np.ndarray:
-    return keys & ~_WORDS_MASK | (keys & _WORDS_MASK) >> _WORD_BITS
+    table = f"{BLOCKS}, census array<struct<cell: bigint, ngrams: bigint>>"
+    return reduce(DataFrame.union, levels).mapInArrow(partial(_key_blocks, encoding), table)
 
 
 def _count_ngrams(
     encoding: Encoding, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for docs, texts in text_chunks(batches):
-        keys, uses = tally(encoding.ngrams(*encoding.tokens(texts), encoding.models(docs)))
-        yield to_blocks(keys, encoding.shards, _as_ngram_counts(uses))
+        grams = encoding.ngrams(*encoding.tokens(texts), encoding.models(docs))
+        yield add_up(grams, np.ones((1, grams.shape[1]), np.int64), encoding.shards)
 
 
-def _as_ngram_counts(uses: np.ndarray) -> np.ndarray:
-    counts = np.zeros((_COUNTS_PER_KEY, len(uses)), np.int64)
-    counts[0] = uses
-    return counts
-
-
-def _seen_ngrams(
-    batches: Iterator[pa.RecordBatch], shards: int
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each stored block, its n-grams and their counts, without keys that are only contexts."""
+def _stored_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each block's n-grams and counts. The longest are never contexts, and have only one count."""
     for batch in batches:
-        for block in batch.to_pylist():
-            uses = unpack(block["counts"])[0]
-            yield keys_of(block, shards)[uses > 0], uses[uses > 0]
+        for grams, counts in zip(batch["grams"], batch["counts"]):
+            yield unpack_hashes(grams.as_py()), unpack(counts.as_py())
 
 
 def _count_continuations(
-    length: int, shards: int, batches: Iterator[pa.RecordBatch]
+    shards: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """From the n-grams that are one word longer, the counts of the keys of ``length`` words."""
-    for keys, uses in _seen_ngrams(batches, shards):
-        suffixes, predecessors = tally(_suffixes(keys, length))
-        yield to_blocks(suffixes, shards, _as_ngram_counts(predecessors))
-        followers = np.stack([np.zeros_like(uses), uses, uses == 1, uses == 2, uses > 2])
-        contexts, counts = add_up(_contexts(keys), followers)
-        yield to_blocks(contexts, shards, counts)
-
-
-def _estimate_discounts(counts: DataFrame, encoding: Encoding) -> np.ndarray:
+    """From n-grams, the counts of their suffixes and contexts, which are one word shorter."""
+    for grams, counts in _stored_grams(batches):
+        grams, uses = grams.compress(counts[0] > 0, axis=1), counts[0, counts[0] > 0]
+        counts = np.zeros((_COUNTS_PER_KEY, len(uses)), np.int64)
+        counts[0] = 1
+        yield add_up(np.delete(grams, 1, axis=0), counts, shards)
+        np.stack([np.zeros_like(uses), uses, uses == 1, uses == 2, uses > 2], out=counts)
+        yield add_up(grams[:-1], counts, shards)
+
+
+def _census_shape(encoding: Encoding) -> tuple[int, ...]:
+    """N-grams are tallied by model, length, count up to five and, for single words, shape."""
+    return 2 * len(encoding.languages) + 2, encoding.order + 1, 6, _SHAPE_COUNT
+
+
+def _shapes(words: np.ndarray) -> np.ndarray:
+    return (words & _SHAPE_COUNT - 1).astype(np.int64)
+
+
+def _key_blocks(encoding: Encoding, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace the n-grams of each merged block by their keys and a ``census`` of them."""
+    for grams, counts in _stored_grams(batches):
+        length = len(grams) - 1
+        shapes = _shapes(grams[1]) if length == 1 else 0
+        place = grams[0].astype(np.int64), length, np.minimum(counts[0], 5), shapes
+        cells = np.ravel_multi_index(place, _census_shape(encoding))[counts[0] > 0]
+        census = pa.StructArray.from_arrays(tally(cells), ["cell", "ngrams"])
+        counts = np.pad(counts, ((0, _COUNTS_PER_KEY - len(counts)), (0, 0)))
+        block = to_blocks(hash_grams(grams), encoding.shards, counts)
+        yield block.append_column("census", pa.ListArray.from_arrays([0, len(census)], census))
+
+
+def _count_counts(counts: DataFrame, encoding: Encoding) -> tuple[np.ndarray, np.ndarray]:
+    """Per model, how many n-grams of each length have each count, and how many words each shape."""
+    cells = _census_shape(encoding)
+    having, word_counts = np.zeros(cells[:3]), np.zeros((cells[0], _SHAPE_COUNT))
+    for cell, ngrams in counts.select(F.inline("census")).groupBy("cell").sum("ngrams").collect():
+        model, length, uses, shape = np.unravel_index(cell, cells)
+        having[model, length, uses] += ngrams
+        word_counts[model, shape] += ngrams * (length == 1)
+    return having, word_counts
+
+
+def _estimate_discounts(having: np.ndarray) -> np.ndarray:
     """Chen and Goodman's estimates, from how many n-grams have a count of one to four."""
-    shape, shards = (2 * len(encoding.languages) + 2, encoding.order + 1, 6), encoding.shards
-
-    def count_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, uses in _seen_ngrams(batches, shards):
-            lengths = sum((keys & _WORDS_MASK) >> _WORD_BITS * n > 0 for n in range(_MAX_ORDER))
-            place = keys >> _MODEL_SHIFT, lengths, np.minimum(uses, 5)
-            yield pa.record_batch([*tally(np.ravel_multi_index(place, shape))], ["cell", "ngrams"])
-
-    having = np.zeros(shape)
-    cells = counts.mapInArrow(count_counts, "cell bigint, ngrams bigint")
-    for cell, ngrams in cells.groupBy("cell").sum("ngrams").collect():
-        having.flat[cell] = ngrams
     count = np.arange(4)
     with np.errstate(divide="ignore", invalid="ignore"):
         scale = having[..., 1:2] / (having[..., 1:2] + 2 * having[..., 2:3])
@@ -270,22 +272,35 @@ def _encode_chunks(
                 "docs": pa.ListArray.from_arrays([0, len(names)], names),
                 "models": [pack(encoding.models(docs) ^ 1)],
                 "lengths": [pack(lengths)],
-                "tokens": [pack(tokens)],
+                "tokens": [pack_hashes(tokens)],
             }
         )
 
 
 def _unpack_chunk(chunk: dict) -> list[np.ndarray]:
-    return [unpack(chunk[name])[0] for name in ("tokens", "lengths", "models")]
+    lengths, models = (unpack(chunk[name])[0] for name in ("lengths", "models"))
+    return [unpack_hashes(chunk["tokens"])[0], lengths, models]
+
+
+def _preceding(lengths: np.ndarray) -> np.ndarray:
+    """The place before each token. The texts' start marks come last, and precede themselves."""
+    bounds = offsets_of(lengths)
+    marks = bounds[-1] + np.arange(len(lengths))
+    before = np.concatenate([np.arange(bounds[-1]) - 1, marks])
+    before[bounds[:-1]] = marks
+    return before
 
 
-def _needed_keys(ngrams: np.ndarray, order: int) -> np.ndarray:
-    """The distinct ``ngrams`` with all their suffixes and the contexts of those."""
-    levels = [tally(ngrams)[0]]
-    for length in reversed(range(order)):
-        shorter = np.concatenate([_suffixes(levels[-1], length), _contexts(levels[-1])])
-        levels.append(tally(shorter)[0])
-    return np.sort(np.concatenate(levels))
+def _needed_keys(
+    tokens: np.ndarray, lengths: np.ndarray, models: np.ndarray, order: int
+) -> np.ndarray:
+    """Row n has the keys of the n words that end with each token, and then each start mark."""
+    words = np.concatenate([tokens, np.full(len(lengths), _START, np.uint64)])
+    owners = np.concatenate([np.repeat(models, lengths), models]).astype(np.uint64)
+    levels, before = [hash_grams(owners)], _preceding(lengths)
+    for _ in range(order):
+        levels.append(extend(levels[-1][before], words))
+    return np.stack(levels)
 
 
 def _request_counts(
@@ -293,7 +308,7 @@ def _request_counts(
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for chunk in batch.to_pylist():
-            keys = _needed_keys(encoding.ngrams(*_unpack_chunk(chunk)), encoding.order)
+            keys, _ = tally(_needed_keys(*_unpack_chunk(chunk), encoding.order).ravel())
             blocks = to_blocks(keys, encoding.shards)
             yield blocks.append_column("chunk", pa.repeat(chunk["chunk"], len(blocks)))
 
@@ -307,32 +322,49 @@ def _looping(ngrams: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return again
 
 
+def _base_probabilities(word_counts: np.ndarray) -> np.ndarray:
+    """Per model, the probability below unigrams: of an unseen word by shape, and last a seen one.
+
+    Seen words are equally likely. The unseen share the rest, each shape as it is common among the
+    seen, and none is likelier than a seen word.
+    """
+    seen = word_counts.sum(axis=1, keepdims=True)
+    shares = (word_counts + 1) / (seen + _SHAPE_COUNT)
+    return np.hstack([shares, np.ones_like(seen)]) / (seen + WORDS_PER_SHAPE)
+
+
 def _score_chunk(
-    encoding: Encoding, discounts: np.ndarray, chunk: pa.Table, replies: pa.Table
+    encoding: Encoding,
+    discounts: np.ndarray,
+    word_counts: np.ndarray,
+    chunk: pa.Table,
+    replies: pa.Table,
 ) -> pa.Table:
     tokens, lengths, models = _unpack_chunk(chunk.drop_columns("docs").to_pylist()[0])
-    ngrams, of_token = np.unique(encoding.ngrams(tokens, lengths, models), return_inverse=True)
-    keys = _needed_keys(ngrams, encoding.order)
-    counts = np.empty((_COUNTS_PER_KEY, len(keys)))
+    needed = _needed_keys(tokens, lengths, models, encoding.order)
+    distinct, places = zip(*(np.unique(level, return_inverse=True) for level in needed))
+    keys = np.concatenate(distinct)
+    order = np.argsort(keys, kind="stable")
+    counts = np.empty((_COUNTS_PER_KEY, len(keys)), np.int64)
     replied = dict(zip(replies["shard"].to_pylist(), replies["counts"].to_pylist()))
-    for shard, own in by_shard(keys, encoding.shards):
-        counts[:, own] = unpack(replied[shard])
-
-    probability = np.full(len(ngrams), 1 / (_FIRST_WORD - _END + len(encoding.vocabulary)))
-    model = ngrams >> _MODEL_SHIFT
+    for shard, own in by_shard(keys[order], encoding.shards):
+        counts[:, order[own]] = unpack(replied[shard])
+    levels = np.split(counts, offsets_of(lengths_of(distinct))[1:-1], axis=1)
+
+    model, before = np.repeat(models, lengths), _preceding(lengths)[: len(tokens)]
+    ngrams = [level[: len(tokens)] for level in places]
+    kinds = np.where(levels[1][0, ngrams[1]] > 0, _SHAPE_COUNT, _shapes(tokens))
+    probability = _base_probabilities(word_counts)[model, kinds]
     for length in range(1, encoding.order + 1):
-        suffixes, discount = _suffixes(ngrams, length), discounts[:, length]
-        uses = counts[0, np.searchsorted(keys, suffixes)]
-        total, *followers = counts[1:].take(np.searchsorted(keys, _contexts(suffixes)), axis=1)
-        own_mass = uses - discount[model, np.minimum(uses, 3).astype(np.int64)]
+        uses, discount = levels[length][0, ngrams[length]], discounts[:, length]
+        total, *followers = (row[places[length - 1][before]] for row in levels[length - 1][1:])
+        own_mass = uses - discount[model, np.minimum(uses, 3)]
         spare_mass = sum(discount[model, c] * followers[c - 1] for c in (1, 2, 3))
         np.divide(own_mass + spare_mass * probability, total, out=probability, where=total > 0)
 
-    is_shape = (tokens >= _FIRST_SHAPE) & (tokens < _FIRST_WORD)
-    surprise = is_shape * math.log(WORDS_PER_SHAPE) - np.log(probability)[of_token]
-    looping, starts = _looping(of_token, lengths) & ~is_shape, offsets_of(lengths)[:-1]
-    perplexity = np.exp(np.add.reduceat(surprise, starts) / lengths)
-    untrained = counts[1, np.searchsorted(keys, models << _MODEL_SHIFT)] == 0
+    looping, starts = _looping(ngrams[-1], lengths), offsets_of(lengths)[:-1]
+    perplexity = np.exp(-np.add.reduceat(np.log(probability), starts) / lengths)
+    untrained = levels[0][1, ngrams[0][starts]] == 0
     return (
         pa.Table.from_struct_array(chunk["docs"][0].values)
         .append_column("n_words", pa.array(lengths - 1))
