@@ -9,11 +9,12 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -28,8 +29,13 @@ _FINDINGS = (
     "struct<n_words: bigint, n_hit: bigint, longest_match: bigint, item_ids: array<string>, "
     "spans: array<struct<start: bigint, end: bigint, first_word: bigint, end_word: bigint>>>"
 )
+_ITEMS = "array<struct<name: string, text: binary>>"
+# A dealing task's last portion is seldom full, yet costs a whole pass. So each task deals many.
+_PORTIONS_PER_TASK = 16
 
 Item = tuple[str | None, bytes]
+# The number of a portion of the items, and the file of the shared folder that holds it.
+Portion = tuple[int, str]
 
 
 @dataclass(frozen=True)
@@ -57,15 +63,15 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Over
     replaced. A null text or item has no words and matches nothing. Items with the same passage are
     all listed, each id once. An item without an id matches, but is not listed.
     """
-    portions = _portions(benchmark, overlap.automaton_bytes)
-    first, nothing = next(portions), F.lit(None).cast(f"array<{_FINDINGS}>")
+    portions = iter(_store_portions(benchmark, overlap.automaton_bytes))
+    first, nothing = next(portions, None), F.lit(None).cast(f"array<{_FINDINGS}>")
     others = [
         settle(
             keyed(docs)
-            .select(*KEY, _scan(items, overlap.min_words, F.col("text"), nothing).alias("found"))
+            .select(*KEY, _scan(portion, overlap.min_words, F.col("text"), nothing).alias("found"))
             .where("found.n_hit > 0")
         )
-        for items in portions
+        for portion in portions
     ]
     # What the other automata found waits in the column that the merged spans will replace.
     if others:
@@ -133,13 +139,13 @@ class _Matcher:
         return stretches
 
 
-def _scan(items: list[Item], window: int, text: Column, earlier: Column) -> Column:
-    """The findings of ``items`` in ``text``, merged with the list of ``earlier`` ones."""
+def _scan(portion: Portion | None, window: int, text: Column, earlier: Column) -> Column:
+    """The findings of ``portion`` in ``text``, merged with the list of ``earlier`` ones."""
     result_type = to_arrow_type(DataType.fromDDL(_FINDINGS))
 
     @F.arrow_udf(_FINDINGS)
     def scan(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        matcher = _Matcher(items, window)
+        matcher = _Matcher(_read_portion(*portion) if portion else [], window)
         for columns in batches:
             findings = []
             for chunk, texts in text_chunks([pa.record_batch([*columns], ["text", "earlier"])]):
@@ -150,17 +156,33 @@ def _scan(items: list[Item], window: int, text: Column, earlier: Column) -> Colu
     return scan.asNondeterministic()(text, earlier)
 
 
-def _portions(benchmark: DataFrame, max_bytes: int) -> Iterator[list[Item]]:
-    """All items, fetched a partition at a time, in lists of bounded size. There is always one."""
+def _store_portions(benchmark: DataFrame, max_bytes: int) -> list[Portion]:
+    """Write all items to the shared folder, as one row for each portion of bounded size."""
+    items = benchmark.select(F.col("item_id").cast("string"), utf8("text").alias("text"))
+    (size,) = items.agg(F.zeroifnull(F.sum(F.length("text") + 1))).first()
+    spread = items.repartition(size // (_PORTIONS_PER_TASK * max_bytes) + 1)
+    dealt = spread.mapInArrow(partial(_deal_items, max_bytes), f"items {_ITEMS}")
+    stored = settle(dealt.withColumn("portion", F.monotonically_increasing_id()))
+    return sorted(map(tuple, stored.select("portion", F.input_file_name()).collect()))
+
+
+def _deal_items(max_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    listed = pa.list_(pa.struct({"name": pa.string(), "text": pa.binary()}))
     items, size = [], 0
-    rows = benchmark.select(F.col("item_id").cast("string"), utf8("text"))
-    for name, text in rows.toLocalIterator():
-        if items and size + len(text) >= max_bytes:
-            yield items
-            items, size = [], 0
-        items.append((name, bytes(text)))
-        size += len(text) + 1
-    yield items
+    for chunk, texts in text_chunks(batches):
+        for name, text in zip(chunk["item_id"].to_pylist(), texts):
+            if items and size + len(text) >= max_bytes:
+                yield pa.record_batch({"items": pa.array([items], listed)})
+                items, size = [], 0
+            items.append((name, text))
+            size += len(text) + 1
+    if items:
+        yield pa.record_batch({"items": pa.array([items], listed)})
+
+
+def _read_portion(number: int, file: str) -> list[Item]:
+    (items,) = pq.read_table(file, filters=[("portion", "=", number)])["items"].to_pylist()
+    return [(item["name"], item["text"]) for item in items]
 
 
 def _merged(hits: list[tuple[int, int]]) -> list[list[int]]:
