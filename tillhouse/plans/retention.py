@@ -25,6 +25,8 @@ OBJECT_LINES = (
     "object_key string, landed_ts timestamp_ntz, arrival_date date, line_no int, body string"
 )
 
+_READERS_PER_CORE = 4
+
 
 class RawArchive(ParquetTable):
     """Old raw lines by the day they arrived, each with the time of the run that archived it."""
@@ -88,9 +90,7 @@ def archive_objects(
     if not names:
         return 0
     if table.schema():
-        same_days = table.read().where(table.could_hold(due.select("arrival_date")))
-        stored = same_days.select("object_key", "landed_ts").distinct()
-        due = due.join(stored, stored.columns, "left_anti")
+        due = _not_yet_stored(due, table)
     run = F.lit(now.isoformat()).cast("timestamp_ntz")
     table.append(_lines_of(due).withColumn("archived_ts", run))
     zone.apply(zone.files.make_folder, supersedes=names)
@@ -105,9 +105,21 @@ def read_both_tiers(spark: SparkSession, raw: str, archive: str) -> DataFrame:
     return lines.unionByName(_lines_of(_objects(spark, raw)), allowMissingColumns=True)
 
 
+def _not_yet_stored(due: DataFrame, table: RawArchive) -> DataFrame:
+    """Without the files that a stopped run has stored. Only then do contents go through a join."""
+    same_days = table.read().where(table.could_hold(due.select("arrival_date")))
+    stored = same_days.select("object_key", "landed_ts").distinct()
+    if due.join(stored, stored.columns, "left_semi").count():
+        return due.join(stored, stored.columns, "left_anti")
+    return due
+
+
 def _objects(spark: SparkSession, raw: str) -> DataFrame:
+    """Left to itself, Spark would start a task for every few files, however small they are."""
     key = F.substr(path_below(spark, raw), F.lit(2))
-    return list_files(spark, raw).withColumns(
+    readers = _READERS_PER_CORE * spark.sparkContext.defaultParallelism
+    files = list_files(spark, raw).coalesce(readers)
+    return files.withColumns(
         {
             "object_key": key,
             "landed_ts": in_utc(F.col("modificationTime")),
