@@ -20,9 +20,17 @@ from tests.llm.support import (
     with_clashing_columns,
     words,
 )
-from tests.support import frame, table_rows
-from tillhouse.llm import queries
-from tillhouse.llm.count_store import pack, pack_hashes, unpack, unpack_hashes
+from tests.support import assert_rows, frame, table_rows
+from tillhouse.llm import kneser_ney, queries
+from tillhouse.llm.count_store import (
+    CODES,
+    add_up,
+    grams_of,
+    pack,
+    pack_hashes,
+    unpack,
+    unpack_hashes,
+)
 from tillhouse.llm.kneser_ney import LOOP_WORDS, WORDS_PER_SHAPE, perplexities, train
 from tillhouse.llm.perplexity_filter import judge_quality
 
@@ -116,6 +124,37 @@ def test_packed_hashes_come_back(hashes):
     assert unpack_hashes(pack_hashes(np.array(rows, np.uint64))).tolist() == rows
 
 
+WORD_NUMBERS = st.sampled_from([0, 1, CODES - 1, CODES, 2**63, 2**64 - 1])
+
+
+@settings(deadline=None)
+@given(st.lists(st.tuples(st.sampled_from([0, 62, 63, 30_000]), *[WORD_NUMBERS] * 3)))
+def test_summed_grams_come_back_whether_spelled_or_hashed(grams):
+    columns = np.array(grams, np.uint64).reshape(-1, 4).T
+    found = [
+        (tuple(gram), uses)
+        for block in add_up(columns, np.ones((1, len(grams)), np.int64), 3).to_pylist()
+        for gram, uses in zip(grams_of(block, 3).T.tolist(), unpack(block["counts"])[0])
+    ]
+    assert sorted(found) == sorted(Counter(grams).items())
+
+
+def test_stored_keys_take_under_half_the_space_of_hashes(model):
+    blocks = [block for table in model.counts for block in table.collect()]
+    keys = sum(unpack(block["counts"]).shape[1] for block in blocks)
+    assert sum(len(block["keys"]) for block in blocks) < 4 * keys
+
+
+def test_no_score_depends_on_which_words_have_a_rank(spark, model, monkeypatch):
+    monkeypatch.setattr(kneser_ney, "_MAX_RANKED_WORDS", 100)
+    mostly_hashed = train(frame(spark, TRUSTED, DOCUMENTS))
+    assert 2 < len(mostly_hashed.encoding.ranked.value.digests) <= 102
+    assert_rows(
+        perplexities(mostly_hashed, model.trusted, passes=3),
+        perplexities(model, model.trusted, passes=1).collect(),
+    )
+
+
 def test_rare_words_keep_their_own_counts_beside_a_large_vocabulary(spark):
     # Words made up for this test, all of one shape. The Spanish ones are the rarest.
     common, rare = " ".join(f"a{n}" for n in range(70_000)), [f"z{n}" for n in range(50)]

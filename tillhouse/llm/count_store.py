@@ -1,12 +1,13 @@
-"""A sharded table of counts by 64-bit hash, summed and joined in compressed blocks.
+"""A sharded table of counts by 64-bit key, summed and joined in compressed blocks.
 
 A language model needs several counts for every word of a corpus. One Spark row for each would
 shuffle many times the corpus, so a row here holds all keys that one chunk of text has for one
 shard. Keys are distinct within a block and spread over the shards by their whole value, so the
 commonest phrase weighs no more than any other.
 
-What is counted is a gram: a column of 64-bit numbers, whose hash is its key. Blocks hold whole
-grams while they are summed, and only the keys once they are ready to be looked up.
+What is counted is a gram: a column of 64-bit numbers, of which the first is small. If all are below
+``CODES`` and fit, its key is those numbers side by side. Such keys lie close together and compress
+well. Any other gram has a hash as its key, and is spelled out while its counts are being summed.
 """
 
 from __future__ import annotations
@@ -23,13 +24,17 @@ from pyspark.sql import DataFrame
 
 from tillhouse.llm.arrays import offsets_of, run_starts
 
-GRAM_BLOCKS = "shard int, grams binary, counts binary"
+GRAM_BLOCKS = "shard int, keys binary, grams binary, counts binary"
 BLOCKS = "shard int, keys binary, counts binary"
 REQUESTS = "shard int, keys binary, chunk bigint"
-_REPLIES = "chunk bigint, shard int, counts binary"
+_REPLIES = "chunk bigint, shard int, found binary, counts binary"
 
-_HEADER = "<qqq"
-_SEED = np.uint64(0x9E3779B97F4A7C15)
+_CODE_BITS = 19
+CODES = 1 << _CODE_BITS
+_HASHED = np.uint64(1 << 63)
+
+_HEADER = "<qq"
+_FRAME_BYTES = 16 << 10
 _MULTIPLIERS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 
 
@@ -40,51 +45,76 @@ def shard_count(at_least: int) -> int:
 
 
 def pack(numbers: np.ndarray) -> bytes:
-    """Compress rows of whole numbers. Bytes of equal weight go together, as they are alike."""
-    table = np.ascontiguousarray(np.atleast_2d(numbers), "<i8")
-    width = (int(table.max(initial=0)).bit_length() + 7) // 8
-    planes = table.view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
-    return struct.pack(_HEADER, *table.shape, width) + pa.compress(planes, "zstd", asbytes=True)
+    """Compress rows of whole numbers. Bytes of equal weight go together, as they are alike.
 
-
-def unpack(block: bytes) -> np.ndarray:
-    rows, columns, width = struct.unpack_from(_HEADER, block)
-    size = rows * columns
-    planes = pa.decompress(block[struct.calcsize(_HEADER) :], size * width, "zstd")
-    table = np.zeros((size, 8), np.uint8)
-    for place, plane in enumerate(np.frombuffer(planes, np.uint8).reshape(width, size)):
-        table[:, place] = plane
-    return table.view("<i8").reshape(rows, columns)
+    Short frames let the compressor adapt to each stretch of them.
+    """
+    table = np.ascontiguousarray(np.atleast_2d(numbers), "<i8")
+    widths = bytes((most.bit_length() + 7) // 8 for most in table.max(axis=1, initial=0).tolist())
+    rows = table.view(np.uint8).reshape(*table.shape, 8)
+    planes = np.empty((sum(widths), table.shape[1]), np.uint8)
+    np.concatenate([row[:, :width].T for row, width in zip(rows, widths)], out=planes)
+    data, codec = planes.ravel(), pa.Codec("zstd")
+    starts = range(0, max(len(data), 1), _FRAME_BYTES)
+    frames = (codec.compress(data[at : at + _FRAME_BYTES], asbytes=True) for at in starts)
+    return b"".join([struct.pack(_HEADER, *table.shape), widths, *frames])
+
+
+def unpack(block: bytes, narrow: bool = False) -> np.ndarray:
+    """The rows as 64-bit numbers or, if ``narrow``, in the smallest unsigned type that fits."""
+    (rows, columns), start = struct.unpack_from(_HEADER, block), struct.calcsize(_HEADER)
+    widths = block[start : start + rows]
+    data = pa.decompress(block[start + rows :], sum(widths) * columns, "zstd")
+    planes = iter(np.frombuffer(data, np.uint8).reshape(sum(widths), columns))
+    kind = np.min_scalar_type(256 ** max(widths) - 1) if narrow else np.dtype(np.int64)
+    table = np.zeros((rows, columns, kind.itemsize), np.uint8)
+    for row, width in zip(table, widths):
+        for place in range(width):
+            row[:, place] = next(planes)
+    return table.view(kind.newbyteorder("<")).reshape(rows, columns)
 
 
 def pack_hashes(hashes: np.ndarray) -> bytes:
-    """:func:`pack` for rows of hashes. These do not compress, so each is written only once."""
-    coded = pa.array(hashes.ravel()).dictionary_encode()
-    distinct = np.insert(coded.dictionary.to_numpy(), 0, len(coded.dictionary))
-    return distinct.astype("<u8").tobytes() + pack(coded.indices.to_numpy().reshape(hashes.shape))
+    """:func:`pack` for rows of codes and hashes. Hashes do not compress, so each is kept once."""
+    coded, large = hashes.astype(np.int64), hashes >= CODES
+    distinct, places = np.unique(hashes[large], return_inverse=True)
+    coded[large] = CODES + places
+    return struct.pack("<q", len(distinct)) + distinct.astype("<u8").tobytes() + pack(coded)
 
 
 def unpack_hashes(block: bytes) -> np.ndarray:
     (size,) = struct.unpack_from("<q", block)
-    return np.frombuffer(block, "<u8", size, 8)[unpack(block[8 + 8 * size :])]
+    coded = unpack(block[8 + 8 * size :])
+    hashes, large = coded.view(np.uint64), coded >= CODES
+    hashes[large] = np.frombuffer(block, "<u8", size, 8)[coded[large] - CODES]
+    return hashes
 
 
 def extend(keys: np.ndarray, numbers: np.ndarray) -> np.ndarray:
     """The keys of grams after one of ``numbers`` is appended to each."""
-    mixed = keys ^ numbers
+    longer = keys << _CODE_BITS
+    longer |= numbers
+    unfit = np.flatnonzero((keys >= _HASHED >> _CODE_BITS) | (numbers >= CODES))
+    longer[unfit] = _mix(_mix(keys[unfit]) ^ numbers[unfit]) | _HASHED
+    return longer
+
+
+def _mix(numbers: np.ndarray) -> np.ndarray:
     for multiplier in _MULTIPLIERS:
-        mixed *= multiplier
-        mixed ^= mixed >> 32
-    return mixed
+        numbers = numbers * multiplier
+        numbers ^= numbers >> 32
+    return numbers
 
 
-def hash_grams(grams: np.ndarray) -> np.ndarray:
-    return reduce(extend, np.atleast_2d(grams), _SEED)
+def gram_keys(grams: np.ndarray) -> np.ndarray:
+    """No key leads with a zero, so grams of different lengths differ."""
+    first, *others = np.atleast_2d(grams)
+    return reduce(extend, others, first + 1)
 
 
 def by_shard(keys: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
     """Each shard that has some of ``keys``, with their places in it."""
-    homes = (keys % shards).astype(np.min_scalar_type(shards))
+    homes = (keys - keys // shards * shards).astype(np.min_scalar_type(shards))
     order, bounds = np.argsort(homes, kind="stable"), offsets_of(np.bincount(homes))
     for shard in np.flatnonzero(np.diff(bounds)):
         yield int(shard), order[bounds[shard] : bounds[shard + 1]]
@@ -92,45 +122,69 @@ def by_shard(keys: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
 
 def to_blocks(keys: np.ndarray, shards: int, counts: np.ndarray | None = None) -> pa.RecordBatch:
     """Deal out sorted, distinct ``keys``, and with them the columns of ``counts``."""
-    dealt, quotients = dict(by_shard(keys, shards)), (keys // shards).astype(np.int64)
+    dealt = dict(by_shard(keys, shards))
     columns = {
         "shard": pa.array(list(dealt), pa.int32()),
-        "keys": pa.array(
-            [pack(np.diff(quotients[own], prepend=0)) for own in dealt.values()], pa.binary()
-        ),
+        "keys": pa.array([_pack_keys(keys[own], shards) for own in dealt.values()], pa.binary()),
     }
     if counts is not None:
-        columns["counts"] = pa.array([pack(counts[:, own]) for own in dealt.values()], pa.binary())
+        packed = [pack(counts.take(own, axis=1)) for own in dealt.values()]
+        columns["counts"] = pa.array(packed, pa.binary())
     return pa.record_batch(columns)
 
 
+def _pack_keys(keys: np.ndarray, shards: int) -> bytes:
+    return pack(np.diff((keys // shards).view(np.int64), prepend=0))
+
+
 def keys_of(block: dict, shards: int) -> np.ndarray:
     return np.cumsum(unpack(block["keys"])).view(np.uint64) * shards + block["shard"]
 
 
+def grams_of(block: dict, shards: int) -> np.ndarray:
+    """The grams of a block in key order: those that their keys spell, and then the hashed ones."""
+    keys, hashed = keys_of(block, shards), unpack_hashes(block["grams"])
+    grams = np.empty((len(hashed), len(keys) + hashed.shape[1]), np.uint64)
+    for row in grams[::-1, : len(keys)]:
+        np.bitwise_and(keys, CODES - 1, out=row)
+        keys >>= _CODE_BITS
+    grams[0, : len(keys)] -= 1
+    grams[:, len(keys) :] = hashed
+    return grams
+
+
 def add_up(grams: np.ndarray, counts: np.ndarray, shards: int) -> pa.RecordBatch:
     """Deal out the distinct ``grams`` in key order, with the sums of their ``counts``."""
-    keys = hash_grams(grams)
+    keys = gram_keys(grams)
     order = np.argsort(keys)
     starts = run_starts(keys[order])
-    firsts, sums = order[starts], np.empty((len(counts), len(starts)), np.int64)
-    for row, total in zip(counts, sums):
-        np.add.reduceat(row[order], starts, out=total)
-    dealt = dict(by_shard(keys[firsts], shards))
-    columns = {
-        "shard": list(dealt),
-        "grams": [pack_hashes(grams.take(firsts[own], axis=1)) for own in dealt.values()],
-        "counts": [pack(sums.take(own, axis=1)) for own in dealt.values()],
-    }
-    return pa.record_batch(columns, pa.schema(zip(columns, [pa.int32(), pa.binary(), pa.binary()])))
+    firsts, sums = order[starts], np.zeros((len(counts), len(starts)), np.int64)
+    lasts = np.append(starts, len(keys))[1:] - 1
+    for row in np.flatnonzero(counts.any(axis=1)):
+        sums[row] = np.diff(np.cumsum(counts[row][order])[lasts], prepend=0)
+    keys, blocks = keys[firsts], []
+    spelled = np.searchsorted(keys, _HASHED)
+    for shard, own in by_shard(keys, shards):
+        border = np.searchsorted(own, spelled)
+        blocks.append(
+            {
+                "shard": shard,
+                "keys": _pack_keys(keys[own[:border]], shards),
+                "grams": pack_hashes(grams.take(firsts[own[border:]], axis=1)),
+                "counts": pack(sums.take(own, axis=1)),
+            }
+        )
+    packed = dict.fromkeys(["keys", "grams", "counts"], pa.binary())
+    return pa.RecordBatch.from_pylist(blocks, pa.schema({"shard": pa.int32(), **packed}))
 
 
 def merge_blocks(blocks: DataFrame, shards: int) -> DataFrame:
     """One block per shard, with the counts of equal grams added."""
 
     def merge(group: pa.Table) -> pa.Table:
-        grams = np.hstack([unpack_hashes(part.as_py()) for part in group["grams"]])
-        counts = np.hstack([unpack(part.as_py()) for part in group["counts"]])
+        parts = group.to_pylist()
+        grams = np.hstack([grams_of(part, shards) for part in parts])
+        counts = np.hstack([unpack(part["counts"]) for part in parts])
         return pa.table(add_up(grams, counts, shards))
 
     return blocks.repartitionById(shards, "shard").groupBy("shard").applyInArrow(merge, GRAM_BLOCKS)
@@ -139,32 +193,47 @@ def merge_blocks(blocks: DataFrame, shards: int) -> DataFrame:
 def look_up(store: DataFrame, requests: DataFrame, shards: int, width: int) -> DataFrame:
     """Join ``requests`` with ``store``, which has no key twice: ``width`` counts for each key.
 
-    A task holds one shard and streams its requests past it. An unknown key counts zero.
+    A task holds one shard and streams its requests past it. A reply has a bit for each key that
+    says whether it was ``found``, and the counts of those that were.
     """
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # The last column stands for every key that the shard lacks.
-        beyond, zeros = np.uint64(2**64 - 1), np.zeros((width, 1), np.int64)
+        # The last column stands for every key beyond those of the shard.
+        beyond, zeros = np.uint64(2**64 - 1), np.zeros((width, 1), np.uint8)
         shard, stored = None, []
         for batch in batches:
-            replies = []
+            marks, replies = [], []
             for block in batch.to_pylist():
                 if block["shard"] != shard:
                     shard, stored = block["shard"], [(np.array([beyond]), zeros)]
                 wanted = keys_of(block, shards)
                 if block["chunk"] is None:
-                    stored.append((wanted, unpack(block["counts"])))
+                    stored.append((wanted, unpack(block["counts"], narrow=True)))
                 else:
                     if stored:
                         (keys, counts), stored = map(np.hstack, zip(*stored)), []
                         order = np.argsort(keys, kind="stable")
                         keys = keys[order]
                     places = np.searchsorted(keys, wanted)
-                    places[keys[places] != wanted] = len(keys) - 1
-                    replies.append(pack(counts.take(order[places], axis=1)))
+                    found = keys[places] == wanted
+                    marks.append(np.packbits(found).tobytes())
+                    replies.append(pack(counts.take(order[places.compress(found)], axis=1)))
             asked = batch.select(["chunk", "shard"]).filter(batch["chunk"].is_valid())
+            asked = asked.append_column("found", pa.array(marks, pa.binary()))
             yield asked.append_column("counts", pa.array(replies, pa.binary()))
 
     both = store.unionByName(requests, allowMissingColumns=True)
     shard_first = both.repartitionById(shards, "shard").sortWithinPartitions("shard", "chunk")
     return shard_first.mapInArrow(answer, _REPLIES)
+
+
+def replied_counts(keys: np.ndarray, replies: pa.Table, shards: int, width: int) -> np.ndarray:
+    """The counts of the distinct ``keys`` that a chunk asked for. An unknown key counts zero."""
+    order, counts = np.argsort(keys, kind="stable"), np.zeros((width, len(keys)), np.int64)
+    replied = {reply["shard"]: reply for reply in replies.to_pylist()}
+    for shard, own in by_shard(keys[order], shards):
+        marks = np.frombuffer(replied[shard]["found"], np.uint8)
+        found = order[own.compress(np.unpackbits(marks, count=len(own)).view(bool))]
+        for row, values in zip(counts, unpack(replied[shard]["counts"])):
+            row[found] = values
+    return counts

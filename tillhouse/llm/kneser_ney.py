@@ -1,10 +1,11 @@
 """Interpolated modified Kneser-Ney n-gram models (Chen and Goodman, 1998), one per language.
 
-The counts of all words and n-grams live in a sharded table and never meet in one place. Only the
-list of languages and a few numbers for each, all of bounded size, are sent to the tasks.
+The counts of all words and n-grams live in sharded tables and never meet in one place. Only the
+languages, a few numbers for each and a list of common words, all of bounded size, go to the tasks.
 
-An n-gram is a column of numbers: that of its model, then the 64-bit hash of each word. Suffixes and
-contexts are cut from the column, and the hash of a column is the key to its counts.
+An n-gram is a column of numbers: that of its model, then one for each word. A common word has its
+rank as its number and any other its 64-bit hash. Ranks only save space: no count depends on which
+words have one. Suffixes and contexts are cut from the column, whose key leads to its counts.
 """
 
 from __future__ import annotations
@@ -12,12 +13,15 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import (
@@ -30,16 +34,18 @@ from tillhouse.llm.arrays import (
 )
 from tillhouse.llm.count_store import (
     BLOCKS,
+    CODES,
     GRAM_BLOCKS,
     REQUESTS,
     add_up,
-    by_shard,
     extend,
-    hash_grams,
+    gram_keys,
+    grams_of,
     look_up,
     merge_blocks,
     pack,
     pack_hashes,
+    replied_counts,
     shard_count,
     to_blocks,
     unpack,
@@ -50,11 +56,14 @@ from tillhouse.llm.storage import settle, stored_step
 
 _MAX_ORDER = 3
 _MAX_MODELS = 1 << 15
+_MAX_RANKED_WORDS = CODES - 2
 
 # A word's shape is which of these it holds. It takes up the lowest bits of the word's hash.
 _SHAPES = (r"\p{Ll}", r"\p{Lu}", r"\pN", r"[!#$%&*+<=>@\\^|~]")
 _SHAPE_COUNT = 1 << len(_SHAPES)
-_START, _END = _SHAPE_COUNT, 2 * _SHAPE_COUNT
+# The marks around a text have the first two ranks, and hashes without a shape.
+_START, _END = 0, 1
+_MARK_HASHES = np.array([_SHAPE_COUNT, 2 * _SHAPE_COUNT], np.uint64)
 # Each shape is taken to have so many unseen words. Otherwise gibberish would look like common text.
 WORDS_PER_SHAPE = 100_000
 # A text is looping where an n-gram comes again within so many words.
@@ -75,23 +84,34 @@ _SCORES = (
 )
 
 
+class RankedWords(NamedTuple):
+    """The two parts of the hashes of the commonest words, each at its word's rank."""
+
+    digests: pd.Index
+    shapes: np.ndarray
+
+
 @dataclass(frozen=True)
 class Encoding:
-    """How texts become numbers: the known languages, and the shape of the count table."""
+    """How texts become numbers: the known languages and words, and the shape of a count table."""
 
     languages: list[str | None]
     order: int
     shards: int
+    ranked: Broadcast[RankedWords]
 
     def tokens(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The hashes of all words, with an end mark after each text, and how many each text has."""
+        """The numbers of all words, with an end mark after each text, and how many each has."""
         words = split_words(texts, WHITE_SPACE)
-        digests = map(xxhash.xxh3_64_intdigest, words.vocabulary.to_numpy(zero_copy_only=False))
-        hashes = np.fromiter(digests, np.uint64) << len(_SHAPES)
-        spellings = words.vocabulary.view(pa.large_string())
-        for bit, shape in enumerate(_SHAPES):
-            hashes[np.asarray(pc.match_substring_regex(spellings, shape))] += 1 << bit
-        return np.insert(hashes[words.codes], words.bounds[1:], _END), words.counts + 1
+        digests = _digests(words.vocabulary)
+        ranks = self.ranked.value.digests.get_indexer(digests)
+        numbers, rare = ranks.astype(np.uint64), np.flatnonzero(ranks < 0)
+        numbers[rare] = digests[rare] | _spelled_shapes(words.vocabulary.take(rare))
+        return np.insert(numbers[words.codes], words.bounds[1:], _END), words.counts + 1
+
+    def shapes(self, words: np.ndarray) -> np.ndarray:
+        ranked = self.ranked.value.shapes.take(words.view(np.int64), mode="clip")
+        return (np.where(words < CODES, ranked, words) & _SHAPE_COUNT - 1).astype(np.int64)
 
     def models(self, docs: pa.RecordBatch) -> np.ndarray:
         """The model that each text would train: two per language, chosen by the text's hash."""
@@ -113,12 +133,13 @@ class LanguageModel:
     """``discounts[model, order, c]`` is taken off a count of c, where 3 stands for all higher.
 
     ``word_counts[model, shape]`` is how many distinct words of a shape a model has seen.
+    ``counts`` has a table for each half of the trusted texts.
     """
 
     encoding: Encoding
     discounts: np.ndarray
     word_counts: np.ndarray
-    counts: DataFrame
+    counts: list[DataFrame]
     trusted: DataFrame
 
 
@@ -140,10 +161,10 @@ def train(trusted: DataFrame, order: int = 3) -> LanguageModel:
     if len(languages) == _MAX_MODELS // 2:
         raise ValueError(f"lang has {len(languages)} values or more, so it names no languages")
     cores = trusted.sparkSession.sparkContext.defaultParallelism
-    shards = shard_count(max(cores - 1, sum(languages.values()) // _TRUSTED_BYTES_PER_SHARD))
-    encoding = Encoding(list(languages), order, shards)
-    counts = _count_table(trusted, encoding)
-    having, word_counts = _count_counts(counts, encoding)
+    shards = shard_count(max(cores - 1, sum(languages.values()) // _TRUSTED_BYTES_PER_SHARD) // 2)
+    encoding = Encoding(list(languages), order, shards, _rank_words(trusted))
+    counts = [_count_table(trusted.where(_fold() == fold), encoding) for fold in (0, 1)]
+    having, word_counts = _count_counts(reduce(DataFrame.union, counts), encoding)
     return LanguageModel(encoding, _estimate_discounts(having), word_counts, counts, trusted)
 
 
@@ -153,7 +174,8 @@ def perplexities(model: LanguageModel, docs: DataFrame, passes: int = 4) -> Data
 
     Each chunk of texts asks the shards for the counts of its distinct n-grams and is joined with
     their replies. The texts take turns in ``passes`` groups, which divides the disk space
-    needed at one time and does not change the result. The perplexity is null for a text without
+    needed at one time and does not change the result. The groups follow the two halves, so that
+    each is joined with the other half's counts only. The perplexity is null for a text without
     words and where there was no trusted text to learn from.
 
     ``n_looping`` counts the words whose n-gram also ended up to ``LOOP_WORDS`` words earlier.
@@ -166,17 +188,73 @@ def perplexities(model: LanguageModel, docs: DataFrame, passes: int = 4) -> Data
 
     @stored_step
     def scored(turn: int) -> DataFrame:
-        group = texts.where(F.pmod(F.xxhash64(*KEY), F.lit(passes)) == turn)
+        # Each half is cut into as many lots as there are passes, and a turn takes two lots.
+        lots = [2 * turn, 2 * turn + 1]
+        group = texts.where((_fold() * passes + F.pmod(F.xxhash64(*KEY), F.lit(passes))).isin(lots))
+        tables = [model.counts[1 - fold] for fold in {lot // passes for lot in lots}]
+        counts = reduce(DataFrame.union, tables)
         encoded = group.mapInArrow(partial(_encode_chunks, encoding), _CHUNKS)
         own = settle(encoded.withColumn("chunk", F.monotonically_increasing_id()))
-        requests = own.drop("docs").mapInArrow(partial(_request_counts, encoding), REQUESTS)
-        replies = look_up(model.counts, requests, encoding.shards, _COUNTS_PER_KEY)
+        replies = _ask(encoding, counts, own, False).union(_ask(encoding, counts, own, True))
         pairs = own.groupBy("chunk").cogroup(replies.groupBy("chunk"))
         return pairs.applyInArrow(score, _SCORES)
 
     return reduce(DataFrame.union, map(scored, range(passes)))
 
 
+def _ask(encoding: Encoding, counts: DataFrame, chunks: DataFrame, longest: bool) -> DataFrame:
+    """Replies for the ``longest`` n-grams or for all others, so half is shuffled at a time."""
+    requests = chunks.drop("docs").mapInArrow(partial(_request_counts, encoding, longest), REQUESTS)
+    store = counts.where(F.col("longest") == longest).drop("longest", "census")
+    replies = look_up(store, requests, encoding.shards, 1 if longest else _COUNTS_PER_KEY)
+    return settle(replies.withColumn("longest", F.lit(longest)))
+
+
+def _fold() -> Column:
+    """The half that a text belongs to."""
+    return F.col("text_hash").bitwiseAND(1)
+
+
+def _digests(vocabulary: pa.Array) -> np.ndarray:
+    digests = map(xxhash.xxh3_64_intdigest, vocabulary.to_numpy(zero_copy_only=False))
+    return np.fromiter(digests, np.uint64, len(vocabulary)) << len(_SHAPES)
+
+
+def _spelled_shapes(vocabulary: pa.Array) -> np.ndarray:
+    shapes, spellings = np.zeros(len(vocabulary), np.uint8), vocabulary.view(pa.large_string())
+    for bit, shape in enumerate(_SHAPES):
+        shapes |= np.asarray(pc.match_substring_regex(spellings, shape), np.uint8) << bit
+    return shapes
+
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for _, texts in text_chunks(batches):
+        words = split_words(texts, WHITE_SPACE)
+        hashes = _digests(words.vocabulary) | _spelled_shapes(words.vocabulary)
+        yield pa.record_batch({"word": hashes.view(np.int64), "uses": np.bincount(words.codes)})
+
+
+@stored_step
+def _commonest_words(trusted: DataFrame) -> DataFrame:
+    """At most ``_MAX_RANKED_WORDS`` words with their ``uses``. A histogram finds where to cut."""
+    partials = trusted.select("text").mapInArrow(_count_words, "word bigint, uses bigint")
+    words = settle(partials.groupBy("word").agg(F.sum("uses").alias("uses")))
+    room = _MAX_RANKED_WORDS
+    for uses, having in sorted(words.groupBy("uses").count().collect(), reverse=True):
+        room -= having
+        if room < 0:
+            return words.where(F.col("uses") > uses)
+    return words
+
+
+def _rank_words(trusted: DataFrame) -> Broadcast[RankedWords]:
+    common = _commonest_words(trusted).toArrow().sort_by([("uses", "descending")])
+    hashes = np.concatenate([_MARK_HASHES, common["word"].to_numpy().view(np.uint64)])
+    shapes = (hashes & _SHAPE_COUNT - 1).astype(np.uint8)
+    ranked = RankedWords(pd.Index(hashes - shapes), shapes)
+    return trusted.sparkSession.sparkContext.broadcast(ranked)
+
+
 @stored_step
 def _count_table(trusted: DataFrame, encoding: Encoding) -> DataFrame:
     """Count the longest n-grams in the text, and derive each shorter length from the one above."""
@@ -186,7 +264,7 @@ def _count_table(trusted: DataFrame, encoding: Encoding) -> DataFrame:
     for _ in range(encoding.order):
         shorter = levels[-1].mapInArrow(partial(_count_continuations, shards), GRAM_BLOCKS)
         levels.append(settle(merge_blocks(shorter, shards)))
-    table = f"{BLOCKS}, census array<struct<cell: bigint, ngrams: bigint>>"
+    table = f"{BLOCKS}, longest boolean, census array<struct<cell: bigint, ngrams: bigint>>"
     return reduce(DataFrame.union, levels).mapInArrow(partial(_key_blocks, encoding), table)
 
 
@@ -198,18 +276,20 @@ def _count_ngrams(
         yield add_up(grams, np.ones((1, grams.shape[1]), np.int64), encoding.shards)
 
 
-def _stored_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _stored_grams(
+    batches: Iterator[pa.RecordBatch], shards: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Each block's n-grams and counts. The longest are never contexts, and have only one count."""
     for batch in batches:
-        for grams, counts in zip(batch["grams"], batch["counts"]):
-            yield unpack_hashes(grams.as_py()), unpack(counts.as_py())
+        for block in batch.to_pylist():
+            yield grams_of(block, shards), unpack(block["counts"])
 
 
 def _count_continuations(
     shards: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """From n-grams, the counts of their suffixes and contexts, which are one word shorter."""
-    for grams, counts in _stored_grams(batches):
+    for grams, counts in _stored_grams(batches, shards):
         grams, uses = grams.compress(counts[0] > 0, axis=1), counts[0, counts[0] > 0]
         counts = np.zeros((_COUNTS_PER_KEY, len(uses)), np.int64)
         counts[0] = 1
@@ -223,20 +303,16 @@ def _census_shape(encoding: Encoding) -> tuple[int, ...]:
     return 2 * len(encoding.languages) + 2, encoding.order + 1, 6, _SHAPE_COUNT
 
 
-def _shapes(words: np.ndarray) -> np.ndarray:
-    return (words & _SHAPE_COUNT - 1).astype(np.int64)
-
-
 def _key_blocks(encoding: Encoding, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace the n-grams of each merged block by their keys and a ``census`` of them."""
-    for grams, counts in _stored_grams(batches):
+    for grams, counts in _stored_grams(batches, encoding.shards):
         length = len(grams) - 1
-        shapes = _shapes(grams[1]) if length == 1 else 0
+        shapes = encoding.shapes(grams[1]) if length == 1 else 0
         place = grams[0].astype(np.int64), length, np.minimum(counts[0], 5), shapes
         cells = np.ravel_multi_index(place, _census_shape(encoding))[counts[0] > 0]
         census = pa.StructArray.from_arrays(tally(cells), ["cell", "ngrams"])
-        counts = np.pad(counts, ((0, _COUNTS_PER_KEY - len(counts)), (0, 0)))
-        block = to_blocks(hash_grams(grams), encoding.shards, counts)
+        block = to_blocks(gram_keys(grams), encoding.shards, counts)
+        block = block.append_column("longest", pa.array([length == encoding.order]))
         yield block.append_column("census", pa.ListArray.from_arrays([0, len(census)], census))
 
 
@@ -297,18 +373,19 @@ def _needed_keys(
     """Row n has the keys of the n words that end with each token, and then each start mark."""
     words = np.concatenate([tokens, np.full(len(lengths), _START, np.uint64)])
     owners = np.concatenate([np.repeat(models, lengths), models]).astype(np.uint64)
-    levels, before = [hash_grams(owners)], _preceding(lengths)
+    levels, before = [gram_keys(owners)], _preceding(lengths)
     for _ in range(order):
         levels.append(extend(levels[-1][before], words))
     return np.stack(levels)
 
 
 def _request_counts(
-    encoding: Encoding, batches: Iterator[pa.RecordBatch]
+    encoding: Encoding, longest: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for chunk in batch.to_pylist():
-            keys, _ = tally(_needed_keys(*_unpack_chunk(chunk), encoding.order).ravel())
+            needed = _needed_keys(*_unpack_chunk(chunk), encoding.order)
+            keys, _ = tally(needed[-1] if longest else needed[:-1].ravel())
             blocks = to_blocks(keys, encoding.shards)
             yield blocks.append_column("chunk", pa.repeat(chunk["chunk"], len(blocks)))
 
@@ -342,25 +419,29 @@ def _score_chunk(
 ) -> pa.Table:
     tokens, lengths, models = _unpack_chunk(chunk.drop_columns("docs").to_pylist()[0])
     needed = _needed_keys(tokens, lengths, models, encoding.order)
-    distinct, places = zip(*(np.unique(level, return_inverse=True) for level in needed))
-    keys = np.concatenate(distinct)
-    order = np.argsort(keys, kind="stable")
-    counts = np.empty((_COUNTS_PER_KEY, len(keys)), np.int64)
-    replied = dict(zip(replies["shard"].to_pylist(), replies["counts"].to_pylist()))
-    for shard, own in by_shard(keys[order], encoding.shards):
-        counts[:, order[own]] = unpack(replied[shard])
-    levels = np.split(counts, offsets_of(lengths_of(distinct))[1:-1], axis=1)
+    # Models and single words repeat so often that hashing them is quicker than sorting.
+    short = [pd.factorize(level, sort=True)[::-1] for level in needed[:2]]
+    distinct, places = zip(*short, *(np.unique(level, return_inverse=True) for level in needed[2:]))
+    longest, keys = np.asarray(replies["longest"]), np.concatenate(distinct[:-1])
+    counts = replied_counts(keys, replies.filter(~longest), encoding.shards, _COUNTS_PER_KEY)
+    levels = np.split(counts, offsets_of(lengths_of(distinct))[1:-2], axis=1)
+    levels.append(replied_counts(distinct[-1], replies.filter(longest), encoding.shards, 1))
 
     model, before = np.repeat(models, lengths), _preceding(lengths)[: len(tokens)]
     ngrams = [level[: len(tokens)] for level in places]
-    kinds = np.where(levels[1][0, ngrams[1]] > 0, _SHAPE_COUNT, _shapes(tokens))
-    probability = _base_probabilities(word_counts)[model, kinds]
+    base = _base_probabilities(word_counts)
+    probability, unseen = base[:, _SHAPE_COUNT][model], np.flatnonzero(levels[1][0][ngrams[1]] == 0)
+    probability[unseen] = base[model[unseen], encoding.shapes(tokens[unseen])]
     for length in range(1, encoding.order + 1):
-        uses, discount = levels[length][0, ngrams[length]], discounts[:, length]
-        total, *followers = (row[places[length - 1][before]] for row in levels[length - 1][1:])
-        own_mass = uses - discount[model, np.minimum(uses, 3)]
-        spare_mass = sum(discount[model, c] * followers[c - 1] for c in (1, 2, 3))
-        np.divide(own_mass + spare_mass * probability, total, out=probability, where=total > 0)
+        contexts, discount = places[length - 1][before], discounts[:, length]
+        # After a context that the model never saw, the shorter one's probability stands.
+        known = np.flatnonzero(levels[length - 1][1][contexts] > 0)
+        own, contexts = model[known], contexts[known]
+        uses = levels[length][0][ngrams[length][known]]
+        total, *followers = (row[contexts] for row in levels[length - 1][1:])
+        own_mass = uses - discount[own, np.minimum(uses, 3)]
+        spare_mass = sum(discount[:, c][own] * followers[c - 1] for c in (1, 2, 3))
+        probability[known] = (own_mass + spare_mass * probability[known]) / total
 
     looping, starts = _looping(ngrams[-1], lengths), offsets_of(lengths)[:-1]
     perplexity = np.exp(-np.add.reduceat(np.log(probability), starts) / lengths)
