@@ -17,7 +17,7 @@ from tillhouse.llm.near_duplicates import drop_near_duplicates
 from tillhouse.llm.packing import pack_documents
 from tillhouse.llm.perplexity_filter import judge_quality
 from tillhouse.llm.queries import TOKENIZER, trusted_model
-from tillhouse.llm.repeats import Search, remove_repeats
+from tillhouse.llm.repeats import PASSAGE_BYTES, Search, remove_repeats
 from tillhouse.llm.storage import stored_step
 from tillhouse.llm.tokenization import read_tokenizer
 from tillhouse.operators.frames import conform
@@ -25,8 +25,7 @@ from tillhouse.sources.datasets import load_table
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
-# Fifty words take at least about this many bytes, even where words are short.
-REPEAT_BYTES = 200
+REPEAT_BYTES = PASSAGE_BYTES
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import random
 from collections import defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -19,7 +20,7 @@ from tests.llm.support import (
     with_clashing_columns,
     without_ranges,
 )
-from tests.support import assert_rows, frame, table_rows
+from tests.support import arrow_table, assert_rows, frame, table_rows
 from tillhouse.llm import queries
 from tillhouse.llm.repeats import Search, maximal_repeats, remove_repeats
 from tillhouse.llm.suffix_array import DIVERSE, Fingerprinter, Piece, repeats_in
@@ -122,7 +123,21 @@ def test_no_documents(spark):
 def test_the_query_equals_brute_force(spark, data_dir):
     docs = table_rows(data_dir, "documents")
     expected = []
-    for doc, spans in zip(docs, repeated_ranges([doc["text"] for doc in docs], 400)):
+    texts = [doc["text"] for doc in docs]
+    for doc, spans, passages in zip(docs, repeated_ranges(texts, 400), repeated_ranges(texts, 200)):
         size, left = len((doc["text"] or "").encode()), without_ranges(doc["text"], spans)
-        expected.append((doc["doc_id"], size, size - len(left), len(spans), sha256(left)))
+        shared = sum(end - start for start, end in passages)
+        expected.append((doc["doc_id"], size, size - len(left), len(spans), sha256(left), shared))
     assert_rows(queries.repeated_spans(spark, data_dir), expected)
+
+
+def test_the_query_reports_a_passage_of_fifty_words_that_is_too_short_to_remove(spark, tmp_path):
+    passage = prose("passage", 51)
+    size = len(passage.encode())
+    assert size < 400
+    texts = [f"{prose(1, 80)}<{passage}>", f"({passage}){prose(2, 80)}", prose(3, 150), None]
+    pq.write_table(arrow_table(document_rows(texts), DOCUMENTS), tmp_path / "documents.parquet")
+    assert_rows(
+        queries.repeated_spans(spark, str(tmp_path)).drop("n_bytes"),
+        [(n, 0, 0, sha256(text or ""), size * (n < 2)) for n, text in enumerate(texts)],
+    )

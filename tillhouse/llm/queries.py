@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.chat import prefix_target_examples
 from tillhouse.llm.decontamination import decontaminate
-from tillhouse.llm.documents import having_ids, utf8
+from tillhouse.llm.documents import attach, having_ids, utf8
 from tillhouse.llm.kneser_ney import LanguageModel, train
 from tillhouse.llm.line_frequency import remove_frequent_lines
 from tillhouse.llm.main_text import extract_main_text
@@ -20,7 +20,7 @@ from tillhouse.llm.minhash import Sketch
 from tillhouse.llm.near_duplicates import near_duplicate_groups
 from tillhouse.llm.packing import pack_documents
 from tillhouse.llm.perplexity_filter import judge_quality
-from tillhouse.llm.repeats import remove_repeats
+from tillhouse.llm.repeats import PASSAGE_BYTES, Search, remove_repeats, repeated_bytes
 from tillhouse.llm.sharding import assign_shards, rebalance, record_size
 from tillhouse.llm.text_statistics import with_text_statistics
 from tillhouse.llm.tokenization import read_tokenizer
@@ -71,14 +71,19 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document repeats for 400 bytes or more, and a digest of the rest."""
-    size = F.length(utf8("text")).cast("bigint")
-    return remove_repeats(load_table(spark, data_dir, "documents")).select(
+    """How much of each document repeats for 400 bytes or more, and a digest of the rest.
+
+    A repeated passage of over fifty words can be shorter than that, and then stays in the text.
+    ``n_passage_bytes`` shows those too: it counts what repeats for ``PASSAGE_BYTES`` or more.
+    """
+    docs, size = load_table(spark, data_dir, "documents"), F.length(utf8("text")).cast("bigint")
+    return attach(remove_repeats(docs), repeated_bytes(docs, Search(PASSAGE_BYTES))).select(
         "doc_id",
         size.alias("n_bytes"),
         (size - F.length("kept_bytes")).alias("n_removed"),
         F.size("spans").cast("bigint").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        F.zeroifnull("n_repeated").alias("n_passage_bytes"),
     )
 
 

@@ -35,6 +35,9 @@ from tillhouse.llm.suffix_array import (
     seed_runs,
 )
 
+# Fifty words take at least about this many bytes, even where words are short.
+PASSAGE_BYTES = 200
+
 _SEEDING_BYTES = 1 << 17
 _SCAN_BYTES = 1 << 20
 _OUTPUT_ROWS = 4096
@@ -100,6 +103,14 @@ def remove_repeats(docs: DataFrame, search: Search = Search()) -> DataFrame:
     )
 
 
+def repeated_bytes(docs: DataFrame, search: Search = Search()) -> DataFrame:
+    """The key of each document that :func:`remove_repeats` would cut, and ``n_repeated`` bytes."""
+    size = F.aggregate(
+        "spans", F.lit(0).cast("bigint"), lambda total, span: total + span["end"] - span["start"]
+    )
+    return _covered_spans(docs, search).select(*KEY, size.alias("n_repeated"))
+
+
 @stored_step
 def _covered_spans(docs: DataFrame, search: Search) -> DataFrame:
     end = (F.col("start") + F.col("length")).alias("end")
